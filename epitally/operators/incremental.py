@@ -1,0 +1,84 @@
+"""Stored county reports, and totals over them that follow each batch of new and revised reports.
+
+Reports are stored by week. After a batch, only the weeks that it touched are summed again, so a
+revision withdraws the figures it corrects and no error builds up from subtracting. Applying a batch
+twice changes nothing, so after a stop the unfinished batch is simply applied again.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from epitally.functions.columns import named
+from epitally.functions.dates import week_start
+from epitally.operators.cleaning import STATE_MODEL_RULE, TIMELINE_RULE
+from epitally.operators.timeline import COUNTY_DAY, REVISION_ORDER, current_reports
+from epitally.sources.storage import child
+from epitally.sources.stored_table import StoredTable
+
+_REPORT_COLUMNS = (*COUNTY_DAY, *REVISION_ORDER, "state", "confirmed", "deaths")
+_MEASURES = ("confirmed", "deaths", "lat", "lon")
+
+
+class CurrentReports:
+    """The report that stands for each county and day."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.table = StoredTable(spark, child(root, "table"), week_start())
+
+    def apply(self, reports: DataFrame, batch: str | None = None) -> None:
+        self.table.merge(reports.select(*_REPORT_COLUMNS, "county"), current_reports, batch)
+
+
+class StateDailyTotals:
+    """Each state's totals per reported day, over the reports that stand."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._reports = StoredTable(spark, child(root, "reports"), week_start())
+        self.table = StoredTable(spark, child(root, "table"), week_start())
+
+    def apply(self, reports: DataFrame, batch: str | None = None) -> None:
+        usable = TIMELINE_RULE.apply(reports).select(*_REPORT_COLUMNS)
+        weeks = self._reports.merge(usable, current_reports)
+        totals = named(
+            n_counties=F.count("*"),
+            total_confirmed=F.sum("confirmed"),
+            total_deaths=F.sum("deaths"),
+        )
+        days = self._reports.read(weeks).groupBy("state", "report_date").agg(*totals)
+        self.table.replace(days, weeks, batch)
+
+
+class StateFeatures:
+    """The state model's six features, over the reports that ``counting`` picks from a week's.
+
+    By default a revision replaces the report it corrects; ``DataFrame.distinct`` keeps both.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        counting: Callable[[DataFrame], DataFrame] = current_reports,
+    ):
+        self._counting = counting
+        self._reports = StoredTable(spark, child(root, "reports"), week_start())
+        self._weekly_sums = StoredTable(spark, child(root, "weekly_sums"), F.col("week"))
+        self.table = StoredTable(spark, child(root, "table"))
+
+    def apply(self, reports: DataFrame, batch: str | None = None) -> None:
+        usable = STATE_MODEL_RULE.apply(reports).select(*_REPORT_COLUMNS, "lat", "lon")
+        weeks = self._reports.merge(usable, self._counting)
+
+        sums = [F.sum(name).alias(name) for name in _MEASURES]
+        by_week = self._reports.read(weeks).groupBy("state", week_start().alias("week"))
+        self._weekly_sums.replace(by_week.agg(F.count("*").alias("n_rows"), *sums), weeks)
+
+        features = named(
+            n_rows=F.sum("n_rows"),
+            total_confirmed=F.sum("confirmed"),
+            total_deaths=F.sum("deaths"),
+            **{f"avg_{name}": F.sum(name) / F.sum("n_rows") for name in _MEASURES},
+        )
+        self.table.replace(self._weekly_sums.read().groupBy("state").agg(*features), batch=batch)

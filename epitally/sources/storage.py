@@ -1,0 +1,133 @@
+"""Small files and working folders, on whatever file system Spark is configured for."""
+
+import json
+import posixpath
+import tempfile
+import uuid
+from collections.abc import Iterable
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+SHARED_DIR_SETTING = "spark.checkpoint.dir"
+
+
+def child(folder: str, *names: str) -> str:
+    return posixpath.join(folder, *names)
+
+
+def _locate(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.isDirectory(hadoop_path)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names directly inside a folder; none if it does not exist."""
+    file_system, hadoop_path = _locate(spark, folder)
+    if not file_system.exists(hadoop_path):
+        return []
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(hadoop_path))
+
+
+def first_data_file(spark: SparkSession, location: str) -> str | None:
+    """The name of one visible file at or below a location, to tell its format by."""
+    file_system, hadoop_path = _locate(spark, location)
+    if not file_system.exists(hadoop_path):
+        return None
+    root = file_system.makeQualified(hadoop_path).toString()
+    files = file_system.listFiles(hadoop_path, True)
+    while files.hasNext():
+        path = files.next().getPath().toString()
+        if not any(name.startswith(("_", ".")) for name in path.removeprefix(root).split("/")):
+            return posixpath.basename(path)
+    return None
+
+
+def fingerprint(spark: SparkSession, location: str) -> str:
+    """Text that changes when files at a location are added, removed or rewritten."""
+    file_system, hadoop_path = _locate(spark, location)
+    content = file_system.getContentSummary(hadoop_path)
+    changed = file_system.getFileStatus(hadoop_path).getModificationTime()
+    return f"{content.getFileCount()} files, {content.getLength()} bytes, changed at {changed}"
+
+
+def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
+    """Write one UTF-8 text file. It gets its name last, so nobody reads half of it."""
+    folder, name = posixpath.split(path)
+    file_system, draft = _locate(spark, child(folder, f".{name}.{uuid.uuid4().hex}"))
+    stream = file_system.create(draft, False)
+    try:
+        for line in lines:
+            stream.write(f"{line}\n".encode())
+    finally:
+        stream.close()
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(draft, hadoop.Path(path), options)
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    write_lines(spark, path, [json.dumps(value, indent=1)])
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    file_system, hadoop_path = _locate(spark, path)
+    stream = file_system.open(hadoop_path)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The folder for working data that every executor can reach.
+
+    A cluster must name it. Only a local session falls back on a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {SHARED_DIR_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="epitally-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+class FreshFolder:
+    """A new, uniquely named folder. These are the only folders that the library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self._spark = spark
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = child(parent, self.name)
+        file_system, hadoop_path = _locate(spark, self.path)
+        file_system.mkdirs(hadoop_path)
+
+    def remove(self) -> None:
+        file_system, hadoop_path = _locate(self._spark, self.path)
+        file_system.delete(hadoop_path, True)
+
+    def remove_on_exit(self) -> None:
+        file_system, hadoop_path = _locate(self._spark, self.path)
+        file_system.deleteOnExit(hadoop_path)
+
+
+def scratch_dir(spark: SparkSession, label: str) -> str:
+    """A new folder inside :func:`shared_dir` that lasts as long as the application."""
+    folder = FreshFolder(spark, shared_dir(spark), label)
+    folder.remove_on_exit()
+    return folder.path
