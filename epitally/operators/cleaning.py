@@ -40,7 +40,7 @@ def drop_incomplete(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def keep_non_negative(rows: DataFrame, column: str = "confirmed") -> DataFrame:
-    return rows.where(F.col(column) >= 0)
+    return drop_incomplete(rows, [column]).where(F.col(column) >= 0)
 
 
 def keep_finite(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -5,8 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.sources.csv_files import file_lines, fits, is_file_table, read_csv, typed_fields
+from epitally.sources.csv_files import (
+    SUCCESS_MARKER,
+    CsvInput,
+    file_lines,
+    fits,
+    is_file_table,
+    read_written_csv,
+    typed_fields,
+)
 from epitally.sources.schemas import COUNTY_CSV, COUNTY_EXPORT_CSV
+from epitally.sources.storage import child, exists
 from epitally.sources.tables import is_parquet
 
 
@@ -33,17 +42,27 @@ def read_county_reports(
 ) -> DataFrame:
     """Typed county reports from CSV files, a Parquet file table or a typed Parquet table.
 
-    A CSV input needs only the ``columns`` named. Reports that come without a ``report_id`` get one
-    from their values, so that copies stay on the same side of a split.
+    CSV needs only the ``columns`` named. A line that comes without a ``report_id`` gets the hash of
+    its text, so that copies stay on the same side of a split.
     """
     if is_parquet(spark, location):
-        reports = spark.read.parquet(location)
-        if is_file_table(reports):
-            reports = parse_county_files(reports).where("well_formed")
+        table = spark.read.parquet(location)
+        if not is_file_table(table):
+            return table
+        lines, typed = file_lines(table).where(fits(COUNTY_CSV)), typed_fields(COUNTY_CSV, columns)
     else:
-        if columns is not None:
-            columns = [*columns, *(field.name for field in COUNTY_EXPORT_CSV if field.optional)]
-        reports = read_csv(spark, location, COUNTY_EXPORT_CSV, columns)
-    given_id = F.col("report_id") if "report_id" in reports.columns else F.lit(None)
-    values = [field.name for field in COUNTY_CSV if field.name in reports.columns]
-    return reports.withColumn("report_id", F.coalesce(given_id, F.xxhash64(*values)))
+        source = CsvInput(spark, location)
+        if _is_own_export(spark, location, source.headers):
+            return read_written_csv(spark, location, COUNTY_EXPORT_CSV)
+        wanted = None if columns is None else ["report_id", *columns]
+        lines, typed = source.lines, source.typed_fields(COUNTY_EXPORT_CSV, wanted)
+
+    reports = lines.select(F.xxhash64(F.array_join("fields", ",", "")).alias("line_hash"), typed)
+    ids = [name for name in ("report_id", "line_hash") if name in reports.columns]
+    return reports.withColumn("report_id", F.coalesce(*ids)).drop("line_hash")
+
+
+def _is_own_export(spark: SparkSession, folder: str, headers: Sequence[str]) -> bool:
+    """Our cleaned export may hold NaN and quoted line breaks, which in a delivery are damage."""
+    own_headers = [field.header for field in COUNTY_EXPORT_CSV]
+    return headers == own_headers and exists(spark, child(folder, SUCCESS_MARKER))

@@ -6,14 +6,14 @@ end in the same conversion, so a value means the same wherever it came from.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.execution import computed_once, spread
 from epitally.functions.columns import named
 from epitally.functions.parsing import INFINITY_TEXT, csv_fields
 from epitally.sources.schemas import CsvField, CsvLayout, schema_of
-from epitally.sources.storage import child, exists, is_folder
+from epitally.sources.storage import is_folder
 from epitally.sources.tables import is_parquet
 
 DATA_FILE_SUFFIX = ".csv"
@@ -97,35 +97,46 @@ def _chosen(layout: CsvLayout, columns: Sequence[str] | None) -> list[CsvField]:
     return [field for field in layout if columns is None or field.name in columns]
 
 
+class CsvInput:
+    """A header CSV file, or the ``.csv`` files of a folder, which must all have the same header.
+
+    Large files are split between tasks. A line with too few or too many fields is skipped.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        text = _reader(spark, path).csv(path, enforceSchema=False, mode="DROPMALFORMED")
+        self._path = path
+        self.headers = text.columns
+        positional = text.toDF(*(f"field_{position}" for position in range(len(self.headers))))
+        # Asking for every field is what makes the reader notice a line of the wrong length.
+        self.lines = positional.select(computed_once(F.array(*positional.columns).alias("fields")))
+
+    def typed_fields(self, layout: CsvLayout, columns: Sequence[str] | None = None) -> Column:
+        """Like :func:`typed_fields` for these ``lines``, finding each column by its header."""
+        needed = [field.header for field in _chosen(layout, columns) if not field.optional]
+        if missing := [header for header in needed if header not in self.headers]:
+            raise MissingColumnsError(f"{self._path} has no column {', '.join(missing)}")
+        return typed_fields(layout, columns, self.headers)
+
+
+def _reader(spark: SparkSession, path: str) -> DataFrameReader:
+    return spark.read.options(**_DIALECT, pathGlobFilter=data_file_pattern(spark, path))
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     layout: CsvLayout | None = None,
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Read a header CSV file, or the ``.csv`` files of a folder.
+    """Read a :class:`CsvInput` under a layout's plain names and types; bad values become null.
 
-    With a layout, columns are found by header and get their plain names and declared types. An
-    unreadable value becomes null, and a line with too few or too many fields is skipped. Without a
-    layout, Spark infers the types in an extra pass and the headers stay as they are.
+    Without a layout, Spark infers the types in an extra pass and the headers stay as they are.
     """
-    # Quoted line breaks make a file unsplittable, so they are expected only in folders written by
-    # Spark, whose files are one task's worth already.
-    written_by_spark = exists(spark, child(path, SUCCESS_MARKER))
-    pattern = data_file_pattern(spark, path)
-    reader = spark.read.options(**_DIALECT, pathGlobFilter=pattern, multiLine=written_by_spark)
     if layout is None:
-        return reader.csv(path, inferSchema=True, positiveInf=INFINITY_TEXT)
-
-    text = reader.csv(path, enforceSchema=False, mode="DROPMALFORMED")
-    headers = text.columns
-    needed = [field.header for field in _chosen(layout, columns) if not field.optional]
-    if missing := [header for header in needed if header not in headers]:
-        raise MissingColumnsError(f"{path} has no column {', '.join(missing)}")
-    positional = text.toDF(*(f"field_{position}" for position in range(len(headers))))
-    # Asking for every field is what makes the reader notice a line of the wrong length.
-    lines = positional.select(computed_once(F.array(*positional.columns).alias("fields")))
-    return lines.select(typed_fields(layout, columns, headers))
+        return _reader(spark, path).csv(path, inferSchema=True, positiveInf=INFINITY_TEXT)
+    source = CsvInput(spark, path)
+    return source.lines.select(source.typed_fields(layout, columns))
 
 
 def write_csv(

@@ -1,14 +1,17 @@
-"""Comparing Spark results with expected rows and with DuckDB."""
+"""Helpers for building inputs and comparing results."""
 
 import importlib
 import importlib.util
+import itertools
 import math
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 
 from epitally.plans.catalog import QUERIES
 from epitally.sources.schemas import TABLE_SCHEMAS
+from tests.made_up import arrow_table
 
 _DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
@@ -66,5 +69,46 @@ def assert_matches_sql(result, sql, data_dir):
         assert_rows(result, expected.fetchall())
 
 
-def physical_plan(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
+def physical_plan(result):
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def frame(spark, table, rows):
+    """Rows, given as dicts, as a DataFrame in the layout of a named table."""
+    return spark.createDataFrame(arrow_table(table, rows), TABLE_SCHEMAS[table])
+
+
+def fetch(data_dir, sql):
+    """The result of DuckDB SQL over a data folder, as a pandas frame."""
+    with database(data_dir) as connection:
+        return connection.sql(sql).df()
+
+
+def write_file(path, *lines, ending="\n"):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(ending.join(lines).encode())
+    return str(path)
+
+
+def root_mean_square(values):
+    return math.sqrt((values**2).mean())
+
+
+def r_squared(actual, prediction):
+    return 1 - ((prediction - actual) ** 2).sum() / ((actual - actual.mean()) ** 2).sum()
+
+
+class Stop(Exception):
+    """Stands in for a crash."""
+
+
+def stop_at_call(owner, name, number):
+    """A context in which one call of a function, counted from 1, raises :class:`Stop`."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def failing(*args, **kwargs):
+        if next(calls) == number:
+            raise Stop
+        return original(*args, **kwargs)
+
+    return mock.patch.object(owner, name, failing)
