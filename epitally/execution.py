@@ -49,9 +49,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan too small to occupy every core over all of them; larger scans stay in place."""
+    """Deal the rows of a few small files over all cores. Any larger scan is left unshuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() > cores:
+    if rows.isStreaming or rows.rdd.getNumPartitions() > cores or len(rows.inputFiles()) >= cores:
         return rows
     return rows.repartition(cores)
 

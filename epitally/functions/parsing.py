@@ -1,10 +1,10 @@
 """Strict conversion of CSV text: a value that cannot be read becomes null and stops nothing."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from epitally.functions.numeric import finite_or_null
-
 # How publishers write a ratio whose divisor is zero.
 INFINITY_TEXT = "inf"
 
@@ -40,12 +40,14 @@ def to_name(text: Column) -> Column:
 
 def to_double(text: Column) -> Column:
     """A finite decimal number; a sign, an exponent and surrounding spaces are allowed."""
-    return F.when(text.rlike(_DECIMAL), finite_or_null(text.try_cast("double")))
+    # The remainder by infinity is the number itself, or NaN after an overflow: one cast, not three.
+    finite = F.nanvl(text.try_cast("double") % math.inf, F.lit(None))
+    return F.when(text.rlike(_DECIMAL), finite)
 
 
 def to_ratio(text: Column) -> Column:
     """Like :func:`to_double`, but a published ratio may also be infinite."""
-    return F.when(F.trim(text) == INFINITY_TEXT, float("inf")).otherwise(to_double(text))
+    return F.when(F.trim(text) == INFINITY_TEXT, math.inf).otherwise(to_double(text))
 
 
 def to_bigint(text: Column) -> Column:

@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.execution import materialize
-from epitally.functions.columns import ColumnOrName, named, translate
+from epitally.functions.columns import named, translate
 from epitally.functions.errors import absolute_error, residual
 from epitally.functions.numeric import steady_mean
 from epitally.operators.cleaning import drop_incomplete, keep_finite
 from epitally.operators.lookup import join_lookup
 from epitally.operators.places import AREA
-from epitally.operators.ranking import top_k, top_k_per_group
+from epitally.operators.ranking import shortlist, top_k_per_group
 
 # The compared models and their short codes. The order settles ties: the earlier model wins.
 MODEL_CODES = {"Linear Regression": "lr", "Random Forest": "rf", "Cross Validation": "cv"}
@@ -54,21 +54,13 @@ def preview(predictions: DataFrame, keys: Sequence[str], n: int = 10) -> DataFra
     return predictions.orderBy(*(F.asc_nulls_last(key) for key in keys)).limit(n)
 
 
-def _top(
-    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], k: int, distinct: bool
-) -> DataFrame:
-    if by or distinct:
-        return top_k_per_group(rows, by, order, k, distinct=distinct)
-    return top_k(rows, order, k)
-
-
 def largest_errors(
     predictions: DataFrame, keys: Sequence[str], k: int = 10, by: Sequence[str] = ()
 ) -> DataFrame:
     """The ``k`` worst predictions, overall or per group. Copies count once; ``keys`` break ties."""
     errors = measurable(predictions).withColumn("abs_error", absolute_error())
     order = [F.desc("abs_error"), *(F.asc_nulls_last(key) for key in keys)]
-    return _top(errors, by, order, k, distinct=True)
+    return top_k_per_group(shortlist(errors, by, keys, "abs_error", k).distinct(), by, order, k)
 
 
 def area_predictions(
@@ -84,7 +76,7 @@ def rank_areas(
     areas: DataFrame, keys: Sequence[str] = AREA, k: int = 10, by: Sequence[str] = ()
 ) -> DataFrame:
     """The ``k`` areas with the highest ``avg_predicted``, overall or per group."""
-    return _top(areas, by, [F.desc("avg_predicted"), *keys], k, distinct=False)
+    return top_k_per_group(areas, by, [F.desc("avg_predicted"), *keys], k)
 
 
 def hotspots(

@@ -11,6 +11,7 @@ from epitally.functions.numeric import is_finite
 from epitally.operators.lookup import join_lookup
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+_BUCKETS_PER_PLACE = 8
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -51,26 +52,41 @@ def top_k_per_group(
     order: Sequence[ColumnOrName],
     k: int,
     place: str = "place",
-    distinct: bool = False,
 ) -> DataFrame:
-    """The first ``k`` rows of each group, numbered from 1; with ``distinct``, copies count once.
+    """The first ``k`` rows of each group, numbered from 1.
 
-    Spark cuts each task's share of a group to ``k`` rows before the shuffle. Where it cannot, for a
-    large ``k`` or because of copies, each input partition is ranked on its own first.
+    Spark cuts each task's share of a group to ``k`` rows before the shuffle. For a ``k`` too large
+    for that, each input partition is ranked on its own first.
     """
-    if distinct or k > int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
-        local = Window.partitionBy(*by, "_partition").orderBy(*order)
-        rank = F.dense_rank() if distinct else F.row_number()
-        rows = (
-            rows.withColumn("_partition", F.spark_partition_id())
-            .withColumn(place, rank.over(local))
-            .where(F.col(place) <= k)
-            .drop("_partition", place)
-        )
-    if distinct:
-        rows = rows.distinct()
-    group = Window.partitionBy(*by).orderBy(*order)
-    return rows.withColumn(place, F.row_number().over(group)).where(F.col(place) <= k)
+
+    def first_within(entries: DataFrame, *group: str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return entries.withColumn(place, position).where(F.col(place) <= k)
+
+    if not by:
+        return top_k(rows, order, k, place)
+    if k > int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
+        salted = rows.withColumn("_partition", F.spark_partition_id())
+        rows = first_within(salted, *by, "_partition").drop("_partition")
+    return first_within(rows, *by)
+
+
+def shortlist(
+    rows: DataFrame, by: Sequence[str], keys: Sequence[str], value: str, k: int
+) -> DataFrame:
+    """Drop rows whose ``value`` is too low to put their key among a group's ``k`` highest keys.
+
+    Keys are hashed into buckets. The ``k`` highest bucket maxima belong to ``k`` different keys, so
+    nothing below them can place. This spares shuffling all rows merely to merge a key's copies.
+    """
+    bucket = F.pmod(F.hash(*keys), F.lit(k * _BUCKETS_PER_PLACE))
+    maxima = rows.groupBy(*by, bucket).agg(F.max(value).alias("_bar"))
+    bars = top_k_per_group(maxima, by, [F.desc("_bar")], k).where(F.col("place") == k)
+    if by:
+        barred = join_lookup(rows, bars.select(*by, "_bar"), by, "left")
+    else:
+        barred = rows.withColumn("_bar", bars.select("_bar").scalar())
+    return barred.where(F.col("_bar").isNull() | (F.col(value) >= F.col("_bar"))).drop("_bar")
 
 
 def number_rows(

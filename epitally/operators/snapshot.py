@@ -9,7 +9,7 @@ from epitally.execution import materialize
 from epitally.functions import rates
 from epitally.functions.columns import named
 from epitally.functions.numeric import finite_or_null, is_finite, rounded_mean
-from epitally.operators.ranking import leader, number_rows, top_k, top_k_per_group
+from epitally.operators.ranking import leader, number_rows, shortlist, top_k, top_k_per_group
 from epitally.operators.scopes import by_group_and_world
 
 METRICS = ("confirmed", "deaths", "recovered", "week_change", "fatality_rate", "recovery_rate")
@@ -73,9 +73,10 @@ def top_per_region(
     k: int = 3,
 ) -> DataFrame:
     """Each region's ``k`` leading countries per metric. One listed twice enters with its best."""
-    best = [F.max(finite_or_null(metric)).alias(metric) for metric in metrics]
-    entries = _by_metric(rows.groupBy(by, key).agg(*best), [by, key], metrics)
-    ranked = top_k_per_group(entries, [by, "metric"], [F.desc("value"), key], k)
+    lists = [by, "metric"]
+    entries = shortlist(_by_metric(rows, [by, key], metrics), lists, [key], "value", k)
+    best = entries.groupBy(*lists, key).agg(F.max("value").alias("value"))
+    ranked = top_k_per_group(best, lists, [F.desc("value"), key], k)
     return ranked.select(by, "metric", "place", key, "value")
 
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from epitally.sources.csv_files import (
     SUCCESS_MARKER,
-    CsvInput,
     file_lines,
     fits,
     is_file_table,
+    read_fields,
     read_written_csv,
-    typed_fields,
+    with_types,
 )
 from epitally.sources.schemas import COUNTY_CSV, COUNTY_EXPORT_CSV
 from epitally.sources.storage import child, exists
@@ -27,11 +27,12 @@ def parse_county_files(files: DataFrame) -> DataFrame:
     """
     lines = file_lines(files, ["file_id", "file_name"]).withColumn("well_formed", fits(COUNTY_CSV))
     well_formed = F.col("well_formed")
-    return lines.withColumn("fields", F.when(well_formed, F.col("fields"))).select(
+    typed = with_types(lines.withColumn("fields", F.when(well_formed, F.col("fields"))), COUNTY_CSV)
+    return typed.select(
         "file_id",
         "line_no",
         "well_formed",
-        typed_fields(COUNTY_CSV),
+        *(field.name for field in COUNTY_CSV),
         F.when(~well_formed, F.col("file_name")).alias("malformed_file"),
         F.when(~well_formed, F.col("line")).alias("malformed_text"),
     )
@@ -49,17 +50,17 @@ def read_county_reports(
         table = spark.read.parquet(location)
         if not is_file_table(table):
             return table
-        lines, typed = file_lines(table).where(fits(COUNTY_CSV)), typed_fields(COUNTY_CSV, columns)
+        lines = file_lines(table).where(fits(COUNTY_CSV))
+        headers = [field.header for field in COUNTY_CSV]
     else:
-        source = CsvInput(spark, location)
-        if _is_own_export(spark, location, source.headers):
+        lines, headers = read_fields(spark, location, COUNTY_EXPORT_CSV, columns)
+        if _is_own_export(spark, location, headers):
             return read_written_csv(spark, location, COUNTY_EXPORT_CSV)
-        wanted = None if columns is None else ["report_id", *columns]
-        lines, typed = source.lines, source.typed_fields(COUNTY_EXPORT_CSV, wanted)
 
-    reports = lines.select(F.xxhash64(F.array_join("fields", ",", "")).alias("line_hash"), typed)
-    ids = [name for name in ("report_id", "line_hash") if name in reports.columns]
-    return reports.withColumn("report_id", F.coalesce(*ids)).drop("line_hash")
+    hashed = lines.select("fields", F.xxhash64(F.array_join("fields", ",", "")).alias("line_hash"))
+    wanted = None if columns is None else ["report_id", *columns]
+    reports = with_types(hashed, COUNTY_EXPORT_CSV, wanted, headers)
+    return reports.withColumn("report_id", F.coalesce("report_id", "line_hash")).drop("line_hash")
 
 
 def _is_own_export(spark: SparkSession, folder: str, headers: Sequence[str]) -> bool:

@@ -61,7 +61,8 @@ def data_file_pattern(spark: SparkSession, location: str) -> str:
 
 def file_lines(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per non-empty line below a file's header: ``line_no``, ``line`` and ``fields``."""
-    lines = files.select(*keep, F.posexplode(F.split("content", r"\r?\n")).alias("offset", "line"))
+    text = F.replace("content", F.lit("\r\n"), F.lit("\n"))
+    lines = files.select(*keep, F.posexplode(F.split(text, "\n")).alias("offset", "line"))
     body = lines.where((F.col("offset") > 0) & (F.col("line") != ""))
     return spread(body).select(
         *keep,
@@ -76,67 +77,76 @@ def fits(layout: CsvLayout) -> Column:
     return F.size("fields") == len(layout)
 
 
-def typed_fields(
-    layout: CsvLayout, columns: Sequence[str] | None = None, headers: Sequence[str] | None = None
-) -> Column:
-    """Turn a line's ``fields`` into the layout's typed columns, or only into those named.
+def with_types(
+    lines: DataFrame,
+    layout: CsvLayout,
+    columns: Sequence[str] | None = None,
+    headers: Sequence[str] | None = None,
+) -> DataFrame:
+    """Replace each line's ``fields`` by the layout's typed columns, or only by those named.
 
-    ``headers`` gives the order of the fields where it is not the layout's own.
+    ``headers`` gives the order of the fields where it is not the layout's own. A column without a
+    header is null.
     """
     headers = [field.header for field in layout] if headers is None else list(headers)
+    chosen = _chosen(layout, columns)
 
-    def convert(field: CsvField) -> Column:
+    def text(field: CsvField) -> Column:
         if field.header not in headers:
-            return F.lit(None).cast(field.kind.sql_type)
-        return field.kind.from_text(F.col("fields")[headers.index(field.header)])
+            return F.lit(None).cast("string")
+        return F.col("fields")[headers.index(field.header)]
+
+    # One conversion per kind of value. One per column would generate a method so long that the JVM
+    # refuses to compile it.
+    conversions, typed = [], {}
+    for number, kind in enumerate(dict.fromkeys(field.kind for field in chosen)):
+        alike, values = [field for field in chosen if field.kind == kind], f"_values_{number}"
+        conversions.append(F.transform(F.array(*map(text, alike)), kind.from_text).alias(values))
+        typed |= {field.name: F.col(values)[position] for position, field in enumerate(alike)}
 
-    return computed_once(*(convert(field).alias(field.name) for field in _chosen(layout, columns)))
+    others = [name for name in lines.columns if name != "fields"]
+    converted = lines.select(*others, computed_once(*conversions))
+    return converted.select(*others, *(typed[field.name].alias(field.name) for field in chosen))
 
 
 def _chosen(layout: CsvLayout, columns: Sequence[str] | None) -> list[CsvField]:
     return [field for field in layout if columns is None or field.name in columns]
 
 
-class CsvInput:
-    """A header CSV file, or the ``.csv`` files of a folder, which must all have the same header.
-
-    Large files are split between tasks. A line with too few or too many fields is skipped.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        text = _reader(spark, path).csv(path, enforceSchema=False, mode="DROPMALFORMED")
-        self._path = path
-        self.headers = text.columns
-        positional = text.toDF(*(f"field_{position}" for position in range(len(self.headers))))
-        # Asking for every field is what makes the reader notice a line of the wrong length.
-        self.lines = positional.select(computed_once(F.array(*positional.columns).alias("fields")))
-
-    def typed_fields(self, layout: CsvLayout, columns: Sequence[str] | None = None) -> Column:
-        """Like :func:`typed_fields` for these ``lines``, finding each column by its header."""
-        needed = [field.header for field in _chosen(layout, columns) if not field.optional]
-        if missing := [header for header in needed if header not in self.headers]:
-            raise MissingColumnsError(f"{self._path} has no column {', '.join(missing)}")
-        return typed_fields(layout, columns, self.headers)
-
-
 def _reader(spark: SparkSession, path: str) -> DataFrameReader:
     return spark.read.options(**_DIALECT, pathGlobFilter=data_file_pattern(spark, path))
 
 
+def read_fields(
+    spark: SparkSession, path: str, layout: CsvLayout, columns: Sequence[str] | None = None
+) -> tuple[DataFrame, list[str]]:
+    """The ``fields`` of each line as text, and the headers, which must cover the columns needed."""
+    text = _reader(spark, path).csv(path, enforceSchema=False, mode="DROPMALFORMED")
+    headers = text.columns
+    needed = [field.header for field in _chosen(layout, columns) if not field.optional]
+    if missing := [header for header in needed if header not in headers]:
+        raise MissingColumnsError(f"{path} has no column {', '.join(missing)}")
+    positional = text.toDF(*(f"field_{position}" for position in range(len(headers))))
+    # Asking for every field is what makes the reader notice a line of the wrong length.
+    return positional.select(computed_once(F.array(*positional.columns).alias("fields"))), headers
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     layout: CsvLayout | None = None,
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Read a :class:`CsvInput` under a layout's plain names and types; bad values become null.
+    """Read a header CSV file, or the ``.csv`` files of a folder, whose headers must all be alike.
 
-    Without a layout, Spark infers the types in an extra pass and the headers stay as they are.
+    With a layout, columns are found by header and get their plain names and declared types. An
+    unreadable value becomes null, and a line with too few or too many fields is skipped. Without a
+    layout, Spark infers the types in an extra pass and the headers stay as they are.
     """
     if layout is None:
         return _reader(spark, path).csv(path, inferSchema=True, positiveInf=INFINITY_TEXT)
-    source = CsvInput(spark, path)
-    return source.lines.select(source.typed_fields(layout, columns))
+    lines, headers = read_fields(spark, path, layout, columns)
+    return with_types(lines, layout, columns, headers)
 
 
 def write_csv(

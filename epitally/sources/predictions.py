@@ -19,7 +19,7 @@ from epitally.sources.csv_files import (
     is_file_table,
     read_csv,
     read_written_csv,
-    typed_fields,
+    with_types,
     write_csv,
 )
 from epitally.sources.schemas import PREDICTION_CSV
@@ -67,7 +67,7 @@ def parse_prediction_files(
         raise MissingPredictionsError(model for model, absent in zip(folders, lacking) if absent)
     model = translate("folder", {folder: model for model, folder in folders.items()})
     lines = file_lines(data_files.withColumn("model", model), ["model"])
-    return lines.where(fits(PREDICTION_CSV)).select("model", typed_fields(PREDICTION_CSV))
+    return with_types(lines.where(fits(PREDICTION_CSV)).select("model", "fields"), PREDICTION_CSV)
 
 
 def read_all_predictions(

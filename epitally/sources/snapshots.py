@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epitally.sources.csv_files import file_lines, fits, is_file_table, read_csv, typed_fields
+from epitally.sources.csv_files import file_lines, fits, is_file_table, read_csv, with_types
 from epitally.sources.schemas import SNAPSHOT_CSV
 from epitally.sources.tables import is_parquet
 
@@ -16,7 +16,7 @@ def snapshot_lines(files: DataFrame) -> DataFrame:
 
 def parse_snapshot_files(files: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Typed snapshot rows of a file table, each with the file and line it came from."""
-    return snapshot_lines(files).select("file_id", "line_no", typed_fields(SNAPSHOT_CSV, columns))
+    return with_types(snapshot_lines(files).drop("line"), SNAPSHOT_CSV, columns)
 
 
 def read_snapshot(

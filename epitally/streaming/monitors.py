@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from epitally.functions.dates import week_start
 from epitally.operators.diagnostics import model_metrics
-from epitally.operators.places import AREA
 from epitally.operators.predictions import area_predictions, rank_areas
 from epitally.operators.ranking import latest
 from epitally.operators.snapshot import region_summary
@@ -42,14 +41,12 @@ def track_model_metrics(
 def track_hotspots(predictions: DataFrame, output: str, interval: str | None = None) -> RunningJob:
     """Keep each state's highest predicted county under each model current.
 
-    A leader's mean can fall, so the means of all areas are stored and the lead is decided afresh.
+    A leader's mean can fall, so the means of all areas stay in state and each batch ranks anew.
     """
-    areas = StoredTable(predictions.sparkSession, child(output, "areas"))
     leaders = StoredTable(predictions.sparkSession, child(output, "table"))
 
-    def apply(changed: DataFrame) -> None:
-        areas.merge(changed, _fullest("model", *AREA))
-        leaders.replace(rank_areas(areas.read(), ["county"], 1, ["model", "state"]).drop("place"))
+    def apply(areas: DataFrame) -> None:
+        leaders.replace(rank_areas(areas, ["county"], 1, ["model", "state"]).drop("place"))
 
     means = area_predictions(predictions, by=["model"])
-    return RunningJob(for_each_batch(means, apply, output, interval), leaders.read)
+    return RunningJob(for_each_batch(means, apply, output, interval, "complete"), leaders.read)

@@ -23,6 +23,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -99,10 +100,14 @@ def upsert_to_table(
 
 
 def for_each_batch(
-    stream: DataFrame, apply: Callable[[DataFrame], object], output: str, interval: str | None
+    stream: DataFrame,
+    apply: Callable[[DataFrame], object],
+    output: str,
+    interval: str | None,
+    mode: str = "update",
 ) -> StreamingQuery:
-    """Hand new rows or changed groups to ``apply``. After a stop, the last batch may come again."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, _: apply(rows))
+    """Hand each batch of output to ``apply``. After a stop, the last batch may come again."""
+    writer = stream.writeStream.outputMode(mode).foreachBatch(lambda rows, _: apply(rows))
     return _start(stream.sparkSession, writer, output, interval)
 
 

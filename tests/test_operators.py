@@ -78,20 +78,24 @@ def test_numbering_has_no_gaps(spark, either_path, by):
 
 
 @pytest.mark.parametrize("k", [3, 1200])
-@pytest.mark.parametrize("distinct", [False, True])
-def test_top_k_per_group(spark, k, distinct):
+def test_top_k_per_group(spark, k):
     groups = {"copies": [*range(1500), *[1499] * 800], None: [1, 1]}
-    top = ranking.top_k_per_group(
-        grouped(spark, groups), ["name"], [F.desc("value")], k, distinct=distinct
-    )
+    top = ranking.top_k_per_group(grouped(spark, groups), ["name"], [F.desc("value")], k)
     expected = [
         (name, float(value), place)
         for name, values in groups.items()
-        for place, value in enumerate(sorted(set(values) if distinct else values)[::-1][:k], 1)
+        for place, value in enumerate(sorted(values, reverse=True)[:k], 1)
     ]
     assert_rows(top, expected)
 
 
+def test_a_shortlist_is_short_but_misses_no_contender(spark, either_path):
+    groups = {"copies": [*range(5000), *[4999] * 800], None: [1, 2]}
+    kept = ranking.shortlist(grouped(spark, groups), ["name"], ["value"], "value", 3).distinct()
+    contenders = {("copies", 4999), ("copies", 4998), ("copies", 4997), (None, 1), (None, 2)}
+    assert contenders <= set(map(tuple, kept.collect())) and kept.count() < 12
+
+
 def test_latest_takes_the_winners_nulls_too(spark):
     rows = small_frame(spark, [(1, 1, "old"), (1, 2, None), (1, 2, None)], "k int, at int, v string")
     assert_rows(ranking.latest(rows, ["k"], ["at"]), [(1, 2, None)])

@@ -12,9 +12,11 @@ SIZE_DEPENDENT = [
     "category_index",
     "county_feature_vectors",
     "hotspot_hit_rate",
+    "largest_errors",
     "model_head_to_head",
     "model_report_text",
     "prediction_export",
+    "region_top_countries",
     "region_weekly_trend",
     "residual_histogram",
     "residual_summary",
