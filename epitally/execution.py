@@ -18,6 +18,7 @@ from epitally.sources.storage import shared_dir
 SMALL_TABLE_BYTES = 32 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 48
 _MAX_CONCURRENT_JOBS = 8
+_MAX_SKETCHES = 10_000
 
 Result = TypeVar("Result")
 
@@ -56,6 +57,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Let tasks read several splits each, since one task must merge a group's sketches from all."""
+    return rows.coalesce(_MAX_SKETCHES)
+
+
 def computed_once(*columns: Column) -> Column:
     """Select costly named columns in a way that keeps later filters from repeating their work.
 

@@ -34,7 +34,7 @@ class HotspotResult:
         return evaluate_areas(self.train, self.model.transform(self.test), self.settings.label)
 
     def loss_curve(self) -> DataFrame:
-        return loss_curve(self.model, self.train, self.test, self.settings)
+        return loss_curve(self.model, self.rows, self.settings)
 
     def show(self) -> None:
         """Print the test error, ten test predictions and the highest predicted areas."""

@@ -1,0 +1,52 @@
+"""Quantile bins, which is all that a decision tree ever sees of a numeric feature."""
+
+import math
+from collections.abc import Mapping, Sequence
+
+import numpy as np
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from epitally.operators.sampling import draw
+
+# Bin edges are placed by about this many reports, twice as many as MLlib uses for its own.
+_EDGE_SAMPLE = 20_000
+
+Edges = Mapping[str, Sequence[float]]
+
+
+def binned(feature: str) -> str:
+    return f"_bin_{feature}"
+
+
+def find_edges(train: DataFrame, features: Sequence[str], key: str, bins: int, seed: int) -> Edges:
+    """The inner edges of up to ``bins`` equally full bins per feature, from rows drawn by ``key``."""
+    ticket = draw(key, seed, "bin edges")
+    drawn = train.where(ticket < _EDGE_SAMPLE / max(train.count(), 1))
+    sample = drawn.groupBy(ticket).agg(*(F.min(name).alias(name) for name in features)).toArrow()
+    return {name: _edges(sample[name].to_numpy().astype(float), bins) for name in features}
+
+
+def _edges(sample: np.ndarray, bins: int) -> list[float]:
+    values, counts = np.unique(sample, return_counts=True)
+    gaps = np.arange(len(values) - 1)
+    if len(values) > bins:
+        steps = np.arange(bins - 1)
+        wanted = np.searchsorted(counts.cumsum(), (steps + 1) * len(sample) / bins)
+        # Edges that would all fall on one very frequent value move on to the values after it.
+        gaps = np.minimum(np.maximum.accumulate(wanted - steps), len(values) - bins) + steps
+    return np.unique(values[gaps] / 2 + values[gaps + 1] / 2).tolist()
+
+
+def with_bins(rows: DataFrame, edges: Edges) -> DataFrame:
+    """Add each feature's bin number, named by :func:`binned`."""
+    outputs = [binned(feature) for feature in edges]
+    bucketizer = Bucketizer(
+        splitsArray=[[-math.inf, *(inner or [0.0]), math.inf] for inner in edges.values()],
+        inputCols=list(edges),
+        outputCols=outputs,
+    )
+    # The bucketizer marks its output as categories, but trees must treat bins as ordered.
+    plain = [F.col(name).alias(name, metadata={"ordered": True}) for name in outputs]
+    return bucketizer.transform(rows).select(*rows.columns, *plain)

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.execution import concurrently, spread
+from epitally.execution import concurrently
 from epitally.models.features import check_features
 from epitally.models.linear import LINEAR_FEATURES, LinearModel, solve
 from epitally.models.trees import TreeModel, fit_forest
@@ -53,13 +53,10 @@ def fit_contenders(train: DataFrame, settings: ComparisonSettings) -> Contenders
     task = {
         "features": settings.features,
         "label": settings.label,
+        "seed": settings.seed,
         "allow_leakage": settings.allow_leakage,
     }
-    examples = spread(train.select(*dict.fromkeys([*settings.features, settings.label])))
-    fits = [
-        partial(fit_forest, examples, seed=settings.seed, **task),
-        partial(tune_linear, train, seed=settings.seed, **task),
-    ]
+    fits = [partial(fit, train, **task) for fit in (fit_forest, tune_linear)]
     forest, tuned = concurrently(train.sparkSession, fits)
     return dict(zip(MODEL_CODES, [solve(tuned.moments), forest, tuned.model], strict=True))
 

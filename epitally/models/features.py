@@ -43,14 +43,10 @@ def scaled(column: str) -> str:
     return f"z_{column}"
 
 
-def rank_names(rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
-    """Number each column's names from 0 by falling frequency, and equally frequent ones by name.
-
-    With ``weight``, a row stands for that many rows.
-    """
-    weighted = rows.withColumn("_weight", F.lit(1) if weight is None else F.col(weight))
-    names = weighted.unpivot("_weight", list(columns), "column_name", "name").dropna(subset="name")
-    counts = materialize(names.groupBy("column_name", "name").agg(F.sum("_weight").alias("n_rows")))
+def rank_names(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Number each column's names from 0 by falling frequency, and equally frequent ones by name."""
+    names = rows.unpivot([], list(columns), "column_name", "name").dropna(subset="name")
+    counts = materialize(names.groupBy("column_name", "name").agg(F.count("*").alias("n_rows")))
     numbered = number_rows(counts, [F.desc("n_rows"), "name"], "name_index", by=["column_name"])
     return numbered.withColumn("name_index", F.col("name_index") - 1)
 
@@ -87,10 +83,8 @@ class CategoryIndex:
         return cls(ranks, read_json(spark, child(path, "sizes.json")))
 
 
-def index_categories(
-    train: DataFrame, columns: Sequence[str], weight: str | None = None
-) -> CategoryIndex:
-    ranks = materialize(rank_names(train, columns, weight))
+def index_categories(train: DataFrame, columns: Sequence[str]) -> CategoryIndex:
+    ranks = materialize(rank_names(train, columns))
     sizes = ranks.agg(*(F.count_if(F.col("column_name") == name) for name in columns)).first()
     return CategoryIndex(ranks, dict(zip(columns, sizes)))
 
@@ -121,19 +115,7 @@ class Scaler:
         return cls(**read_json(spark, child(path, "scaler.json")))
 
 
-def standardize(train: DataFrame, columns: Sequence[str], weight: str | None = None) -> Scaler:
-    """Fit a :class:`Scaler`. With ``weight``, a row stands for that many rows."""
-    if weight is None:
-        figures = [F.array(F.avg(c), F.when(varies(c), F.stddev_samp(c))) for c in columns]
-        means, deviations = zip(*train.agg(*figures).first())
-        return Scaler(dict(zip(columns, means)), dict(zip(columns, deviations)))
-
-    copies = F.col(weight).cast("double")
-    means = train.agg(*(F.sum(copies * F.col(c)) / F.sum(copies) for c in columns)).first()
-
-    def deviation(column: str, mean: float | None) -> Column:
-        squares = F.sum(copies * F.pow(F.col(column) - F.lit(mean), 2))
-        return F.when(varies(column), F.sqrt(F.try_divide(squares, F.sum(copies) - 1)))
-
-    deviations = train.agg(*map(deviation, columns, means)).first()
+def standardize(train: DataFrame, columns: Sequence[str]) -> Scaler:
+    figures = [F.array(F.avg(name), F.when(varies(name), F.stddev_samp(name))) for name in columns]
+    means, deviations = zip(*train.agg(*figures).first())
     return Scaler(dict(zip(columns, means)), dict(zip(columns, deviations)))

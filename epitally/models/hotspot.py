@@ -1,26 +1,23 @@
 """The hotspot model: boosted trees that estimate a county's cases from its place and its deaths."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import zip_longest
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epitally.execution import cached, materialize, small_frame
+from epitally.execution import cached, concurrently, materialize, small_frame
 from epitally.functions.columns import named
 from epitally.functions.errors import squared_error
 from epitally.functions.numeric import steady_mean
-from epitally.models.chain import ModelChain, Stage, fit_chain
+from epitally.models.chain import ModelChain, fit_chain
 from epitally.models.features import check_features, index_categories, indexed, scaled, standardize
-from epitally.models.trees import BOOSTED_TREES, arrange_for_training, fit_boosted
+from epitally.models.trees import BOOSTED_TREES, fit_boosted
 from epitally.operators.places import AREA
-from epitally.operators.predictions import rank_areas
+from epitally.operators.predictions import project_predictions, rank_areas
 from epitally.operators.ranking import with_top_places
-from epitally.operators.sampling import DEFAULT_SEED
-
-_COPIES = "_copies"
+from epitally.operators.sampling import DEFAULT_SEED, TEST, TRAIN, on_side
 
 
 @dataclass(frozen=True)
@@ -32,6 +29,9 @@ class HotspotSettings:
     depth: int = 5
     seed: int = DEFAULT_SEED
 
+    def __post_init__(self):
+        check_features(self.inputs, self.label)
+
     @property
     def inputs(self) -> tuple[str, ...]:
         return (*self.categorical, *self.numeric)
@@ -42,45 +42,27 @@ class HotspotSettings:
         return (*self.numeric, *map(indexed, self.categorical))
 
 
-def _encoding_steps(
-    settings: HotspotSettings, weight: str | None
-) -> list[Callable[[DataFrame], Stage]]:
-    return [
-        partial(index_categories, columns=settings.categorical, weight=weight),
-        partial(standardize, columns=settings.features, weight=weight),
-    ]
-
-
 def fit_encoder(train: DataFrame, settings: HotspotSettings = HotspotSettings()) -> ModelChain:
     """The model's name ranks and scaling, without the trees."""
-    return fit_chain(train, _encoding_steps(settings, None))
+    index = partial(index_categories, columns=settings.categorical)
+    return fit_chain(train, [index, partial(standardize, columns=settings.features)])
 
 
 def fit_hotspot_model(train: DataFrame, settings: HotspotSettings = HotspotSettings()) -> ModelChain:
-    """Fit name ranks, scaling and boosted trees.
-
-    A county repeats the same inputs for days on end. Under squared error such rows act as one row
-    with their mean label and their count as weight, so they are merged before the many passes.
-    """
-    check_features(settings.inputs, settings.label)
+    """Fit name ranks, scaling and boosted trees."""
     boost = partial(
         fit_boosted,
         features=[scaled(feature) for feature in settings.features],
         label=settings.label,
-        weight=_COPIES,
         trees=settings.trees,
         depth=settings.depth,
         seed=settings.seed,
     )
-    merged = train.groupBy(*settings.inputs).agg(
-        F.avg(settings.label).alias(settings.label), F.count("*").alias(_COPIES)
-    )
-    steps = [
-        *_encoding_steps(settings, _COPIES),
-        lambda rows: boost(arrange_for_training(rows, settings.features)),
-    ]
-    with cached(merged):
-        return fit_chain(merged, steps)
+    index = index_categories(train, settings.categorical)
+    numbers = index.transform(train).select("report_id", *settings.features, settings.label)
+    with cached(numbers):
+        rest = fit_chain(numbers, [partial(standardize, columns=settings.features), boost])
+    return ModelChain([index, *rest.stages])
 
 
 def evaluate_areas(train: DataFrame, scored_test: DataFrame, label: str, k: int = 10) -> DataFrame:
@@ -88,46 +70,44 @@ def evaluate_areas(train: DataFrame, scored_test: DataFrame, label: str, k: int
 
     ``rmse`` is the model's on all test rows; ``baseline_rmse`` that of guessing the training mean.
     """
-    train_mean = train.agg(F.avg(label)).scalar()
-    tested = scored_test.select(
-        *AREA,
-        *named(actual=label, prediction="prediction", baseline=train_mean),
-    )
-    figures = named(
-        n_rows=F.count("*"),
-        n_test=F.count("actual"),
-        avg_actual=F.avg("actual"),
-        avg_predicted=steady_mean("prediction"),
-        model_error=F.sum(squared_error()),
-        baseline_error=F.sum(squared_error(prediction="baseline")),
-    )
-    rows = tested.unionByName(train.select(*AREA), allowMissingColumns=True)
-    areas = materialize(rows.groupBy(*AREA).agg(*figures))
-
-    overall = {
-        name: areas.agg(F.sqrt(F.try_divide(F.sum(error), F.sum("n_test")))).scalar()
-        for name, error in {"rmse": "model_error", "baseline_rmse": "baseline_error"}.items()
+    tested = project_predictions(scored_test, AREA, label)
+    trained = train.select(*AREA, F.col(label).cast("double").alias("learnt"))
+    shown = {
+        "n_rows": F.count("*"),
+        "n_test": F.count("actual"),
+        "avg_actual": F.avg("actual"),
+        "avg_predicted": steady_mean("prediction"),
     }
+    sums = named(learnt=F.sum("learnt"), error=F.avg(squared_error()), spread=F.var_pop("actual"))
+    rows = tested.unionByName(trained, allowMissingColumns=True)
+    areas = materialize(rows.groupBy(*AREA).agg(*named(**shown), *sums))
+
+    def over_all_tests(error: Column) -> Column:
+        return F.sqrt(F.try_divide(F.sum(error * F.col("n_test")), F.sum("n_test")))
+
+    guess = areas.agg(F.try_divide(F.sum("learnt"), F.sum("n_rows") - F.sum("n_test"))).first()[0]
+    guess_error = F.col("spread") + F.pow(F.col("avg_actual") - F.lit(guess), 2)
+    errors = areas.agg(over_all_tests(F.col("error")), over_all_tests(guess_error)).first()
+    rmse, baseline = (F.lit(error).cast("double") for error in errors)
     placed = with_top_places(areas, rank_areas(areas.dropna(subset="avg_predicted"), k=k), AREA)
-    return placed.drop("model_error", "baseline_error").withColumns(overall)
+    return placed.select(*AREA, *shown, "place", *named(rmse=rmse, baseline_rmse=baseline))
 
 
 def loss_curve(
-    model: ModelChain,
-    train: DataFrame,
-    test: DataFrame,
-    settings: HotspotSettings = HotspotSettings(),
+    model: ModelChain, rows: DataFrame, settings: HotspotSettings = HotspotSettings()
 ) -> DataFrame:
-    """Training and test error of the model cut to its first 1, 2, ... trees."""
-    train_rmse, test_rmse = (
-        model.regressor.staged_rmse(model.encoder.transform(rows), settings.label)
-        for rows in (train, test)
-    )
-    n_rows = train.count() + test.count()
+    """The error on each ``side`` of the rows when the model is cut to its first 1, 2, ... trees."""
+
+    def errors_on(side: str) -> list[float]:
+        encoded = model.encoder.transform(rows.where(on_side(side)))
+        return model.regressor.staged_rmse(encoded, settings.label)
+
+    passes = [partial(errors_on, TRAIN), partial(errors_on, TEST), rows.count]
+    train_rmse, test_rmse, n_rows = concurrently(rows.sparkSession, passes)
     best = test_rmse.index(min(test_rmse)) + 1 if test_rmse else None
     stages = zip_longest(range(1, settings.trees + 1), train_rmse, test_rmse)
     return small_frame(
-        train.sparkSession,
+        rows.sparkSession,
         [(n_trees, n_rows, *errors, n_trees == best) for n_trees, *errors in stages],
         "n_trees int, n_rows bigint, train_rmse double, test_rmse double, is_best boolean",
     )

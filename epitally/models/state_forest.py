@@ -13,7 +13,7 @@ from epitally.execution import concurrently, materialize
 from epitally.functions.errors import absolute_error, r2, rmse
 from epitally.models.chain import ModelChain, fit_chain
 from epitally.models.features import check_features, scaled, standardize, with_label
-from epitally.models.trees import arrange_for_training, fit_forest
+from epitally.models.trees import fit_forest
 from epitally.models.tuning import DEFAULT_FOLDS
 from epitally.operators.places import STATE_FEATURES
 from epitally.operators.predictions import union_predictions
@@ -47,12 +47,13 @@ def fit_state_forest(
         fit_forest,
         features=[scaled(feature) for feature in settings.features],
         label=settings.label,
+        key="state",
         trees=settings.trees,
         depth=settings.depth,
         seed=settings.seed,
     )
     scale = partial(standardize, columns=settings.features)
-    return fit_chain(arrange_for_training(train, ["state"]), [scale, grow])
+    return fit_chain(train, [scale, grow])
 
 
 def hold_out_states(

@@ -1,4 +1,10 @@
-"""Random forests and gradient-boosted trees from MLlib, on plain numeric columns."""
+"""Random forests and gradient-boosted trees from MLlib, on plain numeric columns.
+
+A tree cannot tell apart rows that fall in the same bin of every feature, and under squared error
+such rows act as one row with their mean label and their count as weight. So all training rows are
+first summed into these cells, in one aggregate. MLlib's many passes, one per level of every boosted
+tree, then run over a table whose size is bounded by the bins, not by the data.
+"""
 
 import math
 from collections.abc import Sequence
@@ -13,45 +19,57 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.execution import cached
+from epitally.execution import cached, materialize
+from epitally.models.binning import Edges, binned, find_edges, with_bins
 from epitally.models.features import assemble, check_features
-from epitally.operators.sampling import DEFAULT_SEED
-from epitally.sources.storage import child, read_json, shared_dir, write_json
+from epitally.operators.sampling import DEFAULT_SEED, draw
+from epitally.sources.storage import child, read_json, write_json
 
 BOOSTED_TREES = 20
+DEFAULT_BINS = 32
 
-_VECTOR, _LABEL, _WEIGHT = "_features", "_label", "_weight"
+_VECTOR, _LABEL, _WEIGHT, _PORTION = "_features", "_label", "_weight", "_portion"
 _ENSEMBLES = {kind.__name__: kind for kind in (RandomForestRegressionModel, GBTRegressionModel)}
 
-# Growing a tree takes one job per level, so tasks should be neither tiny nor too large to cache.
-_MIN_ROWS_PER_TASK = 25_000
-_MAX_ROWS_PER_TASK = 2_000_000
+# A forest resamples its input for each tree. Cutting cells into random portions lets it draw parts
+# of a cell, as it would from single rows, instead of all or nothing.
+_FOREST_PORTIONS = 8
+# Resampling fewer examples than this can leave a tree with none, and that tree would predict 0.
+_MIN_EXAMPLES_TO_RESAMPLE = 16
+# Every level of a tree is a job, so its tasks should be neither tiny nor too large to cache.
+_MIN_CELLS_PER_TASK, _MAX_CELLS_PER_TASK = 15_000, 1_000_000
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted ensemble and the columns it reads. Without training rows it predicts null."""
+    """A fitted ensemble and its features' bin edges. Without training rows it predicts null."""
 
-    features: Sequence[str]
+    edges: Edges
     ensemble: RandomForestRegressionModel | GBTRegressionModel | None
 
+    def _with_vectors(self, rows: DataFrame) -> DataFrame:
+        bins = [binned(feature) for feature in self.edges]
+        return assemble(with_bins(rows, self.edges), bins, output=_VECTOR).drop(*bins)
+
     def transform(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         if self.ensemble is None:
             return rows.withColumn(output, F.lit(None).cast("double"))
-        vectors = assemble(rows, self.features, output=_VECTOR)
-        return self.ensemble.transform(vectors).withColumnRenamed("prediction", output).drop(_VECTOR)
+        scored = self.ensemble.transform(self._with_vectors(rows))
+        return scored.withColumnRenamed("prediction", output).drop(_VECTOR)
 
     def importances(self) -> list[float]:
         """Each feature's share of the error removed by splits; all 0 if no tree has one."""
         if self.ensemble is None:
-            return [0.0] * len(self.features)
+            return [0.0] * len(self.edges)
         return self.ensemble.featureImportances.toArray().tolist()
 
     def staged_rmse(self, rows: DataFrame, label: str) -> list[float]:
         """The error of a boosted model after each of its trees, from one pass; none without rows."""
         if self.ensemble is None or rows.isEmpty():
             return []
-        examples = _examples(rows, self.features, label)
+        examples = self._with_vectors(rows).select(
+            _VECTOR, F.col(label).cast("double").alias(_LABEL), F.lit(1.0).alias(_WEIGHT)
+        )
         return [math.sqrt(mse) for mse in self.ensemble.evaluateEachIteration(examples, "squared")]
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -59,76 +77,70 @@ class TreeModel:
         if self.ensemble is not None:
             kind = type(self.ensemble).__name__
             self.ensemble.save(child(path, "ensemble"))
-        write_json(spark, child(path, "trees.json"), {"features": self.features, "kind": kind})
+        write_json(spark, child(path, "trees.json"), {"edges": self.edges, "kind": kind})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TreeModel":
         saved = read_json(spark, child(path, "trees.json"))
         if saved["kind"] is None:
-            return cls(saved["features"], None)
-        return cls(saved["features"], _ENSEMBLES[saved["kind"]].load(child(path, "ensemble")))
-
-
-def arrange_for_training(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Lay out rows with unique ``keys`` by those keys alone, in tasks of a useful size.
-
-    MLlib's random draws follow the layout, so this keeps file layout and held-out rows from
-    changing the fit.
-    """
-    n_rows, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, n_rows // _MIN_ROWS_PER_TASK), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
-    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
+            return cls(saved["edges"], None)
+        return cls(saved["edges"], _ENSEMBLES[saved["kind"]].load(child(path, "ensemble")))
 
 
 def fit_forest(
     train: DataFrame,
     features: Sequence[str],
     label: str,
+    key: str = "report_id",
     trees: int = 20,
     depth: int = 5,
+    bins: int = DEFAULT_BINS,
     seed: int = DEFAULT_SEED,
     allow_leakage: bool = False,
 ) -> TreeModel:
+    """Fit a random forest. Random choices follow the rows' ``key``, not their order or files."""
     check_features(features, label, allow_leakage)
-    forest = RandomForestRegressor(numTrees=trees, maxDepth=depth, seed=seed)
-    return _fit(forest, _examples(train, features, label), features)
+    forest = RandomForestRegressor(numTrees=trees, maxDepth=depth, maxBins=bins, seed=seed)
+    edges = find_edges(train, features, key, bins, seed)
+    portioned = train.withColumn(_PORTION, F.floor(draw(key, seed, "portion") * _FOREST_PORTIONS))
+    cells, n_cells = _cells(portioned, edges, label, _PORTION)
+    forest.setBootstrap(n_cells >= _MIN_EXAMPLES_TO_RESAMPLE)
+    return TreeModel(edges, _grow(forest, cells) if n_cells else None)
 
 
 def fit_boosted(
     train: DataFrame,
     features: Sequence[str],
     label: str,
-    weight: str | None = None,
+    key: str = "report_id",
     trees: int = BOOSTED_TREES,
     depth: int = 5,
-    bins: int = 32,
+    bins: int = DEFAULT_BINS,
     step: float = 0.1,
     seed: int = DEFAULT_SEED,
     allow_leakage: bool = False,
 ) -> TreeModel:
-    """Boost on squared error. With ``weight``, a row stands for that many rows."""
+    """Boost trees on squared error. Random choices follow the rows' ``key``."""
     check_features(features, label, allow_leakage)
     booster = GBTRegressor(maxIter=trees, maxDepth=depth, maxBins=bins, stepSize=step, seed=seed)
-    return _fit(booster.setWeightCol(_WEIGHT), _examples(train, features, label, weight), features)
-
-
-def _examples(
-    rows: DataFrame, features: Sequence[str], label: str, weight: str | None = None
-) -> DataFrame:
-    return assemble(rows, features, output=_VECTOR).select(
-        _VECTOR,
-        F.col(label).cast("double").alias(_LABEL),
-        (F.lit(1.0) if weight is None else F.col(weight)).alias(_WEIGHT),
-    )
-
-
-def _fit(
-    regressor: RandomForestRegressor | GBTRegressor, examples: DataFrame, features: Sequence[str]
-) -> TreeModel:
-    # With a checkpoint folder set, MLlib cuts the lineage of long fits there by itself.
-    shared_dir(examples.sparkSession)
-    with cached(examples):
-        if examples.isEmpty():
-            return TreeModel(list(features), None)
-        ensemble = regressor.setFeaturesCol(_VECTOR).setLabelCol(_LABEL).fit(examples)
-    return TreeModel(list(features), ensemble)
+    edges = find_edges(train, features, key, bins, seed)
+    cells, n_cells = _cells(train, edges, label)
+    return TreeModel(edges, _grow(booster, cells) if n_cells else None)
+
+
+def _cells(train: DataFrame, edges: Edges, label: str, *within: str) -> tuple[DataFrame, int]:
+    """The weighted training examples and their number, laid out by their bins alone."""
+    bins = [binned(feature) for feature in edges]
+    figures = F.avg(label).alias(_LABEL), F.count("*").alias(_WEIGHT)
+    cells = materialize(with_bins(train, edges).groupBy(*bins, *within).agg(*figures))
+    n_cells, cores = cells.count(), train.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, n_cells // _MIN_CELLS_PER_TASK), n_cells // _MAX_CELLS_PER_TASK + 1)
+    arranged = cells.repartition(tasks, *bins, *within).sortWithinPartitions(*bins, *within)
+    return assemble(arranged, bins, output=_VECTOR).select(_VECTOR, _LABEL, _WEIGHT), n_cells
+
+
+def _grow(
+    regressor: RandomForestRegressor | GBTRegressor, cells: DataFrame
+) -> RandomForestRegressionModel | GBTRegressionModel:
+    with cached(cells):
+        return regressor.setParams(featuresCol=_VECTOR, labelCol=_LABEL, weightCol=_WEIGHT).fit(cells)

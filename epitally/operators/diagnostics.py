@@ -93,12 +93,15 @@ def scatter_sample(
 
     ``sample_rmse``, ``sample_r2`` and ``line_end`` describe the drawn points alone.
     """
-    drawn = materialize(sample_per_group(measurable(predictions), by, n, seed))
-    captions = drawn.groupBy(*by).agg(
-        *named(sample_rmse=errors.rmse(), sample_r2=errors.r2(), line_end=errors.identity_extent())
-    )
-    sizes = measurable(predictions).groupBy(*by).agg(F.count("*").alias("n_rows"))
-    return drawn.join(sizes, list(by)).join(captions, list(by))
+    drawn = sample_per_group(measurable(predictions), by, n, seed)
+    points = F.collect_list(F.struct(*drawn.drop(*by).columns))
+    captions = {
+        "sample_rmse": errors.rmse(),
+        "sample_r2": errors.r2(),
+        "line_end": errors.identity_extent(),
+    }
+    samples = drawn.groupBy(*by).agg(*named(points=points, **captions))
+    return samples.select(*by, F.inline("points"), *captions)
 
 
 def report_lines(metrics: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.execution import is_small, materialize
+from epitally.execution import for_sketching, is_small, materialize
 
 # A key with more than this share of the rows is split, so no key leaves a task more than that.
 HOT_KEY_SHARE = 0.001
@@ -41,7 +41,7 @@ class Lookup:
 
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
         key_hash = F.xxhash64(*self._keys)
-        hashes = rows.select(key_hash.alias("key"))
+        hashes = for_sketching(rows.select(key_hash.alias("key")))
         is_hot = key_hash.isin(hashes.freqItems(["key"], HOT_KEY_SHARE).first()[0])
         # The input partition is a salt that a retried task reproduces, which a random one is not.
         salt = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(_SALTS))).otherwise(0)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epitally.execution import for_sketching
 from epitally.functions.columns import named
 from epitally.functions.numeric import steady_mean
 from epitally.operators.cleaning import HOTSPOT_RULE, STATE_MODEL_RULE
@@ -65,6 +66,6 @@ def count_places(reports: DataFrame, by: str = "country") -> DataFrame:
         name: F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)) for name in counted
     }
     placed = reports.where(F.col("state").isNotNull() & F.col("county").isNotNull())
-    countries = placed.groupBy(by).agg(*named(n_rows=F.count("*"), **sketches))
+    countries = for_sketching(placed).groupBy(by).agg(*named(n_rows=F.count("*"), **sketches))
     n_rows = F.coalesce(F.sum("n_rows"), F.lit(0))
     return by_group_and_world(countries, by, "country").agg(*named(n_rows=n_rows, **estimates))

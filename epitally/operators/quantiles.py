@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epitally.execution import materialize
+from epitally.execution import for_sketching, materialize
 from epitally.functions.columns import named
 from epitally.functions.numeric import clamp
 from epitally.operators.lookup import Lookup
@@ -28,7 +28,7 @@ def approx_quantiles(
     Each task sends on a sketch of bounded size per group, in a single pass.
     """
     sketch = F.percentile_approx(value, [pct / 100 for pct in percents], SKETCH_ACCURACY)
-    groups = rows.groupBy(*by).agg(*named(n_rows=F.count(value), quantiles=sketch))
+    groups = for_sketching(rows).groupBy(*by).agg(*named(n_rows=F.count(value), quantiles=sketch))
     pairs = F.arrays_zip(F.lit(list(percents)), "quantiles")
     return groups.select(*by, "n_rows", F.inline(pairs).alias("pct", value)).select(
         *by, "pct", "n_rows", value
@@ -71,7 +71,7 @@ def _narrower_ranges(ranged: DataFrame, by: Sequence[str]) -> DataFrame:
     inside = F.when((value > F.col("low")) & (value < F.col("high")), value)
     # One SQL array rather than a thousand literals, each of which would be a call into the JVM.
     grid = F.expr(f"array({', '.join(f'{step / _GRID_STEPS}D' for step in range(_GRID_STEPS + 1))})")
-    groups = ranged.groupBy(*by, "low", "high").agg(
+    groups = for_sketching(ranged).groupBy(*by, "low", "high").agg(
         *named(
             n_rows=F.count("*"),
             mean=F.avg(value),

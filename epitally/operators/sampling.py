@@ -10,6 +10,7 @@ from itertools import accumulate, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epitally.operators.lookup import join_lookup
 from epitally.operators.ranking import top_k_per_group
 
 TRAIN, TEST = "train", "test"
@@ -18,7 +19,7 @@ TRAIN_SHARE = 0.8
 HELD_OUT_DAYS = 14
 
 
-def _draw(key: str, seed: int, purpose: str) -> Column:
+def draw(key: str, seed: int, purpose: str) -> Column:
     """A number in [0, 1) per key. Draws for different purposes are independent of each other."""
     hashed = F.xxhash64(F.lit(f"{purpose}:{seed}"), key)
     return F.shiftrightunsigned(hashed, 11) / float(2**53)
@@ -28,7 +29,7 @@ def with_side(
     rows: DataFrame, key: str, seed: int = DEFAULT_SEED, train_share: float = TRAIN_SHARE
 ) -> DataFrame:
     """Add ``side``: ``train`` for about ``train_share`` of the keys, ``test`` for the others."""
-    is_train = _draw(key, seed, "split") < train_share
+    is_train = draw(key, seed, "split") < train_share
     return rows.withColumn("side", F.when(is_train, TRAIN).otherwise(TEST))
 
 
@@ -45,15 +46,15 @@ def split(
     """Disjoint parts that hold every row between them. Only a split by ``key`` is repeatable."""
     if key is None:
         return rows.randomSplit([float(weight) for weight in weights], seed)
-    draw = _draw(key, seed, "split")
+    ticket = draw(key, seed, "split")
     totals = [0.0, *accumulate(weights)]
     cuts = [total / totals[-1] for total in totals]
-    return [rows.where((draw >= low) & (draw < high)) for low, high in pairwise(cuts)]
+    return [rows.where((ticket >= low) & (ticket < high)) for low, high in pairwise(cuts)]
 
 
 def with_fold(rows: DataFrame, key: str, folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``fold``, from 0 up, with equal chances for every key."""
-    return rows.withColumn("fold", (_draw(key, seed, "fold") * folds).cast("int"))
+    return rows.withColumn("fold", (draw(key, seed, "fold") * folds).cast("int"))
 
 
 def last_history_day(reports: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> int | None:
@@ -68,10 +69,15 @@ def is_history(last_day: int | None) -> Column:
 def sample_per_group(
     rows: DataFrame, by: Sequence[str], n: int, seed: int = DEFAULT_SEED, key: str | None = None
 ) -> DataFrame:
-    """Exactly ``n`` rows of each group (all of a smaller one), numbered by ``draw``.
+    """Exactly ``n`` rows of each group (all of a smaller one), with ``draw`` and group's ``n_rows``.
 
     Every row has the same chance. A unique ``key`` makes the sample independent of partitioning.
+
+    The ``n`` lowest random tickets win. Only tickets low enough for about ``2n + 200`` rows of the
+    group are ranked at all; the odds that fewer than ``n`` are that low are below 1 in 10**40.
     """
-    ticket = F.rand(seed) if key is None else _draw(key, seed, "sample")
-    drawn = top_k_per_group(rows.withColumn("_ticket", ticket), by, ["_ticket"], n, "draw")
-    return drawn.drop("_ticket")
+    ticket = F.rand(seed) if key is None else draw(key, seed, "sample")
+    sizes = rows.groupBy(*by).agg(F.count("*").alias("n_rows"))
+    sized = join_lookup(rows.withColumn("_ticket", ticket), sizes, by)
+    hopeful = sized.where(F.col("_ticket") < (2 * n + 200) / F.col("n_rows"))
+    return top_k_per_group(hopeful, by, ["_ticket"], n, "draw").drop("_ticket")

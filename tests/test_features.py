@@ -40,18 +40,6 @@ def test_a_feature_that_never_varied_scales_to_zero(spark, values):
     assert_rows(scaler.transform(small_frame(spark, [(5.0,)], "x double")), [(5.0, 0.0)])
 
 
-def test_weights_stand_for_repeated_rows(spark, awkward_dir):
-    rows = HOTSPOT_RULE.apply(read_table(spark, awkward_dir, "county_daily")).select("county", "lat")
-    merged = rows.groupBy("county", "lat").count()
-    plain, weighted = standardize(rows, ["lat"]), standardize(merged, ["lat"], "count")
-    assert weighted.means == pytest.approx(plain.means)
-    assert weighted.deviations == pytest.approx(plain.deviations)
-    assert_rows(
-        index_categories(merged, ["county"], "count").transform(rows),
-        index_categories(rows, ["county"]).transform(rows),
-    )
-
-
 def test_a_missing_feature_fails_or_is_skipped(spark):
     rows = small_frame(spark, [(1.0, 2), (math.nan, 3), (4.0, None)], "a double, b int")
     assert [list(row.features) for row in assemble(rows, ["b", "a"], "skip").collect()] == [[2, 1]]

@@ -5,17 +5,22 @@ import json
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from epitally.execution import small_frame
+from epitally.functions.errors import r2
 from epitally.jobs import hotspot_model, model_comparison
 from epitally.models import comparison, state_forest
+from epitally.models.binning import find_edges
 from epitally.models.chain import ModelChain
-from epitally.models.features import LabelLeakError
+from epitally.models.features import LabelLeakError, assemble
 from epitally.models.hotspot import HotspotSettings, fit_hotspot_model
 from epitally.models.trees import fit_boosted, fit_forest
+from epitally.operators.cleaning import LINEAR_RULE
 from epitally.operators.places import state_features
 from epitally.operators.predictions import MODEL_CODES
+from epitally.operators.sampling import split
 from epitally.plans import training
 from epitally.plans.features_sql import STATE_FEATURES
 from epitally.plans.shared_sql import COMPARISON_ROWS, HOTSPOT_ROWS
@@ -138,16 +143,53 @@ def test_a_lone_state_gets_no_held_out_prediction(spark):
     assert_rows(result, [("North", 100.0, None, None)])
 
 
-def test_merged_rows_boost_like_the_rows_they_stand_for(spark):
+def test_boosting_on_cells_is_boosting_on_their_rows(spark):
     draws = np.random.default_rng(4)
-    cells = draws.integers(0, 6, (2000, 2)).tolist()
-    values = [(a, b, a * a * 3.0 - b + draws.normal()) for a, b in cells]
-    rows = small_frame(spark, values, "a int, b int, y double").coalesce(1)
-    merged = rows.groupBy("a", "b").agg(F.avg("y").alias("y"), F.count("*").alias("n"))
-    plain = fit_boosted(rows, ["a", "b"], "y", trees=4, depth=2)
-    weighted = fit_boosted(merged, ["a", "b"], "y", weight="n", trees=4, depth=2)
-    assert_rows(weighted.transform(merged), plain.transform(merged))
-    assert weighted.importances() == pytest.approx(plain.importances())
+    cells = enumerate(draws.integers(0, 9, (2000, 2)).tolist())
+    values = [(n, a, b, (a - 3.5) ** 2 - b + draws.normal()) for n, (a, b) in cells]
+    rows = small_frame(spark, values, "report_id int, a int, b int, y double").coalesce(1)
+    ours = fit_boosted(rows, ["a", "b"], "y", trees=4, depth=2)
+    vectors = assemble(rows, ["a", "b"])
+    theirs = GBTRegressor(labelCol="y", maxIter=4, maxDepth=2).fit(vectors)
+    assert_rows(ours.transform(rows), theirs.transform(vectors).drop("features"))
+    assert ours.importances() == pytest.approx(list(theirs.featureImportances))
+
+
+@pytest.mark.parametrize(
+    ("fit", "regressor"), [(fit_forest, RandomForestRegressor), (fit_boosted, GBTRegressor)]
+)
+def test_trees_on_cells_are_as_accurate_as_on_rows(spark, sample_dir, fit, regressor):
+    features = ["deaths", "lat", "lon"]
+    reports = LINEAR_RULE.apply(read_table(spark, sample_dir, "county_daily"))
+    train, test = split(assemble(reports, features), key="report_id")
+    models = fit(train, features, "confirmed"), regressor(labelCol="confirmed", seed=42).fit(train)
+    ours, theirs = (model.transform(test).agg(r2("confirmed")).first()[0] for model in models)
+    assert ours == pytest.approx(theirs, abs=0.03)
+
+
+def test_a_fit_does_not_depend_on_the_layout(spark, sample_dir):
+    reports = LINEAR_RULE.apply(read_table(spark, sample_dir, "county_daily"))
+    first, second = (
+        fit_forest(layout, ["deaths", "lat"], "confirmed", trees=3).transform(reports.limit(500))
+        for layout in (reports, reports.repartition(5))
+    )
+    assert_rows(first, second)
+
+
+def test_bins_are_not_wasted_on_a_frequent_value(spark):
+    values = [0] * 3000 + list(range(1, 1001)) + [5000] * 3000
+    rows = small_frame(spark, [(n, v, 7, n % 3) for n, v in enumerate(values)], "k int, v int, c int, m int")
+    edges = find_edges(rows, ["v", "c", "m"], "k", 8, seed=1)
+    assert (edges["c"], edges["m"]) == ([], [0.5, 1.5])
+    assert len(edges["v"]) == 7 and (edges["v"][0], edges["v"][-1]) == (0.5, 3000)
+
+
+@pytest.mark.parametrize("labels", [[1000], [1000, 1010, 1020]])
+def test_a_forest_of_very_few_rows_stays_within_their_labels(spark, labels):
+    reports = [made_up.report(n, deaths=n, confirmed=label) for n, label in enumerate(labels)]
+    rows = frame(spark, "county_daily", reports)
+    scored = fit_forest(rows, ["deaths"], "confirmed", trees=50).transform(rows).collect()
+    assert all(min(labels) <= row.prediction <= max(labels) for row in scored)
 
 
 def test_area_figures_follow_from_the_row_predictions(hotspot):
@@ -243,7 +285,7 @@ def test_the_label_is_refused_as_a_feature(spark):
     attempts = [
         lambda: fit_forest(rows, ["confirmed"], "confirmed"),
         lambda: fit_boosted(rows, ["confirmed"], "confirmed"),
-        lambda: fit_hotspot_model(rows, HotspotSettings(numeric=("confirmed",))),
+        lambda: HotspotSettings(numeric=("confirmed",)),
         lambda: comparison.ComparisonSettings(features=("confirmed", "deaths")),
         lambda: state_forest.StateForestSettings(features=("total_confirmed",)),
     ]
