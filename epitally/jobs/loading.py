@@ -12,7 +12,7 @@ from epitally.sources.csv_files import read_file_table, read_written_csv, write_
 from epitally.sources.predictions import export_by_model, read_all_predictions, read_export
 from epitally.sources.schemas import COUNTY_EXPORT_CSV
 from epitally.sources.snapshots import parse_snapshot_files
-from epitally.sources.storage import child
+from epitally.sources.storage import child, lies_within
 from epitally.sources.tables import write_table
 
 SNAPSHOT_TABLE = "snapshot.parquet"
@@ -53,6 +53,8 @@ def load_counties(spark: SparkSession, source: str, output: str) -> CountyLoad:
 def export_clean_counties(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write the cleaned county CSV that the model jobs take as input, and return it as written."""
     folder = child(output, CLEAN_COUNTIES_FOLDER)
+    if lies_within(spark, source, folder):
+        raise ValueError(f"Writing {folder} would destroy the input; choose another output folder")
     cleaned = clean_county_reports(read_county_reports(spark, source))
     write_csv(spread(cleaned), folder, COUNTY_EXPORT_CSV)
     return read_written_csv(spark, folder, COUNTY_EXPORT_CSV)

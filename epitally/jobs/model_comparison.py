@@ -29,7 +29,7 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Comparison:
-    """The fitted models, all usable reports with side and predictions, and test metrics by model."""
+    """The fitted models, all usable reports with side and predictions, and the test metrics."""
 
     models: Contenders
     scored: DataFrame

@@ -1,4 +1,4 @@
-"""Judge exported predictions: accuracy, bias, the tables behind the charts, and the report."""
+"""Assess exported predictions: accuracy, bias, the tables behind the charts, and the report."""
 
 from collections.abc import Mapping
 

@@ -21,7 +21,7 @@ def binned(feature: str) -> str:
 
 
 def find_edges(train: DataFrame, features: Sequence[str], key: str, bins: int, seed: int) -> Edges:
-    """The inner edges of up to ``bins`` equally full bins per feature, from rows drawn by ``key``."""
+    """The inner edges of up to ``bins`` equally full bins per feature, from a sample of keys."""
     ticket = draw(key, seed, "bin edges")
     drawn = train.where(ticket < _EDGE_SAMPLE / max(train.count(), 1))
     sample = drawn.groupBy(ticket).agg(*(F.min(name).alias(name) for name in features)).toArrow()

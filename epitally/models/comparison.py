@@ -65,5 +65,6 @@ def score_test_rows(rows: DataFrame, contenders: Contenders) -> DataFrame:
     """Add one prediction column per model, filled on test rows only."""
     for name, model in contenders.items():
         column = prediction_column(name)
-        rows = model.transform(rows, column).withColumn(column, F.when(on_side(TEST), F.col(column)))
+        scored = model.transform(rows, column)
+        rows = scored.withColumn(column, F.when(on_side(TEST), F.col(column)))
     return rows

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 from functools import partial
-from itertools import zip_longest
+from itertools import accumulate, zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +48,9 @@ def fit_encoder(train: DataFrame, settings: HotspotSettings = HotspotSettings())
     return fit_chain(train, [index, partial(standardize, columns=settings.features)])
 
 
-def fit_hotspot_model(train: DataFrame, settings: HotspotSettings = HotspotSettings()) -> ModelChain:
+def fit_hotspot_model(
+    train: DataFrame, settings: HotspotSettings = HotspotSettings()
+) -> ModelChain:
     """Fit name ranks, scaling and boosted trees."""
     boost = partial(
         fit_boosted,
@@ -105,7 +107,8 @@ def loss_curve(
     passes = [partial(errors_on, TRAIN), partial(errors_on, TEST), rows.count]
     train_rmse, test_rmse, n_rows = concurrently(rows.sparkSession, passes)
     best = test_rmse.index(min(test_rmse)) + 1 if test_rmse else None
-    stages = zip_longest(range(1, settings.trees + 1), train_rmse, test_rmse)
+    # A tree never raises the training error, but one that gains nothing can seem to, by rounding.
+    stages = zip_longest(range(1, settings.trees + 1), accumulate(train_rmse, min), test_rmse)
     return small_frame(
         rows.sparkSession,
         [(n_trees, n_rows, *errors, n_trees == best) for n_trees, *errors in stages],

@@ -167,7 +167,8 @@ def ridge_by_group(
 
     The fit is a formula over aggregates, so it suits any number of groups of any size.
     """
-    x_variance, y_variance = F.var_pop(feature), F.when(varies(label), F.var_pop(label)).otherwise(0)
+    x_variance = F.var_pop(feature)
+    y_variance = F.when(varies(label), F.var_pop(label)).otherwise(0)
     covariance = F.covar_pop(feature, label)
     shrunk_variance = x_variance * (1 + F.try_divide(F.lit(strength), F.sqrt(y_variance)))
     slope = F.when(varies(feature) & varies(label), F.try_divide(covariance, shrunk_variance))
@@ -188,7 +189,8 @@ def ridge_by_group(
     if not unresolved.isEmpty():
         prediction = F.col("intercept") + F.col("slope") * F.col(feature)
         scored = Lookup(unresolved, by).join(rows.select(*by, feature, label))
-        measured = scored.groupBy(*by).agg(F.avg(squared_error(label, prediction)).alias("measured"))
+        on_rows = F.avg(squared_error(label, prediction))
+        measured = scored.groupBy(*by).agg(on_rows.alias("measured"))
         fits = join_lookup(fits, measured, by, "left")
         fits = fits.withColumn("error", F.coalesce("error", "measured"))
     return fits.select(*by, "n_rows", "intercept", "slope", F.sqrt("error").alias("rmse"))

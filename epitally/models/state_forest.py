@@ -64,6 +64,9 @@ def hold_out_states(
     ``error_place`` marks the ``k`` worst test states; ``rmse`` and ``r2`` cover all test states.
     """
     states = materialize(with_side(with_label(states, settings.label), "state", settings.seed))
+    if states.where(on_side(TRAIN)).isEmpty():
+        # So few states that the draw left none to learn from: then none can be spared.
+        states = states.withColumn("side", F.lit(TRAIN))
     model = fit_state_forest(states.where(on_side(TRAIN)), settings)
     scored = materialize(_with_error(model.transform(states), "side"))
 

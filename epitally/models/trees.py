@@ -64,7 +64,7 @@ class TreeModel:
         return self.ensemble.featureImportances.toArray().tolist()
 
     def staged_rmse(self, rows: DataFrame, label: str) -> list[float]:
-        """The error of a boosted model after each of its trees, from one pass; none without rows."""
+        """The error of a boosted model after each tree, from one pass; empty without rows."""
         if self.ensemble is None or rows.isEmpty():
             return []
         examples = self._with_vectors(rows).select(
@@ -143,4 +143,5 @@ def _grow(
     regressor: RandomForestRegressor | GBTRegressor, cells: DataFrame
 ) -> RandomForestRegressionModel | GBTRegressionModel:
     with cached(cells):
-        return regressor.setParams(featuresCol=_VECTOR, labelCol=_LABEL, weightCol=_WEIGHT).fit(cells)
+        regressor.setParams(featuresCol=_VECTOR, labelCol=_LABEL, weightCol=_WEIGHT)
+        return regressor.fit(cells)

@@ -105,7 +105,7 @@ def scatter_sample(
 
 
 def report_lines(metrics: DataFrame) -> DataFrame:
-    """The model performance report as ``line_no`` and ``line``, from one row of metrics per model."""
+    """The performance report as ``line_no`` and ``line``, from one row of metrics per model."""
 
     def labelled(label: str, text: Column) -> Column:
         return F.concat(F.lit(f"{label}: "), F.coalesce(text, F.lit(_UNDEFINED)))
@@ -122,7 +122,10 @@ def report_lines(metrics: DataFrame) -> DataFrame:
         F.lit("-" * _REPORT_WIDTH),
         F.lit(""),
     ]
-    verdict = [labelled("Highest R2", F.col("best_r2")), labelled("Lowest RMSE", F.col("best_rmse"))]
+    verdict = [
+        labelled("Highest R2", F.col("best_r2")),
+        labelled("Lowest RMSE", F.col("best_rmse")),
+    ]
 
     def paragraph(rows: DataFrame, lines_before: Column, lines: list[Column]) -> DataFrame:
         numbered = rows.select(

@@ -13,7 +13,9 @@ from epitally.operators.lookup import join_lookup
 DEFAULT_BINS = 30
 
 
-def histogram(rows: DataFrame, by: Sequence[str], value: str, bins: int = DEFAULT_BINS) -> DataFrame:
+def histogram(
+    rows: DataFrame, by: Sequence[str], value: str, bins: int = DEFAULT_BINS
+) -> DataFrame:
     """Equal-width bins over each group's finite values, with counts and a density of area 1.
 
     A bin holds its lower edge, and the last also its upper one. Empty bins are listed. A group with

@@ -47,7 +47,8 @@ class Lookup:
         salt = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(_SALTS))).otherwise(0)
         every_salt = F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))
         replicated = self.table.withColumn(_SALT, F.explode(every_salt)).hint("merge")
-        return _join(rows.withColumn(_SALT, salt), replicated, [*self._keys, _SALT], how).drop(_SALT)
+        salted = rows.withColumn(_SALT, salt)
+        return _join(salted, replicated, [*self._keys, _SALT], how).drop(_SALT)
 
 
 def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

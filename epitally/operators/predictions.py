@@ -1,4 +1,4 @@
-"""Prediction sets: ``model``, ``actual`` and ``prediction`` per row, and rankings drawn from them."""
+"""Prediction sets, with ``model``, ``actual`` and ``prediction`` per row, and their rankings."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce

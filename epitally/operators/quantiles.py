@@ -70,7 +70,8 @@ def _narrower_ranges(ranged: DataFrame, by: Sequence[str]) -> DataFrame:
     value = F.col("value")
     inside = F.when((value > F.col("low")) & (value < F.col("high")), value)
     # One SQL array rather than a thousand literals, each of which would be a call into the JVM.
-    grid = F.expr(f"array({', '.join(f'{step / _GRID_STEPS}D' for step in range(_GRID_STEPS + 1))})")
+    fractions = ", ".join(f"{step / _GRID_STEPS}D" for step in range(_GRID_STEPS + 1))
+    grid = F.expr(f"array({fractions})")
     groups = for_sketching(ranged).groupBy(*by, "low", "high").agg(
         *named(
             n_rows=F.count("*"),

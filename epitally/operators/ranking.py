@@ -26,16 +26,21 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 
 
 def leader(name: ColumnOrName, value: ColumnOrName) -> Column:
-    """Aggregate: ``name`` and ``value`` of the highest finite value; the smallest name wins ties."""
-    name, value = as_column(name), as_column(value).cast("double")
-    entry = F.struct(*named(order=-value, unnamed=name.isNull(), name=name, value=value))
+    """Aggregate: the highest finite ``value`` and its ``name``. The smallest name wins a tie."""
+    name, value = as_column(name), as_column(value)
+    shown = value.cast("double")
+    # The second key separates integers too large for a double to, and cannot overflow.
+    falling = F.struct(-shown, -1 - value)
+    entry = F.struct(*named(order=falling, unnamed=name.isNull(), name=name, value=shown))
     return F.min(F.when(is_finite(value), entry))
 
 
-def top_k(rows: DataFrame, order: Sequence[ColumnOrName], k: int, place: str = "place") -> DataFrame:
-    """The first ``k`` rows in an order, numbered from 1. Only those rows are ever sorted together."""
+def top_k(
+    rows: DataFrame, order: Sequence[ColumnOrName], k: int, place: str = "place"
+) -> DataFrame:
+    """The first ``k`` rows in an order, numbered from 1. The window sees only those ``k``."""
     first = rows.orderBy(*order).limit(k)
-    return first.withColumn(place, F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)))
+    return first.withColumn(place, F.row_number().over(Window.orderBy(*order)))
 
 
 def with_top_places(
@@ -97,7 +102,7 @@ def number_rows(
     A small table is sorted by a plain window. A large one is cut into ranges of the order, which
     are sorted in parallel and then shifted by the sizes of the ranges before them.
     """
-    group = Window.partitionBy(*by or [F.lit(0)])
+    group = Window.partitionBy(*by)
     if is_small(table):
         return table.withColumn(number, F.row_number().over(group.orderBy(*order)).cast("bigint"))
 

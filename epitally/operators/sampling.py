@@ -69,7 +69,7 @@ def is_history(last_day: int | None) -> Column:
 def sample_per_group(
     rows: DataFrame, by: Sequence[str], n: int, seed: int = DEFAULT_SEED, key: str | None = None
 ) -> DataFrame:
-    """Exactly ``n`` rows of each group (all of a smaller one), with ``draw`` and group's ``n_rows``.
+    """Exactly ``n`` of each group's ``n_rows`` (all of a smaller group), numbered by ``draw``.
 
     Every row has the same chance. A unique ``key`` makes the sample independent of partitioning.
 

@@ -179,7 +179,8 @@ def report_facts(snapshot: DataFrame, n_regions: int = 3) -> DataFrame:
     chosen = top_k(groups, world_then_regions, 1 + n_regions, "position")
 
     def fact(label: str, place: Column, name: Column, value: Column) -> Column:
-        return F.struct(*named(fact=F.lit(label), place=place, name=name, value=value.cast("double")))
+        fields = named(fact=F.lit(label), place=place, name=name, value=value.cast("double"))
+        return F.struct(*fields)
 
     first, nobody = F.lit(1), F.lit(None).cast("string")
     world_facts = [fact(key, first, F.col(key)["name"], F.col(key)["value"]) for key in leading]

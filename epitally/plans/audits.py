@@ -22,7 +22,7 @@ def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def county_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each state's rows every model's cleaning rule keeps, and why it loses the rest."""
+    """How many of a state's rows each model's cleaning rule keeps, and why it loses the rest."""
     rules = {
         "comparison": COMPARISON_RULE,
         "state_model": STATE_MODEL_RULE,

@@ -9,7 +9,7 @@ WITH checked AS (
               state IS NOT NULL AND county IS NOT NULL AS has_names,
               coalesce(NOT isnan(lat) AND NOT isnan(lon), false) AS located
     FROM county_daily),
-judged AS (
+outcomes AS (
     SELECT state, confirmed, unnest(['comparison', 'state_model', 'hotspot']) AS rule_set,
            unnest([counted AND has_names AND country IS NOT NULL,
                    counted AND located,
@@ -18,7 +18,7 @@ judged AS (
 SELECT state, rule_set, count(*) AS n_rows, count(*) FILTER (NOT complete) AS n_incomplete,
        count(*) FILTER (complete AND confirmed < 0 AND rule_set = 'comparison') AS n_negative,
        n_rows - n_incomplete - n_negative AS n_kept
-FROM judged GROUP BY state, rule_set
+FROM outcomes GROUP BY state, rule_set
 """
 
 COUNTY_COLUMN_PROFILE = " UNION ALL ".join(

@@ -25,7 +25,7 @@ def state_latest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def county_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running totals turned into new cases, new deaths and weekly change for each county and day."""
+    """Running totals turned into new cases, new deaths and weekly change, per county and day."""
     return timeline.daily_changes(_reports(spark, data_dir))
 
 
@@ -54,10 +54,12 @@ def county_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the reports, batch by batch, into a stored table with one row per county and day."""
     source = table_path(data_dir, "county_daily")
     stored = county_updates.upsert_county_days(spark, source, scratch_dir(spark, "county_days"))
-    return stored.select(*timeline.COUNTY_DAY, "report_id", "county", "state", "confirmed", "deaths")
+    report = ["report_id", "county", "state", "confirmed", "deaths"]
+    return stored.select(*timeline.COUNTY_DAY, *report)
 
 
 def state_features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update stored state features, batch by batch, with revisions replacing earlier reports."""
     source = table_path(data_dir, "county_daily")
-    return county_updates.refresh_state_features(spark, source, scratch_dir(spark, "state_features"))
+    output = scratch_dir(spark, "state_features")
+    return county_updates.refresh_state_features(spark, source, output)

@@ -61,7 +61,8 @@ QUALIFY place <= 3
 
 STATE_TOP_COUNTIES = f"""
 SELECT state,
-       row_number() OVER (PARTITION BY state ORDER BY avg(confirmed) DESC, county)::INTEGER AS place,
+       row_number() OVER (
+           PARTITION BY state ORDER BY avg(confirmed) DESC, county)::INTEGER AS place,
        county, count(*) AS n_rows, avg(confirmed) AS avg_confirmed
 FROM {HOTSPOT_ROWS} GROUP BY state, county
 QUALIFY place <= 10

@@ -41,6 +41,11 @@ def region_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.top_per_region(snapshot.with_rates(_totals(spark, data_dir)))
 
 
+def top_growth_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three regions with the most new cases in the last week."""
+    return snapshot.top_regions(_totals(spark, data_dir))
+
+
 def region_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regions in order of last week's new cases, with their growth and their share of all."""
     return snapshot.weekly_trend(_totals(spark, data_dir))

@@ -78,6 +78,11 @@ FROM (
     FROM country_totals GROUP BY who_region)
 """
 
+TOP_GROWTH_REGIONS = f"""
+SELECT who_region, total_week_change, place FROM ({REGION_WEEKLY_TREND})
+WHERE place <= 3 AND total_week_change IS NOT NULL
+"""
+
 REGION_RATE_COMPARISON = f"""
 SELECT CASE WHEN grouping(who_region) = 1 THEN 'world' ELSE 'region' END AS scope, who_region,
        avg(deaths / 100) AS deaths_in_hundreds, avg(recovered / 100) AS recovered_in_hundreds,

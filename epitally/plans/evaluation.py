@@ -1,4 +1,4 @@
-"""Queries that judge models by their scored rows."""
+"""Queries that assess models by their scored rows."""
 
 from pyspark.sql import DataFrame, SparkSession
 

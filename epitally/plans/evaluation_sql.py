@@ -4,7 +4,8 @@ from epitally.plans.files_sql import PREDICTION_FOLDER_LOAD
 from epitally.plans.shared_sql import MEASURABLE, MODEL_ORDER, R2, RMSE
 
 _WINNERS = f"""
-    r2 IS NOT NULL AND row_number() OVER (ORDER BY r2 DESC NULLS LAST, {MODEL_ORDER}) = 1 AS best_r2,
+    r2 IS NOT NULL
+        AND row_number() OVER (ORDER BY r2 DESC NULLS LAST, {MODEL_ORDER}) = 1 AS best_r2,
     row_number() OVER (ORDER BY rmse, {MODEL_ORDER}) = 1 AS best_rmse"""
 
 # Equal values must tie, which their computed mean does not guarantee.
@@ -97,10 +98,12 @@ SELECT *, avg((predicted_place <= 10)::INTEGER) OVER (PARTITION BY model) AS hit
 FROM (
     SELECT model,
            row_number() OVER (
-               PARTITION BY model ORDER BY {_MEAN_ACTUAL} DESC, state, county)::INTEGER AS actual_place,
+               PARTITION BY model
+               ORDER BY {_MEAN_ACTUAL} DESC, state, county)::INTEGER AS actual_place,
            state, county,
            row_number() OVER (
-               PARTITION BY model ORDER BY {_MEAN_PREDICTION} DESC, state, county) AS predicted_place
+               PARTITION BY model
+               ORDER BY {_MEAN_PREDICTION} DESC, state, county) AS predicted_place
     FROM {MEASURABLE} WHERE state IS NOT NULL AND county IS NOT NULL
     GROUP BY model, state, county)
 WHERE actual_place <= 10

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epitally.jobs import loading
 from epitally.operators.predictions import with_errors
 from epitally.operators.profiling import infer_field_types
+from epitally.sources.counties import malformed_county_lines
 from epitally.sources.predictions import read_all_predictions
 from epitally.sources.schemas import SNAPSHOT_CSV
 from epitally.sources.snapshots import snapshot_lines
@@ -24,6 +25,11 @@ def county_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.load_counties(spark, source, scratch_dir(spark, "county_load")).lines
 
 
+def county_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The county CSV lines that a load would set aside, to send back to their publisher."""
+    return malformed_county_lines(read_table(spark, data_dir, "county_files"))
+
+
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each snapshot field's values call for, and how many values call for which."""
     lines = snapshot_lines(read_table(spark, data_dir, "snapshot_files"))

@@ -32,6 +32,11 @@ SELECT file_id, line_no, f IS NOT NULL AS well_formed, {integer_field(1)} AS cou
 FROM (SELECT * REPLACE (CASE WHEN len(f) = 9 THEN f END AS f) FROM {csv_lines("county_files")})
 """
 
+COUNTY_MALFORMED_LINES = f"""
+SELECT file_id, file_name, line_no, line, len(f)::INTEGER AS n_fields
+FROM {csv_lines("county_files")} WHERE len(f) <> 9
+"""
+
 CSV_TYPE_INFERENCE = f"""
 WITH field_values AS (
     SELECT generate_subscripts(f, 1) AS field_no, trim(unnest(f), ' ') AS v

@@ -13,7 +13,8 @@ def ridge_models(training_rows: str) -> str:
     return f"""(
         SELECT fit, n_train,
                a * (d * f - e * e) - b * (b * f - e * c) + c * (b * e - d * c) AS det,
-               (p * (d * f - e * e) - b * (q * f - e * r) + c * (q * e - d * r)) / det AS coef_deaths,
+               (p * (d * f - e * e) - b * (q * f - e * r) + c * (q * e - d * r)) / det
+                   AS coef_deaths,
                (a * (q * f - e * r) - p * (b * f - e * c) + c * (b * r - q * c)) / det AS coef_lat,
                (a * (d * r - q * e) - b * (b * r - q * c) + p * (b * e - d * c)) / det AS coef_lon,
                y - coef_deaths * x1 - coef_lat * x2 - coef_lon * x3 AS intercept

@@ -52,7 +52,7 @@ def two_decimals(value: str) -> str:
 def csv_lines(files: str) -> str:
     """The non-empty lines below each file's header, with their fields in the list ``f``."""
     return rf"""(
-        SELECT * EXCLUDE (line), list_transform(
+        SELECT *, list_transform(
             regexp_extract_all(',' || line, ',("(?:[^"]|"")*"?|[^,]*)', 1),
             lambda v: CASE WHEN v[1] = '"' THEN replace(v[2:-2], '""', '"') ELSE v END) AS f
         FROM (
@@ -73,7 +73,7 @@ def number_field(position: int) -> str:
 
 
 def ratio_field(position: int) -> str:
-    return f"CASE WHEN trim(f[{position}]) = 'inf' THEN 'inf'::DOUBLE ELSE {number_field(position)} END"
+    return f"if(trim(f[{position}]) = 'inf', 'inf'::DOUBLE, {number_field(position)})"
 
 
 def integer_field(position: int) -> str:

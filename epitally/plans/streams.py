@@ -1,4 +1,4 @@
-"""Queries that run a streaming job over a table until it has caught up, and return what it stored."""
+"""Queries that run a streaming job until it has caught up with a table, and return its output."""
 
 from collections.abc import Callable
 

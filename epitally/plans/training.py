@@ -1,11 +1,14 @@
-"""Queries that train tree models. Their results are random within bounds, so SQL cannot state them."""
+"""Queries that train tree models. SQL cannot state these; tests check held-out accuracy."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.execution import small_frame
+from epitally.execution import materialize, small_frame
 from epitally.jobs import hotspot_model, model_comparison, model_study, state_model
 from epitally.models import comparison, state_forest
+from epitally.models.chain import ModelChain
 from epitally.models.hotspot import HotspotSettings, fit_hotspot_model
 from epitally.operators.cleaning import HOTSPOT_RULE
 from epitally.operators.places import AREA, state_features
@@ -39,11 +42,11 @@ def compare_models_no_leak(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_then_diagnose(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the three models' predictions, then judge each model from its folder alone."""
+    """Export the three models' predictions, then assess each model from its folder alone."""
     output = scratch_dir(spark, "model_study")
-    judged = model_study.run(spark, _source(data_dir), output, comparison.WITH_LEAKED_LABEL)
+    assessed = model_study.run(spark, _source(data_dir), output, comparison.WITH_LEAKED_LABEL)
     figures = ["rmse", "r2", "mean_residual", "median_residual", "best_rmse"]
-    return judged.select("model", "n_kept", F.col("n_rows").alias("n_test"), *figures)
+    return assessed.select("model", "n_kept", F.col("n_rows").alias("n_test"), *figures)
 
 
 def state_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +65,13 @@ def state_forest_cross_validation(spark: SparkSession, data_dir: str) -> DataFra
     return state_forest.cross_validate_states(states)
 
 
+def state_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the six-feature state forest leans on each input, and so on its leaked label."""
+    states = materialize(state_features(read_table(spark, data_dir, "county_daily")))
+    settings = state_forest.WITH_LEAKED_LABEL
+    return _importances(states, settings.features, state_forest.fit_state_forest(states, settings))
+
+
 def county_hotspot_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every area's mean test prediction by the hotspot model, with the ten highest numbered."""
     return hotspot_model.run(spark, _source(data_dir)).areas()
@@ -76,7 +86,7 @@ def boosted_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hotspot model's training and test error after each tree, to see when more stop helping."""
+    """The hotspot model's training and test error after each tree, to see how many it needs."""
     return hotspot_model.run(spark, _source(data_dir)).loss_curve()
 
 
@@ -84,12 +94,15 @@ def boosted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the hotspot model, fitted on all usable reports, leans on each of its inputs."""
     reports = HOTSPOT_RULE.apply(read_table(spark, data_dir, "county_daily"))
     settings = HotspotSettings()
-    shares = zip(settings.features, fit_hotspot_model(reports, settings).regressor.importances())
-    ranked = sorted(shares, key=lambda entry: (-entry[1], entry[0]))
-    n_rows = reports.count()
+    return _importances(reports, settings.features, fit_hotspot_model(reports, settings))
+
+
+def _importances(train: DataFrame, features: Sequence[str], model: ModelChain) -> DataFrame:
+    shares = dict(zip(features, model.regressor.importances(), strict=True))
+    ranked, n_rows = sorted(features, key=lambda name: (-shares[name], name)), train.count()
     return small_frame(
-        spark,
-        [(feature, n_rows, share, place) for place, (feature, share) in enumerate(ranked, 1)],
+        train.sparkSession,
+        [(name, n_rows, shares[name], place) for place, name in enumerate(ranked, 1)],
         "feature string, n_rows bigint, importance double, place int",
     )
 

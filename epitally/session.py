@@ -3,9 +3,11 @@
 from pyspark.sql import SparkSession
 
 
-def build_session(app_name: str = "epitally", master: str | None = None) -> SparkSession:
-    """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    if master is not None:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+def build_session(app_name: str = "epitally") -> SparkSession:
+    """Start or reuse a session. ``spark-submit`` decides where it runs and with what resources."""
+    return (
+        SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )

@@ -16,7 +16,7 @@ from epitally.sources.csv_files import (
 )
 from epitally.sources.schemas import COUNTY_CSV, COUNTY_EXPORT_CSV
 from epitally.sources.storage import child, exists
-from epitally.sources.tables import is_parquet
+from epitally.sources.tables import conform, is_parquet
 
 
 def parse_county_files(files: DataFrame) -> DataFrame:
@@ -38,6 +38,12 @@ def parse_county_files(files: DataFrame) -> DataFrame:
     )
 
 
+def malformed_county_lines(files: DataFrame) -> DataFrame:
+    """The lines of a file table with too few or too many fields, found without converting any."""
+    lines = file_lines(files, ["file_id", "file_name"]).where(~fits(COUNTY_CSV))
+    return lines.withColumn("n_fields", F.size("fields")).drop("fields")
+
+
 def read_county_reports(
     spark: SparkSession, location: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
@@ -49,7 +55,7 @@ def read_county_reports(
     if is_parquet(spark, location):
         table = spark.read.parquet(location)
         if not is_file_table(table):
-            return table
+            return conform(table, COUNTY_CSV)
         lines = file_lines(table).where(fits(COUNTY_CSV))
         headers = [field.header for field in COUNTY_CSV]
     else:

@@ -24,7 +24,7 @@ from epitally.sources.csv_files import (
 )
 from epitally.sources.schemas import PREDICTION_CSV
 from epitally.sources.storage import child, exists
-from epitally.sources.tables import is_parquet
+from epitally.sources.tables import conform, is_parquet
 
 MODEL_FOLDERS = {model: f"predictions_{code}" for model, code in MODEL_CODES.items()}
 
@@ -80,7 +80,9 @@ def read_all_predictions(
     """
     if is_parquet(spark, location):
         table = spark.read.parquet(location)
-        return parse_prediction_files(table, folders) if is_file_table(table) else table
+        if is_file_table(table):
+            return parse_prediction_files(table, folders)
+        return conform(table, PREDICTION_CSV)
 
     def input_of(folder: str) -> str:
         path = child(location, folder)
@@ -97,11 +99,12 @@ def export_by_model(predictions: DataFrame, path: str) -> None:
     filed = predictions.withColumn("folder", _folder_name(F.col("model")))
     write_csv(filed, path, PREDICTION_CSV, partition_by=["folder"])
     models = predictions.select("model").distinct()
-    models.withColumn("folder", _folder_name(F.col("model"))).write.parquet(child(path, _MODEL_LIST))
+    listed = models.withColumn("folder", _folder_name(F.col("model")))
+    listed.write.parquet(child(path, _MODEL_LIST))
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """What :func:`export_by_model` wrote. An export that was cut short has no model list, and fails."""
+    """What :func:`export_by_model` wrote. An unfinished export has no model list, and fails."""
     rows = read_written_csv(spark, path, PREDICTION_CSV, partition_by=["folder"])
     models = spark.read.schema("model string, folder string").parquet(child(path, _MODEL_LIST, "*"))
     return Lookup(models, ["folder"]).join(rows).select("model", "actual", "prediction")

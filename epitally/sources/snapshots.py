@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epitally.sources.csv_files import file_lines, fits, is_file_table, read_csv, with_types
 from epitally.sources.schemas import SNAPSHOT_CSV
-from epitally.sources.tables import is_parquet
+from epitally.sources.tables import conform, is_parquet
 
 
 def snapshot_lines(files: DataFrame) -> DataFrame:
@@ -29,4 +29,6 @@ def read_snapshot(
     if not is_parquet(spark, location):
         return read_csv(spark, location, SNAPSHOT_CSV, columns)
     table = spark.read.parquet(location)
-    return parse_snapshot_files(table, columns) if is_file_table(table) else table
+    if is_file_table(table):
+        return parse_snapshot_files(table, columns)
+    return conform(table, SNAPSHOT_CSV)

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterable
 from typing import Any
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
@@ -16,8 +17,12 @@ def child(folder: str, *names: str) -> str:
     return posixpath.join(folder, *names)
 
 
-def _locate(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _hadoop_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    hadoop_path = _hadoop_class(spark, "Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -53,12 +58,24 @@ def first_data_file(spark: SparkSession, location: str) -> str | None:
     return None
 
 
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    def in_full(location: str) -> str:
+        file_system, hadoop_path = _locate(spark, location)
+        return file_system.makeQualified(hadoop_path).toString() + "/"
+
+    return in_full(path).startswith(in_full(folder))
+
+
 def fingerprint(spark: SparkSession, location: str) -> str:
-    """Text that changes when files at a location are added, removed or rewritten."""
-    file_system, hadoop_path = _locate(spark, location)
-    content = file_system.getContentSummary(hadoop_path)
-    changed = file_system.getFileStatus(hadoop_path).getModificationTime()
-    return f"{content.getFileCount()} files, {content.getLength()} bytes, changed at {changed}"
+    """Text that changes when files at a location or pattern are added, removed or rewritten."""
+    file_system, pattern = _locate(spark, location)
+    n_files = n_bytes = changed = 0
+    for match in file_system.globStatus(pattern) or []:
+        content = file_system.getContentSummary(match.getPath())
+        n_files += content.getFileCount()
+        n_bytes += content.getLength()
+        changed = max(changed, match.getModificationTime())
+    return f"{n_files} files, {n_bytes} bytes, changed at {changed}"
 
 
 def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
@@ -71,11 +88,11 @@ def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
             stream.write(f"{line}\n".encode())
     finally:
         stream.close()
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
-    context.rename(draft, hadoop.Path(path), options)
+    rename, contexts = _hadoop_class(spark, "Options$Rename"), _hadoop_class(spark, "FileContext")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = contexts.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(draft, _locate(spark, path)[1], options)
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:

@@ -59,7 +59,7 @@ class StoredTable:
     def merge(
         self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], batch: str | None = None
     ) -> list[str]:
-        """Store ``reduce`` of the new rows and their partitions' old rows; name those partitions."""
+        """Store ``reduce`` of the new rows and their partitions' old ones; see :meth:`replace`."""
         stored = self._latest().folder_by_partition
         if stored:
             touched = stored if self._period is None else self._partitions_of(rows)

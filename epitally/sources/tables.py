@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epitally.sources.schemas import TABLE_SCHEMAS
+from epitally.operators.cleaning import cast_columns
+from epitally.sources.schemas import TABLE_SCHEMAS, CsvLayout
 from epitally.sources.storage import child, first_data_file
 
 
@@ -20,6 +21,13 @@ def is_parquet(spark: SparkSession, location: str) -> bool:
     return (first_data_file(spark, location) or "").endswith(".parquet")
 
 
+def conform(table: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Give a table that somebody else wrote the declared types, such as counts stored as text."""
+    found = dict(table.dtypes)
+    declared = {field.name: field.kind.sql_type for field in layout if field.name in found}
+    return cast_columns(table, {name: to for name, to in declared.items() if found[name] != to})
+
+
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace a Parquet table and return it as stored."""
     rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)

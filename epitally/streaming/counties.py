@@ -4,7 +4,6 @@ from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from epitally.functions.errors import residual
 from epitally.functions.rates import fatality_rate
@@ -33,14 +32,16 @@ def ingest_files(files: DataFrame, output: str, interval: str | None = None) ->
 
 
 def track_newest_totals(reports: DataFrame, output: str, interval: str | None = None) -> RunningJob:
-    """Keep one row per county with its newest totals, which a late report on an old day leaves be."""
+    """Keep each county's newest totals current. A late report on an earlier day changes nothing."""
     newest = newest_reports(reports, ["state", "county", "confirmed", "deaths"])
     keep_current = partial(latest, keys=["county_uid"], order=NEWEST_ORDER)
     rated = newest.withColumn("fatality_rate", fatality_rate())
     return upsert_to_table(rated, keep_current, output, interval)
 
 
-def track_state_features(reports: DataFrame, output: str, interval: str | None = None) -> RunningJob:
+def track_state_features(
+    reports: DataFrame, output: str, interval: str | None = None
+) -> RunningJob:
     """Keep the state features current, counting each report once however late its copy comes.
 
     The reports seen are kept in a table by week rather than in streaming state, which could never

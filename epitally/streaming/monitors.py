@@ -1,6 +1,6 @@
 """Streaming jobs over snapshot rows and scored rows.
 
-These run the batch operators as streaming aggregates. A group only ever gains rows, so of its stored
+These run the batch operators as streaming aggregates. A group only gains rows, so of its stored
 row and an update, the one with more rows is current.
 """
 

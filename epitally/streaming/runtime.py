@@ -5,6 +5,7 @@ import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -95,7 +96,7 @@ def upsert_to_table(
     ``keep_current`` picks between a group's stored row and its update.
     """
     table = StoredTable(aggregates.sparkSession, child(output, "table"))
-    query = for_each_batch(aggregates, lambda rows: table.merge(rows, keep_current), output, interval)
+    query = for_each_batch(aggregates, partial(table.merge, reduce=keep_current), output, interval)
     return RunningJob(query, table.read)
 
 
@@ -124,9 +125,13 @@ def _start(
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in what the session leaves unset, just long enough for a starting query to copy it."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    wanted = dict(_STATE_SETTINGS)
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "false":
+        # State partitions are never merged at run time, and each one commits in every batch.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in wanted if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, wanted[key])
     try:
         yield
     finally:

@@ -110,7 +110,7 @@ def uniform_tables():
 
 
 def awkward_tables(seed=7):
-    """Copies, revisions, ties, look-alike names, missing and unreadable values, all far too often."""
+    """Copies, revisions, ties, look-alike names, missing and unreadable values, all in excess."""
     chance = random.Random(seed)
     return {
         "county_daily": _with_copies(chance, [_awkward_report(chance, n) for n in range(900)]),
@@ -188,7 +188,8 @@ def _awkward_files(chance, header, kinds):
         if kind == "d":
             return chance.choice(DATE_TEXTS)
         if kind == "n":
-            return chance.choice(NUMBER_TEXTS) if chance.random() < 0.4 else str(chance.randrange(50))
+            plain = str(chance.randrange(50))
+            return chance.choice(NUMBER_TEXTS) if chance.random() < 0.4 else plain
         name = chance.choice(NAMES)
         quoted = '"' + name.replace('"', '""') + '"'
         return quoted if "," in name or chance.random() < 0.3 else name

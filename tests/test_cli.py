@@ -25,7 +25,8 @@ def run(capsys):
 def deliveries(tmp_path):
     chance = random.Random(0)
     lines = [
-        f"{n},County {n % 7},State {n % 80},Alba,{n % 80},5,2024-01-01,{n * 30 + chance.randrange(9)},{n}"
+        f"{n},County {n % 7},State {n % 80},Alba,{n % 80},5,2024-01-01,"
+        f"{n * 30 + chance.randrange(9)},{n}"
         for n in range(400)
     ]
     write_file(tmp_path / "in" / "day.csv", COUNTY_HEADER, *lines, "cut,short")

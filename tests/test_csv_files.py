@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from epitally.execution import small_frame
 from epitally.jobs import loading
 from epitally.sources import predictions
 from epitally.sources.counties import parse_county_files, read_county_reports
@@ -60,6 +61,12 @@ def test_columns_are_found_by_header_among_others(spark, tmp_path):
         read_county_reports(spark, path)
 
 
+def test_a_parquet_table_with_counts_as_text_gets_the_declared_types(spark, tmp_path):
+    rows = small_frame(spark, [("Alba", "12.7"), ("Bel", "n/a")], "country string, deaths string")
+    rows.write.parquet(str(tmp_path / "table"))
+    assert_rows(read_snapshot(spark, str(tmp_path / "table")), [("Alba", 12), ("Bel", None)])
+
+
 def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     write_file(tmp_path / "a.csv", COUNTY_HEADER, GOOD_LINE)
     write_file(tmp_path / "b.csv", COUNTY_HEADER.replace("Lat,Long_", "Long_,Lat"), GOOD_LINE)
@@ -108,6 +115,8 @@ def test_the_cleaned_export_returns_every_value_unchanged(spark, tmp_path):
 
     folder = str(tmp_path / loading.CLEAN_COUNTIES_FOLDER)
     assert_rows(loading.export_clean_counties(spark, folder, str(tmp_path / "again")), expected)
+    with pytest.raises(ValueError, match="would destroy the input"):
+        loading.export_clean_counties(spark, folder, str(tmp_path))
 
 
 def test_an_export_replaces_the_earlier_one_and_nothing_else(spark, tmp_path):

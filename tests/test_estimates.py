@@ -50,7 +50,8 @@ def test_small_place_counts_are_exact(spark, data_dir):
     exact = """
         SELECT if(grouping(country) = 1, 'world', 'country'), country, count(*),
                count(DISTINCT state), count(DISTINCT county), count(DISTINCT (state, county))
-        FROM county_daily WHERE state IS NOT NULL AND county IS NOT NULL GROUP BY ROLLUP (country)"""
+        FROM county_daily WHERE state IS NOT NULL AND county IS NOT NULL
+        GROUP BY ROLLUP (country)"""
     expected = database(data_dir).sql(exact).fetchall()
     assert_rows(counties.category_counts_approx(spark, data_dir), expected)
 

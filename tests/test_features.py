@@ -19,7 +19,8 @@ def names(spark, values):
 
 
 def test_names_are_numbered_as_by_a_string_indexer(spark):
-    train, later = names(spark, ["b", "a", "c", "c", None]), names(spark, ["a", "b", "c", "z", None])
+    train = names(spark, ["b", "a", "c", "c", None])
+    later = names(spark, ["a", "b", "c", "z", None])
     ours = index_categories(train, ["county"]).transform(later)
     indexer = StringIndexer(inputCol="county", outputCol="index", handleInvalid="keep")
     assert_rows(ours, [("c", 0), ("a", 1), ("b", 2), ("z", 3), (None, 3)])

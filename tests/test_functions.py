@@ -48,7 +48,8 @@ def test_integers_drop_fractions_and_stop_at_64_bits(spark):
 
 def test_text_that_only_resembles_a_number_is_null(spark):
     # Deliberately unreadable values, made up for the test.
-    texts = ["", " ", "n/a", "NaN", "Infinity", "1,234", "5%", "1d", "2f", "0x1p3", "1e", "7\n", "٣"]
+    texts = ["", " ", "n/a", "NaN", "Infinity", "1,234", "5%"]
+    texts += ["1d", "2f", "0x1p3", "1e", "7\n", "٣"]
     for function in (parsing.to_bigint, parsing.to_double, parsing.to_ratio):
         check(spark, function, dict.fromkeys([*texts, None]))
 
@@ -134,7 +135,8 @@ def test_the_steady_mean_of_a_constant_is_that_constant(spark):
 
 
 def test_magnitude_bands(spark):
-    expected = {-50.0: 0, 0.99: 0, 1.0: 1, 999.0: 3, 1000.0: 4, 1e15 - 0.125: 15, 1e15: 16, 1e22: 23}
+    expected = {-50.0: 0, 0.99: 0, 1.0: 1, 999.0: 3, 1000.0: 4}
+    expected |= {1e15 - 0.125: 15, 1e15: 16, 1e22: 23}
     check(spark, errors.magnitude_band, expected, "double")
 
 

@@ -74,7 +74,8 @@ def test_solver_reaches_the_minimum_even_on_collinear_features(
     seed, independence, strength, l1_share
 ):
     draws = np.random.default_rng(seed)
-    x = draws.normal(size=(40, 1)) * draws.normal(size=4) + independence * draws.normal(size=(40, 4))
+    common = draws.normal(size=(40, 1)) * draws.normal(size=4)
+    x = common + independence * draws.normal(size=(40, 4))
     y = x @ draws.normal(size=4) * 5 + draws.normal(size=40)
     penalty = Penalty(strength, l1_share)
     model = solve(moments_of(np.column_stack([x, y])), penalty)
@@ -132,7 +133,8 @@ def test_errors_of_a_nearly_perfect_fit_keep_their_digits(spark):
     expected = root_mean_square((37 * x - 37 * x.mean()) * 0.1 / (37 * x.std() + 0.1))
     overall = tuning.coefficient_table(rows, ["x"], "y", [Penalty()])
     assert overall.first().rmse == pytest.approx(expected, rel=1e-6)
-    assert ridge_by_group(rows, ["state"], "x", "y").first().rmse == pytest.approx(expected, rel=1e-6)
+    by_state = ridge_by_group(rows, ["state"], "x", "y")
+    assert by_state.first().rmse == pytest.approx(expected, rel=1e-6)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])

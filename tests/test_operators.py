@@ -31,7 +31,8 @@ def grouped(spark, groups):
 
 
 def test_casts_turn_bad_values_into_null(spark):
-    rows = small_frame(spark, [("x", 1.9), ("1.5", math.nan), ("3e9", -1.9)], "text string, n double")
+    values = [("x", 1.9), ("1.5", math.nan), ("3e9", -1.9)]
+    rows = small_frame(spark, values, "text string, n double")
     cast = cleaning.cast_columns(rows, {"text": "int", "n": "bigint"})
     assert cast.dtypes == [("text", "int"), ("n", "bigint")]
     assert_rows(cast, [(None, 1), (1, None), (None, -1)])
@@ -49,7 +50,8 @@ def test_lookup_matches_null_keys_and_keeps_unmatched_rows(spark, either_path):
     keys = ["hot"] * 3000 + [None, None, "unknown", *map(str, range(2000))]
     rows = small_frame(spark, [(key,) for key in keys], "key string")
     known = {key: n for n, key in enumerate(["hot", None, *map(str, range(2000))])}
-    joined = join_lookup(rows, small_frame(spark, known.items(), "key string, n int"), ["key"], "left")
+    lookup = small_frame(spark, known.items(), "key string, n int")
+    joined = join_lookup(rows, lookup, ["key"], "left")
     assert ("BroadcastHashJoin" in physical_plan(joined)) == (either_path == "small")
     assert_rows(joined, [(key, known.get(key)) for key in keys])
 
@@ -96,8 +98,15 @@ def test_a_shortlist_is_short_but_misses_no_contender(spark, either_path):
     assert contenders <= set(map(tuple, kept.collect())) and kept.count() < 12
 
 
+def test_the_leader_is_exact_for_the_largest_integers(spark):
+    values = [("A", 2**63 - 2), (None, 2**63 - 1), ("B", 2**63 - 1), ("C", -(2**63)), ("D", None)]
+    rows = small_frame(spark, values, "name string, n bigint")
+    assert rows.agg(ranking.leader("name", "n")).first()[0].name == "B"
+
+
 def test_latest_takes_the_winners_nulls_too(spark):
-    rows = small_frame(spark, [(1, 1, "old"), (1, 2, None), (1, 2, None)], "k int, at int, v string")
+    values = [(1, 1, "old"), (1, 2, None), (1, 2, None)]
+    rows = small_frame(spark, values, "k int, at int, v string")
     assert_rows(ranking.latest(rows, ["k"], ["at"]), [(1, 2, None)])
 
 
@@ -185,7 +194,8 @@ def test_top_regions_net_out_corrections(spark):
 
 def test_rankings_of_a_single_model(spark):
     values = [("North", "Elm", 1.0, 4.0), ("South", "Elm", 9.0, 6.0), ("South", None, 0.0, 8.0)]
-    rows = small_frame(spark, values, "state string, county string, actual double, prediction double")
+    schema = "state string, county string, actual double, prediction double"
+    rows = small_frame(spark, values, schema)
     assert_rows(hotspots(rows), [("South", "Elm", 1, 6.0, 1), ("North", "Elm", 1, 4.0, 2)])
     assert_rows(largest_errors(rows, ["state"], 2), [(*values[2], 8.0, 1), (*values[0], 3.0, 2)])
     assert_rows(preview(rows, ["state", "county"], 2), values[:2])

@@ -66,7 +66,11 @@ def read_folder(folder):
 
 def test_the_snapshot_report_replaces_the_earlier_one(spark, tmp_path):
     # Made-up countries, with one line cut short and one value unreadable on purpose.
-    lines = ['"Bel, Upper",800,1,,,,,,,,,700,100,14.29,North', "Côte 𠮷,3,2,n/a,,,,,,,,6,-3,inf,", "X,9"]
+    lines = [
+        '"Bel, Upper",800,1,,,,,,,,,700,100,14.29,North',
+        "Côte 𠮷,3,2,n/a,,,,,,,,6,-3,inf,",
+        "X,9",
+    ]
     source = write_file(tmp_path / "snapshot.csv", SNAPSHOT_HEADER, *lines)
     report = tmp_path / "out" / snapshot_report.REPORT_FILE
     write_file(report, "an earlier report " * 500)
@@ -99,10 +103,11 @@ def test_diagnostics_write_nothing_if_a_model_has_no_usable_row(spark, tmp_path)
     assert not (tmp_path / "out").exists()
 
 
-def test_the_study_judges_all_models_on_the_same_rows(spark, tiny_dir):
+def test_the_study_measures_all_models_on_the_same_rows(spark, tiny_dir):
     models = training.compare_then_diagnose(spark, tiny_dir).toPandas().set_index("model")
     assert set(models.n_kept) == {len(fetch(tiny_dir, f"SELECT 1 FROM {COMPARISON_ROWS}"))}
-    assert models.n_test.nunique() == 1 and (models.n_test / models.n_kept).between(0.17, 0.23).all()
+    assert models.n_test.nunique() == 1
+    assert (models.n_test / models.n_kept).between(0.17, 0.23).all()
     assert (models.rmse >= models.mean_residual.abs()).all()
     assert (models.r2.drop("Random Forest") > 0.99).all() and models.r2["Random Forest"] > 0.5
     assert list(models.index[models.best_rmse]) == [models.rmse.idxmin()]

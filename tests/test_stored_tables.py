@@ -18,7 +18,7 @@ from tests import made_up
 from tests.made_up import report
 from tests.support import Stop, assert_matches_sql, assert_rows, frame, stop_at_call
 
-UPSERT_COLUMNS = ["county_uid", "report_date", "report_id", "county", "state", "confirmed", "deaths"]
+UPSERT_COLUMNS = "county_uid report_date report_id county state confirmed deaths".split()
 
 
 def batch(spark, *reports):

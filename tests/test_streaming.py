@@ -25,7 +25,11 @@ JOBS = {
     "newest": (counties.track_newest_totals, "county_daily", streams_sql.STREAM_COUNTY_LATEST),
     "totals": (counties.track_daily_totals, "county_daily", streams_sql.STREAM_STATE_DAILY_TOTALS),
     "regions": (monitors.track_regions, "country_totals", streams_sql.STREAM_REGION_SUMMARY),
-    "metrics": (monitors.track_model_metrics, "model_predictions", streams_sql.STREAM_MODEL_METRICS),
+    "metrics": (
+        monitors.track_model_metrics,
+        "model_predictions",
+        streams_sql.STREAM_MODEL_METRICS,
+    ),
     "hotspots": (
         monitors.track_hotspots,
         "model_predictions",

@@ -137,6 +137,20 @@ def test_a_states_prediction_ignores_its_own_label_and_the_layout(spark, tiny_di
     assert changed.label == 1e9 and changed.prediction == unnamed_state(states).prediction
 
 
+def test_a_lone_state_is_never_held_out(spark):
+    names = spark.range(30).select(F.col("id").cast("string").alias("state"))
+    unlucky = split(names, key="state")[1].first().state
+    states = state_features(frame(spark, "county_daily", [made_up.report(1, state=unlucky)]))
+    expected = (unlucky, 100.0, "train", 100.0, 0.0, None, None, None)
+    assert_rows(state_forest.hold_out_states(states), [expected])
+
+
+def test_the_leaky_state_forest_leans_on_counts_rather_than_position(spark, sample_dir):
+    shares = training.state_forest_importance(spark, sample_dir).toPandas().set_index("feature")
+    assert shares.importance.sum() == pytest.approx(1) and list(shares.place) == [1, 2, 3, 4, 5, 6]
+    assert shares.importance["total_confirmed"] > shares.importance[["avg_lat", "avg_lon"]].sum()
+
+
 def test_a_lone_state_gets_no_held_out_prediction(spark):
     states = state_features(frame(spark, "county_daily", [made_up.report(1)]))
     result = state_forest.cross_validate_states(states).drop("fold")
@@ -178,7 +192,8 @@ def test_a_fit_does_not_depend_on_the_layout(spark, sample_dir):
 
 def test_bins_are_not_wasted_on_a_frequent_value(spark):
     values = [0] * 3000 + list(range(1, 1001)) + [5000] * 3000
-    rows = small_frame(spark, [(n, v, 7, n % 3) for n, v in enumerate(values)], "k int, v int, c int, m int")
+    table = [(n, value, 7, n % 3) for n, value in enumerate(values)]
+    rows = small_frame(spark, table, "k int, v int, c int, m int")
     edges = find_edges(rows, ["v", "c", "m"], "k", 8, seed=1)
     assert (edges["c"], edges["m"]) == ([], [0.5, 1.5])
     assert len(edges["v"]) == 7 and (edges["v"][0], edges["v"][-1]) == (0.5, 3000)
@@ -214,7 +229,7 @@ def test_the_loss_curve_falls_and_ends_at_the_whole_models_error(hotspot):
     curve = hotspot.loss_curve().toPandas().sort_values("n_trees")
     rows = hotspot.model.transform(hotspot.rows).drop("received_at").toPandas()
     assert list(curve.n_trees) == list(range(1, 21)) and (curve.n_rows == len(rows)).all()
-    assert curve.train_rmse.is_monotonic_decreasing
+    assert (curve.train_rmse.diff().dropna() < 0).all()
     assert list(curve[curve.is_best].index) == [curve.test_rmse.idxmin()]
     for side, own in rows.groupby("side"):
         error = root_mean_square(own.prediction - own.confirmed)
