@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from epitally.jobs import (
@@ -36,6 +37,14 @@ _TRACKERS = {
     "hotspots": ("model_predictions", monitors.track_hotspots),
 }
 
+# These mean that the input is missing or has the wrong shape; their message is all a user needs.
+_INPUT_ERRORS = (
+    AnalysisException,
+    MissingColumnsError,
+    MissingPredictionsError,
+    counties.NoHistoryError,
+)
+
 # A command takes the options that are named like its parameters.
 _OPTIONS = {
     "source": ("--input", {"required": True, "help": "location to read"}),
@@ -211,5 +220,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments["spark"] = build_session(f"epitally {name}")
     try:
         command(**arguments)
-    except (MissingColumnsError, MissingPredictionsError, counties.NoHistoryError) as error:
+    except _INPUT_ERRORS as error:
         raise SystemExit(f"epitally {name}: {error}") from error

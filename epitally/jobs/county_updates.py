@@ -1,6 +1,7 @@
 """Jobs that fold batches of county reports into stored tables, and resume where they stopped."""
 
 from collections.abc import Mapping
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,13 +23,10 @@ def arrival_batches(spark: SparkSession, source: str, n_batches: int) -> dict[st
     first, last = reports.agg(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival))).first()
     first, span = (0, 0) if first is None else (first, last + 1 - first)
     cuts = [F.timestamp_micros(F.lit(first + span * n // n_batches)) for n in range(n_batches + 1)]
-    edition = f"{source} ({fingerprint(spark, source)})"
-    return {
-        f"{n + 1} of {n_batches} from {edition}": reports.where(
-            (arrival >= cuts[n]) & (arrival < cuts[n + 1])
-        )
-        for n in range(n_batches)
-    }
+    spans = [(arrival >= start) & (arrival < end) for start, end in pairwise(cuts)]
+    spans[0] |= arrival.isNull()
+    edition = f"of {n_batches} from {source} ({fingerprint(spark, source)})"
+    return {f"{n} {edition}": reports.where(within) for n, within in enumerate(spans, 1)}
 
 
 def apply_batches(

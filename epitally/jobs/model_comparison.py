@@ -1,6 +1,7 @@
 """Train three models on one split, measure them and export their test predictions."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,7 +13,7 @@ from epitally.models.comparison import (
     Contenders,
     fit_contenders,
     prediction_column,
-    score_test_rows,
+    score_with_all,
     split_reports,
 )
 from epitally.operators.diagnostics import model_metrics
@@ -26,14 +27,16 @@ METRICS_FILE = "test_metrics.json"
 
 _log = logging.getLogger(__name__)
 
+Metrics = dict[str, dict[str, float | None]]
+
 
 @dataclass(frozen=True)
 class Comparison:
-    """The fitted models, all usable reports with side and predictions, and the test metrics."""
+    """The fitted models, all usable reports (the test ones with predictions), and test metrics."""
 
     models: Contenders
     scored: DataFrame
-    metrics: dict[str, dict[str, float | None]]
+    metrics: Metrics
 
 
 def run(
@@ -47,27 +50,31 @@ def run(
     ``output`` gets one prediction folder per model, and their test R2 and RMSE as JSON.
     """
     rows = split_reports(read_county_reports(spark, source, settings.rule.required), settings)
-    models = fit_contenders(rows.where(on_side(TRAIN)), settings)
+    train = rows.where(on_side(TRAIN))
+    models = fit_contenders(train, settings)
+    test = score_with_all(rows.where(on_side(TEST)), models)
 
-    test = score_test_rows(rows.where(on_side(TEST)), models)
-    with cached(test.select(settings.label, *map(prediction_column, models))) as test:
+    with cached(test.select(settings.label, *map(prediction_column, models))) as values:
         sets = {
-            model: project_predictions(test, [], settings.label, prediction_column(model))
+            model: project_predictions(values, [], settings.label, prediction_column(model))
             for model in models
         }
-        stacked = union_predictions(tag_model(sets[model], model) for model in models)
-        measured = {row.model: row for row in model_metrics(stacked).collect()}
         exports = [
             partial(write_predictions, sets[model], child(output, folder))
             for model, folder in MODEL_FOLDERS.items()
         ]
-        concurrently(spark, exports)
+        metrics, *_ = concurrently(spark, [partial(_measure, sets), *exports])
+
+    write_json(spark, child(output, METRICS_FILE), metrics)
+    _log.info("Test metrics: %s", metrics)
+    return Comparison(models, test.unionByName(train, allowMissingColumns=True), metrics)
 
-    metrics = {
+
+def _measure(sets: Mapping[str, DataFrame]) -> Metrics:
+    stacked = union_predictions(tag_model(rows, model) for model, rows in sets.items())
+    measured = {row.model: row for row in model_metrics(stacked).collect()}
+    return {
         model: {name: measured[model][name] for name in ("n_rows", "r2", "rmse")}
-        for model in models
+        for model in sets
         if model in measured
     }
-    write_json(spark, child(output, METRICS_FILE), metrics)
-    _log.info("Test metrics: %s", metrics)
-    return Comparison(models, score_test_rows(rows, models), metrics)

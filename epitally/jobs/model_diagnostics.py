@@ -33,8 +33,8 @@ def run(
     predictions = measurable(read_all_predictions(spark, source, folders))
     with cached(predictions.select("model", "actual", "prediction")) as rows:
         metrics = diagnostics.flag_best_models(diagnostics.model_metrics(rows))
-        found = metrics.select("model").where(metrics.model.isin(*folders)).collect()
-        if missing := [model for model in folders if (model,) not in found]:
+        found = {row.model for row in metrics.where(metrics.model.isin(*folders)).collect()}
+        if missing := [model for model in folders if model not in found]:
             raise MissingPredictionsError(missing, source)
 
         def write_summary() -> DataFrame:

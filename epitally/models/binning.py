@@ -3,14 +3,14 @@
 import math
 from collections.abc import Mapping, Sequence
 
-import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.operators.sampling import draw
 
-# Bin edges are placed by about this many reports, twice as many as MLlib uses for its own.
+# Bin edges are placed by about this many reports, twice as many as MLlib uses for its own. The
+# trees themselves are fitted on every row.
 _EDGE_SAMPLE = 20_000
 
 Edges = Mapping[str, Sequence[float]]
@@ -24,19 +24,31 @@ def find_edges(train: DataFrame, features: Sequence[str], key: str, bins: int, s
     """The inner edges of up to ``bins`` equally full bins per feature, from a sample of keys."""
     ticket = draw(key, seed, "bin edges")
     drawn = train.where(ticket < _EDGE_SAMPLE / max(train.count(), 1))
-    sample = drawn.groupBy(ticket).agg(*(F.min(name).alias(name) for name in features)).toArrow()
-    return {name: _edges(sample[name].to_numpy().astype(float), bins) for name in features}
-
-
-def _edges(sample: np.ndarray, bins: int) -> list[float]:
-    values, counts = np.unique(sample, return_counts=True)
-    gaps = np.arange(len(values) - 1)
-    if len(values) > bins:
-        steps = np.arange(bins - 1)
-        wanted = np.searchsorted(counts.cumsum(), (steps + 1) * len(sample) / bins)
-        # Edges that would all fall on one very frequent value move on to the values after it.
-        gaps = np.minimum(np.maximum.accumulate(wanted - steps), len(values) - bins) + steps
-    return np.unique(values[gaps] / 2 + values[gaps + 1] / 2).tolist()
+    sample = drawn.groupBy(ticket).agg(*(F.min(f).cast("double").alias(f) for f in features))
+    found = _edges(sample.unpivot([], list(features), "feature", "value"), bins).collect()
+    return {name: sorted({row.edge for row in found if row.feature == name}) for name in features}
+
+
+def _edges(sample: DataFrame, bins: int) -> DataFrame:
+    """Put each edge in the gap between two values where its quantile falls.
+
+    A very frequent value spans several quantiles. Its surplus edges go to the next gaps, or, where
+    those would run out, to the ones before.
+    """
+    feature = Window.partitionBy("feature")
+    rising = feature.orderBy("value")
+    gaps = (
+        sample.withColumn("next", F.lead("value").over(rising))
+        .withColumn("due", F.floor(F.cume_dist().over(rising) * bins))
+        .where(F.col("value") < F.col("next"))
+        .withColumn("gap", F.row_number().over(rising))
+    )
+    spare_gaps = F.count("*").over(feature) - (bins - 1)
+    skipped = F.least(F.max(F.col("gap") - F.col("due")).over(rising), spare_gaps)
+    numbered = gaps.withColumn("edge_no", F.col("gap") - F.greatest(skipped, F.lit(0)))
+    middle = F.col("value") / 2 + F.col("next") / 2
+    edges = numbered.where(F.col("edge_no") > 0).groupBy("feature", "edge_no")
+    return edges.agg(F.min(middle).alias("edge"))
 
 
 def with_bins(rows: DataFrame, edges: Edges) -> DataFrame:

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from epitally.execution import concurrently
 from epitally.models.features import check_features
@@ -14,7 +13,7 @@ from epitally.models.trees import TreeModel, fit_forest
 from epitally.models.tuning import tune_linear
 from epitally.operators.cleaning import COMPARISON_RULE, CleaningRule
 from epitally.operators.predictions import MODEL_CODES
-from epitally.operators.sampling import TEST, on_side, with_side
+from epitally.operators.sampling import with_side
 
 COMPARISON_SEED = 1234
 
@@ -61,10 +60,8 @@ def fit_contenders(train: DataFrame, settings: ComparisonSettings) -> Contenders
     return dict(zip(MODEL_CODES, [solve(tuned.moments), forest, tuned.model], strict=True))
 
 
-def score_test_rows(rows: DataFrame, contenders: Contenders) -> DataFrame:
-    """Add one prediction column per model, filled on test rows only."""
+def score_with_all(rows: DataFrame, contenders: Contenders) -> DataFrame:
+    """Add one prediction column per model."""
     for name, model in contenders.items():
-        column = prediction_column(name)
-        scored = model.transform(rows, column)
-        rows = scored.withColumn(column, F.when(on_side(TEST), F.col(column)))
+        rows = model.transform(rows, prediction_column(name))
     return rows

@@ -9,7 +9,7 @@ from epitally.execution import materialize
 from epitally.functions import errors
 from epitally.functions.columns import ColumnOrName, named
 from epitally.operators.histograms import DEFAULT_BINS, histogram
-from epitally.operators.predictions import measurable, model_order, with_errors
+from epitally.operators.predictions import MODEL_ORDER, measurable, model_order, with_errors
 from epitally.operators.quantiles import approx_quantiles, mean_and_median
 from epitally.operators.ranking import number_rows
 from epitally.operators.sampling import DEFAULT_SEED, sample_per_group
@@ -33,15 +33,15 @@ def model_metrics(predictions: DataFrame, by: Sequence[ColumnOrName] = BY_MODEL)
     return measurable(predictions).groupBy(*by).agg(*figures)
 
 
-def _model_with_lowest(score: Column) -> Column:
-    return F.min_by("model", F.when(score.isNotNull(), F.struct(score, model_order())))
+def _model_with_lowest(score: Column, order: Sequence[str] = MODEL_ORDER) -> Column:
+    return F.min_by("model", F.when(score.isNotNull(), F.struct(score, model_order(order))))
 
 
-def best_models(metrics: DataFrame) -> DataFrame:
-    """One row that names the model with the highest R2 and the one with the lowest RMSE."""
+def best_models(metrics: DataFrame, order: Sequence[str] = MODEL_ORDER) -> DataFrame:
+    """One row naming the models with the highest R2 and the lowest RMSE; ties go by ``order``."""
     return metrics.agg(
-        _model_with_lowest(-F.col("r2")).alias("best_r2"),
-        _model_with_lowest(F.col("rmse")).alias("best_rmse"),
+        _model_with_lowest(-F.col("r2"), order).alias("best_r2"),
+        _model_with_lowest(F.col("rmse"), order).alias("best_rmse"),
     )
 
 

@@ -17,9 +17,10 @@ from epitally.operators.ranking import shortlist, top_k_per_group
 
 # The compared models and their short codes. The order settles ties: the earlier model wins.
 MODEL_CODES = {"Linear Regression": "lr", "Random Forest": "rf", "Cross Validation": "cv"}
+MODEL_ORDER = tuple(MODEL_CODES)
 
 
-def model_order(known: Sequence[str] = tuple(MODEL_CODES)) -> Column:
+def model_order(known: Sequence[str] = MODEL_ORDER) -> Column:
     """Sorts the ``known`` models as listed, and all others after them by name."""
     position = translate("model", {model: index for index, model in enumerate(known)})
     return F.struct(*named(position=F.coalesce(position, F.lit(len(known))), model="model"))

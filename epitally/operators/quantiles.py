@@ -17,6 +17,7 @@ SKETCH_ACCURACY = 4000
 MAX_SORTED_VALUES = 1_000_000
 
 _GRID_STEPS = 1000
+# One step of the grid is four times the sketch's error, so a range this much wider cannot miss.
 _MARGIN_STEPS = 1
 
 
@@ -66,19 +67,23 @@ def _middle_positions() -> tuple[Column, Column]:
     return F.floor(half), F.ceil(half)
 
 
+def _quantile_grid(value: Column) -> Column:
+    # One SQL array rather than a thousand literals, each of which would be a call into the JVM.
+    fractions = ", ".join(f"{step / _GRID_STEPS}D" for step in range(_GRID_STEPS + 1))
+    return F.percentile_approx(value, F.expr(f"array({fractions})"), SKETCH_ACCURACY)
+
+
 def _narrower_ranges(ranged: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, a closer ``low`` and ``high``, and the most values that can lie between them."""
     value = F.col("value")
     inside = F.when((value > F.col("low")) & (value < F.col("high")), value)
-    # One SQL array rather than a thousand literals, each of which would be a call into the JVM.
-    fractions = ", ".join(f"{step / _GRID_STEPS}D" for step in range(_GRID_STEPS + 1))
-    grid = F.expr(f"array({fractions})")
     groups = for_sketching(ranged).groupBy(*by, "low", "high").agg(
         *named(
             n_rows=F.count("*"),
             mean=F.avg(value),
             n_below=F.count_if(value <= F.col("low")),
             n_inside=F.count(inside),
-            grid=F.percentile_approx(inside, grid, SKETCH_ACCURACY),
+            grid=_quantile_grid(inside),
         )
     )
     lower, upper = (

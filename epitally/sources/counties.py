@@ -49,20 +49,28 @@ def read_county_reports(
 ) -> DataFrame:
     """Typed county reports from CSV files, a Parquet file table or a typed Parquet table.
 
-    CSV needs only the ``columns`` named. A line that comes without a ``report_id`` gets the hash of
-    its text, so that copies stay on the same side of a split.
+    CSV needs only the ``columns`` named. A report that comes without a ``report_id`` gets the hash
+    of its content, so that copies stay on the same side of a split.
     """
-    if is_parquet(spark, location):
-        table = spark.read.parquet(location)
-        if not is_file_table(table):
-            return conform(table, COUNTY_CSV)
-        lines = file_lines(table).where(fits(COUNTY_CSV))
-        headers = [field.header for field in COUNTY_CSV]
-    else:
+    if not is_parquet(spark, location):
         lines, headers = read_fields(spark, location, COUNTY_EXPORT_CSV, columns)
         if _is_own_export(spark, location, headers):
             return read_written_csv(spark, location, COUNTY_EXPORT_CSV)
+        return _reports_from_lines(lines, headers, columns)
+
+    table = spark.read.parquet(location)
+    if is_file_table(table):
+        lines = file_lines(table).where(fits(COUNTY_CSV))
+        return _reports_from_lines(lines, [field.header for field in COUNTY_CSV], columns)
+    if "report_id" not in table.columns:
+        content = [field.name for field in COUNTY_CSV if field.name in table.columns]
+        table = table.withColumn("report_id", F.xxhash64(*content))
+    return conform(table, COUNTY_CSV)
 
+
+def _reports_from_lines(
+    lines: DataFrame, headers: Sequence[str], columns: Sequence[str] | None
+) -> DataFrame:
     hashed = lines.select("fields", F.xxhash64(F.array_join("fields", ",", "")).alias("line_hash"))
     wanted = None if columns is None else ["report_id", *columns]
     reports = with_types(hashed, COUNTY_EXPORT_CSV, wanted, headers)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from epitally.execution import computed_once, spread
 from epitally.functions.columns import named
 from epitally.functions.parsing import INFINITY_TEXT, csv_fields
-from epitally.sources.schemas import CsvField, CsvLayout, schema_of
+from epitally.sources.schemas import CsvField, CsvLayout
 from epitally.sources.storage import is_folder
 from epitally.sources.tables import is_parquet
 
@@ -163,6 +163,8 @@ def read_written_csv(
     spark: SparkSession, path: str, layout: CsvLayout, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Read back what :func:`write_csv` wrote, value for value. Any damage fails the read."""
-    schema = ", ".join([schema_of(layout), *(f"{name} string" for name in partition_by)])
+    columns = [f"`{field.header}` {field.kind.sql_type}" for field in layout]
+    schema = ", ".join(columns + [f"{name} string" for name in partition_by])
     reader = spark.read.options(**_DIALECT, multiLine=True, lineSep="\n", mode="FAILFAST")
-    return reader.csv(path, schema=schema)
+    rows = reader.csv(path, schema=schema, enforceSchema=False)
+    return rows.toDF(*(field.name for field in layout), *partition_by)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from epitally.sources.storage import FreshFolder, child, list_names, read_json, write_json
+from epitally.sources.storage import FreshFolder, child, exists, list_names, read_json, write_json
 
 _PARTITION = "period"
 _REST = "rest"
@@ -39,6 +39,7 @@ class StoredTable:
         self._spark = spark
         self._root = root
         self._period = period
+        self._known = _Version()
         self._written: list[FreshFolder] = []
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -95,7 +96,8 @@ class StoredTable:
             untouched | dict.fromkeys(written, folder.name),
             batches[-_REMEMBERED_BATCHES:],
         )
-        write_json(self._spark, child(self._root, _VERSIONS, f"{number:012d}.json"), asdict(after))
+        write_json(self._spark, self._version_file(number), asdict(after))
+        self._known = after
         self._remove_own_folders_unused_by(before, after)
         return written
 
@@ -107,10 +109,17 @@ class StoredTable:
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         return {row[0] for row in rows.select(self._partition()).distinct().collect()}
 
+    def _version_file(self, number: int) -> str:
+        return child(self._root, _VERSIONS, f"{number:012d}.json")
+
     def _latest(self) -> _Version:
-        folder = child(self._root, _VERSIONS)
-        names = [name for name in list_names(self._spark, folder) if name.endswith(".json")]
-        return _Version(**read_json(self._spark, child(folder, names[-1]))) if names else _Version()
+        """Versions pile up, so their folder is listed only when there may be news."""
+        known = self._known.number
+        if not known or exists(self._spark, self._version_file(known + 1)):
+            folder = child(self._root, _VERSIONS)
+            if names := [name for name in list_names(self._spark, folder) if name[0].isdigit()]:
+                self._known = _Version(**read_json(self._spark, child(folder, names[-1])))
+        return self._known
 
     def _remove_own_folders_unused_by(self, *versions: _Version) -> None:
         """The state before the latest is spared, because a reader may still be working on it."""

@@ -82,6 +82,10 @@ def test_malformed_lines_are_kept_apart_with_their_origin(spark, tmp_path):
     [bad] = load.malformed.collect()
     assert (bad.line_no, bad.malformed_text) == (3, "7,Elm")
     assert bad.malformed_file.endswith("/day.csv")
+    cleaned = loading.export_clean_counties(
+        spark, str(tmp_path / loading.COUNTY_LINES_TABLE), str(tmp_path)
+    )
+    assert_rows(cleaned.dropna().drop("report_id"), [GOOD_REPORT])
 
 
 def test_only_the_first_line_is_a_header(spark):

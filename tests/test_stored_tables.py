@@ -70,6 +70,14 @@ def test_a_source_that_has_grown_is_merged_again(spark, tmp_path):
     assert_rows(stored.select("report_id"), [(2,), (3,)])
 
 
+def test_a_reader_sees_what_was_written_after_it_first_read(spark, tmp_path):
+    reader, writer = StoredTable(spark, str(tmp_path)), StoredTable(spark, str(tmp_path))
+    for size in (1, 2):
+        writer.replace(spark.range(9))
+        writer.replace(spark.range(size))
+        assert reader.read().count() == size
+
+
 def test_a_failed_merge_leaves_the_last_state_readable(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.merge(spark.range(5), DataFrame.distinct)

@@ -67,7 +67,7 @@ def test_late_files_and_a_replayed_batch_give_the_batch_answer(spark, awkward_di
     assert [progress.batchId for progress in resumed.query.recentProgress] == [1, 2]
 
 
-@pytest.mark.parametrize(("name", "failing_write"), [("totals", 4), ("hotspots", 4), ("newest", 2)])
+@pytest.mark.parametrize(("name", "failing_write"), [("totals", 4), ("hotspots", 2), ("newest", 2)])
 def test_a_crash_inside_a_batch_loses_nothing(spark, awkward_dir, tmp_path, name, failing_write):
     job, table, sql = JOBS[name]
     stream = stream_table(spark, f"{awkward_dir}/{table}.parquet", table, files_per_batch=1)
