@@ -1,7 +1,8 @@
 """Quantile bins, which is all that a decision tree ever sees of a numeric feature."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
@@ -12,21 +13,46 @@ from epitally.operators.sampling import draw
 # Bin edges are placed by about this many reports, twice as many as MLlib uses for its own. The
 # trees themselves are fitted on every row.
 _EDGE_SAMPLE = 20_000
+# Up to this many rows gain nothing from binning in advance, and are left for MLlib to bin.
+MAX_UNBINNED_ROWS = 10_000
 
-Edges = Mapping[str, Sequence[float]]
 
+@dataclass(frozen=True)
+class Binning:
+    """Each feature's inner bin edges, or ``None`` where the features are used as they are."""
 
-def binned(feature: str) -> str:
-    return f"_bin_{feature}"
+    features: Sequence[str]
+    edges: Sequence[Sequence[float]] | None
 
+    @property
+    def columns(self) -> list[str]:
+        return [f"_bin_{feature}" for feature in self.features]
 
-def find_edges(train: DataFrame, features: Sequence[str], key: str, bins: int, seed: int) -> Edges:
-    """The inner edges of up to ``bins`` equally full bins per feature, from a sample of keys."""
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the :attr:`columns`, which hold the features' bin numbers."""
+        if self.edges is None:
+            return rows.withColumns(dict(zip(self.columns, map(F.col, self.features))))
+        bucketizer = Bucketizer(
+            splitsArray=[[-math.inf, *(inner or [0.0]), math.inf] for inner in self.edges],
+            inputCols=list(self.features),
+            outputCols=self.columns,
+        )
+        # The bucketizer marks its output as categories, but trees must treat bins as ordered.
+        plain = [F.col(name).alias(name, metadata={"ordered": True}) for name in self.columns]
+        return bucketizer.transform(rows).select(*rows.columns, *plain)
+
+
+def fit_bins(train: DataFrame, features: Sequence[str], key: str, bins: int, seed: int) -> Binning:
+    """Up to ``bins`` equally full bins per feature, going by a sample of keys."""
+    n_rows = train.count()
+    if n_rows <= MAX_UNBINNED_ROWS:
+        return Binning(features, None)
     ticket = draw(key, seed, "bin edges")
-    drawn = train.where(ticket < _EDGE_SAMPLE / max(train.count(), 1))
+    drawn = train.where(ticket < _EDGE_SAMPLE / n_rows)
     sample = drawn.groupBy(ticket).agg(*(F.min(f).cast("double").alias(f) for f in features))
     found = _edges(sample.unpivot([], list(features), "feature", "value"), bins).collect()
-    return {name: sorted({row.edge for row in found if row.feature == name}) for name in features}
+    edges = [sorted({row.edge for row in found if row.feature == name}) for name in features]
+    return Binning(features, edges)
 
 
 def _edges(sample: DataFrame, bins: int) -> DataFrame:
@@ -49,16 +75,3 @@ def _edges(sample: DataFrame, bins: int) -> DataFrame:
     middle = F.col("value") / 2 + F.col("next") / 2
     edges = numbered.where(F.col("edge_no") > 0).groupBy("feature", "edge_no")
     return edges.agg(F.min(middle).alias("edge"))
-
-
-def with_bins(rows: DataFrame, edges: Edges) -> DataFrame:
-    """Add each feature's bin number, named by :func:`binned`."""
-    outputs = [binned(feature) for feature in edges]
-    bucketizer = Bucketizer(
-        splitsArray=[[-math.inf, *(inner or [0.0]), math.inf] for inner in edges.values()],
-        inputCols=list(edges),
-        outputCols=outputs,
-    )
-    # The bucketizer marks its output as categories, but trees must treat bins as ordered.
-    plain = [F.col(name).alias(name, metadata={"ordered": True}) for name in outputs]
-    return bucketizer.transform(rows).select(*rows.columns, *plain)

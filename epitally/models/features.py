@@ -68,10 +68,11 @@ class CategoryIndex:
         return Lookup(own.toDF(column, indexed(column)), [column])
 
     def transform(self, rows: DataFrame) -> DataFrame:
+        result = rows
         for column, lookup in self._lookups.items():
             rank = F.coalesce(indexed(column), F.lit(self.sizes[column]))
-            rows = lookup.join(rows, "left").withColumn(indexed(column), rank)
-        return rows
+            result = lookup.join(result, "left", keys_from=rows).withColumn(indexed(column), rank)
+        return result
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.ranks.write.parquet(child(path, "ranks"))

@@ -8,7 +8,7 @@ tree, then run over a table whose size is bounded by the bins, not by the data.
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.regression import (
     GBTRegressionModel,
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.execution import cached, materialize
-from epitally.models.binning import Edges, binned, find_edges, with_bins
+from epitally.models.binning import Binning, fit_bins
 from epitally.models.features import assemble, check_features
 from epitally.operators.sampling import DEFAULT_SEED, draw
 from epitally.sources.storage import child, read_json, write_json
@@ -42,14 +42,14 @@ _MIN_CELLS_PER_TASK, _MAX_CELLS_PER_TASK = 15_000, 1_000_000
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted ensemble and its features' bin edges. Without training rows it predicts null."""
+    """A fitted ensemble and how it bins its features. Without training rows it predicts null."""
 
-    edges: Edges
+    binning: Binning
     ensemble: RandomForestRegressionModel | GBTRegressionModel | None
 
     def _with_vectors(self, rows: DataFrame) -> DataFrame:
-        bins = [binned(feature) for feature in self.edges]
-        return assemble(with_bins(rows, self.edges), bins, output=_VECTOR).drop(*bins)
+        bins = self.binning.columns
+        return assemble(self.binning.transform(rows), bins, output=_VECTOR).drop(*bins)
 
     def transform(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         if self.ensemble is None:
@@ -60,7 +60,7 @@ class TreeModel:
     def importances(self) -> list[float]:
         """Each feature's share of the error removed by splits; all 0 if no tree has one."""
         if self.ensemble is None:
-            return [0.0] * len(self.edges)
+            return [0.0] * len(self.binning.features)
         return self.ensemble.featureImportances.toArray().tolist()
 
     def staged_rmse(self, rows: DataFrame, label: str) -> list[float]:
@@ -77,14 +77,14 @@ class TreeModel:
         if self.ensemble is not None:
             kind = type(self.ensemble).__name__
             self.ensemble.save(child(path, "ensemble"))
-        write_json(spark, child(path, "trees.json"), {"edges": self.edges, "kind": kind})
+        write_json(spark, child(path, "trees.json"), {"kind": kind, **asdict(self.binning)})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TreeModel":
         saved = read_json(spark, child(path, "trees.json"))
-        if saved["kind"] is None:
-            return cls(saved["edges"], None)
-        return cls(saved["edges"], _ENSEMBLES[saved["kind"]].load(child(path, "ensemble")))
+        kind = saved.pop("kind")
+        ensemble = None if kind is None else _ENSEMBLES[kind].load(child(path, "ensemble"))
+        return cls(Binning(**saved), ensemble)
 
 
 def fit_forest(
@@ -101,11 +101,11 @@ def fit_forest(
     """Fit a random forest. Random choices follow the rows' ``key``, not their order or files."""
     check_features(features, label, allow_leakage)
     forest = RandomForestRegressor(numTrees=trees, maxDepth=depth, maxBins=bins, seed=seed)
-    edges = find_edges(train, features, key, bins, seed)
+    binning = fit_bins(train, features, key, bins, seed)
     portioned = train.withColumn(_PORTION, F.floor(draw(key, seed, "portion") * _FOREST_PORTIONS))
-    cells, n_cells = _cells(portioned, edges, label, _PORTION)
+    cells, n_cells = _cells(portioned, binning, label, _PORTION)
     forest.setBootstrap(n_cells >= _MIN_EXAMPLES_TO_RESAMPLE)
-    return TreeModel(edges, _grow(forest, cells) if n_cells else None)
+    return TreeModel(binning, _grow(forest, cells) if n_cells else None)
 
 
 def fit_boosted(
@@ -123,16 +123,16 @@ def fit_boosted(
     """Boost trees on squared error. Random choices follow the rows' ``key``."""
     check_features(features, label, allow_leakage)
     booster = GBTRegressor(maxIter=trees, maxDepth=depth, maxBins=bins, stepSize=step, seed=seed)
-    edges = find_edges(train, features, key, bins, seed)
-    cells, n_cells = _cells(train, edges, label)
-    return TreeModel(edges, _grow(booster, cells) if n_cells else None)
+    binning = fit_bins(train, features, key, bins, seed)
+    cells, n_cells = _cells(train, binning, label)
+    return TreeModel(binning, _grow(booster, cells) if n_cells else None)
 
 
-def _cells(train: DataFrame, edges: Edges, label: str, *within: str) -> tuple[DataFrame, int]:
+def _cells(train: DataFrame, binning: Binning, label: str, *within: str) -> tuple[DataFrame, int]:
     """The weighted training examples and their number, laid out by their bins alone."""
-    bins = [binned(feature) for feature in edges]
+    bins = binning.columns
     figures = F.avg(label).alias(_LABEL), F.count("*").alias(_WEIGHT)
-    cells = materialize(with_bins(train, edges).groupBy(*bins, *within).agg(*figures))
+    cells = materialize(binning.transform(train).groupBy(*bins, *within).agg(*figures))
     n_cells, cores = cells.count(), train.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, n_cells // _MIN_CELLS_PER_TASK), n_cells // _MAX_CELLS_PER_TASK + 1)
     arranged = cells.repartition(tasks, *bins, *within).sortWithinPartitions(*bins, *within)

@@ -32,16 +32,19 @@ class Lookup:
         self._keys = list(keys)
         self._small = is_small(table)
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+    def join(
+        self, rows: DataFrame, how: str = "inner", keys_from: DataFrame | None = None
+    ) -> DataFrame:
+        """Finding hot keys takes a pass; ``keys_from`` may offer the same keys more cheaply."""
         if self._small:
             return _join(rows, F.broadcast(self.table), self._keys, how)
         if rows.isStreaming:
             return _join(rows, self.table, self._keys, how)
-        return self._salted_join(rows, how)
+        return self._salted_join(rows, how, rows if keys_from is None else keys_from)
 
-    def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
+    def _salted_join(self, rows: DataFrame, how: str, keys_from: DataFrame) -> DataFrame:
         key_hash = F.xxhash64(*self._keys)
-        hashes = for_sketching(rows.select(key_hash.alias("key")))
+        hashes = for_sketching(keys_from.select(key_hash.alias("key")))
         is_hot = key_hash.isin(hashes.freqItems(["key"], HOT_KEY_SHARE).first()[0])
         # The input partition is a salt that a retried task reproduces, which a random one is not.
         salt = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(_SALTS))).otherwise(0)

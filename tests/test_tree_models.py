@@ -12,7 +12,7 @@ from epitally.execution import small_frame
 from epitally.functions.errors import r2
 from epitally.jobs import hotspot_model, model_comparison
 from epitally.models import comparison, state_forest
-from epitally.models.binning import find_edges
+from epitally.models.binning import fit_bins
 from epitally.models.chain import ModelChain
 from epitally.models.features import LabelLeakError, assemble
 from epitally.models.hotspot import HotspotSettings, fit_hotspot_model
@@ -157,6 +157,7 @@ def test_a_lone_state_gets_no_held_out_prediction(spark):
     assert_rows(result, [("North", 100.0, None, None)])
 
 
+@pytest.mark.usefixtures("nothing_is_small")
 def test_boosting_on_cells_is_boosting_on_their_rows(spark):
     draws = np.random.default_rng(4)
     cells = enumerate(draws.integers(0, 9, (2000, 2)).tolist())
@@ -190,11 +191,12 @@ def test_a_fit_does_not_depend_on_the_layout(spark, sample_dir):
     assert_rows(first, second)
 
 
+@pytest.mark.usefixtures("nothing_is_small")
 def test_bins_are_not_wasted_on_a_frequent_value(spark):
     values = [0] * 3000 + list(range(1, 1001)) + [5000] * 3000
     table = [(n, value, 7, n % 3) for n, value in enumerate(values)]
     rows = small_frame(spark, table, "k int, v int, c int, m int")
-    edges = find_edges(rows, ["v", "c", "m"], "k", 8, seed=1)
+    edges = dict(zip("vcm", fit_bins(rows, ["v", "c", "m"], "k", 8, seed=1).edges))
     assert (edges["c"], edges["m"]) == ([], [0.5, 1.5])
     assert len(edges["v"]) == 7 and (edges["v"][0], edges["v"][-1]) == (0.5, 3000)
 
@@ -273,10 +275,15 @@ def test_reports_without_a_count_get_an_estimate(spark, awkward_dir):
 
 
 @pytest.mark.usefixtures("nothing_is_small")
-def test_the_hotspot_model_needs_no_broadcast_of_names(spark, awkward_dir):
+def test_the_hotspot_model_works_and_is_saved_on_the_path_for_huge_data(
+    spark, awkward_dir, tmp_path
+):
     result = hotspot_model.run(spark, table_path(awkward_dir, "county_daily"), FEW_TREES)
     area = result.areas().first()
     assert area.rmse < area.baseline_rmse
+    result.model.save(spark, str(tmp_path))
+    loaded = ModelChain.load(spark, str(tmp_path))
+    assert_rows(loaded.transform(result.test), result.model.transform(result.test))
 
 
 @pytest.mark.parametrize(
