@@ -19,6 +19,7 @@ SMALL_TABLE_BYTES = 32 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 48
 _MAX_CONCURRENT_JOBS = 8
 _MAX_SKETCHES = 10_000
+_MODEST_TASKS_PER_CORE = 4
 
 Result = TypeVar("Result")
 
@@ -49,12 +50,27 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal the rows of a few small files over all cores. Any larger scan is left unshuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() > cores or len(rows.inputFiles()) >= cores:
-        return rows
-    return rows.repartition(cores)
+def cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan that would leave cores idle over all of them. A larger one is not shuffled."""
+    tasks = cores(scan.sparkSession)
+    return scan.repartition(tasks) if scan.rdd.getNumPartitions() < tasks else scan
+
+
+def balance(exploded: DataFrame, *keys: str) -> DataFrame:
+    """Deal exploded rows over the tasks by their ``keys``, where one input row could give most.
+
+    That can happen in a stream's batch or a modest scan, but not in a scan of many tasks per core,
+    because an input row is limited to 2 GB. Such a scan is not shuffled.
+    """
+    if exploded.isStreaming:
+        return exploded.repartition(*keys)
+    tasks = cores(exploded.sparkSession)
+    is_modest = exploded.rdd.getNumPartitions() <= _MODEST_TASKS_PER_CORE * tasks
+    return exploded.repartition(tasks, *keys) if is_modest else exploded
 
 
 def for_sketching(rows: DataFrame) -> DataFrame:

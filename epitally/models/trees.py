@@ -19,7 +19,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.execution import cached, materialize
+from epitally.execution import cached, cores, materialize
 from epitally.models.binning import Binning, fit_bins
 from epitally.models.features import assemble, check_features
 from epitally.operators.sampling import DEFAULT_SEED, draw
@@ -133,8 +133,9 @@ def _cells(train: DataFrame, binning: Binning, label: str, *within: str) -> tupl
     bins = binning.columns
     figures = F.avg(label).alias(_LABEL), F.count("*").alias(_WEIGHT)
     cells = materialize(binning.transform(train).groupBy(*bins, *within).agg(*figures))
-    n_cells, cores = cells.count(), train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, n_cells // _MIN_CELLS_PER_TASK), n_cells // _MAX_CELLS_PER_TASK + 1)
+    n_cells = cells.count()
+    busy_cores = min(cores(train.sparkSession), n_cells // _MIN_CELLS_PER_TASK)
+    tasks = max(busy_cores, n_cells // _MAX_CELLS_PER_TASK + 1)
     arranged = cells.repartition(tasks, *bins, *within).sortWithinPartitions(*bins, *within)
     return assemble(arranged, bins, output=_VECTOR).select(_VECTOR, _LABEL, _WEIGHT), n_cells
 

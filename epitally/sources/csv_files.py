@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.execution import computed_once, spread
+from epitally.execution import balance, computed_once
 from epitally.functions.columns import named
 from epitally.functions.parsing import INFINITY_TEXT, csv_fields
 from epitally.sources.schemas import CsvField, CsvLayout
@@ -62,9 +62,9 @@ def data_file_pattern(spark: SparkSession, location: str) -> str:
 def file_lines(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per non-empty line below a file's header: ``line_no``, ``line`` and ``fields``."""
     text = F.replace("content", F.lit("\r\n"), F.lit("\n"))
-    lines = files.select(*keep, F.posexplode(F.split(text, "\n")).alias("offset", "line"))
-    body = lines.where((F.col("offset") > 0) & (F.col("line") != ""))
-    return spread(body).select(
+    lines = files.select("*", F.posexplode(F.split(text, "\n")).alias("offset", "line"))
+    body = lines.drop("content").where((F.col("offset") > 0) & (F.col("line") != ""))
+    return balance(body, "file_id", "offset").select(
         *keep,
         (F.col("offset") + 1).alias("line_no"),
         "line",

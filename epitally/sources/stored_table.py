@@ -61,16 +61,15 @@ class StoredTable:
         self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], batch: str | None = None
     ) -> list[str]:
         """Store ``reduce`` of the new rows and their partitions' old ones; see :meth:`replace`."""
-        stored = self._latest().folder_by_partition
-        if stored:
-            touched = stored if self._period is None else self._partitions_of(rows)
-            rows = self.read(touched).unionByName(rows)
-        return self.replace(reduce(rows), partitions=(), batch=batch)
+        if not self._latest().folder_by_partition:
+            return self.replace(reduce(rows), batch=batch)
+        touched = None if self._period is None else self._partitions_of(rows)
+        return self.replace(reduce(self.read(touched).unionByName(rows)), touched, batch)
 
     def replace(
         self, rows: DataFrame, partitions: Collection[str] | None = None, batch: str | None = None
     ) -> list[str]:
-        """Replace the whole table, or just ``partitions`` and those that the rows fall in.
+        """Replace the whole table, or just some ``partitions``, with the rows.
 
         Returns the partitions written. A ``batch`` name is recorded together with the change.
         """
@@ -89,6 +88,8 @@ class StoredTable:
             for partition, name in before.folder_by_partition.items()
             if partitions is not None and partition not in partitions
         }
+        if strays := sorted(untouched.keys() & written):
+            raise ValueError(f"Rows fall in partitions that are not being replaced: {strays}")
         batches = before.batches if batch is None else [*before.batches, batch]
         after = _Version(
             number,

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from epitally.execution import cores
 from epitally.sources.csv_files import as_file_table, data_file_pattern
 from epitally.sources.schemas import TABLE_SCHEMAS
 from epitally.sources.storage import child, exists, is_folder
@@ -64,8 +65,7 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch is not None:
         return reader.option("maxFilesPerTrigger", files_per_batch)
-    cores = spark.sparkContext.defaultParallelism
-    return reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
+    return reader.option("maxBytesPerTrigger", cores(spark) * _BATCH_BYTES_PER_CORE)
 
 
 def _watchable(spark: SparkSession, location: str) -> str:
@@ -128,7 +128,7 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
     wanted = dict(_STATE_SETTINGS)
     if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "false":
         # State partitions are never merged at run time, and each one commits in every batch.
-        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        wanted["spark.sql.shuffle.partitions"] = str(cores(spark))
     unset = [key for key in wanted if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, wanted[key])

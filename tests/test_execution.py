@@ -5,13 +5,14 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from epitally.execution import cached, materialize, spread
 from epitally.plans.catalog import QUERIES
 from epitally.sources import storage
 from epitally.sources.counties import parse_county_files
 from epitally.sources.tables import read_table
-from tests.support import physical_plan
+from tests.support import frame, physical_plan
 
 NEVER_WANTED = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow"
 
@@ -70,6 +71,15 @@ def test_only_a_scan_that_leaves_cores_idle_is_shuffled(spark, tiny_dir):
     assert spread(read_table(spark, tiny_dir, "county_files")).rdd.getNumPartitions() == cores
 
 
+def test_the_lines_of_one_huge_file_are_parsed_by_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    files = [{"file_id": 1, "file_name": "huge.csv", "content": "header" + "\nthe,same" * 8000}]
+    lines = parse_county_files(frame(session, "county_files", files))
+    sizes = [row["count"] for row in lines.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 8000 and max(sizes) < 2000
+
+
 def test_a_cache_is_released_unless_the_caller_made_it(spark):
     rows = spark.range(17)
     with cached(rows):

@@ -98,6 +98,14 @@ def test_only_touched_weeks_are_written_again(spark, tmp_path):
     assert_rows(table.read().select("report_id"), [(1,), (2,), (3,), (4,)])
 
 
+def test_rows_cannot_displace_a_week_that_is_not_being_replaced(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), week_start())
+    table.replace(batch(spark, report(1)))
+    with pytest.raises(ValueError, match="2024-01-01"):
+        table.replace(batch(spark, report(2)), ["2024-01-08"])
+    assert_rows(table.read().select("report_id"), [(1,)])
+
+
 def test_only_folders_written_by_the_same_writer_are_cleared_away(spark, tmp_path):
     StoredTable(spark, str(tmp_path)).replace(spark.range(1))
     table = StoredTable(spark, str(tmp_path))
