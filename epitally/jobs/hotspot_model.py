@@ -9,7 +9,7 @@ from epitally.models.chain import ModelChain
 from epitally.models.hotspot import HotspotSettings, evaluate_areas, fit_hotspot_model, loss_curve
 from epitally.operators.cleaning import CleaningRule, keep_finite
 from epitally.operators.places import AREA
-from epitally.operators.predictions import preview
+from epitally.operators.predictions import preview, project_predictions
 from epitally.operators.sampling import TEST, TRAIN, on_side, with_side
 from epitally.sources.counties import read_county_reports
 
@@ -30,6 +30,10 @@ class HotspotResult:
     def test(self) -> DataFrame:
         return self.rows.where(on_side(TEST))
 
+    def predictions(self) -> DataFrame:
+        scored = self.model.transform(self.rows)
+        return project_predictions(scored, ["report_id", *AREA, "side"], self.settings.label)
+
     def areas(self) -> DataFrame:
         return evaluate_areas(self.train, self.model.transform(self.test), self.settings.label)
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from epitally.operators.sampling import draw
 
-# Bin edges are placed by about this many reports, twice as many as MLlib uses for its own. The
-# trees themselves are fitted on every row.
-_EDGE_SAMPLE = 20_000
+# Bin edges are placed by about this many reports, as MLlib places its own. The trees themselves
+# are fitted on every row.
+_EDGE_SAMPLE = 10_000
 # Up to this many rows gain nothing from binning in advance, and are left for MLlib to bin.
 MAX_UNBINNED_ROWS = 10_000
 

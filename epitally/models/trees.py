@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.execution import cached, cores, materialize
+from epitally.functions.columns import named
 from epitally.models.binning import Binning, fit_bins
 from epitally.models.features import assemble, check_features
 from epitally.operators.sampling import DEFAULT_SEED, draw
@@ -28,7 +29,8 @@ from epitally.sources.storage import child, read_json, write_json
 BOOSTED_TREES = 20
 DEFAULT_BINS = 32
 
-_VECTOR, _LABEL, _WEIGHT, _PORTION = "_features", "_label", "_weight", "_portion"
+_LABEL, _WEIGHT, _VARIANCE = "_label", "_weight", "_variance"
+_VECTOR, _PREDICTION, _PORTION = "_features", "_prediction", "_portion"
 _ENSEMBLES = {kind.__name__: kind for kind in (RandomForestRegressionModel, GBTRegressionModel)}
 
 # A forest resamples its input for each tree. Cutting cells into random portions lets it draw parts
@@ -47,15 +49,11 @@ class TreeModel:
     binning: Binning
     ensemble: RandomForestRegressionModel | GBTRegressionModel | None
 
-    def _with_vectors(self, rows: DataFrame) -> DataFrame:
-        bins = self.binning.columns
-        return assemble(self.binning.transform(rows), bins, output=_VECTOR).drop(*bins)
-
     def transform(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         if self.ensemble is None:
             return rows.withColumn(output, F.lit(None).cast("double"))
-        scored = self.ensemble.transform(self._with_vectors(rows))
-        return scored.withColumnRenamed("prediction", output).drop(_VECTOR)
+        scored = self.ensemble.transform(_with_vectors(self.binning.transform(rows), self.binning))
+        return scored.select(*rows.columns, F.col(_PREDICTION).alias(output))
 
     def importances(self) -> list[float]:
         """Each feature's share of the error removed by splits; all 0 if no tree has one."""
@@ -65,12 +63,12 @@ class TreeModel:
 
     def staged_rmse(self, rows: DataFrame, label: str) -> list[float]:
         """The error of a boosted model after each tree, from one pass; empty without rows."""
-        if self.ensemble is None or rows.isEmpty():
+        cells = _cells(rows, self.binning, label)
+        within = cells.agg(F.sum(F.col(_WEIGHT) * F.col(_VARIANCE)) / F.sum(_WEIGHT)).first()[0]
+        if self.ensemble is None or within is None:
             return []
-        examples = self._with_vectors(rows).select(
-            _VECTOR, F.col(label).cast("double").alias(_LABEL), F.lit(1.0).alias(_WEIGHT)
-        )
-        return [math.sqrt(mse) for mse in self.ensemble.evaluateEachIteration(examples, "squared")]
+        between = self.ensemble.evaluateEachIteration(_with_vectors(cells, self.binning), "squared")
+        return [math.sqrt(error + within) for error in between]
 
     def save(self, spark: SparkSession, path: str) -> None:
         kind = None
@@ -103,9 +101,7 @@ def fit_forest(
     forest = RandomForestRegressor(numTrees=trees, maxDepth=depth, maxBins=bins, seed=seed)
     binning = fit_bins(train, features, key, bins, seed)
     portioned = train.withColumn(_PORTION, F.floor(draw(key, seed, "portion") * _FOREST_PORTIONS))
-    cells, n_cells = _cells(portioned, binning, label, _PORTION)
-    forest.setBootstrap(n_cells >= _MIN_EXAMPLES_TO_RESAMPLE)
-    return TreeModel(binning, _grow(forest, cells) if n_cells else None)
+    return _grow(forest, _cells(portioned, binning, label, _PORTION), binning)
 
 
 def fit_boosted(
@@ -124,25 +120,35 @@ def fit_boosted(
     check_features(features, label, allow_leakage)
     booster = GBTRegressor(maxIter=trees, maxDepth=depth, maxBins=bins, stepSize=step, seed=seed)
     binning = fit_bins(train, features, key, bins, seed)
-    cells, n_cells = _cells(train, binning, label)
-    return TreeModel(binning, _grow(booster, cells) if n_cells else None)
+    return _grow(booster, _cells(train, binning, label), binning)
 
 
-def _cells(train: DataFrame, binning: Binning, label: str, *within: str) -> tuple[DataFrame, int]:
-    """The weighted training examples and their number, laid out by their bins alone."""
-    bins = binning.columns
-    figures = F.avg(label).alias(_LABEL), F.count("*").alias(_WEIGHT)
-    cells = materialize(binning.transform(train).groupBy(*bins, *within).agg(*figures))
-    n_cells = cells.count()
-    busy_cores = min(cores(train.sparkSession), n_cells // _MIN_CELLS_PER_TASK)
-    tasks = max(busy_cores, n_cells // _MAX_CELLS_PER_TASK + 1)
-    arranged = cells.repartition(tasks, *bins, *within).sortWithinPartitions(*bins, *within)
-    return assemble(arranged, bins, output=_VECTOR).select(_VECTOR, _LABEL, _WEIGHT), n_cells
+def _cells(rows: DataFrame, binning: Binning, label: str, *within: str) -> DataFrame:
+    figures = {_LABEL: F.avg(label), _WEIGHT: F.count("*"), _VARIANCE: F.var_pop(label)}
+    grouped = binning.transform(rows).groupBy(*binning.columns, *within)
+    return materialize(grouped.agg(*named(**figures)))
+
+
+def _with_vectors(binned: DataFrame, binning: Binning) -> DataFrame:
+    return assemble(binned, binning.columns, output=_VECTOR)
 
 
 def _grow(
-    regressor: RandomForestRegressor | GBTRegressor, cells: DataFrame
-) -> RandomForestRegressionModel | GBTRegressionModel:
-    with cached(cells):
-        regressor.setParams(featuresCol=_VECTOR, labelCol=_LABEL, weightCol=_WEIGHT)
-        return regressor.fit(cells)
+    regressor: RandomForestRegressor | GBTRegressor, cells: DataFrame, binning: Binning
+) -> TreeModel:
+    n_cells = cells.count()
+    if n_cells == 0:
+        return TreeModel(binning, None)
+    regressor.setParams(
+        featuresCol=_VECTOR, labelCol=_LABEL, weightCol=_WEIGHT, predictionCol=_PREDICTION
+    )
+    if isinstance(regressor, RandomForestRegressor):
+        regressor.setBootstrap(n_cells >= _MIN_EXAMPLES_TO_RESAMPLE)
+
+    # MLlib's random draws follow the layout, so the cells are laid out by their keys alone.
+    keys = cells.drop(_LABEL, _WEIGHT, _VARIANCE).columns
+    busy_cores = min(cores(cells.sparkSession), n_cells // _MIN_CELLS_PER_TASK)
+    tasks = max(busy_cores, n_cells // _MAX_CELLS_PER_TASK + 1)
+    arranged = _with_vectors(cells.repartition(tasks, *keys).sortWithinPartitions(*keys), binning)
+    with cached(arranged.select(_VECTOR, _LABEL, _WEIGHT)) as examples:
+        return TreeModel(binning, regressor.fit(examples))

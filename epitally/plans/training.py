@@ -12,7 +12,6 @@ from epitally.models.chain import ModelChain
 from epitally.models.hotspot import HotspotSettings, fit_hotspot_model
 from epitally.operators.cleaning import HOTSPOT_RULE
 from epitally.operators.places import AREA, state_features
-from epitally.operators.predictions import project_predictions
 from epitally.sources.storage import scratch_dir
 from epitally.sources.tables import read_table, table_path
 
@@ -79,9 +78,7 @@ def county_hotspot_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hotspot model's prediction for every usable report, on both sides of the split."""
-    result = hotspot_model.run(spark, _source(data_dir))
-    scored = result.model.transform(result.rows)
-    rows = project_predictions(scored, ["report_id", *AREA, "side"], result.settings.label)
+    rows = hotspot_model.run(spark, _source(data_dir)).predictions()
     return rows.select("report_id", *AREA, "actual", "side", "prediction")
 
 

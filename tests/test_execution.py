@@ -24,7 +24,7 @@ NEVER_WANTED = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InA
         ("state_features", "state lat lon confirmed deaths", "LessThan(lat,Infinity)"),
         ("state_case_quantiles_approx", "state confirmed", "GreaterThanOrEqual(confirmed,0)"),
         ("predicted_hotspots", "model state county prediction", "IsNotNull(county)"),
-        ("prediction_folder_load", "folder file_name content", "StringEndsWith(file_name,.csv)"),
+        ("prediction_folder_load", "file_id folder file_name content", "EndsWith(file_name,.csv)"),
     ],
 )
 def test_scans_read_only_what_is_needed(spark, tiny_dir, name, columns, pushed):
