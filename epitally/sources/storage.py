@@ -5,6 +5,7 @@ import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterable
+from itertools import batched
 from typing import Any
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -12,6 +13,8 @@ from pyspark.sql import SparkSession
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
+_LINES_PER_WRITE = 10_000
+
 
 def child(folder: str, *names: str) -> str:
     return posixpath.join(folder, *names)
@@ -84,8 +87,8 @@ def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
     file_system, draft = _locate(spark, child(folder, f".{name}.{uuid.uuid4().hex}"))
     stream = file_system.create(draft, False)
     try:
-        for line in lines:
-            stream.write(f"{line}\n".encode())
+        for block in batched(lines, _LINES_PER_WRITE):
+            stream.write("".join(f"{line}\n" for line in block).encode())
     finally:
         stream.close()
     rename, contexts = _hadoop_class(spark, "Options$Rename"), _hadoop_class(spark, "FileContext")
