@@ -22,8 +22,8 @@ from epitally.plans.catalog import QUERIES
 from epitally.session import build_session
 from epitally.sources.csv_files import MissingColumnsError
 from epitally.sources.predictions import MissingPredictionsError
-from epitally.sources.storage import child
 from epitally.sources.tables import is_parquet, write_table
+from epitally.storage import child
 from epitally.streaming import counties, monitors
 from epitally.streaming.runtime import stream_csv_files, stream_table
 

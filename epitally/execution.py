@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from epitally.sources.storage import shared_dir
+from epitally.storage import shared_dir
 
 # A table up to this measured size may be broadcast, or sorted by a single task.
 SMALL_TABLE_BYTES = 32 * 1024 * 1024

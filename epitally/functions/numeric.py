@@ -38,6 +38,11 @@ def steady_mean(value: ColumnOrName) -> Column:
     return clamp(F.avg(value), F.min(value), F.max(value))
 
 
+def without_noise(value: ColumnOrName) -> Column:
+    """Twelve significant digits, so that equal sums compare equal in any order of rows."""
+    return F.format_string("%.11e", as_column(value)).try_cast("double")
+
+
 def rounded_mean(value: ColumnOrName, decimals: int = 2) -> Column:
     """Aggregate: the mean, rounded half up.
 

@@ -6,8 +6,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.operators.incremental import CurrentReports, StateFeatures
-from epitally.sources.storage import fingerprint
+from epitally.sources.county_stores import CurrentReports, StateFeatures
+from epitally.storage import fingerprint
 
 DEFAULT_BATCHES = 3
 

@@ -12,8 +12,8 @@ from epitally.sources.csv_files import read_file_table, read_written_csv, write_
 from epitally.sources.predictions import export_by_model, read_all_predictions, read_export
 from epitally.sources.schemas import COUNTY_EXPORT_CSV
 from epitally.sources.snapshots import parse_snapshot_files
-from epitally.sources.storage import child, lies_within
 from epitally.sources.tables import write_table
+from epitally.storage import child, lies_within
 
 SNAPSHOT_TABLE = "snapshot.parquet"
 COUNTY_LINES_TABLE = "county_lines.parquet"

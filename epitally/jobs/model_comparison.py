@@ -21,7 +21,7 @@ from epitally.operators.predictions import project_predictions, tag_model, union
 from epitally.operators.sampling import TEST, TRAIN, on_side
 from epitally.sources.counties import read_county_reports
 from epitally.sources.predictions import MODEL_FOLDERS, write_predictions
-from epitally.sources.storage import child, write_json
+from epitally.storage import child, write_json
 
 METRICS_FILE = "test_metrics.json"
 

@@ -14,7 +14,7 @@ from epitally.sources.predictions import (
     read_all_predictions,
 )
 from epitally.sources.reports import write_report
-from epitally.sources.storage import child
+from epitally.storage import child
 
 REPORT_FILE = "model_report.txt"
 SCATTER_FOLDER = "actual_vs_predicted"

@@ -14,7 +14,7 @@ from epitally.jobs import model_comparison, model_diagnostics
 from epitally.models.comparison import ComparisonSettings
 from epitally.sources.csv_files import SUCCESS_MARKER
 from epitally.sources.predictions import MODEL_FOLDERS
-from epitally.sources.storage import child, exists, fingerprint, read_json, write_json
+from epitally.storage import child, exists, fingerprint, read_json, write_json
 
 RECEIPT_FILE = "export_receipt.json"
 

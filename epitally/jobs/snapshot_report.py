@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epitally.execution import materialize
 from epitally.operators.snapshot import REPORT_COLUMNS, report_facts
 from epitally.sources.snapshots import read_snapshot
-from epitally.sources.storage import child, write_lines
+from epitally.storage import child, write_lines
 
 REPORT_FILE = "snapshot_report.txt"
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epitally.execution import concurrently
 from epitally.models.features import CategoryIndex, Scaler
 from epitally.models.trees import TreeModel
-from epitally.sources.storage import FreshFolder, child, read_json, write_json
+from epitally.storage import FreshFolder, child, read_json, write_json
 
 Stage = CategoryIndex | Scaler | TreeModel
 

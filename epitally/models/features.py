@@ -11,7 +11,7 @@ from epitally.execution import materialize
 from epitally.functions.numeric import varies
 from epitally.operators.lookup import Lookup
 from epitally.operators.ranking import number_rows
-from epitally.sources.storage import child, read_json, write_json
+from epitally.storage import child, read_json, write_json
 
 
 class LabelLeakError(ValueError):

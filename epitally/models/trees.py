@@ -24,7 +24,7 @@ from epitally.functions.columns import named
 from epitally.models.binning import Binning, fit_bins
 from epitally.models.features import assemble, check_features
 from epitally.operators.sampling import DEFAULT_SEED, draw
-from epitally.sources.storage import child, read_json, write_json
+from epitally.storage import child, read_json, write_json
 
 BOOSTED_TREES = 20
 DEFAULT_BINS = 32

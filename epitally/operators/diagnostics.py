@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from epitally.execution import materialize
 from epitally.functions import errors
 from epitally.functions.columns import ColumnOrName, named
+from epitally.functions.numeric import without_noise
 from epitally.operators.histograms import DEFAULT_BINS, histogram
 from epitally.operators.predictions import MODEL_ORDER, measurable, model_order, with_errors
 from epitally.operators.quantiles import approx_quantiles, mean_and_median
@@ -34,13 +35,14 @@ def model_metrics(predictions: DataFrame, by: Sequence[ColumnOrName] = BY_MODEL)
 
 
 def _model_with_lowest(score: Column, order: Sequence[str] = MODEL_ORDER) -> Column:
-    return F.min_by("model", F.when(score.isNotNull(), F.struct(score, model_order(order))))
+    standing = F.struct(without_noise(score), model_order(order))
+    return F.min_by("model", F.when(score.isNotNull(), standing))
 
 
 def best_models(metrics: DataFrame, order: Sequence[str] = MODEL_ORDER) -> DataFrame:
     """One row naming the models with the highest R2 and the lowest RMSE; ties go by ``order``."""
     return metrics.agg(
-        _model_with_lowest(-F.col("r2"), order).alias("best_r2"),
+        _model_with_lowest(1 - F.col("r2"), order).alias("best_r2"),
         _model_with_lowest(F.col("rmse"), order).alias("best_rmse"),
     )
 

@@ -6,8 +6,8 @@ from epitally.jobs import county_updates
 from epitally.operators import places, timeline
 from epitally.operators.cleaning import keep_non_negative
 from epitally.operators.quantiles import approx_quantiles
-from epitally.sources.storage import scratch_dir
 from epitally.sources.tables import read_table, table_path
+from epitally.storage import scratch_dir
 
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from epitally.jobs import snapshot_report as report_job
 from epitally.operators import snapshot
-from epitally.sources.storage import scratch_dir
 from epitally.sources.tables import read_table, table_path
+from epitally.storage import scratch_dir
 
 
 def _totals(spark: SparkSession, data_dir: str) -> DataFrame:

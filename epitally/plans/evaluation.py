@@ -8,8 +8,8 @@ from epitally.operators import diagnostics, predictions
 from epitally.operators.head_to_head import head_to_head
 from epitally.operators.histograms import prediction_grid
 from epitally.operators.places import AREA
-from epitally.sources.storage import scratch_dir
 from epitally.sources.tables import read_table, table_path
+from epitally.storage import scratch_dir
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:

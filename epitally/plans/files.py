@@ -9,8 +9,8 @@ from epitally.sources.counties import malformed_county_lines
 from epitally.sources.predictions import read_all_predictions
 from epitally.sources.schemas import SNAPSHOT_CSV
 from epitally.sources.snapshots import snapshot_lines
-from epitally.sources.storage import scratch_dir
 from epitally.sources.tables import read_table, table_path
+from epitally.storage import scratch_dir
 
 
 def snapshot_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from epitally.execution import small_frame
-from epitally.sources.storage import scratch_dir
 from epitally.sources.tables import read_table, table_path
+from epitally.storage import scratch_dir
 from epitally.streaming import counties, monitors
 from epitally.streaming.runtime import RunningJob, stream_table
 

@@ -12,8 +12,8 @@ from epitally.models.chain import ModelChain
 from epitally.models.hotspot import HotspotSettings, fit_hotspot_model
 from epitally.operators.cleaning import HOTSPOT_RULE
 from epitally.operators.places import AREA, state_features
-from epitally.sources.storage import scratch_dir
 from epitally.sources.tables import read_table, table_path
+from epitally.storage import scratch_dir
 
 
 def _source(data_dir: str) -> str:

@@ -15,8 +15,8 @@ from epitally.sources.csv_files import (
     with_types,
 )
 from epitally.sources.schemas import COUNTY_CSV, COUNTY_EXPORT_CSV
-from epitally.sources.storage import child, exists
 from epitally.sources.tables import conform, is_parquet
+from epitally.storage import child, exists
 
 
 def parse_county_files(files: DataFrame) -> DataFrame:

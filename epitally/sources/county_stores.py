@@ -14,8 +14,8 @@ from epitally.functions.columns import named
 from epitally.functions.dates import week_start
 from epitally.operators.cleaning import STATE_MODEL_RULE, TIMELINE_RULE
 from epitally.operators.timeline import COUNTY_DAY, REVISION_ORDER, current_reports
-from epitally.sources.storage import child
 from epitally.sources.stored_table import StoredTable
+from epitally.storage import child
 
 _REPORT_COLUMNS = (*COUNTY_DAY, *REVISION_ORDER, "state", "confirmed", "deaths")
 _MEASURES = ("confirmed", "deaths", "lat", "lon")

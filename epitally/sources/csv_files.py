@@ -13,8 +13,8 @@ from epitally.execution import balance, computed_once
 from epitally.functions.columns import named
 from epitally.functions.parsing import INFINITY_TEXT, csv_fields
 from epitally.sources.schemas import CsvField, CsvLayout
-from epitally.sources.storage import is_folder
 from epitally.sources.tables import is_parquet
+from epitally.storage import is_folder
 
 DATA_FILE_SUFFIX = ".csv"
 SUCCESS_MARKER = "_SUCCESS"

@@ -23,8 +23,8 @@ from epitally.sources.csv_files import (
     write_csv,
 )
 from epitally.sources.schemas import PREDICTION_CSV
-from epitally.sources.storage import child, exists
 from epitally.sources.tables import conform, is_parquet
+from epitally.storage import child, exists
 
 MODEL_FOLDERS = {model: f"predictions_{code}" for model, code in MODEL_CODES.items()}
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from epitally.sources.storage import write_lines
+from epitally.storage import write_lines
 
 
 def write_report(lines: DataFrame, path: str) -> None:

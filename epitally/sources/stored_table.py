@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from epitally.sources.storage import FreshFolder, child, exists, list_names, read_json, write_json
+from epitally.storage import FreshFolder, child, exists, list_names, read_json, write_json
 
 _PARTITION = "period"
 _REST = "rest"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epitally.operators.cleaning import cast_columns
 from epitally.sources.schemas import TABLE_SCHEMAS, CsvLayout
-from epitally.sources.storage import child, first_data_file
+from epitally.storage import child, first_data_file
 
 
 def table_path(data_dir: str, name: str) -> str:

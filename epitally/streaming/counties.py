@@ -9,14 +9,14 @@ from epitally.functions.errors import residual
 from epitally.functions.rates import fatality_rate
 from epitally.models.linear import LINEAR_FEATURES, LinearModel, fit_linear
 from epitally.operators.cleaning import COMPARISON_RULE, LINEAR_RULE
-from epitally.operators.incremental import StateDailyTotals, StateFeatures
 from epitally.operators.predictions import project_predictions
 from epitally.operators.ranking import latest
 from epitally.operators.sampling import is_history, last_history_day
 from epitally.operators.timeline import NEWEST_ORDER, newest_reports
 from epitally.sources.counties import parse_county_files
+from epitally.sources.county_stores import StateDailyTotals, StateFeatures
 from epitally.sources.schemas import COUNTY_CSV
-from epitally.sources.storage import child, exists, read_json, write_json
+from epitally.storage import child, exists, read_json, write_json
 from epitally.streaming.runtime import RunningJob, append_to_table, for_each_batch, upsert_to_table
 
 MODEL_FILE = "ridge_model.json"

@@ -15,8 +15,8 @@ from epitally.operators.diagnostics import model_metrics
 from epitally.operators.predictions import area_predictions, rank_areas
 from epitally.operators.ranking import latest
 from epitally.operators.snapshot import region_summary
-from epitally.sources.storage import child
 from epitally.sources.stored_table import StoredTable
+from epitally.storage import child
 from epitally.streaming.runtime import RunningJob, for_each_batch, upsert_to_table
 
 

@@ -13,8 +13,8 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from epitally.execution import cores
 from epitally.sources.csv_files import as_file_table, data_file_pattern
 from epitally.sources.schemas import TABLE_SCHEMAS
-from epitally.sources.storage import child, exists, is_folder
 from epitally.sources.stored_table import StoredTable
+from epitally.storage import child, exists, is_folder
 
 # A backlog is worked off in batches of about this much input per core.
 _BATCH_BYTES_PER_CORE = 1024**3

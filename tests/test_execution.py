@@ -7,9 +7,9 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from epitally import storage
 from epitally.execution import cached, materialize, spread
 from epitally.plans.catalog import QUERIES
-from epitally.sources import storage
 from epitally.sources.counties import parse_county_files
 from epitally.sources.tables import read_table
 from tests.support import frame, physical_plan

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epitally.execution import materialize, small_frame
-from epitally.operators import cleaning, ranking, sampling, snapshot
+from epitally.operators import cleaning, diagnostics, ranking, sampling, snapshot
 from epitally.operators.histograms import histogram
 from epitally.operators.lookup import join_lookup
 from epitally.operators.predictions import hotspots, largest_errors, preview
@@ -192,6 +192,18 @@ def test_top_regions_net_out_corrections(spark):
     assert_rows(snapshot.top_regions(rows), [("A", 7, 1), ("B", 7, 2), (None, 7, 3)])
 
 
+def test_models_with_the_same_rows_tie_in_any_order_of_rows(spark):
+    chance = random.Random(2)
+    pairs = [(chance.uniform(0, 900), chance.uniform(0, 900)) for _ in range(500)]
+    models = ["A", "B", "C", "D", "E", "Cross Validation", "Random Forest"]
+    values = [(model, *pair) for model in models for pair in chance.sample(pairs, len(pairs))]
+    rows = small_frame(spark, values, "model string, actual double, prediction double")
+    metrics = diagnostics.model_metrics(rows)
+    assert metrics.select("r2").distinct().count() > 1
+    assert_rows(diagnostics.best_models(metrics), [("Random Forest", "Random Forest")])
+    assert_rows(diagnostics.best_models(metrics, ["E"]), [("E", "E")])
+
+
 def test_rankings_of_a_single_model(spark):
     values = [("North", "Elm", 1.0, 4.0), ("South", "Elm", 9.0, 6.0), ("South", None, 0.0, 8.0)]
     schema = "state string, county string, actual double, prediction double"

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from epitally.functions.dates import week_start
 from epitally.jobs import county_updates
-from epitally.operators.incremental import CurrentReports, StateFeatures
 from epitally.plans.counties_sql import COUNTY_DAILY_UPSERT, STATE_FEATURES_REFRESH
 from epitally.sources import stored_table
+from epitally.sources.county_stores import CurrentReports, StateFeatures
 from epitally.sources.stored_table import StoredTable
 from epitally.sources.tables import table_path
 from tests import made_up
