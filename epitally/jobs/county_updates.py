@@ -19,7 +19,7 @@ def arrival_batches(spark: SparkSession, source: str, n_batches: int) -> dict[st
     long as the table does, which is how a restart recognises the batches it has finished.
     """
     reports = spark.read.parquet(source)
-    arrival = F.col("received_at")
+    arrival = F.col("received_at").cast("timestamp")
     first, last = reports.agg(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival))).first()
     first, span = (0, 0) if first is None else (first, last + 1 - first)
     cuts = [F.timestamp_micros(F.lit(first + span * n // n_batches)) for n in range(n_batches + 1)]

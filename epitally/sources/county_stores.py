@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.functions.columns import named
-from epitally.functions.dates import week_start
+from epitally.functions.dates import week_slot
 from epitally.operators.cleaning import STATE_MODEL_RULE, TIMELINE_RULE
 from epitally.operators.timeline import COUNTY_DAY, REVISION_ORDER, current_reports
 from epitally.sources.stored_table import StoredTable
@@ -25,7 +25,7 @@ class CurrentReports:
     """The report that stands for each county and day."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = StoredTable(spark, child(root, "table"), week_start())
+        self.table = StoredTable(spark, child(root, "table"), week_slot())
 
     def apply(self, reports: DataFrame, batch: str | None = None) -> None:
         self.table.merge(reports.select(*_REPORT_COLUMNS, "county"), current_reports, batch)
@@ -35,8 +35,8 @@ class StateDailyTotals:
     """Each state's totals per reported day, over the reports that stand."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._reports = StoredTable(spark, child(root, "reports"), week_start())
-        self.table = StoredTable(spark, child(root, "table"), week_start())
+        self._reports = StoredTable(spark, child(root, "reports"), week_slot())
+        self.table = StoredTable(spark, child(root, "table"), week_slot())
 
     def apply(self, reports: DataFrame, batch: str | None = None) -> None:
         usable = TIMELINE_RULE.apply(reports).select(*_REPORT_COLUMNS)
@@ -63,8 +63,8 @@ class StateFeatures:
         counting: Callable[[DataFrame], DataFrame] = current_reports,
     ):
         self._counting = counting
-        self._reports = StoredTable(spark, child(root, "reports"), week_start())
-        self._weekly_sums = StoredTable(spark, child(root, "weekly_sums"), F.col("week"))
+        self._reports = StoredTable(spark, child(root, "reports"), week_slot())
+        self._weekly_sums = StoredTable(spark, child(root, "weekly_sums"), F.col("slot"))
         self.table = StoredTable(spark, child(root, "table"))
 
     def apply(self, reports: DataFrame, batch: str | None = None) -> None:
@@ -72,7 +72,7 @@ class StateFeatures:
         weeks = self._reports.merge(usable, self._counting)
 
         sums = [F.sum(name).alias(name) for name in _MEASURES]
-        by_week = self._reports.read(weeks).groupBy("state", week_start().alias("week"))
+        by_week = self._reports.read(weeks).groupBy("state", week_slot().alias("slot"))
         self._weekly_sums.replace(by_week.agg(F.count("*").alias("n_rows"), *sums), weeks)
 
         features = named(

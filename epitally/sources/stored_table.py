@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 
 from epitally.storage import FreshFolder, child, exists, list_names, read_json, write_json
 
-_PARTITION = "period"
-_REST = "rest"
+_PARTITION = "partition"
+_NO_PARTITION = -1
 _VERSIONS = "_versions"
 _REMEMBERED_BATCHES = 10_000
 
@@ -31,14 +31,13 @@ class _Version:
 class StoredTable:
     """A table with one writer at a time and any number of readers.
 
-    ``period`` is a date expression over the rows, such as their week, which partitions the table.
-    The calendar thus bounds the number of partitions, however many rows there are.
+    ``partition_by`` is an integer expression over the rows, with a fixed number of possible values.
     """
 
-    def __init__(self, spark: SparkSession, root: str, period: Column | None = None):
+    def __init__(self, spark: SparkSession, root: str, partition_by: Column | None = None):
         self._spark = spark
         self._root = root
-        self._period = period
+        self._partition_by = partition_by
         self._known = _Version()
         self._written: list[FreshFolder] = []
 
@@ -63,7 +62,7 @@ class StoredTable:
         """Store ``reduce`` of the new rows and their partitions' old ones; see :meth:`replace`."""
         if not self._latest().folder_by_partition:
             return self.replace(reduce(rows), batch=batch)
-        touched = None if self._period is None else self._partitions_of(rows)
+        touched = None if self._partition_by is None else self._partitions_of(rows)
         return self.replace(reduce(self.read(touched).unionByName(rows)), touched, batch)
 
     def replace(
@@ -103,12 +102,12 @@ class StoredTable:
         return written
 
     def _partition(self) -> Column:
-        if self._period is None:
-            return F.lit(_REST)
-        return F.coalesce(self._period.cast("string"), F.lit(_REST))
+        if self._partition_by is None:
+            return F.lit(_NO_PARTITION)
+        return F.coalesce(self._partition_by, F.lit(_NO_PARTITION))
 
     def _partitions_of(self, rows: DataFrame) -> set[str]:
-        return {row[0] for row in rows.select(self._partition()).distinct().collect()}
+        return {str(row[0]) for row in rows.select(self._partition()).distinct().collect()}
 
     def _version_file(self, number: int) -> str:
         return child(self._root, _VERSIONS, f"{number:012d}.json")

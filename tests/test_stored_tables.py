@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.functions.dates import week_start
+from epitally.functions.dates import WEEK_SLOTS, week_slot
 from epitally.jobs import county_updates
 from epitally.plans.counties_sql import COUNTY_DAILY_UPSERT, STATE_FEATURES_REFRESH
 from epitally.sources import stored_table
@@ -89,20 +89,28 @@ def test_a_failed_merge_leaves_the_last_state_readable(spark, tmp_path):
 
 
 def test_only_touched_weeks_are_written_again(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), week_start())
+    table = StoredTable(spark, str(tmp_path), week_slot())
     table.merge(batch(spark, report(1), report(2, day=7)), DataFrame.distinct)
     before = set(table.read().inputFiles())
     table.merge(batch(spark, report(3, day=8), report(4, report_date=None)), DataFrame.distinct)
     kept = before & set(table.read().inputFiles())
-    assert kept == {file for file in before if "2024-01-01" in file} != set()
+    assert_rows(spark.read.parquet(*kept).select("report_id"), [(1,)])
     assert_rows(table.read().select("report_id"), [(1,), (2,), (3,), (4,)])
 
 
+def test_weeks_that_share_a_partition_both_count(spark, tmp_path):
+    store = StateFeatures(spark, str(tmp_path))
+    store.apply(batch(spark, report(1)))
+    store.apply(batch(spark, report(2, day=-7 * WEEK_SLOTS * 20)))
+    assert_rows(store.table.read().select("n_rows"), [(2,)])
+    assert len({folder.name for folder in tmp_path.glob("reports/v*/partition=*")}) == 1
+
+
 def test_rows_cannot_displace_a_week_that_is_not_being_replaced(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), week_start())
-    table.replace(batch(spark, report(1)))
-    with pytest.raises(ValueError, match="2024-01-01"):
-        table.replace(batch(spark, report(2)), ["2024-01-08"])
+    table = StoredTable(spark, str(tmp_path), week_slot())
+    [week] = table.replace(batch(spark, report(1)))
+    with pytest.raises(ValueError, match=f"'{week}'"):
+        table.replace(batch(spark, report(2)), [str(int(week) + 1)])
     assert_rows(table.read().select("report_id"), [(1,)])
 
 
