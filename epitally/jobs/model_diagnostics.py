@@ -4,15 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epitally.execution import cached, concurrently, materialize
+from epitally.execution import cached, concurrently, materialize, small_frame
 from epitally.operators import diagnostics
 from epitally.operators.predictions import measurable
 from epitally.sources.csv_files import write_csv
-from epitally.sources.predictions import (
-    MODEL_FOLDERS,
-    MissingPredictionsError,
-    read_all_predictions,
-)
+from epitally.sources.predictions import MODEL_FOLDERS, read_all_predictions
 from epitally.sources.reports import write_report
 from epitally.storage import child
 
@@ -28,30 +24,30 @@ def run(
     """Diagnose the models whose predictions lie at ``source``, and return one row for each.
 
     ``output`` gets the text report and three small CSV tables to draw charts from. The job fails
-    before writing anything if one of the models in ``folders`` has no usable row.
+    before writing anything if a model in ``folders`` has no data file, or only empty ones. A model
+    whose files hold no usable line is reported with 0 rows.
     """
     predictions = measurable(read_all_predictions(spark, source, folders))
+    expected = small_frame(spark, [(model,) for model in folders], "model string")
     with cached(predictions.select("model", "actual", "prediction")) as rows:
-        metrics = diagnostics.flag_best_models(diagnostics.model_metrics(rows))
-        found = {row.model for row in metrics.where(metrics.model.isin(*folders)).collect()}
-        if missing := [model for model in folders if model not in found]:
-            raise MissingPredictionsError(missing, source)
-
-        def write_summary() -> DataFrame:
-            medians = diagnostics.residual_summary(rows).select("model", "median_residual")
-            figures = ["n_rows", "rmse", "r2", "mean_residual", "median_residual"]
-            both = metrics.join(medians, "model").select("model", *figures, "best_r2", "best_rmse")
-            summary = materialize(both)
-            write_csv(summary, child(output, METRICS_FOLDER))
-            return summary
-
+        measured = diagnostics.model_metrics(rows).join(expected, "model", "full")
+        metrics = diagnostics.flag_best_models(measured.fillna(0, "n_rows"))
         outputs = [
-            write_summary,
+            lambda: _write_summary(rows, metrics, output),
             lambda: write_csv(diagnostics.scatter_sample(rows), child(output, SCATTER_FOLDER)),
             lambda: write_csv(diagnostics.residual_histogram(rows), child(output, DENSITY_FOLDER)),
             lambda: write_model_report(metrics, output),
         ]
-        return concurrently(spark, outputs)[0]
+        summary, *_ = concurrently(spark, outputs)
+    return summary
+
+
+def _write_summary(rows: DataFrame, metrics: DataFrame, output: str) -> DataFrame:
+    medians = diagnostics.residual_summary(rows).select("model", "median_residual")
+    figures = ["n_rows", "rmse", "r2", "mean_residual", "median_residual", "best_r2", "best_rmse"]
+    summary = materialize(metrics.join(medians, "model", "left").select("model", *figures))
+    write_csv(summary, child(output, METRICS_FOLDER))
+    return summary
 
 
 def write_model_report(metrics: DataFrame, output: str) -> DataFrame:

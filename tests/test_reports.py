@@ -95,9 +95,27 @@ def test_diagnostics_write_the_report_and_the_chart_tables(spark, tmp_path):
     assert len(bins) == 90 and list(areas) == pytest.approx([1, 1, 1])
 
 
-def test_diagnostics_write_nothing_if_a_model_has_no_usable_row(spark, tmp_path):
-    for folder, line in {"lr": "1,2", "rf": "1,2", "cv": "1,"}.items():
+def test_a_model_with_files_but_no_usable_row_is_shown_and_cannot_win(spark, tmp_path):
+    for folder, line in {"lr": "1,", "rf": "1,2", "cv": "1,3"}.items():
         write_file(tmp_path / f"predictions_{folder}" / "a.csv", PREDICTION_HEADER, line)
+    expected = [
+        ("Linear Regression", 0, None, None, None, None, False, False),
+        ("Random Forest", 1, 1.0, None, 1.0, 1.0, False, True),
+        ("Cross Validation", 1, 2.0, None, 2.0, 2.0, False, False),
+    ]
+    assert_rows(model_diagnostics.run(spark, str(tmp_path), str(tmp_path / "out")), expected)
+    assert "RMSE: n/a" in (tmp_path / "out" / model_diagnostics.REPORT_FILE).read_text()
+
+
+def test_a_study_of_no_rows_has_no_winner(spark, empty_dir):
+    result = training.compare_then_diagnose(spark, empty_dir).drop("model")
+    assert_rows(result, [(0, 0, None, None, None, None, False)] * 3)
+
+
+def test_diagnostics_write_nothing_if_a_model_has_no_input(spark, tmp_path):
+    for folder in ("lr", "rf"):
+        write_file(tmp_path / f"predictions_{folder}" / "a.csv", PREDICTION_HEADER, "1,2")
+    write_file(tmp_path / "predictions_cv" / "a.csv")
     with pytest.raises(MissingPredictionsError, match="for Cross Validation at"):
         model_diagnostics.run(spark, str(tmp_path), str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
