@@ -213,6 +213,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
     arguments = vars(_parser().parse_args(argv))
     name = arguments.pop("command")
     command = _COMMANDS[name]

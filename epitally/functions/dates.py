@@ -23,4 +23,5 @@ def week_slot(day: ColumnOrName = "report_date") -> Column:
 
 
 def utc_date(instant: ColumnOrName) -> Column:
+    """The date on which an instant falls in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))

@@ -51,6 +51,7 @@ class HotspotResult:
 
 
 def usable_reports(spark: SparkSession, source: str, settings: HotspotSettings) -> DataFrame:
+    """The reports at ``source`` that have an area, a label and all of the model's inputs."""
     rule = CleaningRule(AREA).requiring(*settings.inputs, settings.label)
     return rule.apply(read_county_reports(spark, source, rule.required))
 

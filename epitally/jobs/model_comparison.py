@@ -59,11 +59,12 @@ def run(
             model: project_predictions(values, [], settings.label, prediction_column(model))
             for model in models
         }
+        metrics = _measure(sets)
         exports = [
             partial(write_predictions, sets[model], child(output, folder))
             for model, folder in MODEL_FOLDERS.items()
         ]
-        metrics, *_ = concurrently(spark, [partial(_measure, sets), *exports])
+        concurrently(spark, exports)
 
     write_json(spark, child(output, METRICS_FILE), metrics)
     _log.info("Test metrics: %s", metrics)

@@ -19,6 +19,8 @@ _CONTENTS = "model.json"
 
 @dataclass(frozen=True)
 class ModelChain:
+    """Fitted stages in the order they are applied."""
+
     stages: Sequence[Stage]
 
     def transform(self, rows: DataFrame) -> DataFrame:

@@ -22,6 +22,8 @@ Contenders = Mapping[str, LinearModel | TreeModel]
 
 @dataclass(frozen=True)
 class ComparisonSettings:
+    """What the models learn from. It refuses the label as a feature unless leakage is allowed."""
+
     features: tuple[str, ...] = LINEAR_FEATURES
     label: str = "confirmed"
     allow_leakage: bool = False
@@ -35,6 +37,7 @@ class ComparisonSettings:
         return COMPARISON_RULE.requiring(*self.features, self.label)
 
 
+# Shows what near-perfect scores the models get when they are handed the answer.
 WITH_LEAKED_LABEL = ComparisonSettings(features=("confirmed", "deaths"), allow_leakage=True)
 
 

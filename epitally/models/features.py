@@ -24,6 +24,7 @@ def check_features(features: Sequence[str], label: str, allow_leakage: bool = Fa
 
 
 def with_label(rows: DataFrame, column: str) -> DataFrame:
+    """Copy the column to be predicted into ``label``, as a double."""
     return rows.withColumn("label", F.col(column).cast("double"))
 
 
@@ -85,6 +86,7 @@ class CategoryIndex:
 
 
 def index_categories(train: DataFrame, columns: Sequence[str]) -> CategoryIndex:
+    """Fit a :class:`CategoryIndex` on the names in the training rows."""
     ranks = materialize(rank_names(train, columns))
     sizes = ranks.agg(*(F.count_if(F.col("column_name") == name) for name in columns)).first()
     return CategoryIndex(ranks, dict(zip(columns, sizes)))
@@ -117,6 +119,7 @@ class Scaler:
 
 
 def standardize(train: DataFrame, columns: Sequence[str]) -> Scaler:
+    """Fit a :class:`Scaler` on the training rows, in one pass."""
     figures = [F.array(F.avg(name), F.when(varies(name), F.stddev_samp(name))) for name in columns]
     means, deviations = zip(*train.agg(*figures).first())
     return Scaler(dict(zip(columns, means)), dict(zip(columns, deviations)))

@@ -22,6 +22,8 @@ from epitally.operators.sampling import DEFAULT_SEED, TEST, TRAIN, on_side
 
 @dataclass(frozen=True)
 class HotspotSettings:
+    """The model's columns and size. It refuses inputs that include the label."""
+
     numeric: tuple[str, ...] = ("lat", "lon", "deaths")
     categorical: tuple[str, ...] = AREA
     label: str = "confirmed"
@@ -87,6 +89,7 @@ def evaluate_areas(train: DataFrame, scored_test: DataFrame, label: str, k: int
     def over_all_tests(error: Column) -> Column:
         return F.sqrt(F.try_divide(F.sum(error * F.col("n_test")), F.sum("n_test")))
 
+    # A constant guess misses an area's test rows by their spread plus its distance from their mean.
     guess = areas.agg(F.try_divide(F.sum("learnt"), F.sum("n_rows") - F.sum("n_test"))).first()[0]
     guess_error = F.col("spread") + F.pow(F.col("avg_actual") - F.lit(guess), 2)
     errors = areas.agg(over_all_tests(F.col("error")), over_all_tests(guess_error)).first()

@@ -36,6 +36,7 @@ class StateForestSettings:
         check_features(self.features, self.label, self.allow_leakage)
 
 
+# All six state features, the label among them: a ceiling for the honest model's scores.
 WITH_LEAKED_LABEL = StateForestSettings(features=STATE_FEATURES, allow_leakage=True)
 
 

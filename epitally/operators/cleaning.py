@@ -40,10 +40,12 @@ def drop_incomplete(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def keep_non_negative(rows: DataFrame, column: str = "confirmed") -> DataFrame:
+    """Keep rows whose value is known and at least 0. A negative total is a reporting error."""
     return drop_incomplete(rows, [column]).where(F.col(column) >= 0)
 
 
 def keep_finite(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Drop rows with a null, NaN or infinity in any of the columns."""
     return rows.where(_all_of(is_finite(name) for name in columns))
 
 
@@ -74,12 +76,16 @@ class CleaningRule:
         return CleaningRule(tuple(dict.fromkeys(self.required + columns)), self.non_negative)
 
 
+# The model comparison wants fully named places and sound counts, but no position.
 COMPARISON_RULE = CleaningRule(
     ("county", "state", "country", "confirmed", "deaths"), non_negative=("confirmed",)
 )
+# The state and hotspot models want positions, and take negative counts as they come.
 STATE_MODEL_RULE = CleaningRule(("confirmed", "deaths", "lat", "lon"))
 HOTSPOT_RULE = STATE_MODEL_RULE.requiring("state", "county")
+# The linear models want positions and sound counts, but no names.
 LINEAR_RULE = CleaningRule(STATE_MODEL_RULE.required, non_negative=("confirmed",))
+# A county's history wants sound counts that can be placed in it.
 TIMELINE_RULE = CleaningRule(
     ("county_uid", "report_date", "confirmed"), non_negative=("confirmed",)
 )

@@ -28,6 +28,8 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
+        if not keys:
+            raise ValueError("A lookup needs a key; to treat all rows as one group, add a constant")
         self.table = table
         self._keys = list(keys)
         self._small = is_small(table)

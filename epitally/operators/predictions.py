@@ -29,10 +29,12 @@ def model_order(known: Sequence[str] = MODEL_ORDER) -> Column:
 def project_predictions(
     scored: DataFrame, keys: Sequence[str], label: str, prediction: str = "prediction"
 ) -> DataFrame:
+    """Reduce scored rows to their ``keys``, the label as ``actual``, and ``prediction``."""
     return scored.select(*keys, *named(actual=F.col(label).cast("double"), prediction=prediction))
 
 
 def tag_model(predictions: DataFrame, model: str) -> DataFrame:
+    """Put the model's name in front of each row, so that sets can be stacked."""
     return predictions.select(F.lit(model).alias("model"), "*")
 
 
@@ -47,6 +49,7 @@ def measurable(predictions: DataFrame) -> DataFrame:
 
 
 def with_errors(predictions: DataFrame) -> DataFrame:
+    """Add ``residual`` and ``abs_error``."""
     return predictions.withColumns({"residual": residual(), "abs_error": absolute_error()})
 
 

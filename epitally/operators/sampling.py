@@ -63,6 +63,7 @@ def last_history_day(reports: DataFrame, held_out_days: int = HELD_OUT_DAYS) ->
 
 
 def is_history(last_day: int | None) -> Column:
+    """True for reports on or before a :func:`last_history_day`."""
     return F.col("report_date") <= F.date_from_unix_date(F.lit(last_day))
 
 

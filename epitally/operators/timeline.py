@@ -26,7 +26,8 @@ def _along_county() -> WindowSpec:
     return Window.partitionBy("county_uid").orderBy(F.unix_date("report_date"))
 
 
-def _usable(reports: DataFrame, columns: Sequence[str]) -> DataFrame:
+def dated_reports(reports: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The reports that a history can use, with their keys, revision order and given columns."""
     return TIMELINE_RULE.apply(reports).select(*COUNTY_DAY, *REVISION_ORDER, *columns)
 
 
@@ -36,15 +37,15 @@ def current_reports(reports: DataFrame) -> DataFrame:
 
 
 def newest_reports(reports: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each county's usable report on its latest day, with the given columns. Works on streams."""
-    return latest(_usable(reports, columns), ["county_uid"], NEWEST_ORDER)
+    """Each county's usable report on its latest day, with the given columns."""
+    return latest(dated_reports(reports, columns), ["county_uid"], NEWEST_ORDER)
 
 
 def daily_changes(reports: DataFrame) -> DataFrame:
     """New cases and deaths since a county's previous report, and new cases since a week before."""
     county = _along_county()
     confirmed = F.col("confirmed")
-    return current_reports(_usable(reports, ["confirmed", "deaths"])).select(
+    return current_reports(dated_reports(reports, ["confirmed", "deaths"])).select(
         *COUNTY_DAY,
         "confirmed",
         *named(
@@ -61,7 +62,7 @@ def county_snapshot(reports: DataFrame) -> DataFrame:
     county = _along_county()
     until_last_week = county.rangeBetween(Window.unboundedPreceding, -_WEEK)
     shown = ["state", "county", "confirmed", "deaths"]
-    days = current_reports(_usable(reports, shown)).withColumns(
+    days = current_reports(dated_reports(reports, shown)).withColumns(
         {
             "confirmed_last_week": F.last("confirmed").over(until_last_week),
             "is_last": F.lead("report_date").over(county).isNull(),
@@ -98,7 +99,7 @@ def state_summary(reports: DataFrame) -> DataFrame:
 
 def fastest_rising_states(reports: DataFrame, k: int = 3) -> DataFrame:
     """For each week, the ``k`` states whose counties' closing totals rose most in sum."""
-    weekly = _usable(reports, ["state", "confirmed"]).withColumn("week_start", week_start())
+    weekly = dated_reports(reports, ["state", "confirmed"]).withColumn("week_start", week_start())
     closing = latest(weekly, ["county_uid", "week_start"], NEWEST_ORDER)
     change = F.col("confirmed") - F.lag("confirmed").over(_along_county())
     states = (

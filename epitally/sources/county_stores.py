@@ -38,9 +38,12 @@ class StateDailyTotals:
         self._reports = StoredTable(spark, child(root, "reports"), week_slot())
         self.table = StoredTable(spark, child(root, "table"), week_slot())
 
+    @staticmethod
+    def usable(reports: DataFrame) -> DataFrame:
+        return TIMELINE_RULE.apply(reports).select(*_REPORT_COLUMNS)
+
     def apply(self, reports: DataFrame, batch: str | None = None) -> None:
-        usable = TIMELINE_RULE.apply(reports).select(*_REPORT_COLUMNS)
-        weeks = self._reports.merge(usable, current_reports)
+        weeks = self._reports.merge(self.usable(reports), current_reports)
         totals = named(
             n_counties=F.count("*"),
             total_confirmed=F.sum("confirmed"),
@@ -67,9 +70,12 @@ class StateFeatures:
         self._weekly_sums = StoredTable(spark, child(root, "weekly_sums"), F.col("slot"))
         self.table = StoredTable(spark, child(root, "table"))
 
+    @staticmethod
+    def usable(reports: DataFrame) -> DataFrame:
+        return STATE_MODEL_RULE.apply(reports).select(*_REPORT_COLUMNS, "lat", "lon")
+
     def apply(self, reports: DataFrame, batch: str | None = None) -> None:
-        usable = STATE_MODEL_RULE.apply(reports).select(*_REPORT_COLUMNS, "lat", "lon")
-        weeks = self._reports.merge(usable, self._counting)
+        weeks = self._reports.merge(self.usable(reports), self._counting)
 
         sums = [F.sum(name).alias(name) for name in _MEASURES]
         by_week = self._reports.read(weeks).groupBy("state", week_slot().alias("slot"))

@@ -10,6 +10,8 @@ from epitally.functions import parsing
 
 
 class FieldKind(NamedTuple):
+    """A column's SQL type, and the expression that reads it from CSV text."""
+
     sql_type: str
     from_text: Callable[[Column], Column]
 

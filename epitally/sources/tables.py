@@ -12,10 +12,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table under its declared schema, which spares a job to infer it."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def is_parquet(spark: SparkSession, location: str) -> bool:
+    """Goes by the location's name, or else by that of a file in it."""
     if location.rstrip("/").endswith(".parquet"):
         return True
     return (first_data_file(spark, location) or "").endswith(".parquet")

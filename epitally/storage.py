@@ -62,6 +62,7 @@ def first_data_file(spark: SparkSession, location: str) -> str | None:
 
 
 def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """True if the path is the folder or inside it, however either is spelt."""
     def in_full(location: str) -> str:
         file_system, hadoop_path = _locate(spark, location)
         return file_system.makeQualified(hadoop_path).toString() + "/"

@@ -12,7 +12,7 @@ from epitally.operators.cleaning import COMPARISON_RULE, LINEAR_RULE
 from epitally.operators.predictions import project_predictions
 from epitally.operators.ranking import latest
 from epitally.operators.sampling import is_history, last_history_day
-from epitally.operators.timeline import NEWEST_ORDER, newest_reports
+from epitally.operators.timeline import NEWEST_ORDER, dated_reports
 from epitally.sources.counties import parse_county_files
 from epitally.sources.county_stores import StateDailyTotals, StateFeatures
 from epitally.sources.schemas import COUNTY_CSV
@@ -32,11 +32,14 @@ def ingest_files(files: DataFrame, output: str, interval: str | None = None) ->
 
 
 def track_newest_totals(reports: DataFrame, output: str, interval: str | None = None) -> RunningJob:
-    """Keep each county's newest totals current. A late report on an earlier day changes nothing."""
-    newest = newest_reports(reports, ["state", "county", "confirmed", "deaths"])
-    keep_current = partial(latest, keys=["county_uid"], order=NEWEST_ORDER)
-    rated = newest.withColumn("fatality_rate", fatality_rate())
-    return upsert_to_table(rated, keep_current, output, interval)
+    """Keep each county's newest totals current. A late report on an earlier day changes nothing.
+
+    The stored table is all the memory this needs, so no second copy is kept in streaming state.
+    """
+    usable = dated_reports(reports, ["state", "county", "confirmed", "deaths"])
+    rated = usable.withColumn("fatality_rate", fatality_rate())
+    newest = partial(latest, keys=["county_uid"], order=NEWEST_ORDER)
+    return upsert_to_table(rated, newest, output, interval)
 
 
 def track_state_features(
@@ -48,13 +51,15 @@ def track_state_features(
     be trimmed and would send every copy of a report to the same task.
     """
     store = StateFeatures(reports.sparkSession, output, counting=DataFrame.distinct)
-    return RunningJob(for_each_batch(reports, store.apply, output, interval), store.table.read)
+    query = for_each_batch(store.usable(reports), store.apply, output, interval)
+    return RunningJob(query, store.table.read)
 
 
 def track_daily_totals(reports: DataFrame, output: str, interval: str | None = None) -> RunningJob:
     """Keep each state's totals per day current; a revision replaces the figures it corrects."""
     store = StateDailyTotals(reports.sparkSession, output)
-    return RunningJob(for_each_batch(reports, store.apply, output, interval), store.table.read)
+    query = for_each_batch(store.usable(reports), store.apply, output, interval)
+    return RunningJob(query, store.table.read)
 
 
 def score_reports(

@@ -86,17 +86,17 @@ def append_to_table(rows: DataFrame, output: str, interval: str | None) -> Runni
 
 
 def upsert_to_table(
-    aggregates: DataFrame,
+    updates: DataFrame,
     keep_current: Callable[[DataFrame], DataFrame],
     output: str,
     interval: str | None,
 ) -> RunningJob:
-    """Merge the groups that each batch changed into a stored table.
+    """Merge each batch's new rows, or the groups of an aggregate that it changed, into a table.
 
-    ``keep_current`` picks between a group's stored row and its update.
+    ``keep_current`` picks each key's row from among the stored one and its updates.
     """
-    table = StoredTable(aggregates.sparkSession, child(output, "table"))
-    query = for_each_batch(aggregates, partial(table.merge, reduce=keep_current), output, interval)
+    table = StoredTable(updates.sparkSession, child(output, "table"))
+    query = for_each_batch(updates, partial(table.merge, reduce=keep_current), output, interval)
     return RunningJob(query, table.read)
 
 
@@ -107,7 +107,10 @@ def for_each_batch(
     interval: str | None,
     mode: str = "update",
 ) -> StreamingQuery:
-    """Hand each batch of output to ``apply``. After a stop, the last batch may come again."""
+    """Hand each batch of output to ``apply``. After a stop, the last batch may come again.
+
+    Filter and select on the stream: nothing done inside ``apply`` is pushed down to its scan.
+    """
     writer = stream.writeStream.outputMode(mode).foreachBatch(lambda rows, _: apply(rows))
     return _start(stream.sparkSession, writer, output, interval)
 

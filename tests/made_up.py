@@ -15,11 +15,13 @@ COUNTY_HEADER = ",".join(field.header for field in COUNTY_CSV)
 PREDICTION_HEADER = "Confirmed,prediction"
 
 # U+FF21 sorts before U+20BB7 by code point, but after it by UTF-16 unit.
-NAMES = ["Alba", "alba", " Alba", "Alba ", "Café", "Café", "Ａ", "\U00020bb7"]
+NAMES = ["Alba", "alba", " Alba", "Alba ", "Café", "Cafe\u0301", "\uff21", "\U00020bb7"]
 NAMES += ['Port "Old", Upper', "back\\slash", "#1", "null", ""]
 MODELS = ["Linear Regression", "Random Forest", "Cross Validation", "a/b=c%", "007", "", "Ü" * 200]
 
-NUMBER_TEXTS = ["", "n/a", "NaN", "inf", "Infinity", '"1,234"', "5%", "1d", "0x10", "٣", ".", "-"]
+# Deliberately odd or corrupted field values, made up for the tests.
+NUMBER_TEXTS = ["", "n/a", "NaN", "inf", "Infinity", '"1,234"', "5%"]
+NUMBER_TEXTS += ["1d", "0x10", "\u0663", ".", "-"]
 NUMBER_TEXTS += [" 42 ", '"17"', "+8", "007", "12.7", "-12.7", "3.", ".5", "1.20E+03", "25e-1"]
 NUMBER_TEXTS += ["2147483648", "9223372036854775808", "1e19", "\t5", "0", "-3"]
 DATE_TEXTS = ["2024-02-29", "2023-02-29", "2024-3-5", "03/05/2024", " 2024-03-05", "0000-01-01", ""]
@@ -201,7 +203,7 @@ def _awkward_files(chance, header, kinds):
     files = [
         _file(
             file_id,
-            chance.choice(["", "﻿"]) + header,
+            chance.choice(["", "\ufeff"]) + header,
             [line() for _ in range(chance.randrange(25))],
             chance.choice(["\n", "\r\n"]),
         )

@@ -102,8 +102,9 @@ def test_a_loaded_snapshot_can_be_read_as_a_snapshot(spark, tmp_path):
 
 
 def test_the_cleaned_export_returns_every_value_unchanged(spark, tmp_path):
-    names = [*made_up.NAMES[:-1], " ", '"', '""', '\\"', "a\nb", "a\r\nb", "a\r", "\tx", "﻿x"]
-    names += ["a\x00b", "\x00", "￿", " ", "Admin2", "x" * 30_000]
+    # Made-up names, each chosen to trip a CSV writer or reader.
+    names = [*made_up.NAMES[:-1], " ", '"', '""', '\\"', "a\nb", "a\r\nb", "a\r", "\tx", "\ufeffx"]
+    names += ["a\x00b", "\x00", "\uffff", "\u2028", "Admin2", "x" * 30_000]
     positions = [math.nan, None, math.inf, -math.inf, 5e-324, 0.1 + 0.2, 1e23]
     days = [None, date(1, 1, 1), date(1582, 10, 10), date(9999, 12, 31)]
     reports = [

@@ -49,7 +49,7 @@ def test_integers_drop_fractions_and_stop_at_64_bits(spark):
 def test_text_that_only_resembles_a_number_is_null(spark):
     # Deliberately unreadable values, made up for the test.
     texts = ["", " ", "n/a", "NaN", "Infinity", "1,234", "5%"]
-    texts += ["1d", "2f", "0x1p3", "1e", "7\n", "٣"]
+    texts += ["1d", "2f", "0x1p3", "1e", "7\n", "\u0663"]
     for function in (parsing.to_bigint, parsing.to_double, parsing.to_ratio):
         check(spark, function, dict.fromkeys([*texts, None]))
 
