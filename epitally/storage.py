@@ -82,14 +82,14 @@ def fingerprint(spark: SparkSession, location: str) -> str:
     return f"{n_files} files, {n_bytes} bytes, changed at {changed}"
 
 
-def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
-    """Write one UTF-8 text file. It gets its name last, so nobody reads half of it."""
+def write_file(spark: SparkSession, path: str, blocks: Iterable[bytes]) -> None:
+    """Write one file. It gets its name last, so nobody reads half of it."""
     folder, name = posixpath.split(path)
     file_system, draft = _locate(spark, child(folder, f".{name}.{uuid.uuid4().hex}"))
     stream = file_system.create(draft, False)
     try:
-        for block in batched(lines, _LINES_PER_WRITE):
-            stream.write("".join(f"{line}\n" for line in block).encode())
+        for block in blocks:
+            stream.write(block)
     finally:
         stream.close()
     rename, contexts = _hadoop_class(spark, "Options$Rename"), _hadoop_class(spark, "FileContext")
@@ -99,6 +99,12 @@ def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
     context.rename(draft, _locate(spark, path)[1], options)
 
 
+def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
+    """Write one UTF-8 text file."""
+    blocks = batched(lines, _LINES_PER_WRITE)
+    write_file(spark, path, ("".join(f"{line}\n" for line in block).encode() for block in blocks))
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     write_lines(spark, path, [json.dumps(value, indent=1)])
 
