@@ -142,9 +142,9 @@ def pack_documents(
     """One row per piece of a document that lies in one sequence.
 
     A document is its token ids and then ``end_id``, ``doc_tokens`` in all. A piece holds ``length``
-    of them from ``start``, as little-endian 32-bit ``ids``, at ``offset`` in its sequence. Sorted by
-    ``sequence_id`` and ``offset``, the pieces are the documents in order of ``doc_id``. Sequence ids
-    have gaps, and do not depend on how the input is partitioned.
+    of them from ``start``, as little-endian 32-bit ``ids`` with the checksum ``ids_crc32``, at
+    ``offset`` in its sequence. Sorted by ``sequence_id`` and ``offset``, the pieces are the documents
+    in order of ``doc_id``. Sequence ids have gaps, and do not depend on the input's partitions.
 
     A null or empty text is ``end_id`` alone. Every row is packed: those without an id first, and
     those that share one in order of a hash of their text. Other columns are not returned.
@@ -174,7 +174,7 @@ def pack_documents(
     runs = _with_runs(runtime.id_and_text(docs), settings.documents_per_run)
     dealt = runs.repartition(runtime.shuffle_partitions(spark), "run")
     ordered = dealt.sortWithinPartitions("run", "doc_id", F.xxhash64("text"))
-    return runtime.map_batches(ordered, pack_runs, _PIECES)
+    return runtime.map_batches(ordered, pack_runs, _PIECES).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def assemble_sequences(pieces: DataFrame, sequence_tokens: int = 2048, pad_id: int = 0) -> DataFrame:

@@ -5,10 +5,17 @@ from pyspark.sql import functions as F
 
 from epitally.functions.columns import named
 from epitally.llm.decontamination import find_contamination
+from epitally.llm.jaccard_join import similarity_classes
+from epitally.llm.language_id import fit_language_model, identify_languages
 from epitally.llm.line_dedup import deduplicate_lines
 from epitally.llm.packing import pack_documents
+from epitally.llm.pii import find_pii
+from epitally.llm.pii_patterns import BASE_KINDS
+from epitally.llm.substring_dedup import deduplicate_substrings
 from epitally.llm.tables import read_documents, read_table, tokenizer_file
 from epitally.llm.top_k import quantize, top_k_search
+from epitally.llm.toxicity import fit_toxicity_model, score_toxicity
+from epitally.llm.training import in_fold
 from epitally.llm.url_filter import ALLOW, BLOCK, SiteRule, judge_urls
 
 SITE_RULES = (
@@ -53,15 +60,36 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return piece_checksums(pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file()))
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies and its number of links, at 0.8 on 5-word shingles."""
+    return similarity_classes(read_documents(spark, data_dir))
 
 
-def piece_checksums(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their token ids."""
-    ids_crc32 = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", ids_crc32, "doc_tokens", "sequence_id", "offset")
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the passages that an earlier one holds, and how much it lost."""
+    cleaned = deduplicate_substrings(read_documents(spark, data_dir))
+    sizes = F.transform("removed", lambda passage: passage["end"] - passage["start"])
+    return cleaned.select(
+        "doc_id",
+        "text",
+        *named(
+            n_removed_passages=F.size("removed").cast("long"),
+            n_removed_chars=F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size),
+        ),
+    )
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model that has not seen a third of them."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(1, 3)
+    identified = identify_languages(docs, fit_language_model(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens."""
+    pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file())
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +98,28 @@ def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = embeddings.select("vec_id", quantize(F.col("embedding"), 64).alias("vector"))
     asking = vectors.where(F.col("vec_id") % 20 == 0).withColumnRenamed("vec_id", "query_id")
     return top_k_search(asking, vectors, k=20, skip_self=True)
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, by a model that has not seen a fifth of the labels."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(0, 5)
+    model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def pii(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document: counts and a digest of the certain spans, and all spans."""
+
+    def listed(spans: str) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(parts, ",")
+
+    def count(kind: str) -> Column:
+        of_kind = F.filter("base_spans", lambda span: span.kind == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
+
+    return find_pii(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *map(count, BASE_KINDS),
+        *named(base_sha256=_sha256(listed("base_spans")), spans=listed("spans")),
+    )

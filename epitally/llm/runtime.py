@@ -129,6 +129,12 @@ def identified(docs: DataFrame) -> DataFrame:
     return id_and_text(docs).where(F.col("doc_id").isNotNull())
 
 
+def rewrite_texts(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let an operator change texts or drop rows, but neither add nor replace any other column."""
+    done = operator(docs.select("doc_id", "text", F.struct("*").alias("original")))
+    return done.select(F.col("original").withField("text", F.col("text")).alias("row")).select("row.*")
+
+
 def join_documents(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join one narrow row per ``doc_id`` to the documents, without ever sorting their texts."""
     key = unused_name(docs, "found_in")
