@@ -168,8 +168,8 @@ def find_pii(docs: DataFrame, model: SemiCrf | None = None) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model or default_model())
 
     def spans_of(column: pa.Array) -> tuple[list, list]:
-        triggered = pc.if_else(pc.match_substring_regex(column, _TRIGGER), column, None)
-        texts = triggered.fill_null("").to_pylist()
+        triggered = pc.match_substring_regex(column, _TRIGGER).to_pylist()
+        texts = [column[row].as_py() if hit else "" for row, hit in enumerate(triggered)]
         base = [base_spans(text) if text else [] for text in texts]
         return base, [_all_spans(text, spans, shared.value) for text, spans in zip(texts, base)]
 
