@@ -5,7 +5,7 @@ own chance of making a document toxic. Most terms have none, so length alone rai
 single insult is not diluted by a long text.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -24,31 +24,33 @@ MAX_EXAMPLES = 10_000
 MAX_TERMS = 20_000
 THRESHOLD = 0.5
 
-_STEM_BYTES = (4, 5)
+_STEM_BYTES = (4, 6)
 # A candidate term is this many times as frequent in toxic documents, and has this G statistic.
 _MIN_LIFT, _MIN_EVIDENCE = 4.0, 7.0
 # A term must account for more toxic examples than this, or it fades out of the model.
-_SPARSITY = 0.5
+_SPARSITY = 0.1
 _EM_ROUNDS = 100
 _SIEVE_BITS = 22
 
 
-def _terms(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows and hashes: of all words, then of the stems of each length."""
+def _terms(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows, word hashes and term hashes: of the words themselves, then of the stems of each length."""
     texts = texts.translate(WORD_BYTES)
     starts, ends = texts.words()
     rows = owners(np.searchsorted(starts, texts.bounds))
-    yield rows, texts.hashes(starts, ends).view(np.int64)
+    words = texts.hashes(starts, ends).view(np.int64)
+    yield rows, words, words
     for size in _STEM_BYTES:
         long_enough = np.flatnonzero(ends - starts >= size)
         stems = texts.hashes(starts[long_enough], starts[long_enough] + size)
-        yield rows[long_enough], mix(stems).view(np.int64)
+        yield rows[long_enough], words[long_enough], mix(stems).view(np.int64)
 
 
-def _distinct(pairs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    rows, terms = map(np.concatenate, zip(*pairs))
-    order = np.lexsort((terms, rows))
-    order = order[run_starts(rows[order]) | run_starts(terms[order])]
+def _mentions(found: Iterable[Sequence[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and terms. A word counts once per text, and a stem once for each word that has it."""
+    rows, words, terms = map(np.concatenate, zip(*found))
+    order = np.lexsort((words, terms, rows))
+    order = order[run_starts(rows[order]) | run_starts(terms[order]) | run_starts(words[order])]
     return rows[order], terms[order]
 
 
@@ -69,10 +71,10 @@ class ToxicityModel:
 
     def score(self, column: pa.Array) -> np.ndarray:
         likely = []
-        for rows, terms in _terms(self.restorer.restore(column)):
-            passed = self._sieve[terms >> 64 - _SIEVE_BITS]
-            likely.append((rows[passed], terms[passed]))
-        rows, terms = _distinct(likely)
+        for rows, words, terms in _terms(self.restorer.restore(column)):
+            passed = np.flatnonzero(self._sieve[terms >> 64 - _SIEVE_BITS])
+            likely.append((rows[passed], words[passed], terms[passed]))
+        rows, terms = _mentions(likely)
         places = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
         chances = self.chances[places] * (self.terms[places] == terms)
         return _noisy_or(rows, chances, self.leak, len(column))
@@ -87,7 +89,7 @@ def _fit_noisy_or(
 ) -> tuple[np.ndarray, float]:
     """Share the blame for each toxic example among its terms, by expectation-maximisation.
 
-    ``exposure`` is the number of examples of either label that hold each term.
+    ``exposure`` is how often each term is mentioned in the examples of either label.
     """
     chances = np.bincount(terms, minlength=len(exposure)) / (exposure + 10)
     leak = n_toxic / (n_all + 1)
@@ -100,8 +102,18 @@ def _fit_noisy_or(
 
 
 def _candidate_terms(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> DataFrame:
-    held = examples.select("label", F.explode("terms").alias("term"))
-    counts = held.groupBy("term").agg(*named(toxic=F.count_if("label"), clean=F.count_if(~F.col("label"))))
+    """The most telling terms, with their mentions in toxic and in clean examples."""
+    held = examples.select("label", "terms", F.posexplode("terms").alias("place", "term"))
+    is_toxic = F.col("label")
+    is_first = ~F.col("term").eqNullSafe(F.get("terms", F.col("place") - 1))
+    counts = held.groupBy("term").agg(
+        *named(
+            toxic=F.count_if(is_toxic & is_first),
+            clean=F.count_if(~is_toxic & is_first),
+            in_toxic=F.count_if(is_toxic),
+            in_clean=F.count_if(~is_toxic),
+        )
+    )
     toxic, clean = F.col("toxic"), F.col("clean")
     overall = (toxic + clean) / max(n_toxic + n_clean, 1)
     rates = toxic / max(n_toxic, 1), clean / max(n_clean, 1)
@@ -109,7 +121,7 @@ def _candidate_terms(examples: DataFrame, n_toxic: int, n_clean: int, max_terms:
         F.coalesce(count * F.log(rate / overall), F.lit(0.0)) for count, rate in zip((toxic, clean), rates)
     )
     telling = counts.where((rates[0] >= _MIN_LIFT * rates[1]) & (evidence >= _MIN_EVIDENCE))
-    return telling.orderBy(evidence.desc(), "term").limit(max_terms)
+    return telling.orderBy(evidence.desc(), "term").limit(max_terms).drop("toxic", "clean")
 
 
 def fit_toxicity_model(
@@ -125,7 +137,7 @@ def fit_toxicity_model(
     shared = docs.sparkSession.sparkContext.broadcast(restorer)
 
     def term_lists(column: pa.Array) -> list[pa.Array]:
-        rows, terms = _distinct(list(_terms(shared.value.restore(column))))
+        rows, terms = _mentions(_terms(shared.value.restore(column)))
         return [pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(column) + 1)), terms)]
 
     labelled = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label"))
