@@ -6,8 +6,8 @@ language model and the channel together find likeliest. Elsewhere there is only
 """
 
 import string
-from collections.abc import Callable, Iterator
-from functools import cache, cached_property, lru_cache
+from collections.abc import Iterator
+from functools import cache, lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -107,10 +107,10 @@ class Restorer:
 
     def __init__(self, character_model: np.ndarray):
         self._model = character_model
+        self._remembered = lru_cache(_REMEMBERED_STRETCHES)(self.decode)
 
-    @cached_property
-    def _remembered(self) -> Callable[[bytes], bytes]:
-        return lru_cache(_REMEMBERED_STRETCHES)(self.decode)
+    def __reduce__(self) -> tuple:
+        return Restorer, (self._model,)
 
     def decode(self, stretch: bytes) -> bytes:
         """The likeliest reading. Paths that end in the same context merge, so this is exact."""

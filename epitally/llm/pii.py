@@ -9,7 +9,7 @@ credentials, social security numbers and names after a title.
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,7 +24,7 @@ from epitally.llm.semi_crf import Candidate, Example, Segment, SemiCrf
 
 KINDS = (*BASE_KINDS, "ssn", "name", "secret")
 MAX_ENTITY_TOKENS = 16
-N_MADE_UP_EXAMPLES = 1_500
+N_MADE_UP_EXAMPLES = 2_000
 MAX_LABELLED_TEXTS = 2_000
 
 # Words that announce personal data, and then those that help to tell what kind it is.
@@ -67,37 +67,42 @@ def _regions(text: str) -> Iterator[list[re.Match]]:
 
 def _candidates(text: str, tokens: Sequence[re.Match], certain: dict[tuple[int, int], str]) -> Iterator[Candidate]:
     """Every token, and every segment within a line that starts and ends as an entity could."""
-    shapes = [_shape(token[0]) for token in tokens]
-    spaces = [text[a.end() : b.start()] for a, b in zip(tokens, tokens[1:])]
-    gaps = [" ", *("\n" if "\n" in space else " " * bool(space) for space in spaces), " "]
-    padded, last_word = [*shapes, "", ""], ""
+    # Both lists are padded, so that the first and the last token have neighbours too.
+    shapes = [*(_shape(token[0]) for token in tokens), "", ""]
+    spaces = (text[before.end() : after.start()] for before, after in pairwise(tokens))
+    gaps = [" ", *("\n" if "\n" in space else " " * bool(space) for space in spaces), " ", " "]
+    last_word = ""
     for start, first in enumerate(tokens):
-        before = f"{padded[start - 1]}{gaps[start]}"
+        before = shapes[start - 1] + gaps[start]
         may_start = first[0].isalnum() or first[0] in "+("
+        starts_midway = not gaps[start - 1] + gaps[start]
         prefix = first[0][:4] if len(first[0]) >= 20 and first[0][:2].isupper() else ""
-        pattern, skeleton, n_digits = "", "", 0
+        pattern, skeleton, cues, n_digits = "", "", "", 0
         for end in range(start + 1, min(start + MAX_ENTITY_TOKENS, len(tokens)) + 1):
-            last, gap = tokens[end - 1], gaps[end - 1] if pattern else ""
+            last, shape, gap = tokens[end - 1], shapes[end - 1], gaps[end - 1] if pattern else ""
             if pattern and (gap == "\n" or not may_start):
                 break
-            pattern += gap + shapes[end - 1]
-            skeleton += gap + ("w" if shapes[end - 1][0].isalnum() else shapes[end - 1])
+            pattern += gap + shape
+            skeleton += gap + ("w" if shape.isalnum() else shape)
+            cues += shape if shape[1:-1] in _CUES or shape == "@" else ""
             n_digits += len(last[0]) * last[0].isdigit()
             if end - start > 1 and not last[0].isalnum():
                 continue
             luhn = 14 <= n_digits <= 19 and is_card(text[first.start() : last.end()])
+            ends_midway = not gaps[end] + gaps[end + 1] and shapes[end + 1].isalnum()
             features = (
                 f"pattern {pattern}",
                 f"skeleton {skeleton}",
+                f"holds {cues}",
                 f"digits {min(n_digits, 20)} {luhn}",
                 f"certain {certain.get((first.start(), last.end()))}",
                 f"prefix {prefix} {end - start == 1}",
-                f"cue {last_word} {skeleton}",
+                f"follows {last_word} {skeleton}",
                 f"lead {last_word} {before}",
                 f"opens {before}|{shapes[start]}",
-                f"closes {shapes[end - 1]}|{gaps[end]}{padded[end]}",
-                f"edges {shapes[start][0]} {shapes[end - 1][0]}",
-                f"glued {gaps[start - 1] + gaps[start] == ''} {gaps[end] == '' and gaps[end + 1] == '' and padded[end + 1].isalnum()}",
+                f"closes {shape}|{gaps[end]}{shapes[end]}",
+                f"edges {shapes[start][0]} {shape[0]}",
+                f"midway {starts_midway} {ends_midway}",
             )
             yield Candidate(start, end, features)
         if first[0].isalnum():

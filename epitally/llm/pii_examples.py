@@ -63,7 +63,8 @@ def _fill(form: str, chance: random.Random) -> str:
 
 def _entity(chance: random.Random) -> tuple[str, str, str]:
     """A kind, a cue and a value."""
-    kind = chance.choice([*_ENTITIES, "secret"])
+    # Addresses and secrets vary the most, so they get more examples.
+    kind = chance.choice([*_ENTITIES, "email", "email", "secret"])
     forms, cues = _ENTITIES[kind]
     if kind == "secret" and chance.random() < 0.4:
         forms, cues = _PREFIXED_KEYS, ("", "", "", "key=")

@@ -84,4 +84,6 @@ def similarities(column: pa.ChunkedArray, left: slice, right: slice, width: int)
         holds = np.zeros((len(sizes), _COLUMNS_AT_A_TIME), np.float32)
         holds[some_rows, some_columns % _COLUMNS_AT_A_TIME] = 1
         overlap += holds[left] @ holds[right].T
-    return overlap / (sizes[left, None] + sizes[right] - overlap)
+    numbers = np.arange(len(sizes))
+    alike = overlap / (sizes[left, None] + sizes[right] - overlap)
+    return np.where(numbers[left, None] == numbers[right], 1.0, alike)

@@ -21,8 +21,8 @@ from epitally.llm import runtime
 from epitally.llm.text import WHITE_SPACE, Texts, owners, random_constants
 
 # Chunks have 2 * RADIUS + 1 words on average. Those that straddle a passage's ends differ between
-# documents, so a passage of 50 words shows as a run of about 35, and hardly ever under 20.
-RADIUS = 4
+# documents, so a passage of 50 words shows as a run of about 40, and hardly ever under 20.
+RADIUS = 3
 MIN_RUN_WORDS = 20
 
 _GEAR = random_constants(256).astype(np.uint16)
