@@ -1,5 +1,6 @@
 """The hotspot model: boosted trees that estimate a county's cases from its place and its deaths."""
 
+import math
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, zip_longest
@@ -63,7 +64,7 @@ def fit_hotspot_model(
         seed=settings.seed,
     )
     index = index_categories(train, settings.categorical)
-    numbers = index.transform(train).select("report_id", *settings.features, settings.label)
+    numbers = index.transform(train).select(*settings.features, settings.label)
     with cached(numbers):
         rest = fit_chain(numbers, [partial(standardize, columns=settings.features), boost])
     return ModelChain([index, *rest.stages])
@@ -98,6 +99,11 @@ def evaluate_areas(train: DataFrame, scored_test: DataFrame, label: str, k: int
     return placed.select(*AREA, *shown, "place", *named(rmse=rmse, baseline_rmse=baseline))
 
 
+def _without_rounding_rise(before: float, error: float) -> float:
+    """A tree that gains nothing can seem to lose in the last digits. Any larger rise is shown."""
+    return min(before, error) if math.isclose(before, error, rel_tol=1e-12) else error
+
+
 def loss_curve(
     model: ModelChain, rows: DataFrame, settings: HotspotSettings = HotspotSettings()
 ) -> DataFrame:
@@ -110,8 +116,8 @@ def loss_curve(
     passes = [partial(errors_on, TRAIN), partial(errors_on, TEST), rows.count]
     train_rmse, test_rmse, n_rows = concurrently(rows.sparkSession, passes)
     best = test_rmse.index(min(test_rmse)) + 1 if test_rmse else None
-    # A tree never raises the training error, but one that gains nothing can seem to, by rounding.
-    stages = zip_longest(range(1, settings.trees + 1), accumulate(train_rmse, min), test_rmse)
+    train_rmse = accumulate(train_rmse, _without_rounding_rise)
+    stages = zip_longest(range(1, settings.trees + 1), train_rmse, test_rmse)
     return small_frame(
         rows.sparkSession,
         [(n_trees, n_rows, *errors, n_trees == best) for n_trees, *errors in stages],

@@ -33,7 +33,8 @@ class StateForestSettings:
     seed: int = DEFAULT_SEED
 
     def __post_init__(self):
-        check_features(self.features, self.label, self.allow_leakage)
+        for name in (self.label, "label"):
+            check_features(self.features, name, self.allow_leakage)
 
 
 # All six state features, the label among them: a ceiling for the honest model's scores.
@@ -48,7 +49,6 @@ def fit_state_forest(
         fit_forest,
         features=[scaled(feature) for feature in settings.features],
         label=settings.label,
-        key="state",
         trees=settings.trees,
         depth=settings.depth,
         seed=settings.seed,
@@ -63,11 +63,9 @@ def hold_out_states(
     """Fit on four fifths of the states and predict all.
 
     ``error_place`` marks the ``k`` worst test states; ``rmse`` and ``r2`` cover all test states.
+    If the draw leaves no state to learn from, predictions are null.
     """
     states = materialize(with_side(with_label(states, settings.label), "state", settings.seed))
-    if states.where(on_side(TRAIN)).isEmpty():
-        # So few states that the draw left none to learn from: then none can be spared.
-        states = states.withColumn("side", F.lit(TRAIN))
     model = fit_state_forest(states.where(on_side(TRAIN)), settings)
     scored = materialize(_with_error(model.transform(states), "side"))
 

@@ -1,14 +1,12 @@
 """Random forests and gradient-boosted trees from MLlib, on plain numeric columns.
 
-A tree cannot tell apart rows that fall in the same bin of every feature, and under squared error
-such rows act as one row with their mean label and their count as weight. So all training rows are
-first summed into these cells, in one aggregate. MLlib's many passes, one per level of every boosted
-tree, then run over a table whose size is bounded by the bins, not by the data.
+MLlib gets every training row, repeats included, and does its own binning and resampling.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.regression import (
     GBTRegressionModel,
@@ -19,96 +17,104 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.execution import cached, cores, materialize
-from epitally.functions.columns import named
-from epitally.models.binning import Binning, fit_bins
+from epitally.execution import cached, cores
+from epitally.functions.numeric import clamp
 from epitally.models.features import assemble, check_features
-from epitally.operators.sampling import DEFAULT_SEED, draw
+from epitally.operators.sampling import DEFAULT_SEED
 from epitally.storage import child, read_json, write_json
 
 BOOSTED_TREES = 20
 DEFAULT_BINS = 32
 
-_LABEL, _WEIGHT, _VARIANCE = "_label", "_weight", "_variance"
-_VECTOR, _PREDICTION, _PORTION = "_features", "_prediction", "_portion"
+_LABEL, _VECTOR, _PREDICTION = "_label", "_features", "_prediction"
+_COPIES, _DEALT = "_copies", "_dealt"
 _ENSEMBLES = {kind.__name__: kind for kind in (RandomForestRegressionModel, GBTRegressionModel)}
 
-# A forest resamples its input for each tree. Cutting cells into random portions lets it draw parts
-# of a cell, as it would from single rows, instead of all or nothing.
-_FOREST_PORTIONS = 8
-# Resampling fewer examples than this can leave a tree with none, and that tree would predict 0.
-_MIN_EXAMPLES_TO_RESAMPLE = 16
 # Every level of a tree is a job, so its tasks should be neither tiny nor too large to cache.
-_MIN_CELLS_PER_TASK, _MAX_CELLS_PER_TASK = 15_000, 1_000_000
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 50_000, 1_000_000
+_COPIES_DEALT_TOGETHER = 1_000
+
+
+class Labels(NamedTuple):
+    """The training labels' range and mean."""
+
+    lowest: float
+    highest: float
+    mean: float
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted ensemble and how it bins its features. Without training rows it predicts null."""
+    """A fitted ensemble, which predicts the distance from the mean label; without rows, null.
 
-    binning: Binning
+    That way a tree whose resample came out empty votes for the mean, and not for zero cases.
+    """
+
+    features: Sequence[str]
+    labels: Labels | None
     ensemble: RandomForestRegressionModel | GBTRegressionModel | None
 
     def transform(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         if self.ensemble is None:
             return rows.withColumn(output, F.lit(None).cast("double"))
-        scored = self.ensemble.transform(_with_vectors(self.binning.transform(rows), self.binning))
-        return scored.select(*rows.columns, F.col(_PREDICTION).alias(output))
+        scored = self.ensemble.transform(assemble(rows, self.features, output=_VECTOR))
+        prediction = F.col(_PREDICTION) + self.labels.mean
+        if isinstance(self.ensemble, RandomForestRegressionModel):
+            # A forest averages labels, so only rounding could take it out of their range.
+            prediction = clamp(prediction, F.lit(self.labels.lowest), F.lit(self.labels.highest))
+        return scored.select(*rows.columns, prediction.alias(output))
 
     def importances(self) -> list[float]:
         """Each feature's share of the error removed by splits; all 0 if no tree has one."""
         if self.ensemble is None:
-            return [0.0] * len(self.binning.features)
+            return [0.0] * len(self.features)
         return self.ensemble.featureImportances.toArray().tolist()
 
     def staged_rmse(self, rows: DataFrame, label: str) -> list[float]:
         """The error of a boosted model after each tree, from one pass; empty without rows."""
-        cells = _cells(rows, self.binning, label)
-        within = cells.agg(F.sum(F.col(_WEIGHT) * F.col(_VARIANCE)) / F.sum(_WEIGHT)).first()[0]
-        if self.ensemble is None or within is None:
+        if self.ensemble is None:
             return []
-        between = self.ensemble.evaluateEachIteration(_with_vectors(cells, self.binning), "squared")
-        return [math.sqrt(error + within) for error in between]
+        examples = _examples(rows, self.features, label, self.labels)
+        errors = self.ensemble.evaluateEachIteration(examples, "squared")
+        return [math.sqrt(error) for error in errors if not math.isnan(error)]
 
     def save(self, spark: SparkSession, path: str) -> None:
         kind = None
         if self.ensemble is not None:
             kind = type(self.ensemble).__name__
             self.ensemble.save(child(path, "ensemble"))
-        write_json(spark, child(path, "trees.json"), {"kind": kind, **asdict(self.binning)})
+        described = {"kind": kind, "features": list(self.features), "labels": self.labels}
+        write_json(spark, child(path, "trees.json"), described)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TreeModel":
         saved = read_json(spark, child(path, "trees.json"))
-        kind = saved.pop("kind")
-        ensemble = None if kind is None else _ENSEMBLES[kind].load(child(path, "ensemble"))
-        return cls(Binning(**saved), ensemble)
+        if saved["kind"] is None:
+            return cls(saved["features"], None, None)
+        ensemble = _ENSEMBLES[saved["kind"]].load(child(path, "ensemble"))
+        return cls(saved["features"], Labels(*saved["labels"]), ensemble)
 
 
 def fit_forest(
     train: DataFrame,
     features: Sequence[str],
     label: str,
-    key: str = "report_id",
     trees: int = 20,
     depth: int = 5,
     bins: int = DEFAULT_BINS,
     seed: int = DEFAULT_SEED,
     allow_leakage: bool = False,
 ) -> TreeModel:
-    """Fit a random forest. Random choices follow the rows' ``key``, not their order or files."""
+    """Fit a random forest, each tree on its own resample of the rows."""
     check_features(features, label, allow_leakage)
     forest = RandomForestRegressor(numTrees=trees, maxDepth=depth, maxBins=bins, seed=seed)
-    binning = fit_bins(train, features, key, bins, seed)
-    portioned = train.withColumn(_PORTION, F.floor(draw(key, seed, "portion") * _FOREST_PORTIONS))
-    return _grow(forest, _cells(portioned, binning, label, _PORTION), binning)
+    return _grow(forest, train, features, label)
 
 
 def fit_boosted(
     train: DataFrame,
     features: Sequence[str],
     label: str,
-    key: str = "report_id",
     trees: int = BOOSTED_TREES,
     depth: int = 5,
     bins: int = DEFAULT_BINS,
@@ -116,39 +122,47 @@ def fit_boosted(
     seed: int = DEFAULT_SEED,
     allow_leakage: bool = False,
 ) -> TreeModel:
-    """Boost trees on squared error. Random choices follow the rows' ``key``."""
+    """Boost trees on squared error."""
     check_features(features, label, allow_leakage)
     booster = GBTRegressor(maxIter=trees, maxDepth=depth, maxBins=bins, stepSize=step, seed=seed)
-    binning = fit_bins(train, features, key, bins, seed)
-    return _grow(booster, _cells(train, binning, label), binning)
+    return _grow(booster, train, features, label)
 
 
-def _cells(rows: DataFrame, binning: Binning, label: str, *within: str) -> DataFrame:
-    figures = {_LABEL: F.avg(label), _WEIGHT: F.count("*"), _VARIANCE: F.var_pop(label)}
-    grouped = binning.transform(rows).groupBy(*binning.columns, *within)
-    return materialize(grouped.agg(*named(**figures)))
-
-
-def _with_vectors(binned: DataFrame, binning: Binning) -> DataFrame:
-    return assemble(binned, binning.columns, output=_VECTOR)
+def _examples(rows: DataFrame, features: Sequence[str], label: str, labels: Labels) -> DataFrame:
+    centred = (F.col(label) - labels.mean).alias(_LABEL)
+    return assemble(rows, features, output=_VECTOR).select(_VECTOR, centred)
 
 
 def _grow(
-    regressor: RandomForestRegressor | GBTRegressor, cells: DataFrame, binning: Binning
+    regressor: RandomForestRegressor | GBTRegressor,
+    train: DataFrame,
+    features: Sequence[str],
+    label: str,
 ) -> TreeModel:
-    n_cells = cells.count()
-    if n_cells == 0:
-        return TreeModel(binning, None)
-    regressor.setParams(
-        featuresCol=_VECTOR, labelCol=_LABEL, weightCol=_WEIGHT, predictionCol=_PREDICTION
-    )
-    if isinstance(regressor, RandomForestRegressor):
-        regressor.setBootstrap(n_cells >= _MIN_EXAMPLES_TO_RESAMPLE)
-
-    # MLlib's random draws follow the layout, so the cells are laid out by their keys alone.
-    keys = cells.drop(_LABEL, _WEIGHT, _VARIANCE).columns
-    busy_cores = min(cores(cells.sparkSession), n_cells // _MIN_CELLS_PER_TASK)
-    tasks = max(busy_cores, n_cells // _MAX_CELLS_PER_TASK + 1)
-    arranged = _with_vectors(cells.repartition(tasks, *keys).sortWithinPartitions(*keys), binning)
-    with cached(arranged.select(_VECTOR, _LABEL, _WEIGHT)) as examples:
-        return TreeModel(binning, regressor.fit(examples))
+    regressor.setParams(featuresCol=_VECTOR, labelCol=_LABEL, predictionCol=_PREDICTION)
+    values = train.groupBy(*features, F.col(label).cast("double").alias(_LABEL))
+    with cached(values.agg(F.count("*").alias(_COPIES))) as distinct:
+        n_rows, lowest, highest = F.sum(_COPIES), F.min(_LABEL), F.max(_LABEL)
+        # Single precision hides the order of summation, which must not reach the trees.
+        mean = (F.sum(F.col(_LABEL) * F.col(_COPIES)) / n_rows).cast("float")
+        n_rows, *figures = distinct.agg(n_rows, lowest, highest, clamp(mean, lowest, highest)).first()
+        if not n_rows:
+            return TreeModel(features, None, None)
+        labels = Labels(*figures)
+        with cached(_examples(_laid_out(distinct, n_rows), features, _LABEL, labels)) as examples:
+            return TreeModel(features, labels, regressor.fit(examples))
+
+
+def _laid_out(distinct: DataFrame, n_rows: int) -> DataFrame:
+    """All copies of the rows again, placed by their values alone.
+
+    MLlib's random draws follow the layout, so this makes a fit independent of the input's files and
+    order. A row with very many copies is dealt over many tasks.
+    """
+    busy_cores = min(cores(distinct.sparkSession), n_rows // _MIN_ROWS_PER_TASK)
+    tasks = max(busy_cores, n_rows // _MAX_ROWS_PER_TASK + 1)
+    copies, together = F.col(_COPIES), F.lit(_COPIES_DEALT_TOGETHER).cast("long")
+    lots = distinct.withColumn(_DEALT, F.explode(F.sequence(F.lit(0), copies - 1, together)))
+    placed = lots.repartition(tasks, *lots.columns).sortWithinPartitions(*lots.columns)
+    in_lot = F.least(copies - F.col(_DEALT), together).cast("int")
+    return placed.withColumn(_COPIES, F.explode(F.array_repeat(F.lit(1), in_lot)))

@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from epitally import execution
-from epitally.models import binning
 from epitally.operators import head_to_head, quantiles
 from tests import made_up
 
@@ -63,6 +62,5 @@ def empty_dir(tmp_path_factory):
 def nothing_is_small(monkeypatch):
     """Sends small test data down the paths that only huge data would take."""
     monkeypatch.setattr(execution, "SMALL_TABLE_BYTES", 0)
-    monkeypatch.setattr(binning, "MAX_UNBINNED_ROWS", 0)
     monkeypatch.setattr(quantiles, "MAX_SORTED_VALUES", 2)
     monkeypatch.setattr(head_to_head, "MAX_MODEL_COLUMNS", 1)
