@@ -25,11 +25,23 @@ Result = TypeVar("Result")
 
 
 def materialize(table: DataFrame) -> DataFrame:
-    """Compute a table once into the shared checkpoint folder, where it outlives any executor."""
+    """Compute a table once into the shared checkpoint folder, where it outlives any executor.
+
+    Spark deletes it after use only if ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
+    """
     shared_dir(table.sparkSession)
     return table.checkpoint()
 
 
+def pinned(scan: DataFrame) -> DataFrame:
+    """Fix which task reads what, so that every pass sees the same rows in the same places.
+
+    Nothing is stored. Otherwise Spark deals out files anew for each action, by the cores it has then.
+    """
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
+
+
 def is_small(table: DataFrame) -> bool:
     """Measure a table against :data:`SMALL_TABLE_BYTES`. This reads it, so materialize it first."""
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from epitally.functions.columns import ColumnOrName
 
 SECONDS_PER_DAY = 86_400
-WEEK_SLOTS = 128
 
 
 def week_start(day: ColumnOrName = "report_date") -> Column:
@@ -14,14 +13,6 @@ def week_start(day: ColumnOrName = "report_date") -> Column:
     return F.trunc(day, "week")
 
 
-def week_slot(day: ColumnOrName = "report_date") -> Column:
-    """A date's week as a number that starts over after some two years, to partition tables by.
-
-    Recent weeks stay apart, yet no amount of mistyped years can create more partitions.
-    """
-    return F.pmod(F.floor(F.unix_date(week_start(day)) / 7), F.lit(WEEK_SLOTS))
-
-
 def utc_date(instant: ColumnOrName) -> Column:
     """The date on which an instant falls in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))

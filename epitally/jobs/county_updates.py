@@ -1,4 +1,8 @@
-"""Jobs that fold batches of county reports into stored tables, and resume where they stopped."""
+"""Jobs that fold batches of county reports into stored tables, and resume where they stopped.
+
+A job remembers the path, length and time of every file that it has merged. The next run reads only
+the files that are new or have changed.
+"""
 
 from collections.abc import Mapping
 from itertools import pairwise
@@ -7,47 +11,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.sources.county_stores import CurrentReports, StateFeatures
-from epitally.storage import fingerprint
+from epitally.sources.listing import digest_of, list_files
+from epitally.sources.stored_table import StoredTable
+from epitally.storage import as_pattern, child, is_folder
 
 DEFAULT_BATCHES = 3
+MERGED_FILES = "merged_files"
 
+Store = CurrentReports | StateFeatures
 
-def arrival_batches(spark: SparkSession, source: str, n_batches: int) -> dict[str, DataFrame]:
-    """Cut a Parquet table of reports into equal spans of arrival time, by batch name.
 
-    A span touches few reported weeks, and its bounds reach the scan. The names stay the same for as
-    long as the table does, which is how a restart recognises the batches it has finished.
-    """
-    reports = spark.read.parquet(source)
+def arrival_batches(reports: DataFrame, n_batches: int) -> list[DataFrame]:
+    """Cut reports into equal spans of arrival time, whose bounds reach the scan."""
     arrival = F.col("received_at").cast("timestamp")
     first, last = reports.agg(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival))).first()
     first, span = (0, 0) if first is None else (first, last + 1 - first)
     cuts = [F.timestamp_micros(F.lit(first + span * n // n_batches)) for n in range(n_batches + 1)]
     spans = [(arrival >= start) & (arrival < end) for start, end in pairwise(cuts)]
     spans[0] |= arrival.isNull()
-    edition = f"of {n_batches} from {source} ({fingerprint(spark, source)})"
-    return {f"{n} {edition}": reports.where(within) for n, within in enumerate(spans, 1)}
+    return [reports.where(within) for within in spans]
 
 
-def apply_batches(
-    store: CurrentReports | StateFeatures, batches: Mapping[str, DataFrame]
-) -> DataFrame:
+def apply_batches(store: Store, batches: Mapping[str, DataFrame]) -> DataFrame:
     """Apply the named batches that a store has not finished yet, and return its table."""
     for name, reports in batches.items():
-        if not store.table.has_batch(name):
+        if not store.reports.has_batch(name):
             store.apply(reports, name)
     return store.table.read()
 
 
+def _merge_new_files(
+    spark: SparkSession, source: str, output: str, store: Store, n_batches: int
+) -> DataFrame:
+    merged = StoredTable(spark, child(output, MERGED_FILES))
+    files = list_files(spark, source)
+    if merged.exists():
+        files = files.join(merged.read(), files.columns, "left_anti")
+    if paths := [as_pattern(path) for (path,) in files.select("path").collect()]:
+        reader = spark.read.option("basePath", source) if is_folder(spark, source) else spark.read
+        # The names stay the same as long as these files do, so a restart knows what it has finished.
+        edition = f"of {n_batches} from {digest_of(files)}"
+        batches = enumerate(arrival_batches(reader.parquet(*paths), n_batches), 1)
+        apply_batches(store, {f"{number} {edition}": reports for number, reports in batches})
+        merged.upsert(files, ["path"])
+    return store.table.read()
+
+
 def upsert_county_days(
     spark: SparkSession, source: str, output: str, n_batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Merge reports into the table of current figures for each county and day."""
-    return apply_batches(CurrentReports(spark, output), arrival_batches(spark, source, n_batches))
+    return _merge_new_files(spark, source, output, CurrentReports(spark, output), n_batches)
 
 
 def refresh_state_features(
     spark: SparkSession, source: str, output: str, n_batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Bring the table of state features up to date with new and revised reports."""
-    return apply_batches(StateFeatures(spark, output), arrival_batches(spark, source, n_batches))
+    return _merge_new_files(spark, source, output, StateFeatures(spark, output), n_batches)

@@ -1,5 +1,6 @@
 """Jobs that move deliveries into typed tables, and cleaned rows back out to CSV."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,11 +8,11 @@ from pyspark.sql import functions as F
 
 from epitally.execution import spread
 from epitally.operators.cleaning import clean_county_reports
-from epitally.sources.counties import parse_county_files, read_county_reports
-from epitally.sources.csv_files import read_file_table, read_written_csv, write_csv
+from epitally.sources.counties import parse_county_lines, read_county_reports
+from epitally.sources.csv_files import read_lines, read_written_csv, write_csv
 from epitally.sources.predictions import export_by_model, read_all_predictions, read_export
-from epitally.sources.schemas import COUNTY_EXPORT_CSV
-from epitally.sources.snapshots import parse_snapshot_files
+from epitally.sources.schemas import COUNTY_CSV, COUNTY_EXPORT_CSV, SNAPSHOT_CSV, CsvLayout
+from epitally.sources.snapshots import parse_snapshot_lines
 from epitally.sources.tables import write_table
 from epitally.storage import child, lies_within
 
@@ -31,7 +32,7 @@ class CountyLoad(NamedTuple):
 
 def load_snapshot(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Store the snapshot's CSV lines as a typed table, each with its file and line number."""
-    rows = parse_snapshot_files(read_file_table(spark, source))
+    rows = parse_snapshot_lines(read_lines(spark, source, SNAPSHOT_CSV))
     return write_table(rows, child(output, SNAPSHOT_TABLE))
 
 
@@ -40,7 +41,7 @@ def load_counties(spark: SparkSession, source: str, output: str) -> CountyLoad:
 
     Writing both as partitions of one table means that the text is parsed only once.
     """
-    parsed = parse_county_files(read_file_table(spark, source))
+    parsed = parse_county_lines(read_lines(spark, source, COUNTY_CSV))
     lines = write_table(parsed, child(output, COUNTY_LINES_TABLE), partition_by="well_formed")
     evidence = ["malformed_file", "malformed_text"]
     return CountyLoad(
@@ -50,13 +51,24 @@ def load_counties(spark: SparkSession, source: str, output: str) -> CountyLoad:
     )
 
 
-def export_clean_counties(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Write the cleaned county CSV that the model jobs take as input, and return it as written."""
+def write_clean_counties(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    clean: Callable[[DataFrame], DataFrame],
+    layout: CsvLayout,
+) -> str:
+    """Replace the cleaned county CSV in ``output`` by what ``clean`` keeps, and return its folder."""
     folder = child(output, CLEAN_COUNTIES_FOLDER)
     if lies_within(spark, source, folder):
         raise ValueError(f"Writing {folder} would destroy the input; choose another output folder")
-    cleaned = clean_county_reports(read_county_reports(spark, source))
-    write_csv(spread(cleaned), folder, COUNTY_EXPORT_CSV)
+    write_csv(spread(clean(read_county_reports(spark, source))), folder, layout)
+    return folder
+
+
+def export_clean_counties(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Write the cleaned county CSV that the model jobs take as input, and return it as written."""
+    folder = write_clean_counties(spark, source, output, clean_county_reports, COUNTY_EXPORT_CSV)
     return read_written_csv(spark, folder, COUNTY_EXPORT_CSV)
 
 

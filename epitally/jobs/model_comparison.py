@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epitally.execution import cached, concurrently
+from epitally.execution import concurrently, materialize
 from epitally.models.comparison import (
     ComparisonSettings,
     Contenders,
@@ -32,10 +32,11 @@ Metrics = dict[str, dict[str, float | None]]
 
 @dataclass(frozen=True)
 class Comparison:
-    """The fitted models, all usable reports (the test ones with predictions), and test metrics."""
+    """The fitted models, the ``n_kept`` usable reports (test ones with predictions), and metrics."""
 
     models: Contenders
     scored: DataFrame
+    n_kept: int
     metrics: Metrics
 
 
@@ -47,28 +48,28 @@ def run(
 ) -> Comparison:
     """Compare the models on the county reports at ``source``, in Parquet or CSV.
 
-    ``output`` gets one prediction folder per model, and their test R2 and RMSE as JSON.
+    ``output`` gets one prediction folder per model, and their test R2 and RMSE as JSON. The source
+    is read once, and the test rows are scored once.
     """
     rows = split_reports(read_county_reports(spark, source, settings.rule.required), settings)
+    rows = materialize(rows)
     train = rows.where(on_side(TRAIN))
     models = fit_contenders(train, settings)
-    test = score_with_all(rows.where(on_side(TEST)), models)
-
-    with cached(test.select(settings.label, *map(prediction_column, models))) as values:
-        sets = {
-            model: project_predictions(values, [], settings.label, prediction_column(model))
-            for model in models
-        }
-        metrics = _measure(sets)
-        exports = [
-            partial(write_predictions, sets[model], child(output, folder))
-            for model, folder in MODEL_FOLDERS.items()
-        ]
-        concurrently(spark, exports)
+    test = materialize(score_with_all(rows.where(on_side(TEST)), models))
+
+    sets = {
+        model: project_predictions(test, [], settings.label, prediction_column(model))
+        for model in models
+    }
+    exports = [
+        partial(write_predictions, sets[model], child(output, folder))
+        for model, folder in MODEL_FOLDERS.items()
+    ]
+    metrics, n_kept, *_ = concurrently(spark, [partial(_measure, sets), rows.count, *exports])
 
     write_json(spark, child(output, METRICS_FILE), metrics)
     _log.info("Test metrics: %s", metrics)
-    return Comparison(models, test.unionByName(train, allowMissingColumns=True), metrics)
+    return Comparison(models, test.unionByName(train, allowMissingColumns=True), n_kept, metrics)
 
 
 def _measure(sets: Mapping[str, DataFrame]) -> Metrics:

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from epitally.jobs import model_comparison, model_diagnostics
 from epitally.models.comparison import ComparisonSettings
 from epitally.sources.csv_files import SUCCESS_MARKER
+from epitally.sources.listing import fingerprint
 from epitally.sources.predictions import MODEL_FOLDERS
-from epitally.storage import child, exists, fingerprint, read_json, write_json
+from epitally.storage import child, exists, read_json, write_json
 
 RECEIPT_FILE = "export_receipt.json"
 
@@ -44,7 +45,7 @@ def _ensure_export(
             _log.info("The predictions in %s are up to date; skipping training", output)
             return receipt["n_kept"]
 
-    n_kept = model_comparison.run(spark, source, output, settings).scored.count()
+    n_kept = model_comparison.run(spark, source, output, settings).n_kept
     folders = _finished_folders(spark, output)
     if len(folders) == len(MODEL_FOLDERS):
         write_json(spark, path, {"order": order, "folders": folders, "n_kept": n_kept})

@@ -46,8 +46,9 @@ def prediction_column(model: str) -> str:
 
 
 def split_reports(reports: DataFrame, settings: ComparisonSettings) -> DataFrame:
-    """The usable reports, each with its ``side``."""
-    return with_side(settings.rule.apply(reports), "report_id", settings.seed)
+    """The usable reports' id, features and label, each with its ``side``."""
+    columns = dict.fromkeys(["report_id", *settings.features, settings.label])
+    return with_side(settings.rule.apply(reports).select(*columns), "report_id", settings.seed)
 
 
 def fit_contenders(train: DataFrame, settings: ComparisonSettings) -> Contenders:

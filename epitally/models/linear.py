@@ -151,7 +151,7 @@ class PartedRows:
         models = small_frame(self._rows.sparkSession, trials, schema)
         terms = (F.col(name) * F.col("_slopes")[i] for i, name in enumerate(self._features))
         error = squared_error(self._label, sum(terms, F.col("_intercept")))
-        return self._rows.join(F.broadcast(models), "_part").groupBy("_trial").agg(F.avg(error))
+        return Lookup(models, ["_part"]).join(self._rows).groupBy("_trial").agg(F.avg(error))
 
 
 def _error_from_moments(model: LinearModel, moments: Moments) -> float:

@@ -6,26 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.sources.csv_files import (
+    FILE_COLUMNS,
     SUCCESS_MARKER,
+    CsvFiles,
     file_lines,
     fits,
     is_file_table,
-    read_fields,
     read_written_csv,
     with_types,
 )
-from epitally.sources.schemas import COUNTY_CSV, COUNTY_EXPORT_CSV
+from epitally.sources.schemas import COUNTY_CSV, COUNTY_EXPORT_CSV, CsvLayout
 from epitally.sources.tables import conform, is_parquet
 from epitally.storage import child, exists
 
 
 def parse_county_files(files: DataFrame) -> DataFrame:
-    """One row per data line of a file table.
+    """One row per data line of a file table; see :func:`parse_county_lines`."""
+    return parse_county_lines(file_lines(files, FILE_COLUMNS))
+
+
+def parse_county_lines(lines: DataFrame) -> DataFrame:
+    """One row per data line.
 
     A ``well_formed`` line fills the typed columns. Any other leaves them null and fills
     ``malformed_file`` and ``malformed_text``, so that it can be sent back to the publisher.
     """
-    lines = file_lines(files, ["file_id", "file_name"]).withColumn("well_formed", fits(COUNTY_CSV))
+    lines = lines.withColumn("well_formed", fits(COUNTY_CSV))
     well_formed = F.col("well_formed")
     typed = with_types(lines.withColumn("fields", F.when(well_formed, F.col("fields"))), COUNTY_CSV)
     return typed.select(
@@ -40,7 +46,7 @@ def parse_county_files(files: DataFrame) -> DataFrame:
 
 def malformed_county_lines(files: DataFrame) -> DataFrame:
     """The lines of a file table with too few or too many fields, found without converting any."""
-    lines = file_lines(files, ["file_id", "file_name"]).where(~fits(COUNTY_CSV))
+    lines = file_lines(files, FILE_COLUMNS).where(~fits(COUNTY_CSV))
     return lines.withColumn("n_fields", F.size("fields")).drop("fields")
 
 
@@ -53,15 +59,14 @@ def read_county_reports(
     of its content, so that copies stay on the same side of a split.
     """
     if not is_parquet(spark, location):
-        lines, headers = read_fields(spark, location, COUNTY_EXPORT_CSV, columns)
-        if _is_own_export(spark, location, headers):
+        if _is_own_export(spark, location):
             return read_written_csv(spark, location, COUNTY_EXPORT_CSV)
-        return _reports_from_lines(lines, headers, columns)
+        files = CsvFiles(spark, location, COUNTY_EXPORT_CSV, columns).require_columns()
+        return _reports_from_lines(files.lines(), COUNTY_EXPORT_CSV, columns)
 
     table = spark.read.parquet(location)
     if is_file_table(table):
-        lines = file_lines(table).where(fits(COUNTY_CSV))
-        return _reports_from_lines(lines, [field.header for field in COUNTY_CSV], columns)
+        return _reports_from_lines(file_lines(table), COUNTY_CSV, columns)
     if "report_id" not in table.columns:
         content = [field.name for field in COUNTY_CSV if field.name in table.columns]
         table = table.withColumn("report_id", F.xxhash64(*content))
@@ -69,15 +74,16 @@ def read_county_reports(
 
 
 def _reports_from_lines(
-    lines: DataFrame, headers: Sequence[str], columns: Sequence[str] | None
+    lines: DataFrame, layout: CsvLayout, columns: Sequence[str] | None
 ) -> DataFrame:
-    hashed = lines.select("fields", F.xxhash64(F.array_join("fields", ",", "")).alias("line_hash"))
-    wanted = None if columns is None else ["report_id", *columns]
-    reports = with_types(hashed, COUNTY_EXPORT_CSV, wanted, headers)
-    return reports.withColumn("report_id", F.coalesce("report_id", "line_hash")).drop("line_hash")
+    hashed = lines.where(fits(layout)).select("fields", F.xxhash64("line").alias("line_hash"))
+    reports = with_types(hashed, layout, None if columns is None else ["report_id", *columns])
+    ids = [name for name in ("report_id", "line_hash") if name in reports.columns]
+    return reports.withColumn("report_id", F.coalesce(*ids)).drop("line_hash")
 
 
-def _is_own_export(spark: SparkSession, folder: str, headers: Sequence[str]) -> bool:
+def _is_own_export(spark: SparkSession, folder: str) -> bool:
     """Our cleaned export may hold NaN and quoted line breaks, which in a delivery are damage."""
-    own_headers = [field.header for field in COUNTY_EXPORT_CSV]
-    return headers == own_headers and exists(spark, child(folder, SUCCESS_MARKER))
+    own_header = ",".join(field.header for field in COUNTY_EXPORT_CSV)
+    is_finished = exists(spark, child(folder, SUCCESS_MARKER))
+    return is_finished and spark.read.text(folder).first() == (own_header,)

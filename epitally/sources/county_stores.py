@@ -1,90 +1,127 @@
 """Stored county reports, and totals over them that follow each batch of new and revised reports.
 
-Reports are stored by week. After a batch, only the weeks that it touched are summed again, so a
-revision withdraws the figures it corrects and no error builds up from subtracting. Applying a batch
-twice changes nothing, so after a stop the unfinished batch is simply applied again.
+A batch writes its own reports and the totals that they touch, and nothing else. Those totals are
+summed afresh from the reports of their days, so a revision withdraws the figures it corrects and no
+error builds up from subtracting. The reports are stored last, and applying a batch twice changes
+nothing, so after a stop the unfinished batch is simply applied again.
 """
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitally.execution import cached
 from epitally.functions.columns import named
-from epitally.functions.dates import week_slot
 from epitally.operators.cleaning import STATE_MODEL_RULE, TIMELINE_RULE
+from epitally.operators.ranking import latest
 from epitally.operators.timeline import COUNTY_DAY, REVISION_ORDER, current_reports
 from epitally.sources.stored_table import StoredTable
 from epitally.storage import child
 
 _REPORT_COLUMNS = (*COUNTY_DAY, *REVISION_ORDER, "state", "confirmed", "deaths")
 _MEASURES = ("confirmed", "deaths", "lat", "lon")
+# Files are sorted by their keys. With the day first, a scan skips the days it does not need.
+_DAY_AND_COUNTY = ("report_date", "county_uid")
+_STATE_AND_DAY = ("state", "report_date")
+# A batch on more days than this reads all stored reports rather than list the days in a filter.
+_MAX_LISTED_DAYS = 1_000
 
 
 class CurrentReports:
     """The report that stands for each county and day."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = StoredTable(spark, child(root, "table"), week_slot())
+        self.table = self.reports = StoredTable(spark, child(root, "table"))
 
     def apply(self, reports: DataFrame, batch: str | None = None) -> None:
-        self.table.merge(reports.select(*_REPORT_COLUMNS, "county"), current_reports, batch)
+        standing = current_reports(reports.select(*_REPORT_COLUMNS, "county"))
+        self.table.upsert(standing, _DAY_AND_COUNTY, REVISION_ORDER, batch)
 
 
-class StateDailyTotals:
-    """Each state's totals per reported day, over the reports that stand."""
+class StateSummary(ABC):
+    """Reports, of which one per ``keys`` counts, and a ``table`` of figures about their states."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._reports = StoredTable(spark, child(root, "reports"), week_slot())
-        self.table = StoredTable(spark, child(root, "table"), week_slot())
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] = _DAY_AND_COUNTY):
+        self.reports = StoredTable(spark, child(root, "reports"))
+        self.table = StoredTable(spark, child(root, "table"))
+        self._keys = keys
+        self._order = [name for name in REVISION_ORDER if name not in keys]
 
-    @staticmethod
-    def usable(reports: DataFrame) -> DataFrame:
-        return TIMELINE_RULE.apply(reports).select(*_REPORT_COLUMNS)
+    @abstractmethod
+    def usable(self, reports: DataFrame) -> DataFrame:
+        """The rows and columns that the summary takes."""
+
+    @abstractmethod
+    def _store(self, sums: DataFrame) -> None:
+        """Update the table from the new ``n_rows`` and sums of some states' days."""
 
     def apply(self, reports: DataFrame, batch: str | None = None) -> None:
-        weeks = self._reports.merge(self.usable(reports), current_reports)
-        totals = named(
-            n_counties=F.count("*"),
-            total_confirmed=F.sum("confirmed"),
-            total_deaths=F.sum("deaths"),
+        with cached(latest(self.usable(reports), self._keys, self._order)) as arrived:
+            self._store(self._touched_sums(arrived))
+            self.reports.upsert(arrived, self._keys, self._order, batch)
+
+    def _touched_sums(self, arrived: DataFrame) -> DataFrame:
+        """The sums of each state and day that the batch adds a report to or takes one from."""
+        known = arrived.withColumn("is_new", F.lit(True))
+        if self.reports.exists():
+            stored = self.reports.read().where(_on_days_of(arrived))
+            known = known.unionByName(stored.withColumn("is_new", F.lit(False)))
+        measures = [name for name in _MEASURES if name in arrived.columns]
+        version = F.struct(*self._order, "is_new", "state", *measures)
+        contests = known.groupBy(*self._keys).agg(
+            *named(versions=F.array(F.max(version), F.min(version)), is_touched=F.max("is_new"))
+        )
+        entries = contests.select("report_date", "is_touched", F.posexplode("versions").alias("rank", "report"))
+        counts = F.col("rank") == 0
+        sums = {name: F.sum(F.when(counts, F.col("report")[name])) for name in measures}
+        return (
+            entries.groupBy(F.col("report.state").alias("state"), "report_date")
+            .agg(*named(is_touched=F.max("is_touched"), n_rows=F.count_if(counts), **sums))
+            .where("is_touched")
+            .drop("is_touched")
         )
-        days = self._reports.read(weeks).groupBy("state", "report_date").agg(*totals)
-        self.table.replace(days, weeks, batch)
 
 
-class StateFeatures:
-    """The state model's six features, over the reports that ``counting`` picks from a week's.
+def _on_days_of(reports: DataFrame) -> Column:
+    days = reports.select(F.unix_date("report_date")).distinct().take(_MAX_LISTED_DAYS + 1)
+    if len(days) > _MAX_LISTED_DAYS:
+        return F.lit(True)
+    listed = F.col("report_date").isin([F.date_from_unix_date(F.lit(day)) for (day,) in days])
+    return listed | F.isnull("report_date") if (None,) in days else listed
 
-    By default a revision replaces the report it corrects; ``DataFrame.distinct`` keeps both.
-    """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        counting: Callable[[DataFrame], DataFrame] = current_reports,
-    ):
-        self._counting = counting
-        self._reports = StoredTable(spark, child(root, "reports"), week_slot())
-        self._weekly_sums = StoredTable(spark, child(root, "weekly_sums"), F.col("slot"))
-        self.table = StoredTable(spark, child(root, "table"))
+class StateDailyTotals(StateSummary):
+    """Each state's totals per reported day, over the reports that stand."""
 
-    @staticmethod
-    def usable(reports: DataFrame) -> DataFrame:
-        return STATE_MODEL_RULE.apply(reports).select(*_REPORT_COLUMNS, "lat", "lon")
+    def usable(self, reports: DataFrame) -> DataFrame:
+        return TIMELINE_RULE.apply(reports).select(*_REPORT_COLUMNS)
 
-    def apply(self, reports: DataFrame, batch: str | None = None) -> None:
-        weeks = self._reports.merge(self.usable(reports), self._counting)
+    def _store(self, sums: DataFrame) -> None:
+        totals = named(n_counties="n_rows", total_confirmed="confirmed", total_deaths="deaths")
+        self.table.upsert(sums.select(*_STATE_AND_DAY, *totals), _STATE_AND_DAY, deleting=F.col("n_counties") == 0)
+
+
+class StateFeatures(StateSummary):
+    """The state model's six features. A revision replaces the report it corrects, unless it is kept."""
+
+    def __init__(self, spark: SparkSession, root: str, keep_revised: bool = False):
+        super().__init__(spark, root, ("report_date", "report_id") if keep_revised else _DAY_AND_COUNTY)
+        self._rule = STATE_MODEL_RULE if keep_revised else STATE_MODEL_RULE.requiring(*COUNTY_DAY)
+        self._daily_sums = StoredTable(spark, child(root, "daily_sums"))
 
-        sums = [F.sum(name).alias(name) for name in _MEASURES]
-        by_week = self._reports.read(weeks).groupBy("state", week_slot().alias("slot"))
-        self._weekly_sums.replace(by_week.agg(F.count("*").alias("n_rows"), *sums), weeks)
+    def usable(self, reports: DataFrame) -> DataFrame:
+        return self._rule.apply(reports).select(*_REPORT_COLUMNS, "lat", "lon")
 
+    def _store(self, sums: DataFrame) -> None:
+        is_empty = F.col("n_rows") == 0
         features = named(
             n_rows=F.sum("n_rows"),
             total_confirmed=F.sum("confirmed"),
             total_deaths=F.sum("deaths"),
-            **{f"avg_{name}": F.sum(name) / F.sum("n_rows") for name in _MEASURES},
+            **{f"avg_{name}": F.try_divide(F.sum(name), F.sum("n_rows")) for name in _MEASURES},
         )
-        self.table.replace(self._weekly_sums.read().groupBy("state").agg(*features), batch=batch)
+        touched = self._daily_sums.upsert(sums, _STATE_AND_DAY).select("state").distinct()
+        states = self._daily_sums.read(within=touched).groupBy("state").agg(*features)
+        self.table.upsert(states, ["state"], deleting=is_empty)

@@ -1,23 +1,32 @@
 """Header CSV, either as files on a file system or as a *file table*.
 
 A file table has one row per delivered file, with its whole text in a ``content`` column. Both forms
-end in the same conversion, so a value means the same wherever it came from.
+become numbered lines with their ``fields``, which are split and converted by the same expressions,
+so a line means the same wherever it came from.
 """
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epitally.execution import balance, computed_once
+from epitally.execution import balance, computed_once, materialize, pinned
 from epitally.functions.columns import named
 from epitally.functions.parsing import INFINITY_TEXT, csv_fields
+from epitally.operators.lookup import Lookup
 from epitally.sources.schemas import CsvField, CsvLayout
 from epitally.sources.tables import is_parquet
 from epitally.storage import is_folder
 
 DATA_FILE_SUFFIX = ".csv"
 SUCCESS_MARKER = "_SUCCESS"
+FILE_COLUMNS = ("file_id", "file_name")
+
+_SPLIT = ["file_name", "first_byte"]
+_FILES_NAMED_IN_A_WARNING = 10
+
+_log = logging.getLogger(__name__)
 
 # Quotes are escaped by doubling, and spaces belong to the value.
 _DIALECT = {
@@ -36,24 +45,6 @@ def is_file_table(table: DataFrame) -> bool:
     return "content" in table.columns
 
 
-def read_file_table(spark: SparkSession, location: str) -> DataFrame:
-    """A Parquet file table, or the CSV files at a location as one.
-
-    Holding a file in one row is what gives its lines their numbers, and limits it to 2 GB. Larger
-    files are for :func:`read_csv`, which splits them between tasks.
-    """
-    if is_parquet(spark, location):
-        return spark.read.parquet(location)
-    pattern = data_file_pattern(spark, location)
-    return as_file_table(spark.read.text(location, wholetext=True, pathGlobFilter=pattern))
-
-
-def as_file_table(whole_texts: DataFrame) -> DataFrame:
-    """Shape a ``wholetext`` read or stream as a file table. A file's id is a hash of its path."""
-    path = F.col("_metadata.file_path")
-    return whole_texts.select(*named(file_id=F.xxhash64(path), file_name=path, content="value"))
-
-
 def data_file_pattern(spark: SparkSession, location: str) -> str:
     """In a folder only ``.csv`` files are data; a file that is named outright always is."""
     return f"*{DATA_FILE_SUFFIX}" if is_folder(spark, location) else "*"
@@ -77,24 +68,12 @@ def fits(layout: CsvLayout) -> Column:
     return F.size("fields") == len(layout)
 
 
-def with_types(
-    lines: DataFrame,
-    layout: CsvLayout,
-    columns: Sequence[str] | None = None,
-    headers: Sequence[str] | None = None,
-) -> DataFrame:
-    """Replace each line's ``fields`` by the layout's typed columns, or only by those named.
-
-    ``headers`` gives the order of the fields where it is not the layout's own. A column without a
-    header is null.
-    """
-    headers = [field.header for field in layout] if headers is None else list(headers)
+def with_types(lines: DataFrame, layout: CsvLayout, columns: Sequence[str] | None = None) -> DataFrame:
+    """Replace each line's ``fields`` by the layout's typed columns, or only by those named."""
     chosen = _chosen(layout, columns)
 
     def text(field: CsvField) -> Column:
-        if field.header not in headers:
-            return F.lit(None).cast("string")
-        return F.col("fields")[headers.index(field.header)]
+        return F.get("fields", layout.index(field))
 
     # One conversion per kind of value. One per column would generate a method so long that the JVM
     # refuses to compile it.
@@ -113,22 +92,89 @@ def _chosen(layout: CsvLayout, columns: Sequence[str] | None) -> list[CsvField]:
     return [field for field in layout if columns is None or field.name in columns]
 
 
-def _reader(spark: SparkSession, path: str) -> DataFrameReader:
-    return spark.read.options(**_DIALECT, pathGlobFilter=data_file_pattern(spark, path))
+class CsvFiles:
+    """CSV files on a file system, read in splits of any number of tasks.
 
+    A first pass finds each file's header and counts the lines of each split. Columns are found by
+    header, file by file. A file whose header lacks one of the ``columns`` needed is set aside, with
+    a warning: all its lines count as malformed.
+    """
 
-def read_fields(
-    spark: SparkSession, path: str, layout: CsvLayout, columns: Sequence[str] | None = None
-) -> tuple[DataFrame, list[str]]:
-    """The ``fields`` of each line as text, and the headers, which must cover the columns needed."""
-    text = _reader(spark, path).csv(path, enforceSchema=False, mode="DROPMALFORMED")
-    headers = text.columns
-    needed = [field.header for field in _chosen(layout, columns) if not field.optional]
-    if missing := [header for header in needed if header not in headers]:
-        raise MissingColumnsError(f"{path} has no column {', '.join(missing)}")
-    positional = text.toDF(*(f"field_{position}" for position in range(len(headers))))
-    # Asking for every field is what makes the reader notice a line of the wrong length.
-    return positional.select(computed_once(F.array(*positional.columns).alias("fields"))), headers
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str | list[str],
+        layout: CsvLayout,
+        columns: Sequence[str] | None = None,
+    ):
+        pattern = data_file_pattern(spark, location) if isinstance(location, str) else "*"
+        text = spark.read.text(location, lineSep="\n", pathGlobFilter=pattern)
+        whole = F.col("value")
+        scanned = named(
+            file_name="_metadata.file_path",
+            first_byte="_metadata.file_block_start",
+            row=F.monotonically_increasing_id(),
+            line=F.when(whole.endswith("\r"), F.left(whole, F.length(whole) - 1)).otherwise(whole),
+        )
+        self._location, self._scan = location, pinned(text.select(*scanned))
+
+        splits = self._scan.groupBy(_SPLIT).agg(
+            *named(first_row=F.min("row"), n_lines=F.count("*"), first_line=F.min_by("line", "row"))
+        )
+        along_file = Window.partitionBy("file_name").orderBy("first_byte")
+        lines_before = F.sum("n_lines").over(along_file) - F.col("n_lines")
+        header = F.first("first_line").over(along_file)
+        splits = splits.select(*_SPLIT, *named(shift=lines_before + 1 - F.col("first_row"), header=header))
+        splits = splits.withColumn("header", csv_fields(F.col("header")))
+        needed = [field.header for field in _chosen(layout, columns) if not field.optional]
+        described = named(
+            n_fields=F.size("header"),
+            places=F.array(*(F.array_position("header", field.header).cast("int") - 1 for field in layout)),
+            missing=F.array_except(F.lit(needed).cast("array<string>"), "header"),
+        )
+        self._splits = materialize(splits.select(*_SPLIT, "shift", *described))
+
+    def set_aside(self) -> DataFrame:
+        """The ``file_name`` of each file with a bad header, and the columns ``missing`` from it."""
+        is_bad = (F.col("first_byte") == 0) & (F.size("missing") > 0)
+        return self._splits.where(is_bad).select("file_name", "missing")
+
+    def require_columns(self) -> "CsvFiles":
+        """Fail if no file has the columns needed: that is the wrong input, not a damaged one."""
+        best = self._splits.orderBy(F.size("missing"), "file_name").first()
+        if best is None:
+            raise MissingColumnsError(f"{self._location} has no CSV file with a header")
+        if best.missing:
+            raise MissingColumnsError(f"{self._location} has no column {', '.join(best.missing)}")
+        return self
+
+    def lines(self) -> DataFrame:
+        """As :func:`file_lines`, with ``fields`` in the layout's order; a malformed line has none.
+
+        A file's id is a hash of its path.
+        """
+        for name, missing in self.set_aside().take(_FILES_NAMED_IN_A_WARNING):
+            _log.warning("Set aside %s, whose header lacks %s", name, ", ".join(missing))
+        line_no = (F.col("row") + F.col("shift")).cast("int")
+        lines = Lookup(self._splits, _SPLIT).join(self._scan).withColumn("line_no", line_no)
+        body = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
+        body = body.select("*", computed_once(csv_fields(F.col("line")).alias("found")))
+        is_sound = (F.size("found") == F.col("n_fields")) & (F.size("missing") == 0)
+        fields = F.transform("places", lambda place: F.get("found", place))
+        return body.select(
+            F.xxhash64("file_name").alias("file_id"),
+            "file_name",
+            "line_no",
+            "line",
+            computed_once(F.when(is_sound, fields).otherwise(F.array()).alias("fields")),
+        )
+
+
+def read_lines(spark: SparkSession, location: str, layout: CsvLayout) -> DataFrame:
+    """The data lines of a Parquet file table or of CSV files, each with its file's id and name."""
+    if is_parquet(spark, location):
+        return file_lines(spark.read.parquet(location), FILE_COLUMNS)
+    return CsvFiles(spark, location, layout).require_columns().lines()
 
 
 def read_csv(
@@ -137,16 +183,17 @@ def read_csv(
     layout: CsvLayout | None = None,
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Read a header CSV file, or the ``.csv`` files of a folder, whose headers must all be alike.
+    """Read a header CSV file, or the ``.csv`` files of a folder.
 
-    With a layout, columns are found by header and get their plain names and declared types. An
-    unreadable value becomes null, and a line with too few or too many fields is skipped. Without a
-    layout, Spark infers the types in an extra pass and the headers stay as they are.
+    With a layout, columns get their plain names and declared types; see :class:`CsvFiles`. An
+    unreadable value becomes null, and a malformed line is skipped. Without a layout, Spark infers
+    the types in an extra pass and the headers, which must all be alike, stay as they are.
     """
     if layout is None:
-        return _reader(spark, path).csv(path, inferSchema=True, positiveInf=INFINITY_TEXT)
-    lines, headers = read_fields(spark, path, layout, columns)
-    return with_types(lines, layout, columns, headers)
+        reader = spark.read.options(**_DIALECT, pathGlobFilter=data_file_pattern(spark, path))
+        return reader.csv(path, inferSchema=True, positiveInf=INFINITY_TEXT)
+    lines = CsvFiles(spark, path, layout, columns).require_columns().lines()
+    return with_types(lines.where(fits(layout)).select("fields"), layout, columns)
 
 
 def write_csv(
@@ -165,6 +212,8 @@ def read_written_csv(
     """Read back what :func:`write_csv` wrote, value for value. Any damage fails the read."""
     columns = [f"`{field.header}` {field.kind.sql_type}" for field in layout]
     schema = ", ".join(columns + [f"{name} string" for name in partition_by])
-    reader = spark.read.options(**_DIALECT, multiLine=True, lineSep="\n", mode="FAILFAST")
+    # Only text can hold a line break, and a file that may do so cannot be split between tasks.
+    has_text = any(field.kind.sql_type == "string" for field in layout)
+    reader = spark.read.options(**_DIALECT, multiLine=has_text, lineSep="\n", mode="FAILFAST")
     rows = reader.csv(path, schema=schema, enforceSchema=False)
     return rows.toDF(*(field.name for field in layout), *partition_by)

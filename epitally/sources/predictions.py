@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from functools import partial
+from itertools import compress
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,45 +54,51 @@ def read_predictions(spark: SparkSession, path: str, model: str) -> DataFrame:
 
 
 def parse_prediction_files(
-    files: DataFrame, folders: Mapping[str, str] = MODEL_FOLDERS
+    files: DataFrame, folders: Mapping[str, str] = MODEL_FOLDERS, probe: bool = True
 ) -> DataFrame:
-    """The rows of every model in a file table; markers, checksums and other folders are ignored."""
+    """The rows of every model in a file table; markers, checksums and other folders are ignored.
+
+    With ``probe``, the table is first searched for a data file of each model.
+    """
     is_data = F.col("file_name").endswith(DATA_FILE_SUFFIX) & (F.col("content") != "")
     data_files = files.where(F.col("folder").isin(*folders.values()) & is_data)
 
     def lacks(folder: str) -> bool:
         return data_files.where(F.col("folder") == folder).isEmpty()
 
-    lacking = concurrently(files.sparkSession, [partial(lacks, name) for name in folders.values()])
-    if any(lacking):
-        raise MissingPredictionsError(model for model, absent in zip(folders, lacking) if absent)
+    probes = [partial(lacks, name) for name in folders.values()] if probe else []
+    if missing := list(compress(folders, concurrently(files.sparkSession, probes))):
+        raise MissingPredictionsError(missing)
     model = translate("folder", {folder: model for model, folder in folders.items()})
     lines = file_lines(data_files.withColumn("model", model), ["model"])
     return with_types(lines.where(fits(PREDICTION_CSV)).select("model", "fields"), PREDICTION_CSV)
 
 
 def read_all_predictions(
-    spark: SparkSession, location: str, folders: Mapping[str, str] = MODEL_FOLDERS
+    spark: SparkSession,
+    location: str,
+    folders: Mapping[str, str] = MODEL_FOLDERS,
+    probe: bool = True,
 ) -> DataFrame:
     """``model``, ``actual`` and ``prediction`` of all models.
 
-    The location is a Parquet table (typed, or of files) or the folder that holds each model's
-    input under its name in ``folders``, with or without ``.csv`` at the end.
+    The location is the folder that holds each model's input under its name in ``folders``, with or
+    without ``.csv`` at the end, or else a Parquet table (typed, or of files).
     """
-    if is_parquet(spark, location):
-        table = spark.read.parquet(location)
-        if is_file_table(table):
-            return parse_prediction_files(table, folders)
-        return conform(table, PREDICTION_CSV)
 
     def input_of(folder: str) -> str:
         path = child(location, folder)
         suffixed = path + DATA_FILE_SUFFIX
         return suffixed if not exists(spark, path) and exists(spark, suffixed) else path
 
-    return union_predictions(
-        read_predictions(spark, input_of(folder), model) for model, folder in folders.items()
-    )
+    inputs = {model: input_of(folder) for model, folder in folders.items()}
+    if any(exists(spark, path) for path in inputs.values()) or not is_parquet(spark, location):
+        readers = [partial(read_predictions, spark, path, model) for model, path in inputs.items()]
+        return union_predictions(concurrently(spark, readers))
+    table = spark.read.parquet(location)
+    if is_file_table(table):
+        return parse_prediction_files(table, folders, probe)
+    return conform(table, PREDICTION_CSV)
 
 
 def export_by_model(predictions: DataFrame, path: str) -> None:

@@ -16,7 +16,13 @@ def snapshot_lines(files: DataFrame) -> DataFrame:
 
 def parse_snapshot_files(files: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Typed snapshot rows of a file table, each with the file and line it came from."""
-    return with_types(snapshot_lines(files).drop("line"), SNAPSHOT_CSV, columns)
+    return parse_snapshot_lines(file_lines(files, ["file_id"]), columns)
+
+
+def parse_snapshot_lines(lines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Typed snapshot rows of the lines that have the right number of fields."""
+    sound = lines.where(fits(SNAPSHOT_CSV)).select("file_id", "line_no", "fields")
+    return with_types(sound, SNAPSHOT_CSV, columns)
 
 
 def read_snapshot(

@@ -1,21 +1,23 @@
-"""A Parquet table that jobs can update batch by batch and stop at any moment.
+"""A Parquet table with one row per key, which jobs update batch by batch and may stop at any moment.
 
-Spark cannot overwrite files that it is reading, and a plain overwrite that dies halfway loses the
-table. So each update goes to a new folder, and a small JSON file, written last, says which folders
-now make up the table. Only the partitions that a batch touches are read and written again.
+A batch writes only its own rows, to a new folder. A small JSON file, written last, says which
+folders now make up the table, and reading picks each key's newest row from among them. When folders
+pile up, the recent small ones are folded together, so a row is rewritten only a few times in its life.
 """
 
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from epitally.operators.ranking import latest
 from epitally.storage import FreshFolder, child, exists, list_names, read_json, write_json
 
-_PARTITION = "partition"
-_NO_PARTITION = -1
+MAX_LOOSE_FOLDERS = 8
+
+_WRITTEN, _DELETED = "_written", "_deleted"
 _VERSIONS = "_versions"
 _REMEMBERED_BATCHES = 10_000
 
@@ -24,90 +26,84 @@ _REMEMBERED_BATCHES = 10_000
 class _Version:
     number: int = 0
     schema: dict | None = None
-    folder_by_partition: dict[str, str] = field(default_factory=dict)
-    batches: list[str] = field(default_factory=list)
+    keys: Sequence[str] = ()
+    order: Sequence[str] = ()
+    bytes_by_folder: dict[str, int] = field(default_factory=dict)
+    batches: Sequence[str] = ()
 
 
 class StoredTable:
-    """A table with one writer at a time and any number of readers.
-
-    ``partition_by`` is an integer expression over the rows, with a fixed number of possible values.
-    """
+    """A table with one writer at a time and any number of readers."""
 
-    def __init__(self, spark: SparkSession, root: str, partition_by: Column | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._root = root
-        self._partition_by = partition_by
         self._known = _Version()
         self._written: list[FreshFolder] = []
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The last complete state of the table, or of some of its partitions."""
-        version = self._latest()
-        if version.schema is None:
-            raise FileNotFoundError(f"Nothing has been stored in {self._root}")
-        paths = [
-            child(self._root, folder, f"{_PARTITION}={partition}")
-            for partition, folder in version.folder_by_partition.items()
-            if partitions is None or partition in partitions
-        ]
-        return self._spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+    def exists(self) -> bool:
+        return self._latest().number > 0
 
     def has_batch(self, batch: str) -> bool:
         return batch in self._latest().batches
 
-    def merge(
-        self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], batch: str | None = None
-    ) -> list[str]:
-        """Store ``reduce`` of the new rows and their partitions' old ones; see :meth:`replace`."""
-        if not self._latest().folder_by_partition:
-            return self.replace(reduce(rows), batch=batch)
-        touched = None if self._partition_by is None else self._partitions_of(rows)
-        return self.replace(reduce(self.read(touched).unionByName(rows)), touched, batch)
-
-    def replace(
-        self, rows: DataFrame, partitions: Collection[str] | None = None, batch: str | None = None
-    ) -> list[str]:
-        """Replace the whole table, or just some ``partitions``, with the rows.
-
-        Returns the partitions written. A ``batch`` name is recorded together with the change.
+    def read(self, within: DataFrame | None = None) -> DataFrame:
+        """The last complete state of the table. Filters on its keys reach the files.
+
+        ``within`` has some of the key columns, and narrows the table to the rows that match it.
+        """
+        if not self.exists():
+            raise FileNotFoundError(f"Nothing has been stored in {self._root}")
+        version = self._known
+        rows = self._newest(version, list(version.bytes_by_folder), within)
+        return rows.where(~F.col(_DELETED)).drop(_WRITTEN, _DELETED)
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str] = (),
+        batch: str | None = None,
+        deleting: Column | bool = False,
+    ) -> DataFrame:
+        """Store rows whose ``keys`` are distinct, and return them as stored.
+
+        A row replaces the stored one of its key, unless that one is greater in the ``order`` columns.
+        Where ``deleting`` holds, it removes the key. A ``batch`` name is recorded with the change.
         """
         before = self._latest()
-        number = before.number + 1
-        folder = FreshFolder(self._spark, self._root, f"v{number}")
-        self._written.append(folder)
-        partitioned = rows.withColumn(_PARTITION, self._partition())
-        partitioned.write.parquet(folder.path, mode="append", partitionBy=_PARTITION)
-
-        prefix = f"{_PARTITION}="
-        names = list_names(self._spark, folder.path)
-        written = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
-        untouched = {
-            partition: name
-            for partition, name in before.folder_by_partition.items()
-            if partitions is not None and partition not in partitions
-        }
-        if strays := sorted(untouched.keys() & written):
-            raise ValueError(f"Rows fall in partitions that are not being replaced: {strays}")
-        batches = before.batches if batch is None else [*before.batches, batch]
-        after = _Version(
-            number,
-            rows.schema.jsonValue(),
-            untouched | dict.fromkeys(written, folder.name),
-            batches[-_REMEMBERED_BATCHES:],
-        )
-        write_json(self._spark, self._version_file(number), asdict(after))
+        batches = [*before.batches, *filter(None, [batch])][-_REMEMBERED_BATCHES:]
+        stamped = rows.withColumns({_WRITTEN: F.lit(before.number + 1), _DELETED: F.lit(deleting)})
+        after = _Version(before.number + 1, stamped.schema.jsonValue(), keys, order, {}, batches)
+
+        folded = _due_for_folding(before.bytes_by_folder)
+        sizes = {name: size for name, size in before.bytes_by_folder.items() if name not in folded}
+        if folded:
+            sizes |= self._write(self._newest(before, folded), after)
+        added = self._write(stamped, after)
+
+        after = replace(after, bytes_by_folder=sizes | added)
+        write_json(self._spark, self._version_file(after.number), asdict(after))
         self._known = after
         self._remove_own_folders_unused_by(before, after)
-        return written
-
-    def _partition(self) -> Column:
-        if self._partition_by is None:
-            return F.lit(_NO_PARTITION)
-        return F.coalesce(self._partition_by, F.lit(_NO_PARTITION))
+        return self._newest(after, list(added)).drop(_WRITTEN, _DELETED)
 
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        return {str(row[0]) for row in rows.select(self._partition()).distinct().collect()}
+    def _write(self, rows: DataFrame, version: _Version) -> dict[str, int]:
+        folder = FreshFolder(self._spark, self._root, f"v{version.number}")
+        self._written.append(folder)
+        rows.sortWithinPartitions(*version.keys).write.parquet(folder.path, mode="append")
+        return {folder.name: folder.size()}
+
+    def _newest(
+        self, version: _Version, folders: Sequence[str], within: DataFrame | None = None
+    ) -> DataFrame:
+        paths = [child(self._root, name) for name in folders]
+        rows = self._spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+        if within is not None:
+            wanted = within.toDF(*(f"_wanted_{key}" for key in within.columns))
+            matches = list(map(F.equal_null, within.columns, wanted.columns))
+            rows = rows.join(wanted, matches, "left_semi")
+        return rows if len(paths) == 1 else latest(rows, version.keys, [*version.order, _WRITTEN])
 
     def _version_file(self, number: int) -> str:
         return child(self._root, _VERSIONS, f"{number:012d}.json")
@@ -123,8 +119,18 @@ class StoredTable:
 
     def _remove_own_folders_unused_by(self, *versions: _Version) -> None:
         """The state before the latest is spared, because a reader may still be working on it."""
-        used = {name for version in versions for name in version.folder_by_partition.values()}
+        used = {name for version in versions for name in version.bytes_by_folder}
         for folder in self._written:
             if folder.name not in used:
                 folder.remove()
         self._written = [folder for folder in self._written if folder.name in used]
+
+
+def _due_for_folding(bytes_by_folder: dict[str, int]) -> list[str]:
+    """The oldest folder that is no larger than all newer ones together, and those newer ones."""
+    names, sizes = list(bytes_by_folder), list(bytes_by_folder.values())
+    if len(names) > MAX_LOOSE_FOLDERS:
+        for place, size in enumerate(sizes):
+            if size <= sum(sizes[place + 1 :]):
+                return names[place:]
+    return []

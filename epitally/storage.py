@@ -2,6 +2,7 @@
 
 import json
 import posixpath
+import re
 import tempfile
 import uuid
 from collections.abc import Iterable
@@ -70,16 +71,9 @@ def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
     return in_full(path).startswith(in_full(folder))
 
 
-def fingerprint(spark: SparkSession, location: str) -> str:
-    """Text that changes when files at a location or pattern are added, removed or rewritten."""
-    file_system, pattern = _locate(spark, location)
-    n_files = n_bytes = changed = 0
-    for match in file_system.globStatus(pattern) or []:
-        content = file_system.getContentSummary(match.getPath())
-        n_files += content.getFileCount()
-        n_bytes += content.getLength()
-        changed = max(changed, match.getModificationTime())
-    return f"{n_files} files, {n_bytes} bytes, changed at {changed}"
+def as_pattern(path: str) -> str:
+    """A path with its wildcard characters escaped, for readers that take patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def write_file(spark: SparkSession, path: str, blocks: Iterable[bytes]) -> None:
@@ -144,6 +138,16 @@ class FreshFolder:
         file_system, hadoop_path = _locate(spark, self.path)
         file_system.mkdirs(hadoop_path)
 
+    def size(self) -> int:
+        file_system, hadoop_path = _locate(self._spark, self.path)
+        return file_system.getContentSummary(hadoop_path).getLength()
+
+    def publish(self, path: str) -> None:
+        """Give the finished folder its final name, which must be free."""
+        file_system, hadoop_path = _locate(self._spark, self.path)
+        if not file_system.rename(hadoop_path, _locate(self._spark, path)[1]):
+            raise OSError(f"Could not rename {self.path} to {path}")
+
     def remove(self) -> None:
         file_system, hadoop_path = _locate(self._spark, self.path)
         file_system.delete(hadoop_path, True)

@@ -1,7 +1,6 @@
 """Streaming jobs over county deliveries and reports."""
 
 from dataclasses import asdict
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -10,14 +9,20 @@ from epitally.functions.rates import fatality_rate
 from epitally.models.linear import LINEAR_FEATURES, LinearModel, fit_linear
 from epitally.operators.cleaning import COMPARISON_RULE, LINEAR_RULE
 from epitally.operators.predictions import project_predictions
-from epitally.operators.ranking import latest
 from epitally.operators.sampling import is_history, last_history_day
 from epitally.operators.timeline import NEWEST_ORDER, dated_reports
-from epitally.sources.counties import parse_county_files
+from epitally.sources.counties import parse_county_lines
 from epitally.sources.county_stores import StateDailyTotals, StateFeatures
+from epitally.sources.csv_files import FILE_COLUMNS, CsvFiles, file_lines, is_file_table
 from epitally.sources.schemas import COUNTY_CSV
 from epitally.storage import child, exists, read_json, write_json
-from epitally.streaming.runtime import RunningJob, append_to_table, for_each_batch, upsert_to_table
+from epitally.streaming.runtime import (
+    RunningJob,
+    append_parsed_files,
+    append_to_table,
+    for_each_batch,
+    upsert_to_table,
+)
 
 MODEL_FILE = "ridge_model.json"
 
@@ -25,10 +30,21 @@ _SCORING_RULE = LINEAR_RULE.requiring("report_date")
 
 
 def ingest_files(files: DataFrame, output: str, interval: str | None = None) -> RunningJob:
-    """Parse delivered CSV files and append their complete, non-negative reports to a table."""
-    reports = COMPARISON_RULE.apply(parse_county_files(files))
-    columns = ["file_id", "line_no", *(field.name for field in COUNTY_CSV)]
-    return append_to_table(reports.select(*columns), output, interval)
+    """Append the complete, non-negative reports of delivered CSV files to a table.
+
+    ``files`` is a stream of a file table, or of paths.
+    """
+
+    def good_reports(lines: DataFrame) -> DataFrame:
+        reports = COMPARISON_RULE.apply(parse_county_lines(lines))
+        return reports.select("file_id", "line_no", *(field.name for field in COUNTY_CSV))
+
+    def parse(paths: list[str]) -> DataFrame:
+        return good_reports(CsvFiles(files.sparkSession, paths, COUNTY_CSV).lines())
+
+    if is_file_table(files):
+        return append_to_table(good_reports(file_lines(files, FILE_COLUMNS)), output, interval)
+    return append_parsed_files(files, parse, output, interval)
 
 
 def track_newest_totals(reports: DataFrame, output: str, interval: str | None = None) -> RunningJob:
@@ -38,8 +54,7 @@ def track_newest_totals(reports: DataFrame, output: str, interval: str | None =
     """
     usable = dated_reports(reports, ["state", "county", "confirmed", "deaths"])
     rated = usable.withColumn("fatality_rate", fatality_rate())
-    newest = partial(latest, keys=["county_uid"], order=NEWEST_ORDER)
-    return upsert_to_table(rated, newest, output, interval)
+    return upsert_to_table(rated, ["county_uid"], NEWEST_ORDER, output, interval)
 
 
 def track_state_features(
@@ -47,10 +62,10 @@ def track_state_features(
 ) -> RunningJob:
     """Keep the state features current, counting each report once however late its copy comes.
 
-    The reports seen are kept in a table by week rather than in streaming state, which could never
+    The reports seen are kept in a stored table rather than in streaming state, which could never
     be trimmed and would send every copy of a report to the same task.
     """
-    store = StateFeatures(reports.sparkSession, output, counting=DataFrame.distinct)
+    store = StateFeatures(reports.sparkSession, output, keep_revised=True)
     query = for_each_batch(store.usable(reports), store.apply, output, interval)
     return RunningJob(query, store.table.read)
 

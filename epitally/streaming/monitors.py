@@ -4,29 +4,21 @@ These run the batch operators as streaming aggregates. A group only gains rows,
 row and an update, the one with more rows is current.
 """
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.dates import week_start
 from epitally.operators.diagnostics import model_metrics
 from epitally.operators.predictions import area_predictions, rank_areas
-from epitally.operators.ranking import latest
 from epitally.operators.snapshot import region_summary
 from epitally.sources.stored_table import StoredTable
 from epitally.storage import child
 from epitally.streaming.runtime import RunningJob, for_each_batch, upsert_to_table
 
 
-def _fullest(*keys: str) -> Callable[[DataFrame], DataFrame]:
-    return partial(latest, keys=keys, order=["n_rows"])
-
-
 def track_regions(snapshot: DataFrame, output: str, interval: str | None = None) -> RunningJob:
     """Keep each region's totals, weekly change and mean fatality rate current."""
-    return upsert_to_table(region_summary(snapshot), _fullest("who_region"), output, interval)
+    return upsert_to_table(region_summary(snapshot), ["who_region"], ["n_rows"], output, interval)
 
 
 def track_model_metrics(
@@ -35,18 +27,22 @@ def track_model_metrics(
     """Keep each model's accuracy and bias per reported week current, to notice it drifting."""
     dated = predictions.where(F.col("report_date").isNotNull())
     weekly = model_metrics(dated, ["model", week_start().alias("week_start")])
-    return upsert_to_table(weekly, _fullest("model", "week_start"), output, interval)
+    return upsert_to_table(weekly, ["model", "week_start"], ["n_rows"], output, interval)
 
 
 def track_hotspots(predictions: DataFrame, output: str, interval: str | None = None) -> RunningJob:
     """Keep each state's highest predicted county under each model current.
 
-    A leader's mean can fall, so the means of all areas stay in state and each batch ranks anew.
+    A leader's mean can fall, so the means of all areas are stored too. A batch writes those that it
+    changed, and ranks only their states anew.
     """
-    leaders = StoredTable(predictions.sparkSession, child(output, "table"))
+    spark, lists = predictions.sparkSession, ["model", "state"]
+    areas, leaders = (StoredTable(spark, child(output, name)) for name in ("areas", "table"))
 
-    def apply(areas: DataFrame) -> None:
-        leaders.replace(rank_areas(areas, ["county"], 1, ["model", "state"]).drop("place"))
+    def apply(changed: DataFrame) -> None:
+        touched = areas.upsert(changed, [*lists, "county"], ["n_rows"]).select(lists).distinct()
+        ranked = rank_areas(areas.read(within=touched), ["county"], 1, lists)
+        leaders.upsert(ranked.drop("place"), lists)
 
     means = area_predictions(predictions, by=["model"])
-    return RunningJob(for_each_batch(means, apply, output, interval, "complete"), leaders.read)
+    return RunningJob(for_each_batch(means, apply, output, interval), leaders.read)

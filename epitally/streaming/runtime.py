@@ -1,24 +1,25 @@
 """Stream sources and restartable sinks shared by the streaming jobs."""
 
 import posixpath
-import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from epitally.execution import cores
-from epitally.sources.csv_files import as_file_table, data_file_pattern
+from epitally.operators.ranking import latest
+from epitally.sources.csv_files import data_file_pattern
 from epitally.sources.schemas import TABLE_SCHEMAS
 from epitally.sources.stored_table import StoredTable
-from epitally.storage import child, exists, is_folder
+from epitally.storage import FreshFolder, as_pattern, child, exists, is_folder
 
 # A backlog is worked off in batches of about this much input per core.
 _BATCH_BYTES_PER_CORE = 1024**3
 
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
+
 # State grows with the number of places, so it belongs on disk rather than in the executors' heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -53,11 +54,10 @@ def stream_table(
 def stream_csv_files(
     spark: SparkSession, location: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """CSV files as they land at a location, as a file table."""
-    reader = _reader(spark, files_per_batch)
+    """The ``path`` of each CSV file that lands at a location; see :func:`append_parsed_files`."""
+    reader = _reader(spark, files_per_batch).format("binaryFile").schema(_FILE_LISTING)
     pattern = data_file_pattern(spark, location)
-    texts = reader.text(_watchable(spark, location), wholetext=True, pathGlobFilter=pattern)
-    return as_file_table(texts)
+    return reader.load(_watchable(spark, location), pathGlobFilter=pattern).select("path")
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -73,7 +73,7 @@ def _watchable(spark: SparkSession, location: str) -> str:
     if is_folder(spark, location) or not exists(spark, location):
         return location
     folder, name = posixpath.split(location)
-    literal = re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", name)
+    literal = as_pattern(name).replace(",", "\\,")
     return child(folder, f"{{{literal}}}")
 
 
@@ -85,33 +85,48 @@ def append_to_table(rows: DataFrame, output: str, interval: str | None) -> Runni
     return RunningJob(query, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
 
 
-def upsert_to_table(
-    updates: DataFrame,
-    keep_current: Callable[[DataFrame], DataFrame],
-    output: str,
-    interval: str | None,
+def append_parsed_files(
+    files: DataFrame, parse: Callable[[list[str]], DataFrame], output: str, interval: str | None
 ) -> RunningJob:
-    """Merge each batch's new rows, or the groups of an aggregate that it changed, into a table.
+    """Append the rows that ``parse`` reads from each batch of paths, as ``table/batch=<number>``.
 
-    ``keep_current`` picks each key's row from among the stored one and its updates.
+    That lets a batch reader split large files. A batch's folder gets its name when it is complete,
+    and a batch that comes again finds it there, so each row is appended exactly once.
     """
+    spark, table = files.sparkSession, child(output, "table")
+
+    def append(landed: DataFrame, number: int) -> None:
+        folder = child(table, f"batch={number}")
+        paths = [as_pattern(path) for (path,) in landed.select("path").collect()]
+        if paths and not exists(spark, folder):
+            draft = FreshFolder(spark, table, "_draft")
+            parse(paths).write.parquet(draft.path, mode="append")
+            draft.publish(folder)
+
+    query = _start(spark, files.writeStream.foreachBatch(append), output, interval)
+    return RunningJob(query, lambda: spark.read.parquet(table).drop("batch"))
+
+
+def upsert_to_table(
+    updates: DataFrame, keys: Sequence[str], order: Sequence[str], output: str, interval: str | None
+) -> RunningJob:
+    """Keep each key's row with the greatest ``order`` columns, of all rows or aggregate updates."""
     table = StoredTable(updates.sparkSession, child(output, "table"))
-    query = for_each_batch(updates, partial(table.merge, reduce=keep_current), output, interval)
-    return RunningJob(query, table.read)
+
+    def apply(rows: DataFrame) -> None:
+        table.upsert(latest(rows, keys, order), keys, order)
+
+    return RunningJob(for_each_batch(updates, apply, output, interval), table.read)
 
 
 def for_each_batch(
-    stream: DataFrame,
-    apply: Callable[[DataFrame], object],
-    output: str,
-    interval: str | None,
-    mode: str = "update",
+    stream: DataFrame, apply: Callable[[DataFrame], object], output: str, interval: str | None
 ) -> StreamingQuery:
-    """Hand each batch of output to ``apply``. After a stop, the last batch may come again.
+    """Hand each batch's new or changed rows to ``apply``. After a stop, the last may come again.
 
     Filter and select on the stream: nothing done inside ``apply`` is pushed down to its scan.
     """
-    writer = stream.writeStream.outputMode(mode).foreachBatch(lambda rows, _: apply(rows))
+    writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, _: apply(rows))
     return _start(stream.sparkSession, writer, output, interval)
 
 

@@ -4,10 +4,13 @@ import importlib
 import importlib.util
 import itertools
 import math
+import os
+from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
 
 import duckdb
+import pyarrow.parquet as pq
 
 from epitally.plans.catalog import QUERIES
 from epitally.sources.schemas import TABLE_SCHEMAS
@@ -82,6 +85,22 @@ def fetch(data_dir, sql):
         return connection.sql(sql).df()
 
 
+def replace_with_equal_size(path, table, rows):
+    """Rewrite a Parquet file so that only its time gives the change away."""
+    before = path.stat()
+    pq.write_table(arrow_table(table, rows), path)
+    os.utime(path, (before.st_atime, before.st_mtime + 1))
+    assert path.stat().st_size == before.st_size
+
+
+@contextmanager
+def rows_written_to(folder):
+    """Yields a list that afterwards holds the row count of each new Parquet file."""
+    before, counts = set(folder.rglob("part-*.parquet")), []
+    yield counts
+    counts += [pq.read_metadata(file).num_rows for file in set(folder.rglob("part-*.parquet")) - before]
+
+
 def write_file(path, *lines, ending="\n"):
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes(ending.join(lines).encode())

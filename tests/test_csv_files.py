@@ -2,16 +2,22 @@
 
 import math
 from datetime import date
+from unittest import mock
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
 from epitally.execution import small_frame
 from epitally.jobs import loading
 from epitally.sources import predictions
 from epitally.sources.counties import parse_county_files, read_county_reports
-from epitally.sources.csv_files import MissingColumnsError, read_csv
-from epitally.sources.schemas import COUNTY_CSV, COUNTY_EXPORT_CSV
+from epitally.sources.csv_files import (
+    CsvFiles,
+    MissingColumnsError,
+    read_csv,
+    read_written_csv,
+    write_csv,
+)
+from epitally.sources.schemas import COUNTY_CSV, COUNTY_EXPORT_CSV, PREDICTION_CSV
 from epitally.sources.snapshots import parse_snapshot_files, read_snapshot
 from tests import made_up
 from tests.made_up import COUNTY_HEADER, PREDICTION_HEADER, SNAPSHOT_HEADER
@@ -28,13 +34,13 @@ def unpack(files, folder):
 
 
 def test_snapshot_files_on_disk_read_like_a_file_table(spark, tmp_path):
-    files = made_up.awkward_tables()["snapshot_files"][:31]
+    files = made_up.awkward_tables()["snapshot_files"]
     expected = parse_snapshot_files(frame(spark, "snapshot_files", files))
     assert_rows(read_snapshot(spark, unpack(files, tmp_path)), expected.drop("file_id", "line_no"))
 
 
 def test_county_files_on_disk_read_like_a_file_table(spark, tmp_path):
-    files = made_up.awkward_tables()["county_files"][:31]
+    files = made_up.awkward_tables()["county_files"]
     columns = [field.name for field in COUNTY_EXPORT_CSV]
     table = made_up.write_part(tmp_path, "county_files", files, 0)
     from_disk = read_county_reports(spark, unpack(files, tmp_path / "csv"))
@@ -69,9 +75,43 @@ def test_a_parquet_table_with_counts_as_text_gets_the_declared_types(spark, tmp_
 
 def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     write_file(tmp_path / "a.csv", COUNTY_HEADER, GOOD_LINE)
-    write_file(tmp_path / "b.csv", COUNTY_HEADER.replace("Lat,Long_", "Long_,Lat"), GOOD_LINE)
-    with pytest.raises(Py4JJavaError, match="CSV header does not conform"):
-        read_csv(spark, str(tmp_path), COUNTY_CSV).collect()
+    swapped = COUNTY_HEADER.replace("Lat,Long_", "Long_,Lat"), GOOD_LINE.replace("1.5,-2.5", "-2.5,1.5")
+    write_file(tmp_path / "b.csv", *swapped)
+    assert_rows(read_csv(spark, str(tmp_path), COUNTY_CSV), [GOOD_REPORT] * 2)
+
+
+def test_a_file_with_a_bad_header_is_set_aside_and_reported(spark, tmp_path, caplog):
+    write_file(tmp_path / "in" / "a cut.csv", COUNTY_HEADER[:15])
+    write_file(tmp_path / "in" / "b.csv", COUNTY_HEADER.replace("Deaths", "Births"), GOOD_LINE)
+    write_file(tmp_path / "in" / "c.csv", COUNTY_HEADER, "," * 30_000, GOOD_LINE)
+    load = loading.load_counties(spark, str(tmp_path / "in"), str(tmp_path))
+    assert_rows(load.reports.drop("file_id"), [(3, *GOOD_REPORT)])
+    assert sorted(row.malformed_file[-5:] for row in load.malformed.collect()) == ["b.csv", "c.csv"]
+    assert "cut.csv, whose header lacks Province_State" in caplog.text
+    assert "b.csv, whose header lacks Deaths" in caplog.text
+
+
+@pytest.fixture
+def small_splits(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 10_000)
+    return session
+
+
+def test_one_large_file_is_read_by_many_tasks_and_keeps_its_line_numbers(small_splits, tmp_path):
+    lines = [f"{line_no},0" if line_no % 7 else "" for line_no in range(2, 9000)]
+    path = write_file(tmp_path / "big.csv", "\ufeff" + PREDICTION_HEADER, *lines, ending="\r\n")
+    found = CsvFiles(small_splits, path, PREDICTION_CSV).lines()
+    assert found.rdd.getNumPartitions() > 4
+    expected = [(line_no, [str(line_no), "0"]) for line_no in range(2, 9000) if line_no % 7]
+    assert_rows(found.select("line_no", "fields"), expected)
+
+
+def test_an_exported_file_of_numbers_is_read_by_many_tasks(small_splits, tmp_path):
+    rows = small_splits.range(9000, numPartitions=1).selectExpr("id AS actual", "id AS prediction")
+    write_csv(rows, str(tmp_path), PREDICTION_CSV)
+    written = read_written_csv(small_splits, str(tmp_path), PREDICTION_CSV)
+    assert written.rdd.getNumPartitions() > 4 and len(written.collect()) == 9000
 
 
 def test_malformed_lines_are_kept_apart_with_their_origin(spark, tmp_path):
@@ -150,7 +190,9 @@ def test_predictions_come_from_folders_or_single_files(spark, tmp_path):
     write_file(tmp_path / "predictions_cv.csv" / "part-0.csv", PREDICTION_HEADER, "1,4")
     expected = [("Linear Regression", *pair) for pair in [(1.0, 2.0), (4.0, None), (7.0, 8.0)]]
     expected += [("Random Forest", 1.0, 3.0), ("Cross Validation", 1.0, 4.0)]
-    assert_rows(predictions.read_all_predictions(spark, str(tmp_path)), expected)
+    # As if a Parquet table lay beside the folders and happened to be listed first.
+    with mock.patch.object(predictions, "is_parquet", return_value=True):
+        assert_rows(predictions.read_all_predictions(spark, str(tmp_path)), expected)
 
 
 @pytest.mark.parametrize("names", [[], ["_SUCCESS"], ["empty.csv"]])

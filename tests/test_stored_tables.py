@@ -1,22 +1,29 @@
 """Stored tables: batches in any order, replays, stops, and what gets rewritten or removed."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.functions.dates import WEEK_SLOTS, week_slot
 from epitally.jobs import county_updates
 from epitally.plans.counties_sql import COUNTY_DAILY_UPSERT, STATE_FEATURES_REFRESH
 from epitally.sources import stored_table
-from epitally.sources.county_stores import CurrentReports, StateFeatures
-from epitally.sources.stored_table import StoredTable
+from epitally.sources.county_stores import CurrentReports, StateDailyTotals, StateFeatures
+from epitally.sources.stored_table import MAX_LOOSE_FOLDERS, StoredTable
 from epitally.sources.tables import table_path
 from tests import made_up
 from tests.made_up import report
-from tests.support import Stop, assert_matches_sql, assert_rows, frame, stop_at_call
+from tests.support import (
+    Stop,
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    replace_with_equal_size,
+    rows_written_to,
+    stop_at_call,
+)
 
 UPSERT_COLUMNS = "county_uid report_date report_id county state confirmed deaths".split()
 
@@ -57,70 +64,74 @@ def test_an_upsert_resumes_with_the_first_unfinished_batch(spark, awkward_dir, t
     source = table_path(awkward_dir, "county_daily")
     with stop_at_call(stored_table, "write_json", 3), pytest.raises(Stop):
         county_updates.upsert_county_days(spark, source, str(tmp_path))
-    with stop_at_call(stored_table, "write_json", 2):
+    with stop_at_call(CurrentReports, "apply", 2):
         resumed = county_updates.upsert_county_days(spark, source, str(tmp_path))
     assert_matches_sql(resumed.select(UPSERT_COLUMNS), COUNTY_DAILY_UPSERT, awkward_dir)
 
 
-def test_a_source_that_has_grown_is_merged_again(spark, tmp_path):
-    source = made_up.write_part(tmp_path, "county_daily", [report(1), report(2, day=9)], 0)
-    county_updates.upsert_county_days(spark, source, str(tmp_path / "out"))
-    made_up.write_part(tmp_path, "county_daily", [report(3, hour=1)], 1)
-    stored = county_updates.upsert_county_days(spark, source, str(tmp_path / "out"))
+def test_only_the_files_added_to_a_source_are_merged(spark, tmp_path):
+    reports = [report(1), report(2, day=9)]
+    source, output = made_up.write_part(tmp_path, "county_daily", reports, 0), tmp_path / "out"
+    county_updates.upsert_county_days(spark, source, str(output))
+    made_up.write_part(tmp_path, "county_daily", [report(3, hour=1)], "[1] 50%")
+    with rows_written_to(output / "table") as counts:
+        stored = county_updates.upsert_county_days(spark, source, str(output))
+        county_updates.upsert_county_days(spark, source, str(output))
+    assert sum(counts) == 1
     assert_rows(stored.select("report_id"), [(2,), (3,)])
 
 
+def test_a_replacement_of_equal_size_in_a_subfolder_is_merged(spark, tmp_path):
+    source, output = tmp_path / "source", str(tmp_path / "out")
+    Path(made_up.write_part(source, "county_daily", [report(1, confirmed=200)], 0)).rename(source / "day=1")
+    county_updates.upsert_county_days(spark, str(source), output, 1)
+    replace_with_equal_size(source / "day=1" / "part-0.parquet", "county_daily", [report(1, confirmed=100)])
+    assert county_updates.upsert_county_days(spark, str(source), output, 1).first().confirmed == 100
+
+
+@pytest.mark.parametrize(("kind", "n_written"), [(CurrentReports, 2), (StateDailyTotals, 4), (StateFeatures, 6)])
+def test_a_tiny_late_batch_writes_only_what_it_changes(spark, tmp_path, kind, n_written):
+    history = [report(n, n // 50, county_uid=n % 50, state=f"State {n % 10}") for n in range(2000)]
+    store = kind(spark, str(tmp_path))
+    store.apply(batch(spark, *history))
+    revisions = [history[n] | {"report_id": 5000 + n, "confirmed": 7} for n in (3, 1001)]
+    with rows_written_to(tmp_path) as counts:
+        store.apply(batch(spark, *revisions))
+    assert sum(counts) == n_written
+
+
 def test_a_reader_sees_what_was_written_after_it_first_read(spark, tmp_path):
     reader, writer = StoredTable(spark, str(tmp_path)), StoredTable(spark, str(tmp_path))
-    for size in (1, 2):
-        writer.replace(spark.range(9))
-        writer.replace(spark.range(size))
+    for size in (2, 4):
+        writer.upsert(spark.range(size - 1), ["id"])
+        writer.upsert(spark.range(size), ["id"])
         assert reader.read().count() == size
 
 
 def test_a_failed_merge_leaves_the_last_state_readable(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
-    table.merge(spark.range(5), DataFrame.distinct)
+    table.upsert(spark.range(5), ["id"])
     doomed = spark.range(5, 50).where(F.assert_true(F.col("id") < 49).isNull())
     with pytest.raises(PySparkException):
-        table.merge(doomed, lambda rows: rows, "doomed")
+        table.upsert(doomed, ["id"], batch="doomed")
     assert_rows(StoredTable(spark, str(tmp_path)).read(), spark.range(5))
     assert not table.has_batch("doomed")
 
 
-def test_only_touched_weeks_are_written_again(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), week_slot())
-    table.merge(batch(spark, report(1), report(2, day=7)), DataFrame.distinct)
-    before = set(table.read().inputFiles())
-    table.merge(batch(spark, report(3, day=8), report(4, report_date=None)), DataFrame.distinct)
-    kept = before & set(table.read().inputFiles())
-    assert_rows(spark.read.parquet(*kept).select("report_id"), [(1,)])
-    assert_rows(table.read().select("report_id"), [(1,), (2,), (3,), (4,)])
-
-
-def test_weeks_that_share_a_partition_both_count(spark, tmp_path):
-    store = StateFeatures(spark, str(tmp_path))
-    store.apply(batch(spark, report(1)))
-    store.apply(batch(spark, report(2, day=-7 * WEEK_SLOTS * 20)))
-    assert_rows(store.table.read().select("n_rows"), [(2,)])
-    assert len({folder.name for folder in tmp_path.glob("reports/v*/partition=*")}) == 1
-
-
-def test_rows_cannot_displace_a_week_that_is_not_being_replaced(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), week_slot())
-    [week] = table.replace(batch(spark, report(1)))
-    with pytest.raises(ValueError, match=f"'{week}'"):
-        table.replace(batch(spark, report(2)), [str(int(week) + 1)])
-    assert_rows(table.read().select("report_id"), [(1,)])
-
-
-def test_only_folders_written_by_the_same_writer_are_cleared_away(spark, tmp_path):
-    StoredTable(spark, str(tmp_path)).replace(spark.range(1))
-    table = StoredTable(spark, str(tmp_path))
-    for size in (2, 3, 4, 5):
-        table.replace(spark.range(size))
-    versions = sorted(folder.name.split("-")[0] for folder in tmp_path.glob("v*"))
-    assert versions == ["v1", "v4", "v5"]
+def test_small_folders_are_folded_and_only_the_writers_own_are_cleared_away(spark, tmp_path):
+    def numbered(start, end, number):
+        return spark.range(start, end, numPartitions=1).withColumn("number", F.lit(number))
+
+    earlier = StoredTable(spark, str(tmp_path))
+    earlier.upsert(numbered(0, 100_000, 0), ["id"])
+    earlier.upsert(numbered(3, 4, 0), ["id"], deleting=True)
+    table, last = StoredTable(spark, str(tmp_path)), MAX_LOOSE_FOLDERS + 2
+    with rows_written_to(tmp_path) as counts:
+        for number in range(1, last + 1):
+            table.upsert(numbered(0, 2, number), ["id"])
+    assert_rows(table.read().where("id < 5"), [(0, last), (1, last), (2, 0), (4, 0)])
+    versions = sorted(int(folder.name[1:].split("-")[0]) for folder in tmp_path.glob("v*"))
+    assert versions == [1, 2, 10, 10, 11, 12] and max(counts) == 3
 
 
 def test_reading_a_table_that_was_never_written_fails_clearly(spark, tmp_path):

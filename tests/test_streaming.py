@@ -13,7 +13,7 @@ from epitally.streaming import counties, monitors
 from epitally.streaming.runtime import stream_csv_files, stream_table
 from tests import made_up
 from tests.made_up import COUNTY_HEADER, report
-from tests.support import assert_rows, database, frame, stop_at_call, write_file
+from tests.support import assert_rows, database, frame, rows_written_to, stop_at_call, write_file
 
 JOBS = {
     "ingest": (counties.ingest_files, "county_files", streams_sql.STREAM_COUNTY_INGEST),
@@ -91,6 +91,31 @@ def test_a_leader_whose_mean_falls_loses_the_lead(spark, tmp_path):
     assert leader_after(1, [("Elm", 1.0)]) == "Oak"
 
 
+@pytest.mark.parametrize(("name", "n_written"), [("newest", 1), ("hotspots", 2)])
+def test_one_more_row_rewrites_only_its_own_place(spark, tmp_path, name, n_written):
+    job, table, _ = JOBS[name]
+    scored = {"row_id": 1, "model": "M", "prediction": 2.0}
+    rows = [report(n, county_uid=n, state=f"S{n % 20}", county=f"C{n}", **scored) for n in range(200)]
+    for part, landed in enumerate([rows, rows[:1]]):
+        source = made_up.write_part(tmp_path, table, landed, part)
+        with rows_written_to(tmp_path / "out") as counts:
+            job(stream_table(spark, source, table), str(tmp_path / "out")).result()
+    assert sum(counts) == n_written
+
+
+def test_csv_files_are_ingested_once_through_a_replay_and_a_cut_header(spark, tmp_path):
+    def catch_up():
+        files = stream_csv_files(spark, str(tmp_path / "in"), files_per_batch=1)
+        return counties.ingest_files(files, str(tmp_path / "out")).result()
+
+    write_file(tmp_path / "in" / "a [1].csv", COUNTY_HEADER, "7,Elm,North,Alba,1.5,2.5,2024-03-01,40,2")
+    catch_up()
+    forget_last_batch(tmp_path / "out")
+    # A made-up delivery that breaks off inside its header.
+    write_file(tmp_path / "in" / "cut.csv", COUNTY_HEADER[:9])
+    assert_rows(catch_up().select("line_no", "confirmed"), [(2, 40)])
+
+
 def test_a_restart_scores_with_the_same_model(spark, awkward_dir, tmp_path):
     rows, output = made_up.awkward_tables()["county_daily"], str(tmp_path / "out")
     source = made_up.write_part(tmp_path, "county_daily", rows[0::2], 0)
