@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from epitally.jobs import (
+    cleaned_models,
     county_updates,
     hotspot_model,
     loading,
@@ -62,7 +63,7 @@ _OPTIONS = {
 
 def _report(spark: SparkSession, source: str, output: str) -> None:
     """Write the situation report on a country snapshot."""
-    snapshot_report.run(spark, source, output).show(truncate=40)
+    snapshot_report.run(spark, source, output).facts.show(truncate=40)
 
 
 def _load_snapshot(spark: SparkSession, source: str, output: str) -> None:
@@ -117,10 +118,18 @@ def _study(spark: SparkSession, source: str, output: str, leak: bool) -> None:
     model_study.run(spark, source, output, _comparison_settings(leak)).show(truncate=40)
 
 
+def _forest_settings(leak: bool) -> state_forest.StateForestSettings:
+    return state_forest.WITH_LEAKED_LABEL if leak else state_forest.StateForestSettings()
+
+
 def _state_model(spark: SparkSession, source: str, leak: bool) -> None:
     """Fit the state forest; show its test metrics, ten predictions and its largest errors."""
-    settings = state_forest.WITH_LEAKED_LABEL if leak else state_forest.StateForestSettings()
-    state_model.run(spark, source, settings).show()
+    state_model.run(spark, source, _forest_settings(leak)).show()
+
+
+def _clean_and_model(spark: SparkSession, source: str, output: str, leak: bool) -> None:
+    """Write the cleaned county CSV, then fit and show the state and hotspot models from it."""
+    cleaned_models.run(spark, source, output, _forest_settings(leak)).show()
 
 
 def _hotspots(spark: SparkSession, source: str) -> None:
@@ -190,6 +199,7 @@ _COMMANDS: dict[str, Callable[..., None]] = {
     "study": _study,
     "state-model": _state_model,
     "hotspots": _hotspots,
+    "clean-and-model": _clean_and_model,
     "train": _train,
     "estimate": _estimate,
     "ingest": _ingest,

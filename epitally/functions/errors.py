@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from epitally.functions.columns import ColumnOrName, as_column
-from epitally.functions.numeric import varies
+from epitally.functions.numeric import steady_mean, varies
 
 
 def residual(actual: ColumnOrName = "actual", prediction: ColumnOrName = "prediction") -> Column:
@@ -27,7 +27,7 @@ def squared_error(
 
 def rmse(actual: ColumnOrName = "actual", prediction: ColumnOrName = "prediction") -> Column:
     """Aggregate: root mean squared error over the rows that have both values."""
-    return F.sqrt(F.avg(squared_error(actual, prediction)))
+    return F.sqrt(steady_mean(squared_error(actual, prediction)))
 
 
 def r2(actual: ColumnOrName = "actual", prediction: ColumnOrName = "prediction") -> Column:

@@ -38,14 +38,19 @@ def steady_mean(value: ColumnOrName) -> Column:
     return clamp(F.avg(value), F.min(value), F.max(value))
 
 
-def without_noise(value: ColumnOrName) -> Column:
-    """Twelve significant digits, so that equal sums compare equal in any order of rows."""
-    return F.format_string("%.11e", as_column(value)).try_cast("double")
+def same_values(value: ColumnOrName) -> Column:
+    """Aggregate: a checksum that two groups share if they hold the same values, in any order."""
+    hashed = F.xxhash64(value)
+    # Pieces this short leave their sums room for a million million rows.
+    pieces = [F.shiftright(F.shiftleft(hashed, skipped), 43) for skipped in (0, 21, 42)]
+    return F.array(F.count(value), *map(F.try_sum, pieces))
 
 
-def rounded_mean(value: ColumnOrName, decimals: int = 2) -> Column:
-    """Aggregate: the mean, rounded half up.
+def round_half_up(mean: Column, decimals: int = 2) -> Column:
+    """Summation noise is cut off first, or row order would decide which way an exact half goes."""
+    return F.round(F.round(mean, decimals + 8), decimals)
 
-    Summation noise is cut off first, or row order would decide which way an exact half goes.
-    """
-    return F.round(F.round(F.avg(value), decimals + 8), decimals)
+
+def rounded_mean(value: ColumnOrName, decimals: int = 2) -> Column:
+    """Aggregate: the mean, rounded half up."""
+    return round_half_up(F.avg(value), decimals)

@@ -42,6 +42,11 @@ def mean_growth(percent_increase: ColumnOrName = "week_pct_increase") -> Column:
     return rounded_mean(finite_or_null(percent_increase))
 
 
+def in_hundreds(count: Column) -> Column:
+    """A count in units of one hundred, to two decimals."""
+    return F.round(count) / 100
+
+
 def mean_in_hundreds(count: ColumnOrName) -> Column:
     """Aggregate: the mean count in units of one hundred, to two decimals. It is not a rate."""
-    return F.round(F.avg(count)) / 100
+    return in_hundreds(F.avg(count))

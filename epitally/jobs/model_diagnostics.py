@@ -2,7 +2,8 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from epitally.execution import cached, concurrently, materialize, small_frame
 from epitally.operators import diagnostics
@@ -27,31 +28,37 @@ def run(
     before writing anything if a model in ``folders`` has no data file, or only empty ones. A model
     whose files hold no usable line is reported with 0 rows.
     """
-    predictions = measurable(read_all_predictions(spark, source, folders))
-    expected = small_frame(spark, [(model,) for model in folders], "model string")
+    predictions = measurable(read_all_predictions(spark, source, folders, probe=False))
     with cached(predictions.select("model", "actual", "prediction")) as rows:
-        measured = diagnostics.model_metrics(rows).join(expected, "model", "full")
-        metrics = diagnostics.flag_best_models(measured.fillna(0, "n_rows"))
+        diagnosis = diagnostics.Diagnosis(rows)
+        metrics = diagnosis.metrics
+        measured = metrics.where(F.col("model").isin(*folders)).select("model").collect()
+        if idle := [model for model in folders if (model,) not in measured]:
+            # Only now is it worth finding out whether these models have any input; if not, this fails.
+            read_all_predictions(spark, source, folders)
+            unmeasured = small_frame(spark, [(model, 0) for model in idle], "model string, n_rows long")
+            metrics = metrics.unionByName(unmeasured, allowMissingColumns=True)
+        winners = diagnostics.best_models(metrics).first()
         outputs = [
-            lambda: _write_summary(rows, metrics, output),
-            lambda: write_csv(diagnostics.scatter_sample(rows), child(output, SCATTER_FOLDER)),
-            lambda: write_csv(diagnostics.residual_histogram(rows), child(output, DENSITY_FOLDER)),
-            lambda: write_model_report(metrics, output),
+            lambda: _write_summary(diagnostics.flag_best_models(metrics, winners), diagnosis, output),
+            lambda: write_csv(diagnosis.scatter_sample(), child(output, SCATTER_FOLDER)),
+            lambda: write_csv(diagnosis.residual_histogram(), child(output, DENSITY_FOLDER)),
+            lambda: write_model_report(metrics, winners, output),
         ]
         summary, *_ = concurrently(spark, outputs)
     return summary
 
 
-def _write_summary(rows: DataFrame, metrics: DataFrame, output: str) -> DataFrame:
-    medians = diagnostics.residual_summary(rows).select("model", "median_residual")
+def _write_summary(metrics: DataFrame, diagnosis: diagnostics.Diagnosis, output: str) -> DataFrame:
     figures = ["n_rows", "rmse", "r2", "mean_residual", "median_residual", "best_r2", "best_rmse"]
-    summary = materialize(metrics.join(medians, "model", "left").select("model", *figures))
+    summary = metrics.join(diagnosis.medians(), "model", "left").select("model", *figures)
+    summary = materialize(summary)
     write_csv(summary, child(output, METRICS_FOLDER))
     return summary
 
 
-def write_model_report(metrics: DataFrame, output: str) -> DataFrame:
+def write_model_report(metrics: DataFrame, winners: Row, output: str) -> DataFrame:
     """Write the text report on a table of model metrics into ``output``, and return its lines."""
-    lines = materialize(diagnostics.report_lines(metrics))
+    lines = diagnostics.report_lines(metrics, winners)
     write_report(lines, child(output, REPORT_FILE))
     return lines

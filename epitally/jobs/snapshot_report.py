@@ -1,11 +1,11 @@
 """The situation report: who is hit hardest, where cases grow, and how they end."""
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
-from epitally.execution import materialize
+from epitally.execution import small_frame
 from epitally.operators.snapshot import REPORT_COLUMNS, report_facts
 from epitally.sources.snapshots import read_snapshot
 from epitally.storage import child, write_lines
@@ -13,43 +13,46 @@ from epitally.storage import child, write_lines
 REPORT_FILE = "snapshot_report.txt"
 
 _RULE = "=" * 60
-_SECTIONS = {
-    "Leaders": (
-        ("most_confirmed", "Most cases", "{name} ({value:.0f} cases)"),
-        ("most_deaths", "Most deaths", "{name} ({value:.0f} deaths)"),
-        ("highest_fatality_rate", "Highest fatality rate", "{name} ({value:.2f}%)"),
-    ),
-    "Weekly trend": (
-        ("total_week_change", "New cases in the last week", "{value:.0f}"),
-        ("largest_week_change", "Largest rise", "{name} ({value:.0f} new cases)"),
-        ("mean_week_pct_increase", "Mean increase", "{value:.2f}%"),
-        ("top_region", "Top region", "{place}. {name} ({value:.0f} new cases)"),
-    ),
-    "Deaths and recoveries": (
-        ("mean_deaths_in_hundreds", "Mean deaths per country, in hundreds", "{value:.2f}"),
-        ("mean_recovered_in_hundreds", "Mean recoveries per country, in hundreds", "{value:.2f}"),
-        ("mean_fatality_rate", "Mean fatality rate", "{value:.2f}%"),
-        ("mean_recovery_rate", "Mean recovery rate", "{value:.2f}%"),
-        ("highest_fatality_rate", "Highest fatality rate", "{name} ({value:.2f}%)"),
-        ("highest_recovery_rate", "Highest recovery rate", "{name} ({value:.2f}%)"),
-    ),
-}
-
-
-def run(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Write the report on the snapshot at ``source`` into ``output``, and return its facts."""
-    facts = materialize(report_facts(read_snapshot(spark, source, REPORT_COLUMNS)))
-    printed = facts.withColumn("value", F.round("value", 2)).fillna("(unnamed)", "name").collect()
-    write_lines(spark, child(output, REPORT_FILE), _lines(printed))
-    return facts
+_UNKNOWN = "n/a"
+
+
+class SnapshotReport(NamedTuple):
+    """The facts as ``fact``, ``place``, ``name`` and ``value``, and the lines that were written."""
+
+    facts: DataFrame
+    lines: list[str]
+
+
+def run(spark: SparkSession, source: str, output: str) -> SnapshotReport:
+    """Write the report on the snapshot at ``source`` into ``output``."""
+    facts = report_facts(read_snapshot(spark, source, REPORT_COLUMNS)).collect()
+    lines = list(_lines(facts))
+    write_lines(spark, child(output, REPORT_FILE), lines)
+    rows = [(row.fact, row.place, row.name, row.value) for row in facts]
+    schema = "fact string, place int, name string, value double"
+    return SnapshotReport(small_frame(spark, rows, schema), lines)
 
 
 def _lines(facts: Sequence[Row]) -> Iterator[str]:
-    yield "CASE SNAPSHOT REPORT"
-    for heading, entries in _SECTIONS.items():
-        yield from (_RULE, heading)
-        for fact, label, template in entries:
-            rows = sorted((row for row in facts if row.fact == fact), key=lambda row: row.place)
-            for text in [template.format(**row.asDict()) for row in rows] or ["n/a"]:
-                yield f"  {label}: {text}"
+    def told(fact: str, form: str) -> list[str]:
+        rows = sorted((row for row in facts if row.fact == fact), key=lambda row: row.place)
+        names = (_UNKNOWN if row.name is None else row.name for row in rows)
+        return [form.format(name=name, value=row.printed) for name, row in zip(names, rows)]
+
+    def line(label: str, fact: str, form: str = "{value}") -> str:
+        return f"{label}: {next(iter(told(fact, form)), _UNKNOWN)}"
+
+    fatality = line("Highest fatality", "highest_fatality_rate", "{name} ({value}%)")
+    yield from ("Data Analysis Report", _RULE)
+    yield line("Most confirmed", "most_confirmed", "{name} ({value} cases)")
+    yield line("Most deaths", "most_deaths", "{name} ({value} deaths)")
+    yield from (fatality, _RULE)
+    yield line("Weekly change", "total_week_change")
+    yield line("Largest change", "largest_week_change", "{name} ({value})")
+    yield line("Mean increase", "mean_week_pct_increase", "{value}%")
+    yield from ("Top regions:", *told("top_region", "{name}: {value}"), _RULE)
+    yield line("Mean deaths/100", "mean_deaths_in_hundreds")
+    yield line("Mean recovered/100", "mean_recovered_in_hundreds")
+    yield fatality
+    yield line("Highest recovery", "highest_recovery_rate", "{name} ({value}%)")
     yield _RULE

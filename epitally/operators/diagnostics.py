@@ -2,18 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from epitally.execution import materialize
+from epitally.execution import for_sketching, materialize
 from epitally.functions import errors
 from epitally.functions.columns import ColumnOrName, named
-from epitally.functions.numeric import without_noise
-from epitally.operators.histograms import DEFAULT_BINS, histogram
+from epitally.functions.numeric import same_values
+from epitally.operators.histograms import DEFAULT_BINS, count_in_bins, histogram, value_range
+from epitally.operators.lookup import Lookup
 from epitally.operators.predictions import MODEL_ORDER, measurable, model_order, with_errors
-from epitally.operators.quantiles import approx_quantiles, mean_and_median
-from epitally.operators.ranking import number_rows
-from epitally.operators.sampling import DEFAULT_SEED, sample_per_group
+from epitally.operators.quantiles import approx_quantiles, mean_and_median, middle_range
+from epitally.operators.sampling import DEFAULT_SEED, lowest_tickets, sample_per_group, with_tickets
 
 BY_MODEL = ("model",)
 SCATTER_POINTS = 500
@@ -22,8 +22,10 @@ _REPORT_WIDTH = 50
 _UNDEFINED = "n/a"
 
 
-def model_metrics(predictions: DataFrame, by: Sequence[ColumnOrName] = BY_MODEL) -> DataFrame:
-    """All accuracy figures of all groups from one pass. Works on streams too."""
+def model_metrics(
+    predictions: DataFrame, by: Sequence[ColumnOrName] = BY_MODEL, also: Sequence[Column] = ()
+) -> DataFrame:
+    """All accuracy figures of all groups, and any aggregates in ``also``. Works on streams too."""
     figures = named(
         n_rows=F.count("*"),
         rmse=errors.rmse(),
@@ -31,36 +33,50 @@ def model_metrics(predictions: DataFrame, by: Sequence[ColumnOrName] = BY_MODEL)
         mean_residual=F.avg(errors.residual()),
         mean_abs_error=F.avg(errors.absolute_error()),
     )
-    return measurable(predictions).groupBy(*by).agg(*figures)
+    return measurable(predictions).groupBy(*by).agg(*figures, *also)
+
+
+def comparable_metrics(
+    predictions: DataFrame, within: Sequence[str] = (), also: Sequence[Column] = ()
+) -> DataFrame:
+    """:func:`model_metrics` that can be compared to the last digit, overall or ``within`` groups.
+
+    A sum's last digits depend on the order of its rows. So models that made the same errors are
+    recognised by a checksum and given the same figures; any other difference decides, however small.
+    """
+    checksums = named(errors=same_values(errors.absolute_error()), actuals=same_values("actual"))
+    metrics = model_metrics(predictions, [*within, "model"], [*also, *checksums])
+    shared = {
+        "rmse": F.min("rmse").over(Window.partitionBy(*within, "errors")),
+        "r2": F.max("r2").over(Window.partitionBy(*within, "errors", "actuals")),
+    }
+    return metrics.withColumns(shared).drop("errors", "actuals")
 
 
 def _model_with_lowest(score: Column, order: Sequence[str] = MODEL_ORDER) -> Column:
-    standing = F.struct(without_noise(score), model_order(order))
+    standing = F.struct(score, model_order(order))
     return F.min_by("model", F.when(score.isNotNull(), standing))
 
 
 def best_models(metrics: DataFrame, order: Sequence[str] = MODEL_ORDER) -> DataFrame:
     """One row naming the models with the highest R2 and the lowest RMSE; ties go by ``order``."""
     return metrics.agg(
-        _model_with_lowest(1 - F.col("r2"), order).alias("best_r2"),
+        _model_with_lowest(-F.col("r2"), order).alias("best_r2"),
         _model_with_lowest(F.col("rmse"), order).alias("best_rmse"),
     )
 
 
-def flag_best_models(metrics: DataFrame) -> DataFrame:
-    """Add the flags ``best_r2`` and ``best_rmse`` to a table with one row per model."""
-    metrics = materialize(metrics)
-    winners = best_models(metrics)
-    names = winners.select(F.struct("*")).scalar()
+def flag_best_models(metrics: DataFrame, winners: Row) -> DataFrame:
+    """Add the flags ``best_r2`` and ``best_rmse``, given the row of :func:`best_models`."""
     return metrics.withColumns(
-        {flag: F.col("model").eqNullSafe(names[flag]) for flag in winners.columns}
+        {flag: F.col("model").eqNullSafe(model) for flag, model in winners.asDict().items()}
     )
 
 
 def best_model_per_group(predictions: DataFrame, by: str) -> DataFrame:
     """Every model's metrics within every group, with ``is_best`` on the group's lowest RMSE."""
     winner = _model_with_lowest(F.col("rmse")).over(Window.partitionBy(by))
-    return model_metrics(predictions, [by, "model"]).withColumn("is_best", F.col("model") == winner)
+    return comparable_metrics(predictions, [by]).withColumn("is_best", F.col("model") == winner)
 
 
 def residual_summary(predictions: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
@@ -95,7 +111,10 @@ def scatter_sample(
 
     ``sample_rmse``, ``sample_r2`` and ``line_end`` describe the drawn points alone.
     """
-    drawn = sample_per_group(measurable(predictions), by, n, seed)
+    return _captioned(sample_per_group(measurable(predictions), by, n, seed), by)
+
+
+def _captioned(drawn: DataFrame, by: Sequence[str]) -> DataFrame:
     points = F.collect_list(F.struct(*drawn.drop(*by).columns))
     captions = {
         "sample_rmse": errors.rmse(),
@@ -106,8 +125,30 @@ def scatter_sample(
     return samples.select(*by, F.inline("points"), *captions)
 
 
-def report_lines(metrics: DataFrame) -> DataFrame:
-    """The performance report as ``line_no`` and ``line``, from one row of metrics per model."""
+class Diagnosis:
+    """All diagnostics of a set of models, sharing the first pass over their rows."""
+
+    def __init__(self, predictions: DataFrame):
+        self._rows = with_errors(measurable(predictions).select("model", "actual", "prediction"))
+        ranges = [middle_range("residual"), value_range("residual")]
+        profile = materialize(comparable_metrics(for_sketching(self._rows), also=ranges))
+        self._profile = Lookup(profile.select("model", "n_rows", "middle", "range"), BY_MODEL)
+        self.metrics = profile.drop("middle", "range")
+
+    def medians(self) -> DataFrame:
+        summary = mean_and_median(self._rows, BY_MODEL, "residual", self._profile)
+        return summary.select("model", F.col("median").alias("median_residual"))
+
+    def scatter_sample(self, n: int = SCATTER_POINTS, seed: int = DEFAULT_SEED) -> DataFrame:
+        drawn = lowest_tickets(self._profile.join(with_tickets(self._rows, seed)), BY_MODEL, n)
+        return _captioned(drawn.select("model", "actual", "prediction", "n_rows", "draw"), BY_MODEL)
+
+    def residual_histogram(self, bins: int = DEFAULT_BINS) -> DataFrame:
+        return count_in_bins(self._profile.join(self._rows), BY_MODEL, "residual", bins)
+
+
+def report_lines(metrics: DataFrame, winners: Row) -> DataFrame:
+    """Each ``line`` of the performance report and a ``position`` to sort it by."""
 
     def labelled(label: str, text: Column) -> Column:
         return F.concat(F.lit(f"{label}: "), F.coalesce(text, F.lit(_UNDEFINED)))
@@ -125,22 +166,14 @@ def report_lines(metrics: DataFrame) -> DataFrame:
         F.lit(""),
     ]
     verdict = [
-        labelled("Highest R2", F.col("best_r2")),
-        labelled("Lowest RMSE", F.col("best_rmse")),
+        labelled("Highest R2", F.lit(winners.best_r2)),
+        labelled("Lowest RMSE", F.lit(winners.best_rmse)),
     ]
 
-    def paragraph(rows: DataFrame, lines_before: Column, lines: list[Column]) -> DataFrame:
-        numbered = rows.select(
-            lines_before.alias("before"), F.posexplode(F.array(*lines)).alias("offset", "line")
-        )
-        line_no = (F.col("before") + F.col("offset") + 1).cast("int")
-        return numbered.select(line_no.alias("line_no"), "line")
-
-    metrics = materialize(metrics.select("model", "rmse", "r2"))
-    entries = number_rows(metrics, [model_order()], "position")
-    winners, n_models = best_models(metrics), metrics.agg(F.count("*")).scalar()
-    return (
-        paragraph(winners, F.lit(0), title)
-        .union(paragraph(entries, len(title) + (F.col("position") - 1) * len(entry), entry))
-        .union(paragraph(winners, len(title) + n_models * len(entry), verdict))
-    )
+    def paragraph(rows: DataFrame, section: int, lines: list[Column]) -> DataFrame:
+        numbered = rows.select("model", F.posexplode(F.array(*lines)).alias("offset", "line"))
+        position = F.struct(*named(section=F.lit(section), model=model_order(), offset="offset"))
+        return numbered.select(position.alias("position"), "line")
+
+    once = metrics.sparkSession.range(1, numPartitions=1).select(F.lit("").alias("model"))
+    return paragraph(once, 0, title).union(paragraph(metrics, 1, entry)).union(paragraph(once, 2, verdict))

@@ -21,26 +21,38 @@ def histogram(
     A bin holds its lower edge, and the last also its upper one. Empty bins are listed. A group with
     one value only gets a range of width 1 around it.
     """
+    ranges = rows.groupBy(*by).agg(value_range(value))
+    return count_in_bins(join_lookup(rows.select(*by, value), ranges, by), by, value, bins)
+
+
+def value_range(value: str) -> Column:
+    """Aggregate ``range``: what a histogram must know about a group before it can count."""
     padding = F.when(varies(value), 0.0).otherwise(0.5)
-    ranges = rows.groupBy(*by).agg(
-        *named(low=F.min(value) - padding, high=F.max(value) + padding, n_group=F.count("*"))
-    )
-    ranges = ranges.withColumn("width", (F.col("high") - F.col("low")) / bins)
+    figures = named(low=F.min(value) - padding, high=F.max(value) + padding, n_group=F.count("*"))
+    return F.struct(*figures).alias("range")
+
+
+def count_in_bins(
+    rows: DataFrame, by: Sequence[str], value: str, bins: int = DEFAULT_BINS
+) -> DataFrame:
+    """The :func:`histogram` of rows that already carry their group's :func:`value_range`."""
+    group = [*by, "low", "high", "n_group"]
+    width = (F.col("high") - F.col("low")) / bins
 
     def edge(position: Column) -> Column:
-        return F.col("low") + position * F.col("width")
+        return F.col("low") + position * width
 
     # A binary search over the published edges; dividing by the width misplaces values on an edge.
-    binned = join_lookup(rows.select(*by, value), ranges, by).withColumn("bin", F.lit(0))
+    binned = rows.select(*by, value, "range.*").withColumn("bin", F.lit(0))
     for power in reversed(range((bins - 1).bit_length())):
         further = F.col("bin") + 2**power
         reaches = (further < bins) & (F.col(value) >= edge(further))
         binned = binned.withColumn("bin", F.when(reaches, further).otherwise(F.col("bin")))
 
-    filled = binned.groupBy(*ranges.columns, "bin").count()
+    filled = binned.groupBy(*group, "bin").count()
     counts = F.map_from_entries(F.collect_list(F.struct("bin", "count")))
     every_bin = (
-        filled.groupBy(*ranges.columns)
+        filled.groupBy(*group)
         .agg(counts.alias("counts"))
         .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     )
@@ -53,7 +65,7 @@ def histogram(
             bin_low=edge(position),
             bin_high=F.when(position < bins - 1, edge(position + 1)).otherwise(F.col("high")),
             n_rows=n_rows,
-            density=F.try_divide(n_rows, F.col("n_group") * F.col("width")),
+            density=F.try_divide(n_rows, F.col("n_group") * width),
         ),
     )
 

@@ -58,6 +58,20 @@ def preview(predictions: DataFrame, keys: Sequence[str], n: int = 10) -> DataFra
     return predictions.orderBy(*(F.asc_nulls_last(key) for key in keys)).limit(n)
 
 
+def preview_per_model(predictions: DataFrame, key: str = "row_id", n: int = 10) -> DataFrame:
+    """Each model's first ``n`` rows by an integer ``key``. Copies count once."""
+    rows = predictions.withColumn("_earliness", -1 - F.col(key))
+    early = shortlist(rows, ["model"], [key], "_earliness", n).distinct()
+    return top_k_per_group(early, ["model"], [key], n).select(*predictions.columns)
+
+
+def mark_preview(predictions: DataFrame, among: Column, keys: Sequence[str], n: int = 10) -> DataFrame:
+    """Add ``shown``: true for exactly the :func:`preview` of the rows ``among``, even between copies."""
+    rows = materialize(predictions.withColumn("_row", F.monotonically_increasing_id()))
+    shown = [number for (number,) in preview(rows.where(among), keys, n).select("_row").collect()]
+    return rows.withColumn("shown", F.col("_row").isin(shown)).drop("_row")
+
+
 def largest_errors(
     predictions: DataFrame, keys: Sequence[str], k: int = 10, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -3,11 +3,11 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from epitally.execution import for_sketching, materialize
-from epitally.functions.columns import named
+from epitally.functions.columns import ColumnOrName, as_column, named
 from epitally.functions.numeric import clamp
 from epitally.operators.lookup import Lookup
 
@@ -36,69 +36,74 @@ def approx_quantiles(
     )
 
 
-def mean_and_median(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+def mean_and_median(
+    rows: DataFrame, by: Sequence[str], value: str, ranges: Lookup | None = None
+) -> DataFrame:
     """``n_rows``, ``mean`` and exact ``median`` of each group's values, which must be finite.
 
     Spark's own ``median`` gathers a whole group in one task. Here sketches narrow down a range that
     is sure to hold the middle values, some 300 times per pass, until few enough values are left in
     it. Values outside are then moved to its ends, which leaves the median where it was.
+
+    ``ranges`` spares the first pass, if the caller has already aggregated :func:`middle_range`.
     """
     rows = rows.select(*by, F.col(value).cast("double").alias("value"))
-    ranged = rows.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)})
+
+    def narrowed(groups: GroupedData, *known: Column) -> Lookup:
+        return Lookup(materialize(groups.agg(middle_range("value", *known)).select(*by, "middle")), by)
+
+    ranges = ranges or narrowed(for_sketching(rows).groupBy(*by))
     while True:
-        ranges = materialize(_narrower_ranges(ranged, by))
-        ranged = Lookup(ranges, by).join(rows)
-        if ranges.where(F.col("most_inside") > MAX_SORTED_VALUES).isEmpty():
+        ranged = ranges.join(rows).select(*by, "value", "middle.*")
+        if ranges.table.where(F.col("middle.most_inside") > MAX_SORTED_VALUES).isEmpty():
             break
+        ends = F.col("low"), F.col("high")
+        ranges = narrowed(for_sketching(ranged).groupBy(*by, *ends), *ends)
 
     moved = clamp("value", "low", "high").alias("value")
     counts = ranged.groupBy(*by, "n_rows", "mean", moved).agg(F.count("*").alias("copies"))
     reached = F.sum("copies").over(Window.partitionBy(*by).orderBy("value"))
     lower, upper = (
         F.min(F.when(F.col("reached") >= position, F.col("value")))
-        for position in _middle_positions()
+        for position in _middle_positions(F.col("n_rows"))
     )
     groups = counts.withColumn("reached", reached).groupBy(*by, "n_rows", "mean")
     return groups.agg((lower / 2 + upper / 2).alias("median"))
 
 
-def _middle_positions() -> tuple[Column, Column]:
-    half = (F.col("n_rows") + 1) / 2
+def _middle_positions(n_rows: Column) -> tuple[Column, Column]:
+    half = (n_rows + 1) / 2
     return F.floor(half), F.ceil(half)
 
 
 def _quantile_grid(value: Column) -> Column:
-    # One SQL array rather than a thousand literals, each of which would be a call into the JVM.
-    fractions = ", ".join(f"{step / _GRID_STEPS}D" for step in range(_GRID_STEPS + 1))
-    return F.percentile_approx(value, F.expr(f"array({fractions})"), SKETCH_ACCURACY)
-
-
-def _narrower_ranges(ranged: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group, a closer ``low`` and ``high``, and the most values that can lie between them."""
-    value = F.col("value")
-    inside = F.when((value > F.col("low")) & (value < F.col("high")), value)
-    groups = for_sketching(ranged).groupBy(*by, "low", "high").agg(
-        *named(
-            n_rows=F.count("*"),
-            mean=F.avg(value),
-            n_below=F.count_if(value <= F.col("low")),
-            n_inside=F.count(inside),
-            grid=_quantile_grid(inside),
-        )
-    )
+    # One text to parse, since Spark would otherwise analyse a thousand literals again and again.
+    fractions = ",".join(str(step / _GRID_STEPS) for step in range(_GRID_STEPS + 1))
+    grid = F.split(F.lit(fractions), ",").cast("array<double>")
+    return F.percentile_approx(value, grid, SKETCH_ACCURACY)
+
+
+def middle_range(
+    value: ColumnOrName, low: Column | float = -math.inf, high: Column | float = math.inf
+) -> Column:
+    """Aggregate ``middle``: a group's size and mean, and a range closer around its middle values.
+
+    ``most_inside`` is the most values that can lie between the new ``low`` and ``high``.
+    """
+    value, low, high = as_column(value), F.lit(low), F.lit(high)
+    inside = F.when((value > low) & (value < high), value)
+    n_below, n_inside, grid = F.count_if(value <= low), F.count(inside), _quantile_grid(inside)
     lower, upper = (
-        F.try_divide((position - F.col("n_below")) * _GRID_STEPS, "n_inside")
-        for position in _middle_positions()
+        F.try_divide((position - n_below) * _GRID_STEPS, n_inside)
+        for position in _middle_positions(F.count("*"))
     )
     low_step = clamp(F.floor(lower) - _MARGIN_STEPS, F.lit(-1), F.lit(_GRID_STEPS))
     high_step = clamp(F.ceil(upper) + _MARGIN_STEPS, F.lit(0), F.lit(_GRID_STEPS + 1))
-    return groups.select(
-        *by,
-        "n_rows",
-        "mean",
-        *named(
-            low=F.coalesce(F.get("grid", low_step.cast("int")), "low"),
-            high=F.coalesce(F.get("grid", high_step.cast("int")), "high"),
-            most_inside=F.col("n_inside") * (high_step - low_step + 1) / _GRID_STEPS,
-        ),
+    figures = named(
+        n_rows=F.count("*"),
+        mean=F.avg(value),
+        low=F.coalesce(F.get(grid, low_step.cast("int")), low),
+        high=F.coalesce(F.get(grid, high_step.cast("int")), high),
+        most_inside=n_inside * (high_step - low_step + 1) / _GRID_STEPS,
     )
+    return F.struct(*figures).alias("middle")

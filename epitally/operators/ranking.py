@@ -28,10 +28,9 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 def leader(name: ColumnOrName, value: ColumnOrName) -> Column:
     """Aggregate: the highest finite ``value`` and its ``name``. The smallest name wins a tie."""
     name, value = as_column(name), as_column(value)
-    shown = value.cast("double")
     # The second key orders integers that are too large for a double, and cannot overflow.
-    falling = F.struct(-shown, -1 - value)
-    entry = F.struct(*named(order=falling, unnamed=name.isNull(), name=name, value=shown))
+    falling = F.struct(-value.cast("double"), -1 - value)
+    entry = F.struct(*named(order=falling, unnamed=name.isNull(), name=name, value=value))
     return F.min(F.when(is_finite(value), entry))
 
 

@@ -77,8 +77,16 @@ def sample_per_group(
     The ``n`` lowest random tickets win. Only tickets low enough for about ``2n + 200`` rows of the
     group are ranked at all; the odds that fewer than ``n`` are that low are below 1 in 10**40.
     """
-    ticket = F.rand(seed) if key is None else draw(key, seed, "sample")
     sizes = rows.groupBy(*by).agg(F.count("*").alias("n_rows"))
-    sized = join_lookup(rows.withColumn("_ticket", ticket), sizes, by)
+    return lowest_tickets(join_lookup(with_tickets(rows, seed, key), sizes, by), by, n)
+
+
+def with_tickets(rows: DataFrame, seed: int = DEFAULT_SEED, key: str | None = None) -> DataFrame:
+    """Give each row a random ticket. Do so before any shuffle, so that a retry draws the same."""
+    return rows.withColumn("_ticket", F.rand(seed) if key is None else draw(key, seed, "sample"))
+
+
+def lowest_tickets(sized: DataFrame, by: Sequence[str], n: int) -> DataFrame:
+    """:func:`sample_per_group` for rows that already carry a ticket and their group's ``n_rows``."""
     hopeful = sized.where(F.col("_ticket") < (2 * n + 200) / F.col("n_rows"))
     return top_k_per_group(hopeful, by, ["_ticket"], n, "draw").drop("_ticket")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from epitally.execution import materialize
 from epitally.functions import rates
 from epitally.functions.columns import named
-from epitally.functions.numeric import finite_or_null, is_finite, rounded_mean
+from epitally.functions.numeric import finite_or_null, is_finite, round_half_up, rounded_mean
 from epitally.operators.ranking import leader, number_rows, shortlist, top_k, top_k_per_group
-from epitally.operators.scopes import by_group_and_world
+from epitally.operators.scopes import WORLD, by_group_and_world
 
 METRICS = ("confirmed", "deaths", "recovered", "week_change", "fatality_rate", "recovery_rate")
 
@@ -25,6 +25,14 @@ REPORT_COLUMNS = (
     "week_pct_increase",
 )
 
+_COUNTED_FACTS = (
+    "most_confirmed",
+    "most_deaths",
+    "largest_week_change",
+    "total_week_change",
+    "top_region",
+)
+
 # Published figures have two decimals, so they may be this far from the exact ones.
 ROUNDING_TOLERANCE = 0.0051
 
@@ -154,8 +162,9 @@ def stale_figures(snapshot: DataFrame, tolerance: float = ROUNDING_TOLERANCE) ->
 def report_facts(snapshot: DataFrame, n_regions: int = 3) -> DataFrame:
     """The facts of the snapshot report as ``fact``, ``place``, ``name`` and ``value``.
 
-    A single rollup gives the world's figures and the regions' totals, so the input is read once. A
-    fact without any usable value is left out.
+    ``printed`` is the value as text: counts in full, and all else rounded half up to two decimals.
+    The input is read once, into sums per region, and those few rows are folded into the world's.
+    A fact without any usable value is left out.
     """
     leading = {
         "most_confirmed": leader("country", "confirmed"),
@@ -164,23 +173,36 @@ def report_facts(snapshot: DataFrame, n_regions: int = 3) -> DataFrame:
         "highest_fatality_rate": leader("country", rates.fatality_rate()),
         "highest_recovery_rate": leader("country", rates.recovery_rate()),
     }
-    overall = {
-        "total_week_change": rates.total_change(),
-        "mean_week_pct_increase": rates.mean_growth(),
-        "mean_deaths_in_hundreds": rates.mean_in_hundreds("deaths"),
-        "mean_recovered_in_hundreds": rates.mean_in_hundreds("recovered"),
-        "mean_fatality_rate": rounded_mean(rates.fatality_rate()),
-        "mean_recovery_rate": rounded_mean(rates.recovery_rate()),
+    averaged = {
+        "mean_week_pct_increase": (finite_or_null("week_pct_increase"), round_half_up),
+        "mean_deaths_in_hundreds": (F.col("deaths"), rates.in_hundreds),
+        "mean_recovered_in_hundreds": (F.col("recovered"), rates.in_hundreds),
+        "mean_fatality_rate": (rates.fatality_rate(), round_half_up),
+        "mean_recovery_rate": (rates.recovery_rate(), round_half_up),
+    }
+    parts = {
+        name: F.struct(*named(total=F.sum(value.cast("double")), count=F.count(value)))
+        for name, (value, _) in averaged.items()
+    }
+    regions = snapshot.groupBy("who_region").agg(
+        *named(total_week_change=rates.total_change(), **leading, **parts)
+    )
+    overall = {"total_week_change": F.sum("total_week_change")} | {
+        name: finish(F.try_divide(F.sum(f"{name}.total"), F.sum(f"{name}.count")))
+        for name, (_, finish) in averaged.items()
     }
-    groups = snapshot.rollup("who_region").agg(
-        *named(is_world=F.grouping("who_region") == 1, **leading, **overall)
+    groups = by_group_and_world(regions, "who_region", "region").agg(
+        *named(**{name: F.min(name) for name in leading}, **overall)
     )
+    groups = groups.withColumn("is_world", F.col("scope") == WORLD)
     world_then_regions = [F.desc("is_world"), *_fastest_growing_first("who_region")]
     chosen = top_k(groups, world_then_regions, 1 + n_regions, "position")
 
     def fact(label: str, place: Column, name: Column, value: Column) -> Column:
-        fields = named(fact=F.lit(label), place=place, name=name, value=value.cast("double"))
-        return F.struct(*fields)
+        is_count = label in _COUNTED_FACTS
+        printed = value.cast("string") if is_count else F.format_string("%.2f", F.round(value, 2))
+        figures = named(value=value.cast("double"), printed=printed)
+        return F.struct(*named(fact=F.lit(label), place=place, name=name), *figures)
 
     first, nobody = F.lit(1), F.lit(None).cast("string")
     world_facts = [fact(key, first, F.col(key)["name"], F.col(key)["value"]) for key in leading]

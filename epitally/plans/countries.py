@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitally.execution import small_frame
 from epitally.jobs import snapshot_report as report_job
 from epitally.operators import snapshot
 from epitally.sources.tables import read_table, table_path
@@ -16,10 +17,17 @@ def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the situation report from the snapshot's CSV files, and list its headline facts."""
     source = table_path(data_dir, "snapshot_files")
-    facts = report_job.run(spark, source, scratch_dir(spark, "snapshot_report"))
+    facts = report_job.run(spark, source, scratch_dir(spark, "snapshot_report")).facts
     return facts.where(~F.col("fact").isin("mean_fatality_rate", "mean_recovery_rate"))
 
 
+def snapshot_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the situation report on the typed snapshot as a text file, and return its lines."""
+    source = table_path(data_dir, "country_totals")
+    lines = report_job.run(spark, source, scratch_dir(spark, "snapshot_report")).lines
+    return small_frame(spark, enumerate(lines, 1), "line_no int, line string")
+
+
 def country_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot row with its fatality and recovery rate."""
     counts = ["country", "who_region", "confirmed", "deaths", "recovered"]

@@ -12,8 +12,7 @@ _METRIC_VALUES = f"""(
     ON confirmed, deaths, recovered, week_change, fatality_rate, recovery_rate
     INTO NAME metric VALUE value)"""
 
-SNAPSHOT_REPORT = f"""
-WITH snapshot AS MATERIALIZED ({SNAPSHOT_CSV_LOAD}),
+_FACTS_OF_SNAPSHOT = f"""
 entries AS (
     SELECT unnest(['most_confirmed', 'most_deaths', 'largest_week_change',
                    'highest_fatality_rate', 'highest_recovery_rate']) AS fact,
@@ -37,6 +36,35 @@ FROM entries WHERE isfinite(value)
 QUALIFY place <= CASE WHEN fact = 'top_region' THEN 3 ELSE 1 END
 """
 
+SNAPSHOT_REPORT = f"WITH snapshot AS MATERIALIZED ({SNAPSHOT_CSV_LOAD}), {_FACTS_OF_SNAPSHOT}"
+
+SNAPSHOT_REPORT_TEXT = f"""
+WITH facts AS (WITH snapshot AS (FROM country_totals), {_FACTS_OF_SNAPSHOT}),
+layout(position, label, fact, form) AS (VALUES
+    (1, 'Data Analysis Report', NULL, NULL),
+    (2, repeat('=', 60), NULL, NULL),
+    (3, 'Most confirmed: ', 'most_confirmed', '{{0}} ({{1}} cases)'),
+    (4, 'Most deaths: ', 'most_deaths', '{{0}} ({{1}} deaths)'),
+    (5, 'Highest fatality: ', 'highest_fatality_rate', '{{0}} ({{2}}%)'),
+    (6, repeat('=', 60), NULL, NULL),
+    (7, 'Weekly change: ', 'total_week_change', '{{1}}'),
+    (8, 'Largest change: ', 'largest_week_change', '{{0}} ({{1}})'),
+    (9, 'Mean increase: ', 'mean_week_pct_increase', '{{2}}%'),
+    (10, 'Top regions:', NULL, NULL),
+    (11, '', 'top_region', '{{0}}: {{1}}'),
+    (12, repeat('=', 60), NULL, NULL),
+    (13, 'Mean deaths/100: ', 'mean_deaths_in_hundreds', '{{2}}'),
+    (14, 'Mean recovered/100: ', 'mean_recovered_in_hundreds', '{{2}}'),
+    (15, 'Highest fatality: ', 'highest_fatality_rate', '{{0}} ({{2}}%)'),
+    (16, 'Highest recovery: ', 'highest_recovery_rate', '{{0}} ({{2}}%)'),
+    (17, repeat('=', 60), NULL, NULL))
+SELECT row_number() OVER (ORDER BY position, place)::INTEGER AS line_no,
+       label || CASE WHEN fact IS NULL THEN '' WHEN value IS NULL THEN 'n/a'
+                     ELSE format(form, coalesce(name, 'n/a'), value::HUGEINT::VARCHAR,
+                                 printf('%.2f', {two_decimals("value")})) END AS line
+FROM layout LEFT JOIN facts USING (fact) WHERE label <> '' OR value IS NOT NULL
+"""
+
 COUNTRY_RATES = f"""
 SELECT country, who_region, confirmed, deaths, recovered,
        {FATALITY_RATE} AS fatality_rate, {RECOVERY_RATE} AS recovery_rate

@@ -1,7 +1,9 @@
 """Queries that assess models by their scored rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from epitally.execution import materialize
 from epitally.functions.errors import magnitude_band
 from epitally.jobs import model_diagnostics
 from epitally.operators import diagnostics, predictions
@@ -22,16 +24,28 @@ def diagnose_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_diagnostics.run(spark, source, scratch_dir(spark, "model_diagnostics"))
 
 
+def _metrics_and_winners(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Row]:
+    metrics = diagnostics.comparable_metrics(_scored(spark, data_dir))
+    metrics = materialize(metrics.select("model", "n_rows", "rmse", "r2"))
+    return metrics, diagnostics.best_models(metrics).first()
+
+
 def model_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the model performance report as a text file, and return its lines."""
-    metrics = diagnostics.model_metrics(_scored(spark, data_dir))
-    return model_diagnostics.write_model_report(metrics, scratch_dir(spark, "model_report"))
+    output = scratch_dir(spark, "model_report")
+    lines = model_diagnostics.write_model_report(*_metrics_and_winners(spark, data_dir), output)
+    return number_rows(lines, ["position"], "line_no").select(F.col("line_no").cast("int"), "line")
 
 
 def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's RMSE and R2, with the winner by each flagged."""
-    metrics = diagnostics.model_metrics(_scored(spark, data_dir))
-    return diagnostics.flag_best_models(metrics.select("model", "n_rows", "rmse", "r2"))
+    return diagnostics.flag_best_models(*_metrics_and_winners(spark, data_dir))
+
+
+def prediction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's first ten usable predictions with their places, to look over by eye."""
+    rows = _scored(spark, data_dir).select("model", "row_id", *AREA, "actual", "prediction")
+    return predictions.preview_per_model(predictions.measurable(rows))
 
 
 def residual_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,11 @@ FROM (
     FROM ({MODEL_METRICS}))
 """
 
+PREDICTION_PREVIEW = f"""
+SELECT * FROM (SELECT DISTINCT model, row_id, state, county, actual, prediction FROM {MEASURABLE})
+QUALIFY row_number() OVER (PARTITION BY model ORDER BY row_id) <= 10
+"""
+
 RESIDUAL_SUMMARY = f"""
 SELECT model, count(*) AS n_rows, avg(residual) AS mean_residual,
        median(residual) AS median_residual

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.execution import materialize, small_frame
-from epitally.jobs import hotspot_model, model_comparison, model_study, state_model
+from epitally.jobs import cleaned_models, hotspot_model, model_comparison, model_study, state_model
 from epitally.models import comparison, state_forest
 from epitally.models.chain import ModelChain
 from epitally.models.hotspot import HotspotSettings, fit_hotspot_model
@@ -104,6 +104,12 @@ def _importances(train: DataFrame, features: Sequence[str], model: ModelChain) -
     )
 
 
+def clean_then_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the county CSV files into one folder, and score it with both models trained from it."""
+    source, output = table_path(data_dir, "county_files"), scratch_dir(spark, "cleaned_models")
+    return cleaned_models.run(spark, source, output, state_forest.WITH_LEAKED_LABEL).predictions()
+
+
 def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the hotspot model, load it, and estimate the cases of reports that give none."""
     model_dir = scratch_dir(spark, "hotspot_model")

@@ -6,6 +6,6 @@ from epitally.storage import write_lines
 
 
 def write_report(lines: DataFrame, path: str) -> None:
-    """Replace one UTF-8 text file with the ``line`` column in the order of ``line_no``."""
-    ordered = lines.orderBy("line_no").select("line")
+    """Replace one UTF-8 text file with the ``line`` column in the order of ``position``."""
+    ordered = lines.orderBy("position").select("line")
     write_lines(lines.sparkSession, path, (row.line for row in ordered.toLocalIterator()))

@@ -198,8 +198,9 @@ def test_models_with_the_same_rows_tie_in_any_order_of_rows(spark):
     models = ["A", "B", "C", "D", "E", "Cross Validation", "Random Forest"]
     values = [(model, *pair) for model in models for pair in chance.sample(pairs, len(pairs))]
     rows = small_frame(spark, values, "model string, actual double, prediction double")
-    metrics = diagnostics.model_metrics(rows)
-    assert metrics.select("r2").distinct().count() > 1
+    assert diagnostics.model_metrics(rows).select("r2").distinct().count() > 1
+    metrics = diagnostics.comparable_metrics(rows)
+    assert metrics.select("rmse", "r2").distinct().count() == 1
     assert_rows(diagnostics.best_models(metrics), [("Random Forest", "Random Forest")])
     assert_rows(diagnostics.best_models(metrics, ["E"]), [("E", "E")])
 

@@ -9,30 +9,26 @@ from epitally.plans.shared_sql import COMPARISON_ROWS
 from epitally.sources.predictions import MissingPredictionsError
 from tests import made_up
 from tests.made_up import PREDICTION_HEADER, SNAPSHOT_HEADER
-from tests.support import Stop, assert_rows, fetch, stop_at_call, write_file
+from tests.support import Stop, assert_rows, fetch, replace_with_equal_size, stop_at_call, write_file
 
 SNAPSHOT_REPORT = """\
-CASE SNAPSHOT REPORT
+Data Analysis Report
 ============================================================
-Leaders
-  Most cases: Bel, Upper (800 cases)
-  Most deaths: Côte 𠮷 (2 deaths)
-  Highest fatality rate: Côte 𠮷 (66.67%)
+Most confirmed: Bel, Upper (9007199254740993 cases)
+Most deaths: Côte 𠮷 (2 deaths)
+Highest fatality: Côte 𠮷 (66.67%)
 ============================================================
-Weekly trend
-  New cases in the last week: 97
-  Largest rise: Bel, Upper (100 new cases)
-  Mean increase: 14.29%
-  Top region: 1. North (100 new cases)
-  Top region: 2. (unnamed) (-3 new cases)
+Weekly change: 97
+Largest change: Bel, Upper (100)
+Mean increase: 14.29%
+Top regions:
+North: 100
+n/a: -3
 ============================================================
-Deaths and recoveries
-  Mean deaths per country, in hundreds: 0.02
-  Mean recoveries per country, in hundreds: n/a
-  Mean fatality rate: 33.40%
-  Mean recovery rate: n/a
-  Highest fatality rate: Côte 𠮷 (66.67%)
-  Highest recovery rate: n/a
+Mean deaths/100: 0.02
+Mean recovered/100: n/a
+Highest fatality: Côte 𠮷 (66.67%)
+Highest recovery: n/a
 ============================================================
 """
 
@@ -65,13 +61,16 @@ def read_folder(folder):
 
 
 def test_the_snapshot_report_replaces_the_earlier_one(spark, tmp_path):
-    # Made-up countries, with one line cut short and one value unreadable on purpose.
+    # Made-up countries, with a short line, a wide one, an unreadable value and a cut-off delivery.
     lines = [
-        '"Bel, Upper",800,1,,,,,,,,,700,100,14.29,North',
+        '"Bel, Upper",9007199254740993,1,,,,,,,,,700,100,14.29,North',
         "Côte 𠮷,3,2,n/a,,,,,,,,6,-3,inf,",
         "X,9",
+        "," * 30_000,
     ]
-    source = write_file(tmp_path / "snapshot.csv", SNAPSHOT_HEADER, *lines)
+    write_file(tmp_path / "in" / "snapshot.csv", SNAPSHOT_HEADER, *lines)
+    write_file(tmp_path / "in" / "cut.csv", SNAPSHOT_HEADER[:20])
+    source = str(tmp_path / "in")
     report = tmp_path / "out" / snapshot_report.REPORT_FILE
     write_file(report, "an earlier report " * 500)
     for _ in range(2):
@@ -83,6 +82,7 @@ def test_diagnostics_write_the_report_and_the_chart_tables(spark, tmp_path):
     write_file(tmp_path / "predictions_lr" / "a.csv", PREDICTION_HEADER, "0,2", "4,2")
     write_file(tmp_path / "predictions_rf" / "a.csv", PREDICTION_HEADER, "0,1", "4,5")
     write_file(tmp_path / "predictions_cv" / "a.csv", PREDICTION_HEADER, "4,4.5", "0,NaN")
+    made_up.write_part(tmp_path, "county_daily", [made_up.report(1)], 0)
     output = tmp_path / "out"
     summary = model_diagnostics.run(spark, str(tmp_path), str(output))
 
@@ -136,7 +136,8 @@ class TestRestart:
     def run_study(self, spark, tmp_path):
         """Runs the study, which has exported once and then crashed on reaching diagnostics."""
         reports = [made_up.report(n, deaths=n, confirmed=30 * n) for n in range(60)]
-        source = made_up.write_part(tmp_path, "county_daily", reports, 0)
+        source = made_up.write_part(tmp_path, "county_daily", reports[:-1], 0)
+        made_up.write_part(tmp_path, "county_daily", [made_up.report(59)], 9)
 
         def run():
             return model_study.run(spark, source, str(tmp_path / "out"))
@@ -155,6 +156,12 @@ class TestRestart:
         with stop_at_call(model_comparison, "run", 1), pytest.raises(Stop):
             run_study()
 
+    def test_a_replaced_file_of_equal_size_is_trained_on(self, run_study, tmp_path):
+        file = tmp_path / "county_daily.parquet" / "part-9.parquet"
+        replace_with_equal_size(file, "county_daily", [made_up.report(59, confirmed=200)])
+        with stop_at_call(model_comparison, "run", 1), pytest.raises(Stop):
+            run_study()
+
     def test_new_input_is_trained_on(self, run_study, tmp_path):
         made_up.write_part(tmp_path, "county_daily", [made_up.report(99)], 1)
         assert_rows(run_study().select("n_kept"), [(61,)] * 3)

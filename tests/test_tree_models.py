@@ -1,6 +1,8 @@
 """The model jobs: bookkeeping against brute force, and skill on held-out rows."""
 
 import json
+import re
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -10,19 +12,19 @@ from pyspark.sql import functions as F
 
 from epitally.execution import small_frame
 from epitally.functions.errors import r2
-from epitally.jobs import hotspot_model, model_comparison
+from epitally.jobs import cleaned_models, hotspot_model, model_comparison
 from epitally.models import comparison, state_forest
-from epitally.models.binning import fit_bins
 from epitally.models.chain import ModelChain
 from epitally.models.features import LabelLeakError, assemble
 from epitally.models.hotspot import HotspotSettings, fit_hotspot_model
-from epitally.models.trees import fit_boosted, fit_forest
+from epitally.models.trees import TreeModel, fit_boosted, fit_forest
 from epitally.operators.cleaning import LINEAR_RULE
 from epitally.operators.places import state_features
 from epitally.operators.predictions import MODEL_CODES
 from epitally.operators.sampling import split
 from epitally.plans import training
 from epitally.plans.features_sql import STATE_FEATURES
+from epitally.plans.files_sql import COUNTY_CSV_LOAD
 from epitally.plans.shared_sql import COMPARISON_ROWS, HOTSPOT_ROWS
 from epitally.sources.tables import read_table, table_path
 from tests import made_up
@@ -137,11 +139,11 @@ def test_a_states_prediction_ignores_its_own_label_and_the_layout(spark, tiny_di
     assert changed.label == 1e9 and changed.prediction == unnamed_state(states).prediction
 
 
-def test_a_lone_state_is_never_held_out(spark):
+def test_a_lone_state_keeps_the_side_it_drew(spark):
     names = spark.range(30).select(F.col("id").cast("string").alias("state"))
     unlucky = split(names, key="state")[1].first().state
     states = state_features(frame(spark, "county_daily", [made_up.report(1, state=unlucky)]))
-    expected = (unlucky, 100.0, "train", 100.0, 0.0, None, None, None)
+    expected = (unlucky, 100.0, "test", None, None, None, None, None)
     assert_rows(state_forest.hold_out_states(states), [expected])
 
 
@@ -157,8 +159,7 @@ def test_a_lone_state_gets_no_held_out_prediction(spark):
     assert_rows(result, [("North", 100.0, None, None)])
 
 
-@pytest.mark.usefixtures("nothing_is_small")
-def test_boosting_on_cells_is_boosting_on_their_rows(spark):
+def test_boosting_gives_what_plain_mllib_does(spark):
     draws = np.random.default_rng(4)
     cells = enumerate(draws.integers(0, 9, (2000, 2)).tolist())
     values = [(n, a, b, (a - 3.5) ** 2 - b + draws.normal()) for n, (a, b) in cells]
@@ -173,13 +174,29 @@ def test_boosting_on_cells_is_boosting_on_their_rows(spark):
 @pytest.mark.parametrize(
     ("fit", "regressor"), [(fit_forest, RandomForestRegressor), (fit_boosted, GBTRegressor)]
 )
-def test_trees_on_cells_are_as_accurate_as_on_rows(spark, sample_dir, fit, regressor):
-    features = ["deaths", "lat", "lon"]
-    reports = LINEAR_RULE.apply(read_table(spark, sample_dir, "county_daily"))
-    train, test = split(assemble(reports, features), key="report_id")
-    models = fit(train, features, "confirmed"), regressor(labelCol="confirmed", seed=42).fit(train)
-    ours, theirs = (model.transform(test).agg(r2("confirmed")).first()[0] for model in models)
-    assert ours == pytest.approx(theirs, abs=0.03)
+def test_heavily_repeated_reports_keep_their_bins_and_accuracy(spark, fit, regressor):
+    draws = np.random.default_rng(1)
+    values = [(a, b, np.sin(9 * a) + b + draws.normal(0, 0.1)) for a, b in draws.random((400, 2)).tolist()]
+    reports = assemble(small_frame(spark, values, "a double, b double, y double").coalesce(2), ["a", "b"])
+    repeated = reports.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(150))))
+    size = {"numTrees" if regressor is RandomForestRegressor else "maxIter": 4}
+
+    def mean_r2(models):
+        return np.mean([model.transform(reports).agg(r2("y")).first()[0] for model in models])
+
+    ours = [fit(repeated, ["a", "b"], "y", trees=4, seed=seed) for seed in range(3)]
+    theirs = [regressor(labelCol="y", seed=seed, **size).fit(repeated) for seed in range(3)]
+    assert mean_r2(ours) == pytest.approx(mean_r2(theirs), abs=0.05)
+    for model in ours:
+        assert len(set(re.findall(r"feature 0 <= (\S+)", model.ensemble.toDebugString))) > 16
+
+
+def test_every_copy_of_a_report_counts(spark):
+    values = [(1.0, 10.0, 2_500), (1.0, 20.0, 1_000), (1.0, 70.0, 1)]
+    reports = small_frame(spark, values, "x double, y double, n int")
+    repeated = reports.withColumn("n", F.explode(F.sequence(F.lit(1), "n")))
+    predicted = fit_boosted(repeated, ["x"], "y", trees=1).transform(reports).first().prediction
+    assert predicted == pytest.approx(45_070 / 3_501, rel=1e-12)
 
 
 def test_a_fit_does_not_depend_on_the_layout(spark, sample_dir):
@@ -191,16 +208,6 @@ def test_a_fit_does_not_depend_on_the_layout(spark, sample_dir):
     assert_rows(first, second)
 
 
-@pytest.mark.usefixtures("nothing_is_small")
-def test_bins_are_not_wasted_on_a_frequent_value(spark):
-    values = [0] * 3000 + list(range(1, 1001)) + [5000] * 3000
-    table = [(n, value, 7, n % 3) for n, value in enumerate(values)]
-    rows = small_frame(spark, table, "k int, v int, c int, m int")
-    edges = dict(zip("vcm", fit_bins(rows, ["v", "c", "m"], "k", 8, seed=1).edges))
-    assert (edges["c"], edges["m"]) == ([], [0.5, 1.5])
-    assert len(edges["v"]) == 7 and (edges["v"][0], edges["v"][-1]) == (0.5, 3000)
-
-
 @pytest.mark.parametrize("labels", [[1000], [1000, 1010, 1020]])
 def test_a_forest_of_very_few_rows_stays_within_their_labels(spark, labels):
     reports = [made_up.report(n, deaths=n, confirmed=label) for n, label in enumerate(labels)]
@@ -238,6 +245,29 @@ def test_the_loss_curve_falls_and_ends_at_the_whole_models_error(hotspot):
         assert curve[f"{side}_rmse"].iloc[-1] == pytest.approx(error)
 
 
+def test_the_loss_curve_hides_rounding_but_not_a_real_rise(hotspot):
+    with mock.patch.object(TreeModel, "staged_rmse", return_value=[3.0, 3.0 + 4e-16, 3.5]):
+        curve = hotspot.loss_curve().orderBy("n_trees").take(3)
+    assert [row.train_rmse for row in curve] == [3.0, 3.0, 3.5]
+
+
+def test_both_models_learn_from_the_cleaned_deliveries(spark, sample_dir, tmp_path):
+    source = table_path(sample_dir, "county_files")
+    result = cleaned_models.run(spark, source, str(tmp_path), state_forest.WITH_LEAKED_LABEL).predictions()
+    kept = f"""({COUNTY_CSV_LOAD}) WHERE confirmed >= 0 AND isfinite(lat) AND isfinite(lon)
+        AND county || state || country || deaths IS NOT NULL"""
+    expected = f"""SELECT 'hotspot', state, county, confirmed::DOUBLE FROM {kept} UNION ALL
+        SELECT 'state_forest', state, NULL, sum(confirmed)::DOUBLE FROM {kept} GROUP BY state"""
+    assert_rows(result.select("model", "state", "county", "actual"), rows_of(sample_dir, expected))
+    headers = {file.read_text().partition("\n")[0] for file in tmp_path.glob("counties_cleaned/*.csv")}
+    assert headers == {made_up.COUNTY_HEADER}
+
+    for (model, side), rows in result.toPandas().groupby(["model", "side"]):
+        assert rows.shown.sum() == (min(10, len(rows)) if side == "test" else 0)
+        assert np.isfinite(rows.prediction).all()
+        assert r_squared(rows.actual, rows.prediction) > 0.5 or (model, side) == ("state_forest", "test")
+
+
 def test_boosted_predictions_cover_every_row_and_beat_the_mean(spark, tiny_dir):
     result = training.boosted_predictions(spark, tiny_dir)
     kept = f"SELECT report_id, state, county, confirmed::DOUBLE FROM {HOTSPOT_ROWS}"
@@ -294,6 +324,7 @@ def test_the_hotspot_model_works_and_is_saved_on_the_path_for_huge_data(
         (training.state_forest_cross_validation, 0),
         (training.county_hotspot_model, 0),
         (training.saved_model_scoring, 0),
+        (training.clean_then_model, 0),
         (training.boosting_loss_curve, 20),
         (training.boosted_feature_importance, 5),
     ],
@@ -310,6 +341,7 @@ def test_the_label_is_refused_as_a_feature(spark):
         lambda: HotspotSettings(numeric=("confirmed",)),
         lambda: comparison.ComparisonSettings(features=("confirmed", "deaths")),
         lambda: state_forest.StateForestSettings(features=("total_confirmed",)),
+        lambda: state_forest.StateForestSettings(features=("label", "avg_lat")),
     ]
     for attempt in attempts:
         with pytest.raises(LabelLeakError):
