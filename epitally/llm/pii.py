@@ -31,7 +31,7 @@ MAX_LABELLED_TEXTS = 2_000
 _ANNOUNCING = ("password", "token", "secret", "bearer", "key", "dot", "mr", "mrs", "ms", "dr", "prof", "name")
 _CUES = {*_ANNOUNCING, "at", "is", "com", "org", "net", "phone", "tel", "call", "ssn", "card", "ghp", "sk", "version"}
 
-_TRIGGER = rf"[0-9@]|AKIA|AIza|(?:\b|_)(?i:{'|'.join(_ANNOUNCING)})\b"
+_TRIGGER = rf"[0-9@]|[(\[]at[)\]]|AKIA|AIza|(?:\b|_)(?i:{'|'.join(_ANNOUNCING)})\b"
 _TRIGGERED_WORD = re.compile(rf"(?:{_TRIGGER})\S*", re.ASCII)
 _WORDS_BEFORE = regex.compile(r"(?r)(?:\S++\s++){0,4}\S*+")
 _WORDS_AFTER = re.compile(r"(?:\s+\S+){0,4}")

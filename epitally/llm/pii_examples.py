@@ -42,6 +42,7 @@ _HARMLESS = (
     "md5 " + "§" * 32, "¤¤-¤¤ #.#", "(c) 20##", "9##.3##.¹.¹", "1" + "#" * 11, "~#", "the password is ~ ~",
     "a token of ~", "the secret ~", "~ at ~ ~", "the dot ~", "@ ~", "https://~.com/~/####", "^ ^ ##", "### ###",
 )
+_FILLERS = ("~", "~", "~", "~", "~,", "^", "~. ^")
 _LETTERS = string.ascii_lowercase
 _SYMBOLS = {
     "#": string.digits,
@@ -79,7 +80,7 @@ def made_up_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span
     chance = random.Random(seed)
 
     def filler() -> str:
-        return _fill(" ".join(chance.choices(["~", "~", "~", "~,", "~. ^"], k=chance.randint(0, 3))), chance)
+        return _fill(" ".join(chance.choices(_FILLERS, k=chance.randint(0, 3))), chance)
 
     for _ in range(count):
         text, spans = filler(), []

@@ -1,7 +1,7 @@
 """A semi-Markov conditional random field (Sarawagi and Cohen, 2004) over segments of bounded length.
 
 A sequence is cut into labelled segments. Label 0 is for single tokens outside any entity. A
-segmentation scores the weights of each whole segment's features under its label, plus a weight for
+segmentation scores the weights of each whole entity's features under its label, plus a weight for
 each label following another.
 """
 
@@ -21,7 +21,7 @@ _LEARNING_RATE = 0.5
 
 
 class Candidate(NamedTuple):
-    """A segment that may be chosen. All have equally many features, and every single token is one."""
+    """A segment that may be chosen. All have equally many features."""
 
     start: int
     end: int
@@ -84,7 +84,7 @@ class SemiCrf:
         scores = np.full((n_tokens, self.max_length, len(self.transitions)), _IMPOSSIBLE, np.float32)
         for places, features in encoded:
             scores[places] = self.weights[features].sum(axis=1)
-        scores[:, 1:, OUTSIDE] = _IMPOSSIBLE
+        scores[:, 0, OUTSIDE], scores[:, 1:, OUTSIDE] = 0, _IMPOSSIBLE
         return scores
 
     def _gradients(self, example: Example, places: tuple, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -96,6 +96,7 @@ class SemiCrf:
         for before, (start, end, label) in pairwise([Segment(0, 0, OUTSIDE), *sorted([*example.entities, *outside])]):
             segments[end - 1, end - start - 1, label] -= 1
             transitions[before.label, label] -= 1
+        segments[:, :, OUTSIDE] = 0
         return segments[places], transitions
 
 
