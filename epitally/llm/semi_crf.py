@@ -5,6 +5,7 @@ segmentation scores the weights of each whole entity's features under its label,
 each label following another.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import batched, pairwise
@@ -52,8 +53,12 @@ class SemiCrf:
     @classmethod
     def fit(cls, examples: Sequence[Example], n_labels: int, max_length: int, epochs: int = 2) -> Self:
         """Maximise the conditional likelihood of the examples' segmentations by AdaGrad."""
-        names = {name for example in examples for found in example.candidates for name in found.features}
-        feature_ids = {name: number for number, name in enumerate(sorted(names), _UNKNOWN + 1)}
+        seen = Counter(
+            name for example in examples for found in example.candidates for name in found.features
+        )
+        # Features met only once stand in for those that were never met, so these get a weight too.
+        names = sorted(name for name, count in seen.items() if count > 1)
+        feature_ids = {name: number for number, name in enumerate(names, _UNKNOWN + 1)}
         model = cls(max_length, feature_ids, np.zeros((len(names) + 1, n_labels)), np.zeros((n_labels,) * 2))
         weight_squares, transition_squares = np.ones_like(model.weights), np.ones_like(model.transitions)
         encoded = [model._encode(example.candidates) for example in examples]
