@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from epitally.execution import computed_once
 from epitally.functions.columns import named
 from epitally.llm.runtime import id_and_text, stored, unused_name, with_fields
-from epitally.operators.lookup import join_lookup
+from epitally.operators.lookup import Lookup
 
 WINDOW_WORDS = 13
 # A document is contaminated when at least one of this many of its words is hit.
@@ -105,7 +105,7 @@ def find_contamination(
     scans = [_scan(docs, windows.where(part == number), anchor_words) for number in range(n_parts)]
     scanned = reduce(DataFrame.unionByName, [stored(scan, "benchmark-hits") for scan in scans])
 
-    verified = join_lookup(scanned.where(F.col("window").isNotNull()), windows, ["window"])
+    verified = Lookup(windows, ["window"]).join(scanned.where(F.isnotnull("window")), "left")
     positions = verified.unionByName(scanned.where(F.isnull("window")), allowMissingColumns=True)
     covered = F.sequence("start", F.col("start") + F.col("width") - 1)
     found = positions.groupBy(*_DOCUMENT).agg(

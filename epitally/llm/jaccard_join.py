@@ -9,14 +9,14 @@ spreads over many tasks of bounded size, and its pairs never become rows.
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.columns import named
@@ -25,15 +25,23 @@ from epitally.llm.components import connected_components
 from epitally.llm.lsh_forest import Forest
 from epitally.llm.shingles import shingle, similarities
 
+_SIGNATURE = "digest binary, n_shingles long, roots array<long>, tails array<int>"
+_PAIRS = "left_id long, right_id long, similarity double"
+_STARS = "doc_id long, parent long, n_links long"
+
 
 @dataclass(frozen=True)
 class JoinSettings:
-    """A block holds about ``block_texts`` texts, or fewer with ``block_shingles`` shingles."""
+    """A block holds about ``block_texts`` texts, or fewer with ``block_shingles`` shingles.
+
+    A home of more than ``max_plain_blocks`` is crowded; see :func:`keep_one_per_class`.
+    """
 
     shingle_words: int = 5
     forest: Forest = Forest()
     block_texts: int = 1000
     block_shingles: int = 1_000_000
+    max_plain_blocks: int = 8
 
 
 class _Links(NamedTuple):
@@ -54,77 +62,16 @@ def _sign(texts: pa.Array, settings: JoinSettings) -> tuple:
     return digests, np.diff(shingles.bounds), *signatures
 
 
-def _fold_copies(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
-    """The representatives with their signatures, and every document's ``representative``."""
-    schema = "digest binary, n_shingles long, roots array<long>, tails array<int>"
-    signed = runtime.with_computed(docs, partial(_sign, settings=settings), schema)
-    version = F.struct(F.xxhash64("text").alias("text_hash"), "digest", "n_shingles", "roots", "tails")
-    signed = signed.groupBy("doc_id").agg(F.min(version).alias("version")).select("doc_id", "version.*")
-    signed = runtime.stored(signed, "signatures")
-    groups = signed.groupBy("digest").agg(*named(representative=F.min("doc_id"), n_copies=F.count("*")))
-    groups = runtime.stored(groups, "distinct-texts")
-    members = runtime.join_groups(signed, groups, "digest", "n_copies")
-    sizes = groups.select(F.col("representative").alias("doc_id"), "n_copies")
-    representatives = runtime.join_documents(signed, sizes, "inner")
-    return representatives, members.select("doc_id", "representative", "n_copies")
-
-
-def _blocked(representatives: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The texts that have neighbours, each with its trie ``nodes`` and its ``block``."""
-    near = runtime.stored(settings.forest.neighbourhoods(representatives), "neighbourhoods")
-    # Two steps towards the lowest id bring nearly all of a group of near copies to the same home.
-    followed = near.groupBy("lowest").agg(F.count("*").alias("n_followers"))
-    homes = followed.join(near.select(*named(lowest="doc_id", home="lowest")), "lowest")
-    residents = homes.groupBy("home").agg(F.sum("n_followers").alias("n_residents"))
-    homes = runtime.stored(homes.join(residents, "home"), "homes")
-    details = representatives.select("doc_id", "text_hash", "n_shingles", "n_copies")
-    housed = runtime.join_groups(near.join(details, "doc_id"), homes, "lowest", "n_followers")
-    share = F.greatest(F.lit(1 / settings.block_texts), F.col("n_shingles") / settings.block_shingles)
-    block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n_residents") * share)))
-    return runtime.stored(housed.select("doc_id", "text_hash", "n_copies", "nodes", block.alias("block")), "blocks")
-
-
-def _tiles(docs: DataFrame, blocked: DataFrame) -> DataFrame:
-    """Each text once per tile, ``(first, second)``, in which it has a candidate."""
-    visits = blocked.select("doc_id", "text_hash", "n_copies", "block", F.inline("nodes"))
-    nodes = visits.groupBy("node").agg(
-        *named(n_visits=F.count("*"), present=F.collect_set("block"), asking=F.collect_set(F.when(F.col("asks"), F.col("block"))))
-    )
-    nodes = runtime.stored(nodes.where((F.col("n_visits") > 1) & (F.size("asking") > 0)), "trie-nodes")
-    partners = F.when(F.col("asks"), F.col("present")).otherwise(F.col("asking"))
-    routes = (
-        runtime.join_groups(visits, nodes, "node", "n_visits")
-        .groupBy("doc_id", "text_hash", "n_copies", "block")
-        .agg(F.array_distinct(F.flatten(F.collect_set(partners))).alias("partners"))
-    )
-    texts = docs.withColumn("text_hash", F.xxhash64("text"))
-    routed = texts.join(routes.hint("shuffle_hash"), ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
-    return routed.withColumn("partner", F.explode("partners")).select(
-        *named(first=F.least("block", "partner"), second=F.greatest("block", "partner")), "block", "doc_id", "n_copies", "text"
-    )
-
-
 def _verify(tile: pa.Table, settings: JoinSettings) -> _Links:
-    tile = tile.sort_by("block")
-    first, second = tile["first"][0].as_py(), tile["second"][0].as_py()
-    n_left = np.count_nonzero(tile["block"].to_numpy() == first)
-    offset = 0 if first == second else n_left
-    alike = similarities(tile["text"], slice(n_left), slice(offset, None), settings.shingle_words)
+    tile = tile.sort_by("in_second")
+    n_first = len(tile) - np.count_nonzero(tile["in_second"].to_numpy())
+    is_one_block = tile["first"][0] == tile["second"][0]
+    offset = 0 if is_one_block else n_first
+    alike = similarities(tile["text"], slice(n_first), slice(offset, None), settings.shingle_words)
     linked = alike >= settings.forest.threshold
-    left, right = np.nonzero(np.triu(linked, 1) if first == second else linked)
-    return _Links(tile["doc_id"].to_numpy(), tile["n_copies"].to_numpy(), left, right + offset, alike[left, right])
-
-
-def _join(
-    docs: DataFrame, settings: JoinSettings, report: Callable[[_Links], pa.Table], schema: str
-) -> tuple[DataFrame, DataFrame]:
-    docs = runtime.identified(docs)
-    representatives, members = _fold_copies(docs, settings)
-    tiles = _tiles(docs, _blocked(representatives, settings))
-    # A tile's work far exceeds its bytes, so small shuffles must not be merged into few tasks.
-    dealt = tiles.repartition(runtime.shuffle_partitions(docs.sparkSession), "first", "second")
-    verified = dealt.groupBy("first", "second").applyInArrow(lambda tile: report(_verify(tile, settings)), schema)
-    return runtime.stored(verified, "links"), members
+    left, right = np.nonzero(np.triu(linked, 1) if is_one_block else linked)
+    doc_ids, n_copies = tile["doc_id"].to_numpy(), tile["n_copies"].to_numpy()
+    return _Links(doc_ids, n_copies, left, right + offset, alike[left, right])
 
 
 def _as_pairs(links: _Links) -> pa.Table:
@@ -144,14 +91,127 @@ def _as_stars(links: _Links) -> pa.Table:
     return pa.table({"doc_id": doc_ids, "parent": doc_ids[lowest], "n_links": n_links}).filter(n_links > 0)
 
 
-def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> tuple[DataFrame, DataFrame]:
+class _Corpus:
+    """The signed documents, and the steps of the join that need them."""
+
+    def __init__(self, docs: DataFrame, settings: JoinSettings):
+        self._settings = settings
+        self._docs = runtime.identified(docs).withColumn("text_hash", F.xxhash64("text"))
+        signed = runtime.with_computed(self._docs, partial(_sign, settings=settings), _SIGNATURE)
+        version = F.struct("text_hash", "digest", "n_shingles", "roots", "tails")
+        standing = signed.groupBy("doc_id").agg(F.min(version).alias("version"))
+        self._signed = runtime.stored(standing.select("doc_id", "version.*"), "signatures")
+        copies = named(representative=F.min("doc_id"), n_copies=F.count("*"))
+        self._groups = runtime.stored(self._signed.groupBy("digest").agg(*copies), "copies")
+
+    def members(self, findings: DataFrame | None = None) -> DataFrame:
+        """Each document's ``representative`` and ``n_copies``, and the findings on that one."""
+        groups = self._groups
+        if findings is not None:
+            findings = findings.withColumnRenamed("doc_id", "representative")
+            groups = groups.join(findings, "representative", "left")
+        digests = self._signed.select("doc_id", "digest")
+        return runtime.join_groups(digests, groups, "digest", "n_copies").drop("digest")
+
+    def housed(self) -> DataFrame:
+        """The representatives that have trie ``nodes``, with a ``home`` and its ``n_residents``."""
+        sizes = self._groups.select(F.col("representative").alias("doc_id"), "n_copies")
+        representatives = runtime.join_documents(self._signed, sizes, "inner")
+        near = runtime.stored(self._settings.forest.neighbourhoods(representatives), "neighbours")
+        # Two steps towards the lowest id bring nearly all near copies of a text to the same home.
+        followed = near.groupBy("lowest").agg(F.count("*").alias("n_followers"))
+        homes = followed.join(near.select(*named(lowest="doc_id", home="lowest")), "lowest")
+        residents = homes.groupBy("home").agg(F.sum("n_followers").alias("n_residents"))
+        homes = runtime.stored(homes.join(residents, "home"), "homes")
+        details = representatives.select("doc_id", "text_hash", "n_shingles", "n_copies")
+        housed = runtime.join_groups(near.join(details, "doc_id"), homes, "lowest", "n_followers")
+        return runtime.stored(housed.withColumn("connected", F.lit(False)), "housed")
+
+    def settled(self, housed: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+        """Move each large ``connected`` part of a crowded home to its own, and return its links.
+
+        Comparing everyone with the home's first block alone finds nearly all of such a part.
+        """
+        crowds = housed.where(self._n_blocks() > self._settings.max_plain_blocks)
+        if crowds.isEmpty():
+            return housed, []
+        at_home = F.struct(*named(node="home", asks=self._lane() == 0))
+        stars = self.verified(crowds.withColumn("nodes", F.array(at_home)), _as_stars, _STARS)
+        parts = _with_sizes(_classes([stars]), "class_id", "size")
+        large = parts.where(F.col("size") > self._settings.block_texts).select("doc_id", "class_id")
+        connected = F.col("class_id").isNotNull()
+        home = F.when(connected, -1 - F.col("class_id")).otherwise(F.col("home"))
+        moved = housed.join(large, "doc_id", "left").withColumns({"connected": connected, "home": home})
+        moved = _with_sizes(moved.drop("n_residents"), "home", "n_residents")
+        return runtime.stored(moved, "housed"), [stars]
+
+    def verified(
+        self, housed: DataFrame, report: Callable[[_Links], pa.Table], schema: str
+    ) -> DataFrame:
+        """What ``report`` makes of the links in each tile."""
+        settings = self._settings
+        # A tile's work far exceeds its bytes, so small shuffles must not be merged into few tasks.
+        tasks = runtime.shuffle_partitions(housed.sparkSession)
+        tiles = self._tiles(housed).repartition(tasks, "first", "second").groupBy("first", "second")
+        reports = tiles.applyInArrow(lambda tile: report(_verify(tile, settings)), schema)
+        return runtime.stored(reports, "links")
+
+    def _n_blocks(self) -> Column:
+        """How many blocks a text's home would need if all its texts were as long as this one."""
+        by_length = F.col("n_shingles") / self._settings.block_shingles
+        share = F.greatest(F.lit(1 / self._settings.block_texts), by_length)
+        return F.ceil(F.col("n_residents") * share)
+
+    def _lane(self) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), self._n_blocks())
+
+    def _tiles(self, housed: DataFrame) -> DataFrame:
+        """Each text once per tile, of blocks ``first`` and ``second``, where it has a candidate."""
+        text = ["doc_id", "text_hash"]
+        own_block = F.struct("home", "connected", self._lane().alias("lane")).alias("block")
+        visits = housed.select(*text, "n_copies", own_block, F.inline("nodes"))
+        block, partner, asks = F.col("block"), F.col("partner"), F.col("asks")
+        visitors = named(present=F.collect_set(block), asking=F.collect_set(F.when(asks, block)))
+        nodes = visits.groupBy("node").agg(F.count("*").alias("n_visits"), *visitors)
+        meetings = nodes.where((F.col("n_visits") > 1) & (F.size("asking") > 0))
+        partners = F.when(asks, F.col("present")).otherwise(F.col("asking"))
+        routes = (
+            runtime.join_groups(visits, runtime.stored(meetings, "trie-nodes"), "node", "n_visits")
+            .groupBy(*text, "n_copies", "block")
+            .agg(F.array_distinct(F.flatten(F.collect_set(partners))).alias("partners"))
+        )
+        is_known = block["connected"] & partner["connected"] & (block["home"] == partner["home"])
+        tile = named(first=F.least(block, partner), second=F.greatest(block, partner))
+        return (
+            self._docs.join(routes.hint("shuffle_hash"), text)
+            .dropDuplicates(text)
+            .withColumn("partner", F.explode("partners"))
+            .where(~is_known)
+            .select(*tile, (block > partner).alias("in_second"), "doc_id", "n_copies", "text")
+        )
+
+
+def _with_sizes(rows: DataFrame, key: str, size: str) -> DataFrame:
+    sizes = runtime.stored(rows.groupBy(key).agg(F.count("*").alias(size)), "sizes")
+    return runtime.join_groups(rows, sizes, key, size)
+
+
+def _classes(stars: list[DataFrame]) -> DataFrame:
+    links = reduce(DataFrame.union, stars).select("doc_id", "parent")
+    return connected_components(links.where(F.col("parent") < F.col("doc_id")))
+
+
+def similar_pairs(
+    docs: DataFrame, settings: JoinSettings = JoinSettings()
+) -> tuple[DataFrame, DataFrame]:
     """The links between representatives, and which representative stands for each document.
 
     The first table is ``left_id < right_id, similarity``; a group of ``n`` different near copies
     gives it up to ``n * (n - 1) / 2`` rows. The second is ``doc_id, representative, n_copies``.
     Odd rows are treated as in :func:`similarity_classes`.
     """
-    return _join(docs, settings, _as_pairs, "left_id long, right_id long, similarity double")
+    corpus = _Corpus(docs, settings)
+    return corpus.verified(corpus.housed(), _as_pairs, _PAIRS), corpus.members()
 
 
 def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -164,14 +224,14 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     is linked to identical texts, and null equals empty. Rows without an id are left out, and of rows
     that share one, the text with the smallest hash stands. Other columns are not returned.
     """
-    stars, members = _join(docs, settings, _as_stars, "doc_id long, parent long, n_links long")
-    classes = connected_components(stars.where(F.col("parent") < F.col("doc_id")).drop("n_links"))
+    corpus = _Corpus(docs, settings)
+    stars = corpus.verified(corpus.housed(), _as_stars, _STARS)
     found = (
-        stars.unionByName(classes, allowMissingColumns=True)
-        .groupBy(F.col("doc_id").alias("representative"))
+        stars.unionByName(_classes([stars]), allowMissingColumns=True)
+        .groupBy("doc_id")
         .agg(*named(class_id=F.min("class_id"), n_links=F.sum("n_links")))
     )
-    return members.join(found, "representative", "left").select(
+    return corpus.members(found).select(
         "doc_id",
         *named(
             class_id=F.coalesce("class_id", "representative"),
@@ -180,7 +240,15 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     )
 
 
-def keep_one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that lead their class, and those without an id."""
-    followers = classes.where(F.col("class_id") < F.col("doc_id")).select("doc_id")
+def keep_one_per_class(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """The rows of ``docs`` that lead their :func:`similarity_classes`, and those without an id.
+
+    No links are counted here, so texts already known to be connected are not compared. The work on
+    a huge group of near copies then grows with its size, not with the square of it.
+    """
+    corpus = _Corpus(docs, settings)
+    housed, stars = corpus.settled(corpus.housed())
+    classes = _classes([*stars, corpus.verified(housed, _as_stars, _STARS)])
+    copies = corpus.members().where(F.col("representative") < F.col("doc_id"))
+    followers = copies.select("doc_id").union(classes.select("doc_id"))
     return runtime.join_documents(docs, followers, "left_anti")

@@ -3,6 +3,8 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from typing import Any
 from weakref import WeakSet
@@ -14,12 +16,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from epitally.llm.text import SLICE_BYTES, slices
-from epitally.storage import child, scratch_dir, write_file
+from epitally.storage import FreshFolder, child, scratch_dir, shared_dir, write_file
 
 MAX_HOT_KEYS = 1_000
 _ROWS_PER_SALT = 256
 
 _contexts_with_library: WeakSet = WeakSet()
+_scratch: ContextVar[list[FreshFolder]] = ContextVar("scratch")
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -42,12 +45,25 @@ def ship_library(spark: SparkSession) -> None:
 def stored(table: DataFrame, label: str) -> DataFrame:
     """Compute a table once into the shared folder, where it outlives any executor.
 
-    Unlike a checkpoint it is compressed and can be read by column. It goes when the application ends.
+    Unlike a checkpoint it is compressed and can be read by column. It is removed when the
+    application ends, or by whoever is :func:`collecting_scratch`.
     """
     spark = table.sparkSession
-    path = child(scratch_dir(spark, label), "rows")
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    folder = FreshFolder(spark, shared_dir(spark), label)
+    folder.remove_on_exit()
+    _scratch.get([]).append(folder)
+    table.write.parquet(folder.path, mode="append")
+    return spark.read.schema(table.schema).parquet(folder.path)
+
+
+@contextmanager
+def collecting_scratch() -> Iterator[list[FreshFolder]]:
+    """List the folders of all tables :func:`stored` meanwhile, in order, to remove them early."""
+    token = _scratch.set([])
+    try:
+        yield _scratch.get()
+    finally:
+        _scratch.reset(token)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -16,7 +16,7 @@ from epitally.llm.shingles import shingle, similarities
 from tests.llm.support import ODD_TEXTS, documents, prose, words_of
 from tests.support import assert_rows
 
-CRAMPED = JoinSettings(forest=Forest(max_uncrowded=3), block_texts=12, block_shingles=3000)
+CRAMPED = JoinSettings(forest=Forest(max_uncrowded=3), block_texts=12, block_shingles=3000, max_plain_blocks=2)
 
 
 def shingles_of(text):
@@ -73,7 +73,7 @@ def test_classes_and_link_counts_equal_brute_force(spark, links, settings):
     lowest = lowest_reachable(range(len(rows)), links)
     degrees = np.bincount([end for link in links for end in link[:2]], minlength=len(rows))
     assert_rows(classes, [(doc_id, lowest[doc_id], degrees[doc_id]) for doc_id in lowest])
-    kept = keep_one_per_class(docs, classes).drop("text").distinct()
+    kept = keep_one_per_class(docs, settings).drop("text").distinct()
     assert_rows(kept, [(doc_id, -1) for doc_id in {None, *lowest.values()}])
 
 
