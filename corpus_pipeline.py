@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.llm.decontamination import find_contamination, remove_documents
-from epitally.llm.jaccard_join import keep_one_per_class, similarity_classes
+from epitally.llm.jaccard_join import keep_one_per_class
 from epitally.llm.language_id import fit_language_model, keep_identified
 from epitally.llm.line_dedup import deduplicate_lines
 from epitally.llm.packing import pack_documents
-from epitally.llm.runtime import rewrite_texts, stored
+from epitally.llm.runtime import collecting_scratch, rewrite_texts, stored
 from epitally.llm.tables import read_documents, read_table, tokenizer_file
 
 
@@ -28,7 +28,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose 5-word shingles are at least 0.8 alike."""
-    return keep_one_per_class(docs, similarity_classes(docs))
+    return keep_one_per_class(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +51,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing each one's result as Parquet in the shared folder."""
-    docs = read_documents(spark, sf_dir)
+    """Apply all stages to ``documents``.
+
+    Each result is stored as Parquet in the shared folder. Then the one before it is removed, along
+    with the stage's working tables.
+    """
+    docs, folders = read_documents(spark, sf_dir), []
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        with collecting_scratch() as made:
+            docs = stored(stage(spark, docs, sf_dir), name)
+        for spent in folders + made[:-1]:
+            spent.remove()
+        folders = made[-1:]
     return docs
