@@ -29,6 +29,7 @@ MIN_KEY_CHARS = 10
 MAX_SHARDS = 1 << 20
 REFERENCES_PER_TASK = 1_000_000
 
+_TOLERATED_SKEW = 1.5
 _KEY = ["high", "low"]
 _TABLES = {
     "references": "high long, low long, doc_id long",
@@ -119,7 +120,9 @@ class LineIndex:
         if doc_ids is not None:
             references = references.join(doc_ids.select("doc_id"), "doc_id", "left_semi")
         # A shard with a very common line is probed in several lanes, each with a copy of its filter.
-        n_lanes = F.greatest(F.ceil(F.col("n_references") / REFERENCES_PER_TASK), F.lit(1))
+        usual = self.filters.agg(F.avg("n_references")).first()[0] or 1
+        per_lane = min(_TOLERATED_SKEW * usual, REFERENCES_PER_TASK)
+        n_lanes = F.greatest(F.ceil(F.col("n_references") / per_lane), F.lit(1))
         lanes = F.broadcast(self.filters.select("shard", n_lanes.alias("n_lanes")))
         every_lane = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_lanes") - 1))
 
