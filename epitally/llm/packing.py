@@ -172,7 +172,7 @@ def pack_documents(
                 yield pieces.values()
 
     runs = _with_runs(runtime.id_and_text(docs), settings.documents_per_run)
-    dealt = runs.repartition(runtime.shuffle_partitions(spark), "run")
+    dealt = runs.repartitionById(runtime.shuffle_partitions(spark), "run")
     ordered = dealt.sortWithinPartitions("run", "doc_id", F.xxhash64("text"))
     return runtime.map_batches(ordered, pack_runs, _PIECES).withColumn("ids_crc32", F.crc32("ids"))
 
