@@ -32,5 +32,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         raised = join_groups(links, nodes, "parent", "n_children").select("doc_id", "lowest")
         # Small star: a node and all its parents move to the lowest of these.
         least = raised.withColumn("parent", F.min("lowest").over(Window.partitionBy("doc_id")))
-        mover = F.when(F.col("lowest") == F.col("parent"), F.col("doc_id")).otherwise(F.col("lowest"))
+        mover = F.coalesce(F.nullif("lowest", "parent"), "doc_id")
         links = stored(least.select(mover.alias("doc_id"), "parent").distinct(), "component-links")

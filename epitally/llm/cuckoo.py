@@ -50,7 +50,7 @@ class CuckooFilter:
         return (homes == prints[:, None]).any(axis=1)
 
     def insert(self, keys: np.ndarray) -> None:
-        """Add keys. If evictions don't make room, every bucket gains a slot, so none is ever lost."""
+        """Add keys. If evictions don't make room, every bucket gains a slot, so none is lost."""
         prints, buckets = self._locate(keys)
         chance = np.random.default_rng(0)
         kicks = 0
@@ -81,7 +81,7 @@ class CuckooFilter:
         return buckets ^ (mix(prints.astype(np.uint64)) & (self.n_buckets - 1)).astype(np.int64)
 
     def _swap(self, buckets: np.ndarray, old: np.ndarray, new: np.ndarray) -> np.ndarray:
-        """Replace one ``old`` by ``new`` in each given bucket; return the requests that found none."""
+        """Replace one ``old`` by ``new`` in each bucket; return the requests that found none."""
         pending = np.arange(len(buckets))
         for slot in self._table.T:
             fitting = np.flatnonzero(slot[buckets[pending]] == old[pending])

@@ -42,7 +42,7 @@ def _anchor(words: Column, start: Column, anchor_words: int) -> Column:
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """Each distinct ``window`` of the items, with its ``width`` in words and its sorted ``items``."""
+    """Each distinct ``window``, with its ``width`` in words and its sorted ``items``."""
     items = benchmark.select(
         F.col("item_id").cast("string"), computed_once(_words("text").alias("words"))
     ).where(F.size("words") > 0)
@@ -90,8 +90,8 @@ def find_contamination(
 ) -> DataFrame:
     """One row per distinct ``doc_id`` and ``text_hash``, saying what it shares with the benchmark.
 
-    ``hit_words`` are the positions, from 0, of those of its ``n_words`` that lie in an occurrence of
-    a window, ``items`` the sorted ids of the items these windows come from, as strings, and
+    ``hit_words`` are the positions, from 0, of those of its ``n_words`` that lie in an occurrence
+    of a window, ``items`` the sorted ids of the items these windows come from, as strings, and
     ``contaminated`` says whether at least one word in ``words_per_hit`` is hit.
 
     Null texts have no words. A null ``doc_id`` is an id like any other. Items that repeat an
@@ -116,7 +116,8 @@ def find_contamination(
         )
     )
     n_hit = F.size("hit_words").cast("long")
-    return found.withColumn("contaminated", (n_hit > 0) & (words_per_hit * n_hit >= F.col("n_words")))
+    contaminated = (n_hit > 0) & (words_per_hit * n_hit >= F.col("n_words"))
+    return found.withColumn("contaminated", contaminated)
 
 
 def _join_findings(docs: DataFrame, findings: DataFrame, name: str, how: str) -> DataFrame:

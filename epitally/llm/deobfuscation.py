@@ -36,8 +36,9 @@ _BITS, _ORDER = 5, 4
 _N_SYMBOLS = 1 << _BITS
 _CONTEXT_MASK = _N_SYMBOLS ** (_ORDER - 1) - 1
 _SYMBOLS = bytes(
-    string.ascii_lowercase.find(chr(byte).lower()) + 1 if byte < 128 else 27 if byte >= 192 else 28 + byte % 4
-    for byte in range(256)
+    [string.ascii_lowercase.find(chr(byte).lower()) + 1 for byte in range(128)]
+    + [28, 29, 30, 31] * 16
+    + [27] * 64
 )
 
 _LETTERS = byte_set(string.ascii_lowercase.encode())
@@ -47,7 +48,9 @@ _JOINERS = byte_set(SPACERS.strip().encode())
 _REMEMBERED_STRETCHES, _MAX_REMEMBERED_BYTES = 100_000, 64
 
 
-def _grams(third: np.ndarray, second: np.ndarray, first: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+def _grams(
+    third: np.ndarray, second: np.ndarray, first: np.ndarray, symbol: np.ndarray
+) -> np.ndarray:
     """Number each symbol together with the three before it, as far as they are in the same word."""
     second = second * (first > 0)
     grams = (third * (second > 0)).astype(np.int32)

@@ -58,7 +58,8 @@ def _sign(texts: pa.Array, settings: JoinSettings) -> tuple:
     shingles = shingle(texts, settings.shingle_words)
     digests = [xxhash.xxh3_128_digest(shingles.hashes[a:b]) for a, b in pairwise(shingles.bounds)]
     bounds = settings.forest.n_trees * np.arange(len(texts) + 1)
-    signatures = (pa.ListArray.from_arrays(bounds, part.ravel()) for part in settings.forest.signatures(shingles))
+    parts = settings.forest.signatures(shingles)
+    signatures = [pa.ListArray.from_arrays(bounds, part.ravel()) for part in parts]
     return digests, np.diff(shingles.bounds), *signatures
 
 
@@ -76,11 +77,12 @@ def _verify(tile: pa.Table, settings: JoinSettings) -> _Links:
 
 def _as_pairs(links: _Links) -> pa.Table:
     ends = links.doc_ids[links.left], links.doc_ids[links.right]
-    return pa.table({"left_id": np.minimum(*ends), "right_id": np.maximum(*ends), "similarity": links.similarity})
+    columns = [np.minimum(*ends), np.maximum(*ends), links.similarity]
+    return pa.table(columns, ["left_id", "right_id", "similarity"])
 
 
 def _as_stars(links: _Links) -> pa.Table:
-    """Each linked text's number of linked documents, and the lowest id it reaches within the tile."""
+    """Each linked text's number of linked documents, and the lowest id it reaches in the tile."""
     doc_ids, first, rank = np.unique(links.doc_ids, return_index=True, return_inverse=True)
     here, there = rank[np.append(links.left, links.right)], rank[np.append(links.right, links.left)]
     n_links = np.bincount(here, links.n_copies[first][there], len(doc_ids)).astype(np.int64)
@@ -88,7 +90,8 @@ def _as_stars(links: _Links) -> pa.Table:
     while (lowest[here] != lowest[there]).any():
         np.minimum.at(lowest, here, lowest[there])
         lowest = lowest[lowest]
-    return pa.table({"doc_id": doc_ids, "parent": doc_ids[lowest], "n_links": n_links}).filter(n_links > 0)
+    stars = pa.table({"doc_id": doc_ids, "parent": doc_ids[lowest], "n_links": n_links})
+    return stars.filter(n_links > 0)
 
 
 class _Corpus:
@@ -141,7 +144,8 @@ class _Corpus:
         large = parts.where(F.col("size") > self._settings.block_texts).select("doc_id", "class_id")
         connected = F.col("class_id").isNotNull()
         home = F.when(connected, -1 - F.col("class_id")).otherwise(F.col("home"))
-        moved = housed.join(large, "doc_id", "left").withColumns({"connected": connected, "home": home})
+        moved = housed.join(large, "doc_id", "left")
+        moved = moved.withColumns({"connected": connected, "home": home})
         moved = _with_sizes(moved.drop("n_residents"), "home", "n_residents")
         return runtime.stored(moved, "housed"), [stars]
 
@@ -221,8 +225,8 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     document's partners, copies included. ``class_id`` is the smallest id that links lead to.
 
     A text of too few words for a shingle is linked to those with the same words. One without words
-    is linked to identical texts, and null equals empty. Rows without an id are left out, and of rows
-    that share one, the text with the smallest hash stands. Other columns are not returned.
+    is linked to identical texts, and null equals empty. Rows without an id are left out, and of
+    rows that share one, the text with the smallest hash stands. Other columns are not returned.
     """
     corpus = _Corpus(docs, settings)
     stars = corpus.verified(corpus.housed(), _as_stars, _STARS)

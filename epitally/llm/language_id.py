@@ -49,9 +49,10 @@ def codewords(n_languages: int) -> np.ndarray:
 
 
 def ngram_features(column: pa.Array, feature_bits: int) -> np.ndarray:
-    """Per text, the square roots of its n-grams' shares: a unit vector that repetition barely moves."""
+    """Per text, the roots of its n-grams' shares: a unit vector that repetition barely moves."""
+    lowered = pc.utf8_lower(column.cast(pa.string()).fill_null(""))
     # The padding keeps one text's first n-grams from reaching into the text before it.
-    padded = pc.binary_join_element_wise(pc.utf8_lower(column.cast(pa.string()).fill_null("")), "", "  ")
+    padded = pc.binary_join_element_wise(lowered, "", "  ")
     texts = Texts.of(padded).translate(_LETTER_BYTES)
     last_four = np.ndarray(len(texts.raw), "<u4", b"   " + texts.raw, strides=(1,)).copy()
     rows = owners(texts.bounds) << feature_bits
@@ -74,7 +75,7 @@ class LanguageModel:
     trust: np.ndarray
 
     def decode(self, outputs: np.ndarray) -> np.ndarray:
-        """Each language's probability, from its weighted logistic loss on the classifiers' outputs."""
+        """Each language's probability, from its weighted logistic loss on the bits' outputs."""
         if_positive, if_negative = np.logaddexp(0, -outputs), np.logaddexp(0, outputs)
         losses = if_positive @ (self.trust * (self.code > 0)).T
         losses += if_negative @ (self.trust * (self.code < 0)).T
@@ -89,7 +90,8 @@ class LanguageModel:
         second, first = np.sort(np.pad(chances, ((0, 0), (1, 0))))[:, -2:].round(9).T
         has_letter = np.array(pc.match_substring_regex(texts, r"\pL").fill_null(False))
         nearest = np.array(self.languages, object)[chances.argmax(axis=1)]
-        return np.where(has_letter, nearest, UNDETERMINED), first * has_letter, (first - second) * has_letter
+        languages = np.where(has_letter, nearest, UNDETERMINED)
+        return languages, first * has_letter, (first - second) * has_letter
 
 
 def _sparse_features(texts: pa.Array, feature_bits: int) -> list[bytes]:
@@ -130,16 +132,22 @@ def fit_language_model(
     labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
     middle = F.greatest((F.length("text") - _SNIPPET_CHARS) / 2, F.lit(1)).cast("int")
     views = F.posexplode(F.array("text", F.substring("text", middle, _SNIPPET_CHARS)))
-    sample = balanced_sample(docs, labels, max_examples).select("doc_id", "label", views.alias("view", "text"))
-    described = with_computed(sample, lambda texts: [_sparse_features(texts, feature_bits)], "features binary")
+    sample = balanced_sample(docs, labels, max_examples)
+    described = with_computed(
+        sample.select("doc_id", "label", views.alias("view", "text")),
+        lambda texts: [_sparse_features(texts, feature_bits)],
+        "features binary",
+    )
     rows = sorted(described.drop("text").collect())
 
-    languages, classes = np.unique(np.array([row.label for row in rows], object), return_inverse=True)
+    names = np.array([row.label for row in rows], object)
+    languages, classes = np.unique(names, return_inverse=True)
     if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"Found {len(languages)} values of lang; at most {MAX_LANGUAGES} are supported")
+        raise ValueError(f"{len(languages)} languages are more than the {MAX_LANGUAGES} supported")
     code = codewords(len(languages))
     if len(languages) < 2:
-        return LanguageModel(list(languages), feature_bits, code, np.zeros((1 << feature_bits, 0)), code)
+        no_weights = np.zeros((1 << feature_bits, 0))
+        return LanguageModel(list(languages), feature_bits, code, no_weights, code)
 
     examples = [np.frombuffer(row.features, _FEATURE) for row in rows]
     weights = _fit_bits(examples, code[classes], feature_bits)
@@ -151,8 +159,10 @@ def fit_language_model(
     return LanguageModel(list(languages), feature_bits, code, weights.astype(float), trust)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, min_margin: float = MIN_MARGIN) -> DataFrame:
-    """Add ``lang_pred``, its ``score`` and ``margin`` from 0 to 1, and ``ambiguous``, from the text alone.
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, min_margin: float = MIN_MARGIN
+) -> DataFrame:
+    """Add ``lang_pred``, its ``score`` and ``margin`` from 0 to 1, and ``ambiguous``.
 
     A text that is null or has no letter is ``und`` with score 0 and ambiguous, as is every text
     under a model that saw no example. Ties go to the first language in alphabetical order. Repeated
@@ -164,6 +174,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_margin: float
     return predicted.withColumn("ambiguous", (F.col("margin") < min_margin) | (F.col("score") == 0))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_margin: float = MIN_MARGIN) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_margin: float = MIN_MARGIN
+) -> DataFrame:
     """The rows of ``docs``, unchanged, that :func:`identify_languages` does not find ambiguous."""
-    return rewrite_texts(docs, lambda rows: identify_languages(rows, model, min_margin).where("NOT ambiguous"))
+
+    def unambiguous(rows: DataFrame) -> DataFrame:
+        return identify_languages(rows, model, min_margin).where(~F.col("ambiguous"))
+
+    return rewrite_texts(docs, unambiguous)

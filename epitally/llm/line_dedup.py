@@ -47,7 +47,7 @@ class LineIndex:
     documents and its owner. ``filters`` has one cuckoo filter per shard of the keys. It holds those
     whose count is two or more, which spares all other lines the join with ``counts``.
 
-    An update writes only the keys and shards that it touches; :meth:`save` folds all updates together.
+    An update writes only the keys and shards that it touches; :meth:`save` folds updates together.
     Rows that share a ``doc_id`` are one document. Rows without one are neither indexed nor changed.
     """
 
@@ -61,7 +61,7 @@ class LineIndex:
     def empty(
         cls, spark: SparkSession, n_shards: int | None = None, min_key_chars: int = MIN_KEY_CHARS
     ) -> Self:
-        """A new index, by default with a shard per shuffle partition. A task holds one shard's keys."""
+        """A new index, by default with a shard per shuffle partition. A task holds one shard."""
         n_shards = n_shards or runtime.shuffle_partitions(spark)
         if not 0 < n_shards <= MAX_SHARDS:
             raise ValueError(f"An index has 1 to {MAX_SHARDS} shards, not {n_shards}")
@@ -78,7 +78,7 @@ class LineIndex:
         return cls(**tables, **settings)
 
     def save(self, folder: str) -> Self:
-        """Write the index to a new folder. Its settings go last, so half an index cannot be loaded."""
+        """Write the index to a new folder. Its settings go last, so half of it cannot be loaded."""
         spark = self.counts.sparkSession
         for name in _TABLES:
             getattr(self, name).write.parquet(child(folder, name))
@@ -102,7 +102,7 @@ class LineIndex:
         return self._updated(self.references.unionByName(added), changes)
 
     def delete(self, doc_ids: DataFrame) -> Self:
-        """Forget documents by ``doc_id``; their lines pass to the next holder. Unknown ids are ignored."""
+        """Forget the documents with these ids, if known. Their lines pass to the next holder."""
         gone = runtime.stored(doc_ids.select("doc_id").distinct(), "deleted-documents")
         touched = self.references.join(gone, "doc_id", "left_semi").select(_KEY).distinct()
         remaining = self.references.join(gone, "doc_id", "left_anti")
@@ -119,7 +119,7 @@ class LineIndex:
         references = self.references
         if doc_ids is not None:
             references = references.join(doc_ids.select("doc_id"), "doc_id", "left_semi")
-        # A shard with a very common line is probed in several lanes, each with a copy of its filter.
+        # A shard with a very common line is probed in several lanes, each with its own filter copy.
         usual = self.filters.agg(F.avg("n_references")).first()[0] or 1
         per_lane = min(_TOLERATED_SKEW * usual, REFERENCES_PER_TASK)
         n_lanes = F.greatest(F.ceil(F.col("n_references") / per_lane), F.lit(1))
@@ -222,7 +222,9 @@ def _update_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for update in batch.to_struct_array():
             inserted = np.sort(update["inserted"].values.to_numpy())
             if update["slots"].is_valid:
-                shard = CuckooFilter.from_bytes(update["slots"].as_py(), update["n_buckets"].as_py())
+                shard = CuckooFilter.from_bytes(
+                    update["slots"].as_py(), update["n_buckets"].as_py()
+                )
             else:
                 shard = CuckooFilter.sized_for(len(inserted))
             shard.delete(update["deleted"].values.to_numpy())

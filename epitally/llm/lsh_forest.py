@@ -1,9 +1,9 @@
 """An LSH forest (Bawa, Condie and Ganesan, 2005) that says which texts are worth comparing.
 
-Each tree is a trie of MinHash signatures, kept as sorted rows. Two texts of similarity ``s`` share a
-prefix of length ``d`` in a tree with probability ``s ** d``. No text ever needs a prefix below the
-forest's ``shortest_prefix``, so that much of a signature is hashed into a ``root``, and the rest is
-kept in a ``tail`` of one byte per level.
+Each tree is a trie of MinHash signatures, kept as sorted rows. Two texts of similarity ``s`` share
+a prefix of length ``d`` in a tree with probability ``s ** d``. No text ever needs a prefix below
+the forest's ``shortest_prefix``, so that much of a signature is hashed into a ``root``, and the
+rest is kept in a ``tail`` of one byte per level.
 
 Under a root with few texts, all meet. A crowded root is mostly the work of boilerplate. There, a
 text starts from its whole signature and shortens the matched prefix only until all its trees
@@ -30,7 +30,7 @@ _TREES_RELIED_ON = 0.75
 
 @dataclass(frozen=True)
 class Forest:
-    """``target_recall`` is for pairs right at the ``threshold``; closer ones are found more surely."""
+    """``target_recall`` is for pairs right at the ``threshold``; closer ones do better."""
 
     threshold: float = 0.8
     target_recall: float = 0.9999
@@ -53,8 +53,8 @@ class Forest:
         """How many levels of its tails a text can insist on, with so many crowded roots."""
         shortest = self.shortest_prefix
         elsewhere = self._miss(shortest, self.n_trees - n_crowded)
-        levels = _TAIL_LEVELS
-        while levels and elsewhere * self._miss(shortest + levels, n_crowded) > 1 - self.target_recall:
+        allowed, levels = 1 - self.target_recall, _TAIL_LEVELS
+        while levels and elsewhere * self._miss(shortest + levels, n_crowded) > allowed:
             levels -= 1
         return levels
 
@@ -75,7 +75,8 @@ class Forest:
         them ``asks`` there. ``lowest`` is the smallest id under any of a text's roots. Texts that
         share no root have no row.
         """
-        entries = signed.select("doc_id", F.inline(F.arrays_zip("roots", "tails")).alias("root", "tail"))
+        in_each_tree = F.inline(F.arrays_zip("roots", "tails")).alias("root", "tail")
+        entries = signed.select("doc_id", in_each_tree)
         path = ["root", "tail", "doc_id"]
         tries = entries.repartitionByRange(*path).sortWithinPartitions(*path)
         branching = runtime.map_batches(tries, _prune, "doc_id long, root long, tail int")
@@ -85,7 +86,10 @@ class Forest:
 
         place = F.struct("root", "tail", (F.col("size") > self.max_uncrowded).alias("crowded"))
         placed = runtime.join_groups(branching, roots, "root", "size").groupBy("doc_id")
-        placed = placed.agg(*named(places=F.collect_list(place), n_crowded=F.count_if(place["crowded"]), lowest=F.min("lowest")))
+        placed = placed.agg(
+            F.collect_list(place).alias("places"),
+            *named(n_crowded=F.count_if(place["crowded"]), lowest=F.min("lowest")),
+        )
         levels = F.lit([self.levels_kept(n_crowded) for n_crowded in range(self.n_trees + 1)])
         kept = F.get(levels, F.col("n_crowded").cast("int"))
         nodes = F.flatten(F.transform("places", lambda place: _nodes(place, kept)))
@@ -93,19 +97,21 @@ class Forest:
 
 
 def _nodes(place: Column, kept: Column) -> Column:
-    """A text asks at the node it stopped at, and waits at those below for texts that stopped there."""
+    """A text asks at the node it stopped at, and waits at those below for texts that stop there."""
 
     def node(levels: Column, asks: Column) -> Column:
         dropped_bits = 8 * (_TAIL_LEVELS - levels)
-        prefix = F.when(levels > 0, F.call_function("shiftrightunsigned", place["tail"], dropped_bits))
+        prefix = F.call_function("shiftrightunsigned", place["tail"], dropped_bits)
+        prefix = F.when(levels > 0, prefix)
         return F.struct(*named(node=F.xxhash64(place["root"], levels, prefix), asks=asks))
 
-    descent = F.transform(F.sequence(kept, F.lit(_TAIL_LEVELS)), lambda levels: node(levels, levels == kept))
+    depths = F.sequence(kept, F.lit(_TAIL_LEVELS))
+    descent = F.transform(depths, lambda levels: node(levels, levels == kept))
     return F.when(place["crowded"], descent).otherwise(F.array(node(F.lit(0), F.lit(True))))
 
 
 def _prune(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
-    """Drop the sorted entries that are alone under their root. A batch's ends may go on in the next."""
+    """Drop sorted entries that are alone under their root. A batch's ends may go on in the next."""
     for batch in batches:
         is_new = run_starts(batch["root"].to_numpy())
         alone = np.zeros(len(batch), bool)

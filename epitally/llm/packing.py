@@ -26,7 +26,8 @@ MAX_RUNS = 100_000
 _SAMPLED_IDS_PER_RUN = 8
 _SEQUENCES_PER_RUN = 1 << 40
 _PIECES = (
-    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+    "doc_id long, start long, length long, doc_tokens long, "
+    "sequence_id long, offset long, ids binary"
 )
 
 
@@ -48,9 +49,10 @@ class PackingSettings:
 def cheapest_cuts(positions: Sequence[int], penalties: Sequence[int], capacity: int) -> list[int]:
     """The cuts, from the first of the ascending ``positions`` to the last, that cost least.
 
-    A sequence from position ``a`` to ``b`` costs its padding ``capacity - (b - a)`` plus the penalty
-    of ``b``. The best start for ``b`` is therefore the one within reach with the least
-    ``cost(a) + a``, which a monotone queue gives in constant time. Of equals, the earliest is taken.
+    A sequence from position ``a`` to ``b`` costs its padding ``capacity - (b - a)`` plus the
+    penalty of ``b``. The best start for ``b`` is therefore the one within reach with the least
+    ``cost(a) + a``, which a monotone queue gives in constant time. Of equals, the earliest is
+    taken.
     """
     previous = {}
     starts = deque([(positions[0], positions[0])])
@@ -85,7 +87,10 @@ def _possible_cuts(
 
 
 def _pack(
-    documents: list[tuple], first_sequence: int, sentence_ends: np.ndarray, settings: PackingSettings
+    documents: list[tuple],
+    first_sequence: int,
+    sentence_ends: np.ndarray,
+    settings: PackingSettings,
 ) -> dict:
     _, doc_ids, encoded = zip(*documents)
     stream = b"".join(encoded)
@@ -122,7 +127,7 @@ def _portions(documents: Iterable[tuple], max_tokens: int) -> Iterator[list[tupl
 
 
 def _with_runs(docs: DataFrame, documents_per_run: int) -> DataFrame:
-    """Number ranges of ids. Their limits come from a hash of the ids, so any cluster finds the same."""
+    """Number ranges of ids. A hash of the ids picks their limits, so any cluster finds the same."""
     ids = docs.select("doc_id").dropna()
     run_length = max(documents_per_run, math.ceil(ids.count() / MAX_RUNS))
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(math.ceil(run_length / _SAMPLED_IDS_PER_RUN))) == 0
@@ -143,8 +148,9 @@ def pack_documents(
 
     A document is its token ids and then ``end_id``, ``doc_tokens`` in all. A piece holds ``length``
     of them from ``start``, as little-endian 32-bit ``ids`` with the checksum ``ids_crc32``, at
-    ``offset`` in its sequence. Sorted by ``sequence_id`` and ``offset``, the pieces are the documents
-    in order of ``doc_id``. Sequence ids have gaps, and do not depend on the input's partitions.
+    ``offset`` in its sequence. Sorted by ``sequence_id`` and ``offset``, the pieces are the
+    documents in order of ``doc_id``. Sequence ids have gaps, and do not depend on the input's
+    partitions.
 
     A null or empty text is ``end_id`` alone. Every row is packed: those without an id first, and
     those that share one in order of a hash of their text. Other columns are not returned.
@@ -177,7 +183,9 @@ def pack_documents(
     return runtime.map_batches(ordered, pack_runs, _PIECES).withColumn("ids_crc32", F.crc32("ids"))
 
 
-def assemble_sequences(pieces: DataFrame, sequence_tokens: int = 2048, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_tokens: int = 2048, pad_id: int = 0
+) -> DataFrame:
     """One row per sequence: its ``n_tokens``, ``piece_lengths`` for attention masks, and ``ids``.
 
     The ids are padded to ``sequence_tokens``, unless their number is already a power of two.

@@ -28,8 +28,8 @@ N_MADE_UP_EXAMPLES = 2_000
 MAX_LABELLED_TEXTS = 2_000
 
 # Words that announce personal data, and then those that help to tell what kind it is.
-_ANNOUNCING = ("password", "token", "secret", "bearer", "key", "dot", "mr", "mrs", "ms", "dr", "prof", "name")
-_CUES = {*_ANNOUNCING, "at", "is", "com", "org", "net", "phone", "tel", "call", "ssn", "card", "ghp", "sk", "version"}
+_ANNOUNCING = "password token secret bearer key dot mr mrs ms dr prof name".split()
+_CUES = {*_ANNOUNCING, *"at is com org net phone tel call ssn card ghp sk version".split()}
 
 _TRIGGER = rf"[0-9@]|[(\[]at[)\]]|AKIA|AIza|(?:\b|_)(?i:{'|'.join(_ANNOUNCING)})\b"
 _TRIGGERED_WORD = re.compile(rf"(?:{_TRIGGER})\S*", re.ASCII)
@@ -65,7 +65,9 @@ def _regions(text: str) -> Iterator[list[re.Match]]:
         yield list(_TOKEN.finditer(text, start, end))
 
 
-def _candidates(text: str, tokens: Sequence[re.Match], certain: dict[tuple[int, int], str]) -> Iterator[Candidate]:
+def _candidates(
+    text: str, tokens: Sequence[re.Match], certain: dict[tuple[int, int], str]
+) -> Iterator[Candidate]:
     """Every token, and every segment within a line that starts and ends as an entity could."""
     # Both lists are padded, so that the first and the last token have neighbours too.
     shapes = [*(_shape(token[0]) for token in tokens), "", ""]
@@ -191,7 +193,7 @@ def _masked(text: str, spans: list[dict]) -> str:
 
 
 def redact(found: DataFrame) -> DataFrame:
-    """Replace the ``spans`` of :func:`find_pii` in ``text`` by ``<kind>``. Overlapping ones merge."""
+    """Replace the ``spans`` of :func:`find_pii` in ``text`` by ``<kind>``. Overlaps merge."""
 
     def masked(texts: pa.Array, spans: pa.Array) -> list[list]:
         pairs = zip(texts.to_pylist(), spans.to_pylist())

@@ -7,11 +7,12 @@ from collections.abc import Iterator
 from epitally.llm.pii_patterns import Span, digits_of, passes_luhn
 
 # In these forms, # is a digit, ¹ an address byte, § a hex digit, ¤ a capital or digit, µ a letter
-# or digit, ~ a word and ^ a capitalised word. Each kind has its forms, then the cues that may lead in.
+# or digit, ~ a word and ^ a capitalised word. Each kind has its forms, then the cues that may lead
+# in.
 _ENTITIES = {
     "email": (
-        ("~@~.com", "~.##@~#.~.com", "~.~@~.~", "~ at ~ dot com", "~ [at] ~ [dot] org", "~(at)~(dot)net",
-         "~ (at) ~ (dot) ~", "~[at]~.com", "~.~ [at] ~ [dot] com", "~ @ ~.com"),
+        ("~@~.com", "~.##@~#.~.com", "~.~@~.~", "~ at ~ dot com", "~ [at] ~ [dot] org",
+         "~(at)~(dot)net", "~ (at) ~ (dot) ~", "~[at]~.com", "~.~ [at] ~ [dot] com", "~ @ ~.com"),
         ("", "", "", "email: ", "contact "),
     ),
     "ip": (
@@ -19,7 +20,8 @@ _ENTITIES = {
         ("", "", "ip ", "from "),
     ),
     "card": (
-        ("4" + "#" * 15, "5### #### #### ####", "4###-####-####-####", "4###.####.####.####", "3### ###### #####"),
+        ("4" + "#" * 15, "5### #### #### ####", "4###-####-####-####", "4###.####.####.####",
+         "3### ###### #####"),
         ("", "", "card "),
     ),
     "phone": (
@@ -28,19 +30,24 @@ _ENTITIES = {
         ("", "", "", "phone: ", "call ", "tel. "),
     ),
     "ssn": (("###-##-####",), ("", "ssn ", "SSN: ")),
-    "name": (("^ ^", "^ ^", "^", "^ ^-^"), ("Mr. ", "Mrs. ", "Ms. ", "Dr. ", "Mr ", "Prof. ", "my name is ")),
+    "name": (
+        ("^ ^", "^ ^", "^", "^ ^-^"),
+        ("Mr. ", "Mrs. ", "Ms. ", "Dr. ", "Mr ", "Prof. ", "my name is "),
+    ),
     "secret": (
         ("§" * 12, "§" * 18, "§" * 32, "§" * 40, "µ" * 10, "µ" * 24, "~##", "^####"),
-        ("password=", "password: ", 'password = "', 'token = "', "token=", "secret: ", "api_key=", "Bearer "),
+        ("password=", "password: ", 'password = "', 'token = "', "token=", "secret: ", "api_key=",
+         "Bearer "),
     ),
 }
 # Access keys that their prefix gives away without any cue.
 _PREFIXED_KEYS = ("AKIA" + "¤" * 16, "ghp_" + "µ" * 36, "sk-" + "µ" * 32, "AIza" + "µ" * 35)
 _HARMLESS = (
-    "####", "##", "#.#", "#.#.", "version #.", "version #.#.##", "20##-0#-1#", "##/##/20##", "##:##", "$#,###.##",
-    "##%", "#,###,###", "19##-20##", "page ###", "ISBN 978-#-###-#####-#", "order ########", "commit " + "§" * 40,
-    "md5 " + "§" * 32, "¤¤-¤¤ #.#", "(c) 20##", "9##.3##.¹.¹", "1" + "#" * 11, "~#", "the password is ~ ~",
-    "a token of ~", "the secret ~", "~ at ~ ~", "the dot ~", "@ ~", "https://~.com/~/####", "^ ^ ##", "### ###",
+    "####", "##", "#.#", "#.#.", "version #.", "version #.#.##", "20##-0#-1#", "##/##/20##",
+    "##:##", "$#,###.##", "##%", "#,###,###", "19##-20##", "page ###", "ISBN 978-#-###-#####-#",
+    "order ########", "commit " + "§" * 40, "md5 " + "§" * 32, "¤¤-¤¤ #.#", "(c) 20##",
+    "9##.3##.¹.¹", "1" + "#" * 11, "~#", "the password is ~ ~", "a token of ~", "the secret ~",
+    "~ at ~ ~", "the dot ~", "@ ~", "https://~.com/~/####", "^ ^ ##", "### ###",
 )
 _FILLERS = ("~", "~", "~", "~", "~,", "^", "~. ^")
 _LETTERS = string.ascii_lowercase
@@ -57,7 +64,9 @@ def _fill(form: str, chance: random.Random) -> str:
         if char in "~^":
             word = "".join(chance.choices(_LETTERS, k=chance.randint(2, 11)))
             return word.capitalize() if char == "^" else word
-        return str(chance.randrange(256)) if char == "¹" else chance.choice(_SYMBOLS.get(char, char))
+        if char == "¹":
+            return str(chance.randrange(256))
+        return chance.choice(_SYMBOLS.get(char, char))
 
     return "".join(map(drawn, form))
 
@@ -71,12 +80,13 @@ def _entity(chance: random.Random) -> tuple[str, str, str]:
         forms, cues = _PREFIXED_KEYS, ("", "", "", "key=")
     value = _fill(chance.choice(forms), chance)
     if kind == "card":
-        value = next(card for last in string.digits if passes_luhn(digits_of(card := value[:-1] + last)))
+        cards = (value[:-1] + last for last in string.digits)
+        value = next(card for card in cards if passes_luhn(digits_of(card)))
     return kind, chance.choice(cues), value
 
 
 def made_up_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
-    """Short texts of filler words around entities and their harmless look-alikes, with the spans."""
+    """Short texts of filler words around entities and harmless look-alikes, with their spans."""
     chance = random.Random(seed)
 
     def filler() -> str:

@@ -37,12 +37,17 @@ def _is_address(text: str) -> bool:
 # character of the same run, which would take quadratic time.
 _RULES: dict[str, tuple[regex.Pattern, Callable[[str], bool]]] = {
     "email": (
-        regex.compile(r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
+        regex.compile(
+            r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+        ),
         bool,
     ),
     "ip": (regex.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), _is_address),
     "card": (regex.compile(r"[0-9](?:[ -]?[0-9]++)++"), is_card),
-    "phone": (regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda text: 10 <= len(digits_of(text)) <= 15),
+    "phone": (
+        regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
+        lambda text: 10 <= len(digits_of(text)) <= 15,
+    ),
 }
 BASE_KINDS = tuple(_RULES)
 

@@ -74,7 +74,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         "text",
         *named(
             n_removed_passages=F.size("removed").cast("long"),
-            n_removed_chars=F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size),
+            n_removed_chars=F.aggregate(sizes, F.lit(0).cast("long"), lambda a, b: a + b),
         ),
     )
 
@@ -83,13 +83,15 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a model that has not seen a third of them."""
     docs, held_out = read_documents(spark, data_dir), in_fold(1, 3)
     identified = identify_languages(docs, fit_language_model(docs.where(~held_out)))
-    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+    return identified.select("doc_id", *named(held_out=held_out), "lang_pred", "score", "ambiguous")
 
 
 def packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file())
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,11 +106,12 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is toxic, by a model that has not seen a fifth of the labels."""
     docs, held_out = read_documents(spark, data_dir), in_fold(0, 5)
     model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", *named(held_out=held_out), "score", "predicted")
 
 
 def pii(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The personal data in every document: counts and a digest of the certain spans, and all spans."""
+    """Every document's personal data: counts and a digest of the certain spans, and all spans."""
 
     def listed(spans: str) -> Column:
         parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))

@@ -26,7 +26,7 @@ _scratch: ContextVar[list[FreshFolder]] = ContextVar("scratch")
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make the library importable on executors, by way of the shared folder, once per application."""
+    """Make the library importable on executors, through the shared folder, once per application."""
     if spark.sparkContext in _contexts_with_library:
         return
     package = Path(__file__).resolve().parents[1]
@@ -79,7 +79,7 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
-    """Add the fields of a costly struct as columns, such that later filters don't compute it again."""
+    """Add a costly struct's fields as columns, such that later filters don't compute it again."""
     held = unused_name(rows, "fields")
     rows = rows.withColumn(held, F.explode(F.array(struct)))
     return rows.withColumns({name: F.col(held)[name] for name in names}).drop(held)
@@ -94,8 +94,8 @@ def with_computed(
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` returns for Arrow arrays of the ``inputs``.
 
-    The first input is a text. ``compute`` sees about ``slice_bytes`` of it at a time, so its working
-    memory does not depend on the session's batch size.
+    The first input is a text. ``compute`` sees about ``slice_bytes`` of it at a time, so its
+    working memory does not depend on the session's batch size.
     """
     ship_library(rows.sparkSession)
     struct = StructType.fromDDL(schema)
@@ -116,7 +116,9 @@ def with_computed(
 
 
 def map_batches(
-    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence[Any]]], schema: str
+    rows: DataFrame,
+    work: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence[Any]]],
+    schema: str,
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain sequences of columns."""
     ship_library(rows.sparkSession)
@@ -148,7 +150,8 @@ def identified(docs: DataFrame) -> DataFrame:
 def rewrite_texts(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Let an operator change texts or drop rows, but neither add nor replace any other column."""
     done = operator(docs.select("doc_id", "text", F.struct("*").alias("original")))
-    return done.select(F.col("original").withField("text", F.col("text")).alias("row")).select("row.*")
+    restored = F.col("original").withField("text", F.col("text"))
+    return done.select(restored.alias("row")).select("row.*")
 
 
 def join_documents(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
@@ -164,7 +167,8 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Data
     ``groups[size]`` says how many rows a key has. The largest groups are salted in proportion, and
     only their keys, :data:`MAX_HOT_KEYS` at most, are broadcast.
     """
-    salts = F.least(F.ceil(F.col(size) / _ROWS_PER_SALT), F.lit(shuffle_partitions(rows.sparkSession)))
+    most = shuffle_partitions(rows.sparkSession)
+    salts = F.least(F.ceil(F.col(size) / _ROWS_PER_SALT), F.lit(most))
     largest = groups.where(F.col(size) > _ROWS_PER_SALT).orderBy(F.desc(size), key)
     hot = F.broadcast(largest.limit(MAX_HOT_KEYS).select(key, salts.alias("salts")))
     n_salts = F.coalesce("salts", F.lit(1))

@@ -1,4 +1,4 @@
-"""A semi-Markov conditional random field (Sarawagi and Cohen, 2004) over segments of bounded length.
+"""A semi-Markov conditional random field (Sarawagi and Cohen, 2004) over bounded segments.
 
 A sequence is cut into labelled segments. Label 0 is for single tokens outside any entity. A
 segmentation scores the weights of each whole entity's features under its label, plus a weight for
@@ -43,7 +43,7 @@ class Example(NamedTuple):
 
 @dataclass(frozen=True)
 class SemiCrf:
-    """``weights`` has a row per feature and ``transitions`` per earlier label, and both a column per label."""
+    """Labels are columns: of ``weights`` per feature, and of ``transitions`` per earlier label."""
 
     max_length: int
     feature_ids: dict[str, int]
@@ -51,7 +51,9 @@ class SemiCrf:
     transitions: np.ndarray
 
     @classmethod
-    def fit(cls, examples: Sequence[Example], n_labels: int, max_length: int, epochs: int = 2) -> Self:
+    def fit(
+        cls, examples: Sequence[Example], n_labels: int, max_length: int, epochs: int = 2
+    ) -> Self:
         """Maximise the conditional likelihood of the examples' segmentations by AdaGrad."""
         seen = Counter(
             name for example in examples for found in example.candidates for name in found.features
@@ -59,8 +61,9 @@ class SemiCrf:
         # Features met only once stand in for those that were never met, so these get a weight too.
         names = sorted(name for name, count in seen.items() if count > 1)
         feature_ids = {name: number for number, name in enumerate(names, _UNKNOWN + 1)}
-        model = cls(max_length, feature_ids, np.zeros((len(names) + 1, n_labels)), np.zeros((n_labels,) * 2))
-        weight_squares, transition_squares = np.ones_like(model.weights), np.ones_like(model.transitions)
+        weights, transitions = np.zeros((len(names) + 1, n_labels)), np.zeros((n_labels, n_labels))
+        model = cls(max_length, feature_ids, weights, transitions)
+        weight_squares, transition_squares = np.ones_like(weights), np.ones_like(transitions)
         encoded = [model._encode(example.candidates) for example in examples]
         for _ in range(epochs):
             for example, (places, features) in zip(examples, encoded):
@@ -86,27 +89,33 @@ class SemiCrf:
         return (np.array(ends) - 1, np.subtract(ends, starts) - 1), np.array(ids)
 
     def _scores(self, n_tokens: int, encoded: Iterable[tuple[tuple, np.ndarray]]) -> np.ndarray:
-        scores = np.full((n_tokens, self.max_length, len(self.transitions)), _IMPOSSIBLE, np.float32)
+        shape = (n_tokens, self.max_length, len(self.transitions))
+        scores = np.full(shape, _IMPOSSIBLE, np.float32)
         for places, features in encoded:
             scores[places] = self.weights[features].sum(axis=1)
         scores[:, 0, OUTSIDE], scores[:, 1:, OUTSIDE] = 0, _IMPOSSIBLE
         return scores
 
-    def _gradients(self, example: Example, places: tuple, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _gradients(
+        self, example: Example, places: tuple, features: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """How much more the model expects each candidate and transition than the example has it."""
         scores = self._scores(example.n_tokens, [(places, features)])
         segments, transitions = marginals(scores, self.transitions)
         inside = {token for start, end, _ in example.entities for token in range(start, end)}
-        outside = [Segment(token, token + 1, OUTSIDE) for token in set(range(example.n_tokens)) - inside]
-        for before, (start, end, label) in pairwise([Segment(0, 0, OUTSIDE), *sorted([*example.entities, *outside])]):
+        outside = set(range(example.n_tokens)) - inside
+        truth = sorted([*example.entities, *(Segment(at, at + 1, OUTSIDE) for at in outside)])
+        for before, (start, end, label) in pairwise([Segment(0, 0, OUTSIDE), *truth]):
             segments[end - 1, end - start - 1, label] -= 1
             transitions[before.label, label] -= 1
         segments[:, :, OUTSIDE] = 0
         return segments[places], transitions
 
 
-def _forward(scores: np.ndarray, transitions: np.ndarray, combine: np.ufunc) -> tuple[np.ndarray, np.ndarray]:
-    """Per position and label, the combined score of the prefixes that end with it, and that go on to it."""
+def _forward(
+    scores: np.ndarray, transitions: np.ndarray, combine: np.ufunc
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per position and label, the combined score of the prefixes that end in it, or enter it."""
     n_tokens, max_length, n_labels = scores.shape
     ending, entering = np.full((2, n_tokens + 1, n_labels), _IMPOSSIBLE)
     ending[0, OUTSIDE] = 0
@@ -117,7 +126,7 @@ def _forward(scores: np.ndarray, transitions: np.ndarray, combine: np.ufunc) ->
 
 
 def best_segmentation(scores: np.ndarray, transitions: np.ndarray) -> list[Segment]:
-    """Viterbi decoding of ``scores[last token, length - 1, label]``, in time linear in the tokens."""
+    """Viterbi decoding of ``scores[last token, length - 1, label]``, in linear time."""
     ending, entering = _forward(scores, transitions, np.maximum)
     end, label, segments = len(scores), int(ending[-1].argmax()), []
     while end:
@@ -139,7 +148,8 @@ def marginals(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray,
         shares = np.exp(entering[:end][::-1][:reach] + scores[end - 1, :reach] - ending[end])
         by_segment[end - 1, :reach] = ends_here * shares
         starts_here[end - reach : end] += by_segment[end - 1, :reach][::-1]
-        steps = starts_here[end - 1] * np.exp(ending[end - 1, :, None] + transitions - entering[end - 1])
+        step_shares = np.exp(ending[end - 1, :, None] + transitions - entering[end - 1])
+        steps = starts_here[end - 1] * step_shares
         by_transition += steps
         ends_here = steps.sum(axis=1)
     return by_segment, by_transition

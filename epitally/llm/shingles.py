@@ -25,14 +25,14 @@ _COLUMNS_AT_A_TIME = 2048
 
 
 class Shingles(NamedTuple):
-    """Text ``i`` has the shingles ``hashes[bounds[i]:bounds[i + 1]]``, in order and at least one."""
+    """Text ``i`` has the shingles ``hashes[bounds[i]:bounds[i + 1]]``: at least one, in order."""
 
     hashes: np.ndarray
     bounds: np.ndarray
 
 
 def shingle(column: pa.Array | pa.ChunkedArray, width: int) -> Shingles:
-    """A text of fewer than ``width`` words is one shingle, and one without words is its own bytes."""
+    """A text of under ``width`` words is one shingle, and one without words is its own bytes."""
     original = Texts.of(column)
     texts = original.translate(WORD_BYTES)
     starts, ends = texts.words()
@@ -51,7 +51,8 @@ def shingle(column: pa.Array | pa.ChunkedArray, width: int) -> Shingles:
         windows[:-step] = windows[:-step] * GOLDEN_RATIO + words[step:]
     counts = np.maximum(n_words - width + 1, 1)
     bounds = bounds_of(counts)
-    return Shingles(mix(windows[np.arange(bounds[-1]) + np.repeat(firsts - bounds[:-1], counts)]), bounds)
+    starts = np.arange(bounds[-1]) + np.repeat(firsts - bounds[:-1], counts)
+    return Shingles(mix(windows[starts]), bounds)
 
 
 def min_hashes(shingles: Shingles, count: int) -> np.ndarray:
@@ -60,12 +61,13 @@ def min_hashes(shingles: Shingles, count: int) -> np.ndarray:
     permuted = np.empty_like(values)
     least = np.empty((count, len(shingles.bounds) - 1), np.uint32)
     for row, factor in zip(least, random_constants(count).astype(np.uint32) | 1):
-        np.minimum.reduceat(np.multiply(values, factor, out=permuted), shingles.bounds[:-1], out=row)
+        np.multiply(values, factor, out=permuted)
+        np.minimum.reduceat(permuted, shingles.bounds[:-1], out=row)
     return least.T
 
 
 def similarities(column: pa.ChunkedArray, left: slice, right: slice, width: int) -> np.ndarray:
-    """The exact Jaccard similarity of each text in the rows ``left`` with each in the rows ``right``."""
+    """The exact Jaccard similarity of each text in the rows ``left`` with each in ``right``."""
     parts = [shingle(column[part], width) for part in slices(column)]
     hashes = np.concatenate([part.hashes for part in parts])
     rows = owners(bounds_of(np.concatenate([np.diff(part.bounds) for part in parts])))

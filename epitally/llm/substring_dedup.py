@@ -95,7 +95,9 @@ def _cut_out(text: bytes, passages: list[tuple[int, int]]) -> tuple[str, list[tu
     return "".join(kept) + text[n_bytes:].decode(), spans
 
 
-def _remove_runs(column: pa.Array, lost: pa.ListArray, radius: int, min_run_words: int) -> tuple[list, list]:
+def _remove_runs(
+    column: pa.Array, lost: pa.ListArray, radius: int, min_run_words: int
+) -> tuple[list, list]:
     cleaned, removed = column.to_pylist(), [[] for _ in range(len(column))]
     affected = np.flatnonzero(np.array(lost.is_valid()))
     texts = Texts.of(column.take(affected))
@@ -117,7 +119,9 @@ def _remove_runs(column: pa.Array, lost: pa.ListArray, radius: int, min_run_word
     return cleaned, removed
 
 
-def deduplicate_substrings(docs: DataFrame, radius: int = RADIUS, min_run_words: int = MIN_RUN_WORDS) -> DataFrame:
+def deduplicate_substrings(
+    docs: DataFrame, radius: int = RADIUS, min_run_words: int = MIN_RUN_WORDS
+) -> DataFrame:
     """Cut from ``text`` the passages that a document with a smaller ``doc_id`` holds too.
 
     A passage is a run of such chunks with at least ``min_run_words`` words, so stock phrases stay.
@@ -126,13 +130,17 @@ def deduplicate_substrings(docs: DataFrame, radius: int = RADIUS, min_run_words:
     share an id are one document.
     """
     digests = partial(_chunk_digests, radius=radius)
-    chunks = runtime.stored(runtime.map_batches(runtime.identified(docs), digests, "digest long, doc_id long"), "chunks")
-    holders = chunks.groupBy("digest").agg(*named(owner=F.min("doc_id"), last=F.max("doc_id"), n_copies=F.count("*")))
-    shared = runtime.stored(holders.where(F.col("owner") < F.col("last")).drop("last"), "shared-chunks")
-    copies = runtime.join_groups(chunks, shared, "digest", "n_copies").where(F.col("doc_id") > F.col("owner"))
+    chunks = runtime.map_batches(runtime.identified(docs), digests, "digest long, doc_id long")
+    chunks = runtime.stored(chunks, "chunks")
+    holders = chunks.groupBy("digest").agg(
+        *named(owner=F.min("doc_id"), last=F.max("doc_id"), n_copies=F.count("*"))
+    )
+    shared = runtime.stored(holders.where(F.col("owner") < F.col("last")), "shared-chunks")
+    copies = runtime.join_groups(chunks, shared, "digest", "n_copies").where("doc_id > owner")
     lost = runtime.unused_name(docs, "lost")
+    losses = copies.groupBy("doc_id").agg(F.collect_set("digest").alias(lost))
     return runtime.with_computed(
-        runtime.join_documents(docs, copies.groupBy("doc_id").agg(F.collect_set("digest").alias(lost))),
+        runtime.join_documents(docs, losses),
         partial(_remove_runs, radius=radius, min_run_words=min_run_words),
         f"text string, removed {_PASSAGES}",
         ["text", lost],

@@ -68,7 +68,7 @@ def random_constants(count: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Texts:
-    """Texts as one UTF-8 buffer. Text ``i`` and a closing line feed fill ``bounds[i]:bounds[i + 1]``."""
+    """One UTF-8 buffer, in which text ``i`` and a line feed fill ``bounds[i]:bounds[i + 1]``."""
 
     raw: bytes
     bounds: np.ndarray

@@ -61,7 +61,8 @@ def _usable(rows: DataFrame, key: str, label: str) -> DataFrame:
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     lists = vectors.combine_chunks()
     matrix = np.zeros((len(lists), width), np.int64)
-    matrix[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
+    given = np.arange(width) < lists.value_lengths().to_numpy()[:, None]
+    matrix[given] = lists.flatten().to_numpy()
     return matrix
 
 
@@ -85,7 +86,7 @@ def _score_lists(
 def _resolve(
     queries: pa.Table, block: pa.Table, lists: list[np.ndarray], seen: np.ndarray, k: int
 ) -> pa.Table:
-    """Sum the lists for the entries ``seen``, and keep each query's best ``k`` from its cutoff up."""
+    """Sum the lists where ``seen``, and keep each query's best ``k`` from its cutoff up."""
     row, column = np.divmod(np.flatnonzero(seen), seen.shape[1])
     score = sum(entries[row, column] for entries in lists).astype(np.int64)
     query_id, vec_id = queries["query_id"].to_numpy()[row], block["vec_id"].to_numpy()[column]
@@ -151,7 +152,7 @@ def top_k_search(
     def gathered(asking: DataFrame, choose: Callable, per_block: int) -> DataFrame:
         def answer(batch: pa.Table, block: pa.Table) -> pa.Table:
             if not (len(batch) and len(block)):
-                return pa.table(dict.fromkeys(["query_id", "vec_id", "score"], np.empty(0, np.int64)))
+                return pa.table([np.empty(0, np.int64)] * 3, ["query_id", "vec_id", "score"])
             answers = []
             for few, lists in _score_lists(batch, block, settings.n_lists):
                 seen = choose(lists, few["cutoff"].to_numpy(), k)

@@ -34,7 +34,7 @@ _SIEVE_BITS = 22
 
 
 def _terms(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Rows, word hashes and term hashes: of the words themselves, then of the stems of each length."""
+    """Rows, word hashes and term hashes: of the words themselves, then of each length of stem."""
     texts = texts.translate(WORD_BYTES)
     starts, ends = texts.words()
     rows = owners(np.searchsorted(starts, texts.bounds))
@@ -56,7 +56,7 @@ def _mentions(found: Iterable[Sequence[np.ndarray]]) -> tuple[np.ndarray, np.nda
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``chances`` go with the sorted hashes in ``terms``; ``leak`` is the score of a text with none."""
+    """``chances`` go with the sorted hashes in ``terms``; a text with none scores ``leak``."""
 
     restorer: Restorer
     terms: np.ndarray
@@ -118,7 +118,8 @@ def _candidate_terms(examples: DataFrame, n_toxic: int, n_clean: int, max_terms:
     overall = (toxic + clean) / max(n_toxic + n_clean, 1)
     rates = toxic / max(n_toxic, 1), clean / max(n_clean, 1)
     evidence = 2 * sum(
-        F.coalesce(count * F.log(rate / overall), F.lit(0.0)) for count, rate in zip((toxic, clean), rates)
+        F.coalesce(count * F.log(rate / overall), F.lit(0.0))
+        for count, rate in zip((toxic, clean), rates)
     )
     telling = counts.where((rates[0] >= _MIN_LIFT * rates[1]) & (evidence >= _MIN_EVIDENCE))
     return telling.orderBy(evidence.desc(), "term").limit(max_terms).drop("toxic", "clean")
@@ -129,9 +130,9 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Count characters in all ``docs``, then learn from at most ``max_examples`` labelled ones.
 
-    ``labels`` has a ``doc_id`` and ``toxic``, 0 or 1; null labels are ignored. The sample is balanced
-    and then weighted back to the true shares. At most ``max_terms`` terms enter the model. Without
-    any example, every text scores 0.1.
+    ``labels`` has a ``doc_id`` and ``toxic``, 0 or 1; null labels are ignored. The sample is
+    balanced and then weighted back to the true shares. At most ``max_terms`` terms enter the model.
+    Without any example, every text scores 0.1.
     """
     restorer = Restorer(fit_character_model(docs))
     shared = docs.sparkSession.sparkContext.broadcast(restorer)
@@ -151,11 +152,12 @@ def fit_toxicity_model(
     (n_toxic, toxic_weight), (n_clean, clean_weight) = sizes[True], sizes[False]
     clean_weight /= toxic_weight or 1
 
-    candidates = runtime.stored(_candidate_terms(examples, n_toxic, n_clean, max_terms), "toxic-terms")
+    candidates = _candidate_terms(examples, n_toxic, n_clean, max_terms)
+    candidates = runtime.stored(candidates, "toxic-terms")
     held = examples.where("label").select("doc_id", F.explode("terms").alias("term"))
     suspects = held.join(F.broadcast(candidates), "term", "left_semi").toArrow()
     suspects = suspects.sort_by([("doc_id", "ascending"), ("term", "ascending")])
-    terms, toxic, clean = (column.to_numpy() for column in candidates.toArrow().sort_by("term").columns)
+    terms, toxic, clean = map(np.array, candidates.toArrow().sort_by("term").columns)
     chances, leak = _fit_noisy_or(
         rows=np.unique(suspects["doc_id"].to_numpy(), return_inverse=True)[1],
         terms=np.searchsorted(terms, suspects["term"].to_numpy()),
@@ -166,7 +168,9 @@ def fit_toxicity_model(
     return ToxicityModel(restorer, terms[chances > 0], chances[chances > 0], leak)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add a ``score`` from 0 to 1 by the text alone, and ``predicted``: 1 from ``threshold`` up.
 
     A null or empty text scores the model's ``leak``. Repeated rows are each scored alike, and

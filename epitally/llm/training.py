@@ -15,7 +15,7 @@ def in_fold(fold: int, n_folds: int) -> Column:
 
 
 def balanced_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """At most ``max_examples`` rows of ``doc_id, label, population, text``, spread evenly over labels.
+    """At most ``max_examples`` rows of ``doc_id, label, population, text``, even over the labels.
 
     ``labels`` has a ``doc_id`` and a ``label``; ``population`` is how many of its rows have that
     label. A hash of the id draws the sample, so it is the same on any cluster. Rows with a null id,

@@ -18,7 +18,8 @@ ALLOW, BLOCK = "allow", "block"
 
 # Words that mark adult, gambling and spam sites on their own.
 STRICT_TERMS = (
-    "camgirl", "casino", "cialis", "hentai", "porn", "porno", "sportsbook", "viagra", "warez", "xxx",
+    "camgirl", "casino", "cialis", "hentai", "porn", "porno", "sportsbook", "viagra", "warez",
+    "xxx",
 )
 # Words that also have innocent uses, weighted by how seldom they do.
 SOFT_TERMS = {
@@ -42,7 +43,7 @@ class SiteRule(NamedTuple):
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Rejects one strict term, or ``min_soft_terms`` distinct soft ones that weigh enough together."""
+    """Rejects one strict term, or ``min_soft_terms`` distinct soft ones of enough total weight."""
 
     strict: Sequence[str] = STRICT_TERMS
     soft: Mapping[str, float] = field(default_factory=SOFT_TERMS.copy)
@@ -106,9 +107,9 @@ def judge_urls(
     """Add a ``verdict`` on each row's ``url``, with the reasons for it. Nothing is shuffled.
 
     The longest fitting ``rule`` on ``host`` and ``path`` decides, the first listed among equals.
-    Without one, the vocabulary decides by the ``terms`` found in the percent-decoded URL, counted in
-    ``n_strict``, ``n_soft`` and ``soft_weight``. A URL that is null or lacks ``://`` has an empty
-    host and path. Repeated rows are each judged alike.
+    Without one, the vocabulary decides by the ``terms`` found in the percent-decoded URL, counted
+    in ``n_strict``, ``n_soft`` and ``soft_weight``. A URL that is null or lacks ``://`` has an
+    empty host and path. Repeated rows are each judged alike.
     """
     vocabulary = vocabulary or Vocabulary()
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))

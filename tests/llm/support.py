@@ -21,7 +21,9 @@ ODD_TEXTS = [None, "", " ", "\n\n", "?!", "\x00", "𠮷野家 Zoë İΣ\u0301",
 
 def prose(seed, n_words, language="aa"):
     chance = random.Random(f"{seed} {language}")
-    words = ("".join(chance.choices(SYLLABLES[language], k=chance.randint(1, 4))) for _ in range(n_words))
+    words = (
+        "".join(chance.choices(SYLLABLES[language], k=chance.randint(1, 4))) for _ in range(n_words)
+    )
     return " ".join(word + "." * (chance.random() < 0.1) for word in words)
 
 
@@ -48,12 +50,15 @@ def plain_pii_spans(text):
         return [int(char) for char in match if char.isdigit()]
 
     def luhn(match):
-        return sum(sum(divmod(digit << place % 2, 10)) for place, digit in enumerate(digits(match)[::-1])) % 10 == 0
+        weighted = (digit << place % 2 for place, digit in enumerate(digits(match)[::-1]))
+        return sum(sum(divmod(value, 10)) for value in weighted) % 10 == 0
 
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda match: True),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda match: max(map(int, match.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda match: 14 <= len(digits(match)) <= 19 and luhn(match)),
+        "card": (
+            r"[0-9]([ -]?[0-9])+", lambda match: 14 <= len(digits(match)) <= 19 and luhn(match)
+        ),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 10 <= len(digits(match)) <= 15),
     }
     spans = [

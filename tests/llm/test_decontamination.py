@@ -9,7 +9,16 @@ from tests.llm.support import ODD_TEXTS, by_id, documents, prose, words_of
 from tests.support import assert_rows
 
 LONG, OTHER = prose("long", 30), prose("other", 13)
-ITEMS = [(10, LONG), (9, LONG), (9, OTHER), (3, "Zoë's answer"), (4, "hapax"), (5, None), (6, "?!"), (None, "no id")]
+ITEMS = [
+    (10, LONG),
+    (9, LONG),
+    (9, OTHER),
+    (3, "Zoë's answer"),
+    (4, "hapax"),
+    (5, None),
+    (6, "?!"),
+    (None, "no id"),
+]
 TEXTS = [
     *ODD_TEXTS,
     f"{prose(1, 20)} {LONG.upper().replace(' ', ' -- ')} {prose(2, 20)}",

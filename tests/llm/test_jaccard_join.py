@@ -10,13 +10,20 @@ from pyspark.sql import functions as F
 
 from epitally.execution import small_frame
 from epitally.llm.components import connected_components
-from epitally.llm.jaccard_join import JoinSettings, keep_one_per_class, similar_pairs, similarity_classes
+from epitally.llm.jaccard_join import (
+    JoinSettings,
+    keep_one_per_class,
+    similar_pairs,
+    similarity_classes,
+)
 from epitally.llm.lsh_forest import Forest
 from epitally.llm.shingles import shingle, similarities
 from tests.llm.support import ODD_TEXTS, documents, prose, words_of
 from tests.support import assert_rows
 
-CRAMPED = JoinSettings(forest=Forest(max_uncrowded=3), block_texts=12, block_shingles=3000, max_plain_blocks=2)
+CRAMPED = JoinSettings(
+    forest=Forest(max_uncrowded=3), block_texts=12, block_shingles=3000, max_plain_blocks=2
+)
 
 
 def shingles_of(text):
@@ -53,7 +60,9 @@ def corpus():
 def links():
     sets = {doc_id: frozenset(shingles_of(text)) for doc_id, text in enumerate(corpus())}
     alike = {frozenset(pair): jaccard(*pair) for pair in combinations(set(sets.values()), 2)}
-    scores = ((a, b, alike.get(frozenset((sets[a], sets[b])), 1.0)) for a, b in combinations(sets, 2))
+    scores = (
+        (a, b, alike.get(frozenset((sets[a], sets[b])), 1.0)) for a, b in combinations(sets, 2)
+    )
     return [link for link in scores if link[2] >= 0.8]
 
 
@@ -68,7 +77,8 @@ def lowest_reachable(nodes, edges):
 @pytest.mark.parametrize("settings", [JoinSettings(), CRAMPED], ids=["default", "cramped"])
 def test_classes_and_link_counts_equal_brute_force(spark, links, settings):
     rows = list(enumerate(corpus()))
-    docs = documents(spark, [*rows, *rows[:40], (None, prose("base", 150))]).withColumn("class_id", F.lit(-1))
+    docs = documents(spark, [*rows, *rows[:40], (None, prose("base", 150))])
+    docs = docs.withColumn("class_id", F.lit(-1))
     classes = similarity_classes(docs, settings)
     lowest = lowest_reachable(range(len(rows)), links)
     degrees = np.bincount([end for link in links for end in link[:2]], minlength=len(rows))
@@ -81,18 +91,27 @@ def test_pairs_link_the_representatives_of_copies(spark, links):
     pairs, members = similar_pairs(documents(spark, corpus()), CRAMPED)
     standing = lowest_reachable(range(len(corpus())), [link for link in links if link[2] == 1])
     assert_rows(members.drop("n_copies"), standing.items())
-    assert_rows(pairs, [(a, b, alike) for a, b, alike in links if (standing[a], standing[b]) == (a, b)])
+    assert_rows(
+        pairs, [(a, b, alike) for a, b, alike in links if (standing[a], standing[b]) == (a, b)]
+    )
 
 
 def test_similarities_are_exact():
-    texts = [*ODD_TEXTS, "a b c d e " * 9, "a b c d e a", *(edited(prose(0, 3000), n, 30 * n) for n in range(4))]
+    texts = [
+        *ODD_TEXTS,
+        "a b c d e " * 9,
+        "a b c d e a",
+        *(edited(prose(0, 3000), n, 30 * n) for n in range(4)),
+    ]
     found = similarities(pa.chunked_array([texts[:3], texts[3:]]), slice(None), slice(2, None), 5)
     sets = list(map(shingles_of, texts))
     assert found.tolist() == [[jaccard(left, right) for right in sets[2:]] for left in sets]
 
 
 def test_pairs_at_the_threshold_share_roots_as_often_as_theory_says():
-    texts = [" ".join(f"w{pair}x{n}" for n in range(size)) for pair in range(1000) for size in (54, 44)]
+    texts = [
+        " ".join(f"w{pair}x{n}" for n in range(size)) for pair in range(1000) for size in (54, 44)
+    ]
     forest = Forest()
     roots, _ = forest.signatures(shingle(pa.array(texts), 5))
     shared = roots[0::2] == roots[1::2]

@@ -28,7 +28,9 @@ def labelled(spark, languages):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_language_model(labelled(spark, ["aa"] * 200 + list(SYLLABLES) * 20), max_examples=100)
+    return fit_language_model(
+        labelled(spark, ["aa"] * 200 + list(SYLLABLES) * 20), max_examples=100
+    )
 
 
 @pytest.mark.parametrize("n_languages", [2, 3, 4, 6, 7, 40])
@@ -48,13 +50,16 @@ def test_decoding_discounts_the_classifiers_that_it_distrusts(model):
     outputs, trust = model.code[:1].copy(), np.ones_like(model.trust)
     outputs[0, differing] *= -1
     trust[0, differing] = 0.1
-    assert model.decode(outputs).argmax() == 1 and replace(model, trust=trust).decode(outputs).argmax() == 0
+    assert model.decode(outputs).argmax() == 1
+    assert replace(model, trust=trust).decode(outputs).argmax() == 0
 
 
 @pytest.mark.parametrize("n_words", [4, 300])
 def test_unseen_texts_are_identified(model, n_words):
     languages = list(SYLLABLES) * 50
-    texts = [prose(f"unseen {n}", n_words, language).upper() for n, language in enumerate(languages)]
+    texts = [
+        prose(f"unseen {n}", n_words, language).upper() for n, language in enumerate(languages)
+    ]
     assert (model.predict(pa.array(texts))[0] == languages).mean() >= 0.99
 
 
@@ -68,7 +73,8 @@ def test_whole_texts_decide_and_those_without_letters_are_rejected(spark, model)
     texts = [None, "", "12 + 3 = 15 \u20ac", f"{prose(0, 300, 'bb')} {prose(0, 30_000, 'cc')}"]
     docs = documents(spark, texts).withColumns({"score": F.lit("mine"), "original": F.lit(1)})
     found = by_id(identify_languages(docs, model))
-    assert [(found[n].lang_pred, found[n].score, found[n].ambiguous) for n in range(3)] == [("und", 0, True)] * 3
+    for n in range(3):
+        assert (found[n].lang_pred, found[n].score, found[n].ambiguous) == ("und", 0, True)
     assert found[3].lang_pred == "cc" and 0.9 < found[3].score <= 1
     assert_rows(keep_identified(docs.union(docs), model), [(3, texts[3], "mine", 1)] * 2)
 

@@ -23,7 +23,11 @@ def brute_force(rows):
             owners.setdefault(key(line), doc_id)
     for doc_id, text in rows:
         lines = (text or "").split("\n")
-        kept = [line for line in lines if doc_id is None or len(key(line)) < 10 or owners[key(line)] == doc_id]
+        kept = [
+            line
+            for line in lines
+            if doc_id is None or len(key(line)) < 10 or owners[key(line)] == doc_id
+        ]
         yield doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
@@ -64,7 +68,9 @@ def test_odd_rows_and_a_line_in_every_document(spark, monkeypatch):
 
 def test_insertions_and_deletions_equal_starting_afresh(spark, tmp_path):
     chance = random.Random(1)
-    rows = [(n, "\n".join(f"stock line {chance.randrange(300)}" for _ in range(6))) for n in range(150)]
+    rows = [
+        (n, "\n".join(f"stock line {chance.randrange(300)}" for _ in range(6))) for n in range(150)
+    ]
     first = LineIndex.empty(spark, n_shards=3).insert(documents(spark, rows[140:]))
     # This batch repeats some documents, takes lines from the first one and outgrows its filters.
     grown = first.insert(documents(spark, rows[:145])).save(str(tmp_path / "index"))
@@ -73,7 +79,9 @@ def test_insertions_and_deletions_equal_starting_afresh(spark, tmp_path):
     gone = documents(spark, [*rows[:100], (999, "never inserted")])
     shrunk = LineIndex.load(spark, str(tmp_path / "index")).delete(gone)
     assert_rows(shrunk.deduplicate(documents(spark, rows[100:])), brute_force(rows[100:]))
-    filters = [CuckooFilter.from_bytes(row.slots, row.n_buckets) for row in shrunk.filters.collect()]
+    filters = [
+        CuckooFilter.from_bytes(row.slots, row.n_buckets) for row in shrunk.filters.collect()
+    ]
     assert sum(map(len, filters)) == shrunk.counts.where("n_docs > 1").count()
 
 

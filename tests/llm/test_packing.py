@@ -1,4 +1,4 @@
-"""Token ids against the tokenizer, cuts against brute force, and the round trip through sequences."""
+"""Token ids against the tokenizer, cuts against brute force, and an exact round trip."""
 
 import os
 import zlib
@@ -18,10 +18,21 @@ from epitally.llm.tables import TOKENIZER_NAME, tokenizer_file
 from epitally.llm.tokenizing import ID_TYPE, Encoder
 from tests.llm.support import ODD_TEXTS, documents, prose
 
-pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+pytestmark = pytest.mark.skipif(
+    "TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set"
+)
 
-SMALL = PackingSettings(256, between_sentences_penalty=4, documents_per_run=40, planned_tokens=9_000)
-TRICKY = [*"aZÉß.,!'<=_1² \n\x1c\xa0\u030c\u0338ΣİJ", "'S", "'re", "<|endoftext|>", "<|ENDOFTEXT|>", "word"]
+SMALL = PackingSettings(
+    256, between_sentences_penalty=4, documents_per_run=40, planned_tokens=9_000
+)
+TRICKY = [
+    *"aZÉß.,!'<=_1² \n\x1c\xa0\u030c\u0338ΣİJ",
+    "'S",
+    "'re",
+    "<|endoftext|>",
+    "<|ENDOFTEXT|>",
+    "word",
+]
 
 
 def ids_of(packed):
@@ -35,7 +46,11 @@ def tokenizers(request):
 
 
 @settings(deadline=None, max_examples=500)
-@given(texts=st.lists(st.text() | st.lists(st.sampled_from(TRICKY)).map("".join), min_size=1, max_size=4))
+@given(
+    texts=st.lists(
+        st.text() | st.lists(st.sampled_from(TRICKY)).map("".join), min_size=1, max_size=4
+    )
+)
 def test_the_encoder_gives_the_tokenizers_ids(tokenizers, texts):
     encoder, tokenizer = tokenizers
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
@@ -65,19 +80,24 @@ def test_sequences_hold_every_document_once_and_in_order(spark):
     pieces = sorted(packed.collect(), key=lambda piece: (piece.sequence_id, piece.offset))
 
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    ids = {doc_id: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for doc_id, text in rows}
+    ids = {
+        doc_id: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+        for doc_id, text in rows
+    }
     stream = [token for doc_id, _ in rows for token in ids[doc_id]]
     assert ids_of(b"".join(piece.ids for piece in pieces)) == stream
     for piece in pieces:
         assert ids_of(piece.ids) == ids[piece.doc_id][piece.start : piece.start + piece.length]
-        assert (piece.doc_tokens, piece.ids_crc32) == (len(ids[piece.doc_id]), zlib.crc32(piece.ids))
+        assert piece.doc_tokens == len(ids[piece.doc_id])
+        assert piece.ids_crc32 == zlib.crc32(piece.ids)
 
     sequences = [list(members) for _, members in groupby(pieces, lambda piece: piece.sequence_id)]
     for members in sequences:
         *offsets, size = accumulate((piece.length for piece in members), initial=0)
         assert [piece.offset for piece in members] == offsets and size <= 256
     assert len(stream) > 0.88 * 256 * len(sequences)
-    assert set(pack_documents(docs.repartition(3), tokenizer_file(), SMALL).collect()) == set(pieces)
+    again = pack_documents(docs.repartition(3), tokenizer_file(), SMALL)
+    assert set(again.collect()) == set(pieces)
 
 
 def test_cuts_prefer_document_ends_then_sentence_ends(spark):

@@ -16,7 +16,9 @@ from epitally.llm.tables import read_table
 from tests.llm.support import by_id, plain_pii_spans, prose
 from tests.support import assert_matches_sql
 
-needs_tokenizer = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+needs_tokenizer = pytest.mark.skipif(
+    "TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set"
+)
 
 
 def table(data_dir, name):
@@ -36,16 +38,22 @@ def test_query_matches_its_sql(spark, sample_dir, query, sql):
 
 
 def test_languages_of_held_out_documents(spark, sample_dir):
-    found, docs = by_id(queries.language_id(spark, sample_dir)), table(sample_dir, "documents").to_pylist()
+    found = by_id(queries.language_id(spark, sample_dir))
+    docs = table(sample_dir, "documents").to_pylist()
     held_out = [doc for doc in docs if zlib.crc32(b"%d" % doc["doc_id"]) % 3 == 1]
     assert len(found) == len(docs)
-    assert {doc["doc_id"] for doc in held_out} == {doc_id for doc_id, row in found.items() if row.held_out}
-    assert sum(found[doc["doc_id"]].lang_pred == doc["lang"] for doc in held_out) >= 0.99 * len(held_out)
+    assert {doc["doc_id"] for doc in held_out} == {
+        doc_id for doc_id, row in found.items() if row.held_out
+    }
+    n_right = sum(found[doc["doc_id"]].lang_pred == doc["lang"] for doc in held_out)
+    assert n_right >= 0.99 * len(held_out)
 
 
 def test_toxicity_of_held_out_documents(spark, sample_dir):
     found = by_id(queries.toxicity(spark, sample_dir))
-    labels = [row for row in table(sample_dir, "labels").to_pylist() if found[row["doc_id"]].held_out]
+    labels = [
+        row for row in table(sample_dir, "labels").to_pylist() if found[row["doc_id"]].held_out
+    ]
     assert all(zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0 for row in labels)
     n_wrong = sum(found[row["doc_id"]].predicted != row["toxic"] for row in labels)
     assert n_wrong < sum(row["toxic"] for row in labels) and n_wrong < 0.07 * len(labels)
@@ -57,7 +65,9 @@ def test_personal_data_digests_follow_the_plain_patterns(spark, sample_dir):
         row, spans = found[doc["doc_id"]], plain_pii_spans(doc["text"])
         listed = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        assert row[1:5] == tuple(sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone"))
+        assert row[1:5] == tuple(
+            sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone")
+        )
         assert set(listed) <= set(row.spans.split(","))
 
 
@@ -82,9 +92,18 @@ def test_empty_tables_give_empty_results(spark, tiny_dir, tmp_path, query):
 def test_each_stage_drops_what_it_is_for_and_nothing_else(spark, tmp_path):
     item, footer = prose("item", 40), "All rights reserved"
     texts = {n: f"{prose(n, 200, 'aa' if n % 2 else 'bb')}\n{footer}" for n in range(40)}
-    texts |= {41: None, 43: "12345 67890", 45: prose(1, 200) + " more", 47: f"{prose(47, 99)} {item}"}
+    texts |= {
+        41: None, 43: "12345 67890", 45: prose(1, 200) + " more", 47: f"{prose(47, 99)} {item}"
+    }
     rows = [
-        {"doc_id": n, "text": text, "lang": "aa" if n % 2 else "bb", "source": None if n else "web", "n_chars": 0, "score": n}
+        {
+            "doc_id": n,
+            "text": text,
+            "lang": "aa" if n % 2 else "bb",
+            "source": None if n else "web",
+            "n_chars": 0,
+            "score": n,
+        }
         for n, text in texts.items()
     ]
     pq.write_table(pa.Table.from_pylist(rows), tmp_path / "documents.parquet")
@@ -96,7 +115,9 @@ def test_each_stage_drops_what_it_is_for_and_nothing_else(spark, tmp_path):
         assert docs.schema == schema or name == "packing"
         results[name] = by_id(docs)
     clean = set(range(40))
-    assert list(map(set, results.values())) == [clean | {45, 47}, clean | {45, 47}, clean | {47}, clean, clean]
+    assert list(map(set, results.values())) == [
+        clean | {45, 47}, clean | {45, 47}, clean | {47}, clean, clean
+    ]
     for doc_id, row in results["decontamination"].items():
         assert row.text == texts[doc_id].removesuffix(f"\n{footer}" if doc_id else "")
         assert (row.n_chars, row.score) == (len(row.text), doc_id)

@@ -45,7 +45,10 @@ def test_an_insertion_changes_only_the_chunks_around_it():
 def test_shared_passages_of_over_fifty_words_go_and_nothing_else(spark):
     passages = [prose(f"passage {n}", 51 + n % 30) for n in range(200)]
     phrase = prose("stock phrase", 15)
-    texts = [f"{prose(n, 40)} {passages[n % 200]} {prose(-n - 1, 40)} {phrase} {prose(n + 0.5, 9)}" for n in range(400)]
+    texts = [
+        f"{prose(n, 40)} {passages[n % 200]} {prose(-n - 1, 40)} {phrase} {prose(n + 0.5, 9)}"
+        for n in range(400)
+    ]
     for doc_id, row in by_id(deduplicate_substrings(documents(spark, texts))).items():
         text, passage = texts[doc_id], passages[doc_id % 200]
         if doc_id < 200:
@@ -61,5 +64,7 @@ def test_odd_rows_copies_and_scripts_without_spaces(spark):
     untouched = [*enumerate([*ODD_TEXTS * 2, long, looping, unspaced]), (None, long), (19, looping)]
     copies = [(50, long), *((n, unspaced) for n in range(60, 660))]
     docs = documents(spark, untouched + copies).withColumn("lost", F.lit(0))
-    expected = [(*row, 0, []) for row in untouched] + [(n, "", 0, [(0, len(text))]) for n, text in copies]
+    expected = [(*row, 0, []) for row in untouched] + [
+        (n, "", 0, [(0, len(text))]) for n, text in copies
+    ]
     assert_rows(deduplicate_substrings(docs), expected)

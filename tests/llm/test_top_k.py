@@ -14,16 +14,23 @@ from tests.support import assert_rows
 def brute_force(queries, candidates, k, skip_self):
     for query_id, query in queries:
         others = [row for row in candidates if not (skip_self and row[0] == query_id)]
-        ranked = sorted((-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in others)
-        yield from ((query_id, rank, vec_id, -loss) for rank, (loss, vec_id) in enumerate(ranked[:k], 1))
+        ranked = sorted(
+            (-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in others
+        )
+        yield from (
+            (query_id, rank, vec_id, -loss) for rank, (loss, vec_id) in enumerate(ranked[:k], 1)
+        )
 
 
 def search(spark, queries, candidates, *arguments):
-    asking = small_frame(spark, queries, "query_id long, vector array<long>").withColumn("cutoff", F.lit(9))
-    return top_k_search(asking, small_frame(spark, candidates, "vec_id long, vector array<long>"), *arguments)
+    asking = small_frame(spark, queries, "query_id long, vector array<long>")
+    offered = small_frame(spark, candidates, "vec_id long, vector array<long>")
+    return top_k_search(asking.withColumn("cutoff", F.lit(9)), offered, *arguments)
 
 
-@pytest.mark.parametrize(("reach", "n_lists", "skip_self"), [(2, 2, True), (50_000, 3, False), (3 * 10**8, 9, True)])
+@pytest.mark.parametrize(
+    ("reach", "n_lists", "skip_self"), [(2, 2, True), (50_000, 3, False), (3 * 10**8, 9, True)]
+)
 def test_results_are_exact_through_ties_and_large_scores(spark, reach, n_lists, skip_self):
     chance = random.Random(reach)
     vectors = [[chance.randint(-reach, reach) for _ in range(7)] for _ in range(400)]
@@ -36,9 +43,13 @@ def test_results_are_exact_through_ties_and_large_scores(spark, reach, n_lists,
 def test_odd_vectors_negative_scores_and_too_few_candidates(spark):
     usable = [(1, [-3, -1, -2]), (2, [5]), (3, []), (4, [1, 1, 1, 1])]
     odd = [(5, None), (6, [1, None]), (None, [9]), (7, [2**62]), (2, [5]), (2, [6])]
-    assert_rows(search(spark, usable + odd, usable + odd, 20, True), brute_force(usable, usable, 20, True))
+    assert_rows(
+        search(spark, usable + odd, usable + odd, 20, True), brute_force(usable, usable, 20, True)
+    )
 
 
 def test_quantizing_rounds_down_and_marks_what_is_not_finite(spark):
-    rows = small_frame(spark, [([0.02, -0.001, math.nan, -math.inf, None, 1e30],)], "x array<float>")
+    rows = small_frame(
+        spark, [([0.02, -0.001, math.nan, -math.inf, None, 1e30],)], "x array<float>"
+    )
     assert rows.select(quantize(F.col("x"), 64)).first()[0] == [1, -1, None, None, None, None]

@@ -45,9 +45,13 @@ def restored(model, *strings):
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [with_insults(n) if n % 5 == 0 else prose(n, 80) for n in range(1000)]
-    labels = [(n, int(n % 5 == 0)) for n in range(900)] + [(901, None), (None, 1), (5, 1), (1000, 0), (5000, 1)]
+    labels = [(n, int(n % 5 == 0)) for n in range(900)] + [
+        (901, None), (None, 1), (5, 1), (1000, 0), (5000, 1)
+    ]
     docs = documents(spark, texts + ODD_TEXTS)
-    return fit_toxicity_model(docs, small_frame(spark, labels, "doc_id long, toxic int"), max_examples=400)
+    return fit_toxicity_model(
+        docs, small_frame(spark, labels, "doc_id long, toxic int"), max_examples=400
+    )
 
 
 def test_disguises_are_undone(model):
@@ -83,7 +87,8 @@ def test_odd_rows_get_the_base_score(spark, model):
 
 def test_labels_of_one_kind_give_a_constant_score(spark):
     labels = small_frame(spark, [(0, 0), (1, 0)], "doc_id long, toxic int")
-    scores = fit_toxicity_model(documents(spark, ["a", "b"]), labels).score(pa.array(["a", "idiot"]))
+    model = fit_toxicity_model(documents(spark, ["a", "b"]), labels)
+    scores = model.score(pa.array(["a", "idiot"]))
     assert 0 < scores[0] == scores[1] < 0.1
 
 

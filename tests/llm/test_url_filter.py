@@ -8,7 +8,13 @@ from epitally.llm.url_filter import TermMatcher, Vocabulary, judge_urls
 from tests.support import assert_rows, physical_plan
 
 JUDGED = [
-    ("https://WWW.Example.COM/en/1?x#y", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
+    (
+        "https://WWW.Example.COM/en/1?x#y",
+        "www.example.com",
+        "/en/1",
+        "www.example.com/en/",
+        "allow",
+    ),
     ("https://a.www.example.com/en/", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
     ("https://m.example.com/en/1", "m.example.com", "/en/1", "example.com/en/", "block"),
     ("https://notexample.com/en/1", "notexample.com", "/en/1", "com/", "allow"),
@@ -28,7 +34,9 @@ JUDGED = [
 
 
 def test_rules_come_first_and_the_vocabulary_judges_the_rest(spark):
-    pages = small_frame(spark, [(row[0], 1, 2) for row in JUDGED * 2], "url string, host int, fields int")
+    pages = small_frame(
+        spark, [(row[0], 1, 2) for row in JUDGED * 2], "url string, host int, fields int"
+    )
     judged = judge_urls(pages.coalesce(1), SITE_RULES)
     result = judged.select("url", "host", "path", "rule", "verdict", "fields")
     assert_rows(result, [(*row, 2) for row in JUDGED * 2])
