@@ -17,13 +17,14 @@ from epitally.llm.tables import read_documents, read_table, tokenizer_file
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from ``lang``, and drop the documents that are in none of them clearly."""
+    """Learn the languages from ``lang``, and drop the documents that are not clearly in one."""
     return keep_identified(docs, fit_language_model(docs))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each line to the first document that holds it, and bring ``n_chars`` up to date."""
-    return rewrite_texts(docs, deduplicate_lines).withColumn("n_chars", F.length("text").cast("long"))
+    cleaned = rewrite_texts(docs, deduplicate_lines)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
