@@ -36,10 +36,12 @@ def materialize(table: DataFrame) -> DataFrame:
 def pinned(scan: DataFrame) -> DataFrame:
     """Fix which task reads what, so that every pass sees the same rows in the same places.
 
-    Nothing is stored. Otherwise Spark deals out files anew for each action, by the cores it has then.
+    Nothing is stored. Otherwise Spark deals out files anew for each action, by the cores it has
+    then.
     """
     spark = scan.sparkSession
-    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
+    rows, schema = scan._jdf.rdd(), scan._jdf.schema()
+    return DataFrame(spark._jsparkSession.createDataFrame(rows, schema), spark)
 
 
 def is_small(table: DataFrame) -> bool:

@@ -4,7 +4,6 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from epitally.execution import concurrently
 from epitally.jobs import hotspot_model, loading, state_model
@@ -26,7 +25,7 @@ class CleanedModels:
     by_county: hotspot_model.HotspotResult
 
     def predictions(self) -> DataFrame:
-        """Every state and report with its prediction. ``shown`` marks those that :meth:`show` prints."""
+        """Every state and report with its prediction; ``shown`` marks those that are printed."""
         states = project_predictions(self.by_state.states, ["state", "side"], "label")
         states = mark_preview(tag_model(states, "state_forest"), on_side(TEST), ["state"])
         reports = tag_model(self.by_county.predictions(), "hotspot")
@@ -35,15 +34,20 @@ class CleanedModels:
         return both.select("model", *AREA, "actual", "side", "prediction", "shown")
 
     def show(self) -> None:
-        """Print each model's test metrics and ten predictions, the worst states and the highest areas."""
+        """Print each model's test metrics, ten of its predictions, and its top ten."""
         self.by_state.show()
         self.by_county.show()
 
 
 def run(
-    spark: SparkSession, source: str, output: str, forest: StateForestSettings = StateForestSettings()
+    spark: SparkSession,
+    source: str,
+    output: str,
+    forest: StateForestSettings = StateForestSettings(),
 ) -> CleanedModels:
-    """Write the complete, located reports at ``source`` into ``output``, and fit on what was written."""
+    """Write the complete, located reports into ``output``, and fit on what was written."""
     folder = loading.write_clean_counties(spark, source, output, _RULE.apply, COUNTY_CSV)
-    fits = [partial(state_model.run, spark, folder, forest), partial(hotspot_model.run, spark, folder)]
+    fits = [
+        partial(state_model.run, spark, folder, forest), partial(hotspot_model.run, spark, folder)
+    ]
     return CleanedModels(*concurrently(spark, fits))

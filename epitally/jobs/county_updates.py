@@ -49,7 +49,7 @@ def _merge_new_files(
         files = files.join(merged.read(), files.columns, "left_anti")
     if paths := [as_pattern(path) for (path,) in files.select("path").collect()]:
         reader = spark.read.option("basePath", source) if is_folder(spark, source) else spark.read
-        # The names stay the same as long as these files do, so a restart knows what it has finished.
+        # The names last as long as these files do, so a restart knows what it has finished.
         edition = f"of {n_batches} from {digest_of(files)}"
         batches = enumerate(arrival_batches(reader.parquet(*paths), n_batches), 1)
         apply_batches(store, {f"{number} {edition}": reports for number, reports in batches})

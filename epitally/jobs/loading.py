@@ -58,7 +58,7 @@ def write_clean_counties(
     clean: Callable[[DataFrame], DataFrame],
     layout: CsvLayout,
 ) -> str:
-    """Replace the cleaned county CSV in ``output`` by what ``clean`` keeps, and return its folder."""
+    """Replace the cleaned county CSV by what ``clean`` keeps, and return its folder."""
     folder = child(output, CLEAN_COUNTIES_FOLDER)
     if lies_within(spark, source, folder):
         raise ValueError(f"Writing {folder} would destroy the input; choose another output folder")

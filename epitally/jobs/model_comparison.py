@@ -32,7 +32,7 @@ Metrics = dict[str, dict[str, float | None]]
 
 @dataclass(frozen=True)
 class Comparison:
-    """The fitted models, the ``n_kept`` usable reports (test ones with predictions), and metrics."""
+    """The models, the ``n_kept`` usable reports (test ones with predictions), and test metrics."""
 
     models: Contenders
     scored: DataFrame

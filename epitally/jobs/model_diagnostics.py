@@ -34,13 +34,15 @@ def run(
         metrics = diagnosis.metrics
         measured = metrics.where(F.col("model").isin(*folders)).select("model").collect()
         if idle := [model for model in folders if (model,) not in measured]:
-            # Only now is it worth finding out whether these models have any input; if not, this fails.
+            # Only now is it worth probing whether these models have any input; if not, this fails.
             read_all_predictions(spark, source, folders)
-            unmeasured = small_frame(spark, [(model, 0) for model in idle], "model string, n_rows long")
+            no_rows = [(model, 0) for model in idle]
+            unmeasured = small_frame(spark, no_rows, "model string, n_rows long")
             metrics = metrics.unionByName(unmeasured, allowMissingColumns=True)
         winners = diagnostics.best_models(metrics).first()
+        flagged = diagnostics.flag_best_models(metrics, winners)
         outputs = [
-            lambda: _write_summary(diagnostics.flag_best_models(metrics, winners), diagnosis, output),
+            lambda: _write_summary(flagged, diagnosis, output),
             lambda: write_csv(diagnosis.scatter_sample(), child(output, SCATTER_FOLDER)),
             lambda: write_csv(diagnosis.residual_histogram(), child(output, DENSITY_FOLDER)),
             lambda: write_model_report(metrics, winners, output),

@@ -145,7 +145,8 @@ def _grow(
         n_rows, lowest, highest = F.sum(_COPIES), F.min(_LABEL), F.max(_LABEL)
         # Single precision hides the order of summation, which must not reach the trees.
         mean = (F.sum(F.col(_LABEL) * F.col(_COPIES)) / n_rows).cast("float")
-        n_rows, *figures = distinct.agg(n_rows, lowest, highest, clamp(mean, lowest, highest)).first()
+        mean = clamp(mean, lowest, highest)
+        n_rows, *figures = distinct.agg(n_rows, lowest, highest, mean).first()
         if not n_rows:
             return TreeModel(features, None, None)
         labels = Labels(*figures)

@@ -42,7 +42,8 @@ def comparable_metrics(
     """:func:`model_metrics` that can be compared to the last digit, overall or ``within`` groups.
 
     A sum's last digits depend on the order of its rows. So models that made the same errors are
-    recognised by a checksum and given the same figures; any other difference decides, however small.
+    recognised by a checksum and given the same figures; any other difference decides, however
+    small.
     """
     checksums = named(errors=same_values(errors.absolute_error()), actuals=same_values("actual"))
     metrics = model_metrics(predictions, [*within, "model"], [*also, *checksums])
@@ -176,4 +177,5 @@ def report_lines(metrics: DataFrame, winners: Row) -> DataFrame:
         return numbered.select(position.alias("position"), "line")
 
     once = metrics.sparkSession.range(1, numPartitions=1).select(F.lit("").alias("model"))
-    return paragraph(once, 0, title).union(paragraph(metrics, 1, entry)).union(paragraph(once, 2, verdict))
+    opening, closing = paragraph(once, 0, title), paragraph(once, 2, verdict)
+    return opening.union(paragraph(metrics, 1, entry)).union(closing)

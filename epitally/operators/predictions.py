@@ -65,8 +65,10 @@ def preview_per_model(predictions: DataFrame, key: str = "row_id", n: int = 10)
     return top_k_per_group(early, ["model"], [key], n).select(*predictions.columns)
 
 
-def mark_preview(predictions: DataFrame, among: Column, keys: Sequence[str], n: int = 10) -> DataFrame:
-    """Add ``shown``: true for exactly the :func:`preview` of the rows ``among``, even between copies."""
+def mark_preview(
+    predictions: DataFrame, among: Column, keys: Sequence[str], n: int = 10
+) -> DataFrame:
+    """Add ``shown``: true for the :func:`preview` of the rows ``among``, but not their copies."""
     rows = materialize(predictions.withColumn("_row", F.monotonically_increasing_id()))
     shown = [number for (number,) in preview(rows.where(among), keys, n).select("_row").collect()]
     return rows.withColumn("shown", F.col("_row").isin(shown)).drop("_row")

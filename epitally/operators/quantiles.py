@@ -50,7 +50,8 @@ def mean_and_median(
     rows = rows.select(*by, F.col(value).cast("double").alias("value"))
 
     def narrowed(groups: GroupedData, *known: Column) -> Lookup:
-        return Lookup(materialize(groups.agg(middle_range("value", *known)).select(*by, "middle")), by)
+        middles = groups.agg(middle_range("value", *known)).select(*by, "middle")
+        return Lookup(materialize(middles), by)
 
     ranges = ranges or narrowed(for_sketching(rows).groupBy(*by))
     while True:

@@ -87,6 +87,6 @@ def with_tickets(rows: DataFrame, seed: int = DEFAULT_SEED, key: str | None = No
 
 
 def lowest_tickets(sized: DataFrame, by: Sequence[str], n: int) -> DataFrame:
-    """:func:`sample_per_group` for rows that already carry a ticket and their group's ``n_rows``."""
+    """:func:`sample_per_group` for rows that carry a ticket and their group's ``n_rows``."""
     hopeful = sized.where(F.col("_ticket") < (2 * n + 200) / F.col("n_rows"))
     return top_k_per_group(hopeful, by, ["_ticket"], n, "draw").drop("_ticket")

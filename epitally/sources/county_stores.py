@@ -73,7 +73,8 @@ class StateSummary(ABC):
         contests = known.groupBy(*self._keys).agg(
             *named(versions=F.array(F.max(version), F.min(version)), is_touched=F.max("is_new"))
         )
-        entries = contests.select("report_date", "is_touched", F.posexplode("versions").alias("rank", "report"))
+        winner_and_loser = F.posexplode("versions").alias("rank", "report")
+        entries = contests.select("report_date", "is_touched", winner_and_loser)
         counts = F.col("rank") == 0
         sums = {name: F.sum(F.when(counts, F.col("report")[name])) for name in measures}
         return (
@@ -100,14 +101,16 @@ class StateDailyTotals(StateSummary):
 
     def _store(self, sums: DataFrame) -> None:
         totals = named(n_counties="n_rows", total_confirmed="confirmed", total_deaths="deaths")
-        self.table.upsert(sums.select(*_STATE_AND_DAY, *totals), _STATE_AND_DAY, deleting=F.col("n_counties") == 0)
+        days = sums.select(*_STATE_AND_DAY, *totals)
+        self.table.upsert(days, _STATE_AND_DAY, deleting=F.col("n_counties") == 0)
 
 
 class StateFeatures(StateSummary):
-    """The state model's six features. A revision replaces the report it corrects, unless it is kept."""
+    """The state model's six features. Revised reports stop counting, unless they are kept."""
 
     def __init__(self, spark: SparkSession, root: str, keep_revised: bool = False):
-        super().__init__(spark, root, ("report_date", "report_id") if keep_revised else _DAY_AND_COUNTY)
+        keys = ("report_date", "report_id") if keep_revised else _DAY_AND_COUNTY
+        super().__init__(spark, root, keys)
         self._rule = STATE_MODEL_RULE if keep_revised else STATE_MODEL_RULE.requiring(*COUNTY_DAY)
         self._daily_sums = StoredTable(spark, child(root, "daily_sums"))
 

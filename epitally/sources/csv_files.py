@@ -68,7 +68,9 @@ def fits(layout: CsvLayout) -> Column:
     return F.size("fields") == len(layout)
 
 
-def with_types(lines: DataFrame, layout: CsvLayout, columns: Sequence[str] | None = None) -> DataFrame:
+def with_types(
+    lines: DataFrame, layout: CsvLayout, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Replace each line's ``fields`` by the layout's typed columns, or only by those named."""
     chosen = _chosen(layout, columns)
 
@@ -124,12 +126,14 @@ class CsvFiles:
         along_file = Window.partitionBy("file_name").orderBy("first_byte")
         lines_before = F.sum("n_lines").over(along_file) - F.col("n_lines")
         header = F.first("first_line").over(along_file)
-        splits = splits.select(*_SPLIT, *named(shift=lines_before + 1 - F.col("first_row"), header=header))
+        shift = lines_before + 1 - F.col("first_row")
+        splits = splits.select(*_SPLIT, *named(shift=shift, header=header))
         splits = splits.withColumn("header", csv_fields(F.col("header")))
         needed = [field.header for field in _chosen(layout, columns) if not field.optional]
+        places = [F.array_position("header", field.header).cast("int") - 1 for field in layout]
         described = named(
             n_fields=F.size("header"),
-            places=F.array(*(F.array_position("header", field.header).cast("int") - 1 for field in layout)),
+            places=F.array(*places),
             missing=F.array_except(F.lit(needed).cast("array<string>"), "header"),
         )
         self._splits = materialize(splits.select(*_SPLIT, "shift", *described))

@@ -1,8 +1,9 @@
-"""A Parquet table with one row per key, which jobs update batch by batch and may stop at any moment.
+"""A Parquet table with one row per key, which jobs update batch by batch and may stop at any time.
 
 A batch writes only its own rows, to a new folder. A small JSON file, written last, says which
 folders now make up the table, and reading picks each key's newest row from among them. When folders
-pile up, the recent small ones are folded together, so a row is rewritten only a few times in its life.
+pile up, the recent small ones are folded together, so a row is rewritten only a few times in its
+life.
 """
 
 from collections.abc import Sequence
@@ -68,8 +69,9 @@ class StoredTable:
     ) -> DataFrame:
         """Store rows whose ``keys`` are distinct, and return them as stored.
 
-        A row replaces the stored one of its key, unless that one is greater in the ``order`` columns.
-        Where ``deleting`` holds, it removes the key. A ``batch`` name is recorded with the change.
+        A row replaces the stored one of its key, unless that one is greater in the ``order``
+        columns. Where ``deleting`` holds, it removes the key. A ``batch`` name is recorded with the
+        change.
         """
         before = self._latest()
         batches = [*before.batches, *filter(None, [batch])][-_REMEMBERED_BATCHES:]

@@ -98,7 +98,9 @@ def rows_written_to(folder):
     """Yields a list that afterwards holds the row count of each new Parquet file."""
     before, counts = set(folder.rglob("part-*.parquet")), []
     yield counts
-    counts += [pq.read_metadata(file).num_rows for file in set(folder.rglob("part-*.parquet")) - before]
+    counts += [
+        pq.read_metadata(file).num_rows for file in set(folder.rglob("part-*.parquet")) - before
+    ]
 
 
 def write_file(path, *lines, ending="\n"):

@@ -75,7 +75,9 @@ def test_a_parquet_table_with_counts_as_text_gets_the_declared_types(spark, tmp_
 
 def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     write_file(tmp_path / "a.csv", COUNTY_HEADER, GOOD_LINE)
-    swapped = COUNTY_HEADER.replace("Lat,Long_", "Long_,Lat"), GOOD_LINE.replace("1.5,-2.5", "-2.5,1.5")
+    swapped = (
+        COUNTY_HEADER.replace("Lat,Long_", "Long_,Lat"), GOOD_LINE.replace("1.5,-2.5", "-2.5,1.5")
+    )
     write_file(tmp_path / "b.csv", *swapped)
     assert_rows(read_csv(spark, str(tmp_path), COUNTY_CSV), [GOOD_REPORT] * 2)
 

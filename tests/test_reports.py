@@ -9,7 +9,14 @@ from epitally.plans.shared_sql import COMPARISON_ROWS
 from epitally.sources.predictions import MissingPredictionsError
 from tests import made_up
 from tests.made_up import PREDICTION_HEADER, SNAPSHOT_HEADER
-from tests.support import Stop, assert_rows, fetch, replace_with_equal_size, stop_at_call, write_file
+from tests.support import (
+    Stop,
+    assert_rows,
+    fetch,
+    replace_with_equal_size,
+    stop_at_call,
+    write_file,
+)
 
 SNAPSHOT_REPORT = """\
 Data Analysis Report

@@ -83,13 +83,18 @@ def test_only_the_files_added_to_a_source_are_merged(spark, tmp_path):
 
 def test_a_replacement_of_equal_size_in_a_subfolder_is_merged(spark, tmp_path):
     source, output = tmp_path / "source", str(tmp_path / "out")
-    Path(made_up.write_part(source, "county_daily", [report(1, confirmed=200)], 0)).rename(source / "day=1")
+    written = made_up.write_part(source, "county_daily", [report(1, confirmed=200)], 0)
+    Path(written).rename(source / "day=1")
     county_updates.upsert_county_days(spark, str(source), output, 1)
-    replace_with_equal_size(source / "day=1" / "part-0.parquet", "county_daily", [report(1, confirmed=100)])
+    replace_with_equal_size(
+        source / "day=1" / "part-0.parquet", "county_daily", [report(1, confirmed=100)]
+    )
     assert county_updates.upsert_county_days(spark, str(source), output, 1).first().confirmed == 100
 
 
-@pytest.mark.parametrize(("kind", "n_written"), [(CurrentReports, 2), (StateDailyTotals, 4), (StateFeatures, 6)])
+@pytest.mark.parametrize(
+    ("kind", "n_written"), [(CurrentReports, 2), (StateDailyTotals, 4), (StateFeatures, 6)]
+)
 def test_a_tiny_late_batch_writes_only_what_it_changes(spark, tmp_path, kind, n_written):
     history = [report(n, n // 50, county_uid=n % 50, state=f"State {n % 10}") for n in range(2000)]
     store = kind(spark, str(tmp_path))

@@ -95,7 +95,9 @@ def test_a_leader_whose_mean_falls_loses_the_lead(spark, tmp_path):
 def test_one_more_row_rewrites_only_its_own_place(spark, tmp_path, name, n_written):
     job, table, _ = JOBS[name]
     scored = {"row_id": 1, "model": "M", "prediction": 2.0}
-    rows = [report(n, county_uid=n, state=f"S{n % 20}", county=f"C{n}", **scored) for n in range(200)]
+    rows = [
+        report(n, county_uid=n, state=f"S{n % 20}", county=f"C{n}", **scored) for n in range(200)
+    ]
     for part, landed in enumerate([rows, rows[:1]]):
         source = made_up.write_part(tmp_path, table, landed, part)
         with rows_written_to(tmp_path / "out") as counts:
@@ -108,7 +110,9 @@ def test_csv_files_are_ingested_once_through_a_replay_and_a_cut_header(spark, tm
         files = stream_csv_files(spark, str(tmp_path / "in"), files_per_batch=1)
         return counties.ingest_files(files, str(tmp_path / "out")).result()
 
-    write_file(tmp_path / "in" / "a [1].csv", COUNTY_HEADER, "7,Elm,North,Alba,1.5,2.5,2024-03-01,40,2")
+    write_file(
+        tmp_path / "in" / "a [1].csv", COUNTY_HEADER, "7,Elm,North,Alba,1.5,2.5,2024-03-01,40,2"
+    )
     catch_up()
     forget_last_batch(tmp_path / "out")
     # A made-up delivery that breaks off inside its header.

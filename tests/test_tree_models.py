@@ -176,8 +176,12 @@ def test_boosting_gives_what_plain_mllib_does(spark):
 )
 def test_heavily_repeated_reports_keep_their_bins_and_accuracy(spark, fit, regressor):
     draws = np.random.default_rng(1)
-    values = [(a, b, np.sin(9 * a) + b + draws.normal(0, 0.1)) for a, b in draws.random((400, 2)).tolist()]
-    reports = assemble(small_frame(spark, values, "a double, b double, y double").coalesce(2), ["a", "b"])
+    values = [
+        (a, b, np.sin(9 * a) + b + draws.normal(0, 0.1)) for a, b in draws.random((400, 2)).tolist()
+    ]
+    reports = assemble(
+        small_frame(spark, values, "a double, b double, y double").coalesce(2), ["a", "b"]
+    )
     repeated = reports.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(150))))
     size = {"numTrees" if regressor is RandomForestRegressor else "maxIter": 4}
 
@@ -253,19 +257,26 @@ def test_the_loss_curve_hides_rounding_but_not_a_real_rise(hotspot):
 
 def test_both_models_learn_from_the_cleaned_deliveries(spark, sample_dir, tmp_path):
     source = table_path(sample_dir, "county_files")
-    result = cleaned_models.run(spark, source, str(tmp_path), state_forest.WITH_LEAKED_LABEL).predictions()
+    models = cleaned_models.run(spark, source, str(tmp_path), state_forest.WITH_LEAKED_LABEL)
+    result = models.predictions()
     kept = f"""({COUNTY_CSV_LOAD}) WHERE confirmed >= 0 AND isfinite(lat) AND isfinite(lon)
         AND county || state || country || deaths IS NOT NULL"""
     expected = f"""SELECT 'hotspot', state, county, confirmed::DOUBLE FROM {kept} UNION ALL
         SELECT 'state_forest', state, NULL, sum(confirmed)::DOUBLE FROM {kept} GROUP BY state"""
     assert_rows(result.select("model", "state", "county", "actual"), rows_of(sample_dir, expected))
-    headers = {file.read_text().partition("\n")[0] for file in tmp_path.glob("counties_cleaned/*.csv")}
+    headers = {
+        file.read_text().partition("\n")[0] for file in tmp_path.glob("counties_cleaned/*.csv")
+    }
     assert headers == {made_up.COUNTY_HEADER}
 
     for (model, side), rows in result.toPandas().groupby(["model", "side"]):
         assert rows.shown.sum() == (min(10, len(rows)) if side == "test" else 0)
         assert np.isfinite(rows.prediction).all()
-        assert r_squared(rows.actual, rows.prediction) > 0.5 or (model, side) == ("state_forest", "test")
+        assert (
+            r_squared(rows.actual, rows.prediction) > 0.5 or (model, side) == (
+                "state_forest", "test"
+            )
+        )
 
 
 def test_boosted_predictions_cover_every_row_and_beat_the_mean(spark, tiny_dir):

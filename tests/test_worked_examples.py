@@ -20,7 +20,7 @@ def day(number):
 
 @pytest.fixture
 def feed(spark):
-    """County 1 has a copy, a revision, a fall and a negative count. County 2 reports three days late."""
+    """County 1 has a copy, a revision, a fall and a negative count. County 2 is three days late."""
     reports = [
         *[report(1, day=0, confirmed=10, deaths=1)] * 2,
         report(2, day=1, confirmed=99, deaths=1),
@@ -65,7 +65,9 @@ def test_the_unnamed_state_loses_a_tie_in_the_weekly_rise(feed):
 
 
 def test_reconciliation(spark, feed):
-    published = small_frame(spark, [("Alba", 90), ("Alba", 70), ("Cor", 5)], "country string, confirmed long")
+    published = small_frame(
+        spark, [("Alba", 90), ("Alba", 70), ("Cor", 5)], "country string, confirmed long"
+    )
     expected = [("Alba", 2, 100, 90, 10), ("Bel", 1, 24, None, None)]
     assert_rows(timeline.reconcile_countries(feed, published), expected)
 
@@ -75,7 +77,9 @@ def test_feed_audit(feed):
 
 
 def test_column_profile(spark):
-    rows = small_frame(spark, [(x,) for x in (None, math.nan, math.inf, -2.0, 0.0, 5.0)], "x double")
+    rows = small_frame(
+        spark, [(x,) for x in (None, math.nan, math.inf, -2.0, 0.0, 5.0)], "x double"
+    )
     expected = ("x", 1, 2, 3, 1, 1, -2.0, 5.0, 1.0, math.sqrt(13))
     assert_rows(profiling.column_profile(rows, ["x"]), [expected])
 
@@ -90,27 +94,45 @@ def test_label_correlations(spark):
     values = [(1, 6, 1, 7), (2, 4, 3, 7), (3, 2, 2, 7), (None, 0, 0, 0)]
     rows = small_frame(spark, values, "y int, falling int, loose int, flat int")
     setup = profiling.TrainingSetup("job", CleaningRule(("y",)), rows.columns, "y")
-    expected = [("y", 1.0, True), ("falling", -1.0, False), ("loose", 0.5, False), ("flat", None, False)]
+    expected = [
+        ("y", 1.0, True), ("falling", -1.0, False), ("loose", 0.5, False), ("flat", None, False)
+    ]
     assert_rows(profiling.label_correlations(rows, [setup]).drop("job", "n_obs"), expected)
 
 
 def test_field_types(spark):
     fields = [["1", "1", "1", "1", ""], ["", "2147483648", "inf", "5%", ""]]
     lines = small_frame(spark, [(line,) for line in fields], "fields array<string>")
-    found = profiling.infer_field_types(lines, 5).select("field_no", "n_empty", "n_int", "inferred_type")
-    expected = [(1, 1, 1, "int"), (2, 0, 1, "bigint"), (3, 0, 1, "double"), (4, 0, 1, "string"), (5, 2, 0, "string")]
+    found = profiling.infer_field_types(lines, 5).select(
+        "field_no", "n_empty", "n_int", "inferred_type"
+    )
+    expected = [
+        (1, 1, 1, "int"),
+        (2, 0, 1, "bigint"),
+        (3, 0, 1, "double"),
+        (4, 0, 1, "string"),
+        (5, 2, 0, "string"),
+    ]
     assert_rows(found, expected)
 
 
 def test_head_to_head_counts_shared_rows_once(spark):
     errors = {"A": {1: 1, 2: -3, 3: 2, 4: 9}, "B": {1: 2, 2: 1, 3: -2, 4: math.nan}, "C": {5: 0}}
     values = [(n, model, 10.0, 10.0 + e) for model, own in errors.items() for n, e in own.items()]
-    rows = small_frame(spark, values + values[:1], "row_id int, model string, actual double, prediction double")
+    rows = small_frame(
+        spark, values + values[:1], "row_id int, model string, actual double, prediction double"
+    )
     assert_rows(head_to_head(rows), [("A", "B", 3, 1, 1, 1, math.sqrt(14 / 3), math.sqrt(3))])
 
 
 def test_hotspot_hits(spark):
-    areas = [("Elm", 9.0, 1.0), ("Elm", 7.0, 3.0), ("Oak", 5.0, 8.0), ("Ash", 1.0, 2.0), (None, 99.0, 99.0)]
+    areas = [
+        ("Elm", 9.0, 1.0),
+        ("Elm", 7.0, 3.0),
+        ("Oak", 5.0, 8.0),
+        ("Ash", 1.0, 2.0),
+        (None, 99.0, 99.0),
+    ]
     schema = "model string, state string, county string, actual double, prediction double"
     rows = small_frame(spark, [("M", "North", *area) for area in areas], schema)
     expected = [("M", 1, "North", "Elm", 3, 0.5), ("M", 2, "North", "Oak", 1, 0.5)]
@@ -119,14 +141,21 @@ def test_hotspot_hits(spark):
 
 def test_prediction_grid(spark):
     points = [(0.0, -5.0), (2.4, 1.0), (2.5, 7.4), (9.0, 10.0)]
-    rows = small_frame(spark, [("M", *point) for point in points], "model string, actual double, prediction double")
+    rows = small_frame(
+        spark, [("M", *point) for point in points], "model string, actual double, prediction double"
+    )
     expected = [("M", 0, 0, 2, 10.0), ("M", 1, 2, 1, 10.0), ("M", 3, 3, 1, 10.0)]
     assert_rows(prediction_grid(rows, cells=4), expected)
 
 
 def test_stale_figures(spark):
     counts = {"confirmed": 300, "deaths": 10, "recovered": 0, "confirmed_last_week": 200}
-    sound = {"active": 290, "week_change": 100, "deaths_per_100_cases": 3.33, "deaths_per_100_recovered": math.inf}
+    sound = {
+        "active": 290,
+        "week_change": 100,
+        "deaths_per_100_cases": 3.33,
+        "deaths_per_100_recovered": math.inf,
+    }
     stale = {"active": 291, "deaths_per_100_cases": 3.34, "week_pct_increase": 49.0}
     rows = [{"country": "Alba", **counts, **sound}, {"country": "Bel", **counts, **sound, **stale}]
     expected = [
@@ -138,15 +167,35 @@ def test_stale_figures(spark):
 
 
 def test_a_country_listed_twice_takes_one_place_in_its_region(spark):
-    values = [("N", "Cor", 9), ("N", "Cor", 8), ("N", "Bel", 5), ("N", "Alba", 5), (None, "Dun", 1), ("S", "Eir", None)]
+    values = [
+        ("N", "Cor", 9),
+        ("N", "Cor", 8),
+        ("N", "Bel", 5),
+        ("N", "Alba", 5),
+        (None, "Dun", 1),
+        ("S", "Eir", None),
+    ]
     rows = small_frame(spark, values, "who_region string, country string, deaths long")
-    expected = [("N", "deaths", 1, "Cor", 9.0), ("N", "deaths", 2, "Alba", 5.0), (None, "deaths", 1, "Dun", 1.0)]
+    expected = [
+        ("N", "deaths", 1, "Cor", 9.0),
+        ("N", "deaths", 2, "Alba", 5.0),
+        (None, "deaths", 1, "Dun", 1.0),
+    ]
     assert_rows(snapshot.top_per_region(rows, metrics=["deaths"], k=2), expected)
 
 
 def test_the_smallest_real_difference_decides_the_best_model(spark):
     misses = {"Linear Regression": 1_000_000.000004, "Random Forest": 1_000_000.000001}
-    values = [(model, "North", actual, actual + miss) for model, miss in misses.items() for actual in (0.0, 8.0)]
-    rows = small_frame(spark, values, "model string, state string, actual double, prediction double")
-    assert_rows(diagnostics.best_models(diagnostics.comparable_metrics(rows)), [("Random Forest",) * 2])
-    assert diagnostics.best_model_per_group(rows, "state").where("is_best").first().model == "Random Forest"
+    values = [
+        (model, "North", actual, actual + miss)
+        for model, miss in misses.items()
+        for actual in (0.0, 8.0)
+    ]
+    rows = small_frame(
+        spark, values, "model string, state string, actual double, prediction double"
+    )
+    assert_rows(
+        diagnostics.best_models(diagnostics.comparable_metrics(rows)), [("Random Forest",) * 2]
+    )
+    per_state = diagnostics.best_model_per_group(rows, "state")
+    assert per_state.where("is_best").first().model == "Random Forest"
