@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from epitally.functions.columns import named
 from epitally.llm import runtime
-from epitally.llm.text import WHITE_SPACE, Texts, owners, random_constants
+from epitally.llm.text import WHITE_SPACE, Texts, owners, random_constants, run_starts
 
 # Chunks have 2 * RADIUS + 1 words on average. Those that straddle a passage's ends differ between
 # documents, so a passage of 50 words shows as a run of about 40, and hardly ever under 20.
 RADIUS = 3
 MIN_RUN_WORDS = 20
 
+_LONGEST_CHUNK_RADII = 4
 _GEAR = random_constants(256).astype(np.uint16)
 _GEAR_BYTES = 16
 # From this UTF-8 lead byte on come the scripts without spaces, whose characters count as words.
@@ -65,6 +66,12 @@ def chunk(texts: Texts, radius: int = RADIUS) -> Chunks:
         lowest[step:] &= apart | falls
         lowest[:-step] &= apart | ~falls
 
+    # In a text that loops, no hash is lowest. Such a stretch is cut at fixed steps from its start.
+    stretches = np.flatnonzero(np.append(lowest | run_starts(row), True))
+    stretch, number = owners(stretches), np.arange(len(places))
+    since, until = number - stretches[stretch], stretches[stretch + 1] - number
+    lowest |= (since > 0) & (since % (_LONGEST_CHUNK_RADII * radius) == 0) & (until > radius)
+
     starts = np.sort(np.concatenate([texts.bounds[:-1], places[lowest]]))
     ends = np.sort(np.concatenate([places[lowest], texts.bounds[1:] - 1]))
     starts, ends = starts[starts < ends], ends[starts < ends]

@@ -42,6 +42,11 @@ def test_an_insertion_changes_only_the_chunks_around_it():
     assert len(before) > 150 and len(set(before) - set(after)) <= 3
 
 
+def test_a_text_that_loops_still_falls_into_short_equal_chunks():
+    first, second = pieces("Look: " + "spam " * 60, f"{prose(0, 30)} " + "spam " * 80 + "end")
+    assert sum(len(piece.split()) for piece in second if piece in first) >= 48
+
+
 def test_shared_passages_of_over_fifty_words_go_and_nothing_else(spark):
     passages = [prose(f"passage {n}", 51 + n % 30) for n in range(200)]
     phrase = prose("stock phrase", 15)
