@@ -2,6 +2,7 @@
 
 import re
 import string
+import struct
 from functools import lru_cache
 from itertools import pairwise
 
@@ -16,29 +17,56 @@ ID_TYPE = np.dtype("<u4")
 _MAX_REMEMBERED_WORDS = 600_000
 _MAX_REMEMBERED_BYTES = 40
 _LETTERS = byte_set(string.ascii_letters.encode())
+_LATIN_LETTERS = [char for char in map(chr, range(0x180)) if char.isalpha()]
 _PUNCTUATION = byte_set(string.punctuation.replace("'", "").encode())
 # The first bytes of combining accents, which may join a capital otherwise than a small letter.
 _ACCENT_LEADS = (b"\xcc", b"\xcd")
 _SENTENCE_END = re.compile(r"""[.!?]["')\]]*(</w>)?$""")
 # Comes out the same word by word only if a tokenizer ignores case and spacing, and always parts
 # letters from the punctuation after them.
-_PROBE = "The  END.\tIt's Zoë's,\r\n\v\f12.5% more?! " + " ".join(
+_PROBE = "The  END.\tIt's Zoë's Été,\r\n\v\f12.5% more?! " + " ".join(
     f"Word{mark} x{mark}{mark}s" for mark in string.punctuation
 )
 
 
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the tokenizer hands each Latin letter to its model, if it keeps runs of it together.
+
+    A word of such letters can go straight to the model, which takes a third of the time.
+    """
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return {}
+
+    def pieces(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    spelt = {letter: "".join(pieces(letter)) for letter in _LATIN_LETTERS}
+    return {
+        ord(letter): spelling
+        for letter, spelling in spelt.items()
+        if pieces(f"a{letter}a") == [spelt["a"] + spelling + spelt["a"]]
+    }
+
+
 class _WordIds(dict):
     """Remembers the ids of a bounded number of words, and asks the tokenizer about the others."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._spellings = _letter_spellings(tokenizer)
+        self._letters = set(map(chr, self._spellings))
 
     def encode(self, text: bytes) -> bytes:
         ids = self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
         return np.array(ids, ID_TYPE).tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.encode(word)
+        if self._letters.issuperset(text := word.decode()):
+            tokens = self._model.tokenize(text.translate(self._spellings))
+            ids = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+        else:
+            ids = self.encode(word)
         if len(word) <= _MAX_REMEMBERED_BYTES:
             if len(self) >= _MAX_REMEMBERED_WORDS:
                 # Frequent words turn up early, so the newest entries are the least missed.
@@ -57,9 +85,10 @@ class Encoder:
         tokenizer.no_padding()
         self._words = _WordIds(tokenizer)
         added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
-        self._needs_context = [*_ACCENT_LEADS, *added]
-        by_words = self._by_words(Texts.of(pa.array([_PROBE])))
-        self._is_wordwise = by_words == [self._words.encode(_PROBE.encode())]
+        self._must_stay_as_written = [*_ACCENT_LEADS, *added]
+        probes = [_PROBE.encode(), b" ".join([_PROBE.encode(), *added])]
+        by_words = self._by_words(Texts.of(pa.array(probes)))
+        self._is_wordwise = by_words == list(map(self._words.encode, probes))
         vocabulary = tokenizer.get_vocab()
         self.sentence_ends = np.array(
             [number for token, number in vocabulary.items() if _SENTENCE_END.search(token)], ID_TYPE
@@ -73,16 +102,16 @@ class Encoder:
         return [self._words.encode(texts.raw[a : b - 1]) for a, b in pairwise(texts.bounds)]
 
     def _by_words(self, texts: Texts) -> list[bytes]:
+        """Lower-casing words and parting them from punctuation leaves far fewer to remember."""
         cuts = np.flatnonzero(texts.where(_LETTERS)[:-1] & texts.where(_PUNCTUATION)[1:]) + 1
         spaced = np.insert(texts.data, cuts, ord(" ")).tobytes().lower()
         moved = texts.bounds + np.searchsorted(cuts, texts.bounds)
         encoded = []
         for (start, end), (first, last) in zip(pairwise(texts.bounds), pairwise(moved)):
-            text = texts.raw[start : end - 1]
-            if any(mark in text for mark in self._needs_context):
-                encoded.append(self._words.encode(text))
-            else:
-                encoded.append(b"".join(map(self._words.__getitem__, spaced[first:last].split())))
+            text = texts.raw[start:end]
+            if not any(mark in text for mark in self._must_stay_as_written):
+                text = spaced[first:last]
+            encoded.append(b"".join(map(self._words.__getitem__, text.split())))
         return encoded
 
 

@@ -57,6 +57,14 @@ def test_the_encoder_gives_the_tokenizers_ids(tokenizers, texts):
     assert list(map(ids_of, encoder.encode(pa.array(texts)))) == expected
 
 
+def test_words_of_any_two_latin_letters_get_the_tokenizers_ids(tokenizers):
+    encoder, tokenizer = tokenizers
+    letters = [char for char in map(chr, range(0x180)) if char.isalpha()]
+    text = " ".join(first + second for first in letters[::3] for second in letters)
+    expected = tokenizer.encode(text, add_special_tokens=False).ids
+    assert ids_of(*encoder.encode(pa.array([text]))) == expected
+
+
 @settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(1, 10), st.integers(0, 12)), min_size=1, max_size=9))
 def test_the_cuts_cost_least(steps):
