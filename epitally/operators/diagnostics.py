@@ -134,7 +134,9 @@ class Diagnosis:
         ranges = [middle_range("residual"), value_range("residual")]
         profile = materialize(comparable_metrics(for_sketching(self._rows), also=ranges))
         self._profile = Lookup(profile.select("model", "n_rows", "middle", "range"), BY_MODEL)
-        self.metrics = profile.drop("middle", "range")
+        metrics = profile.drop("middle", "range")
+        # In one partition, a few rows are ranked and sorted without a shuffle.
+        self.metrics = metrics.coalesce(1) if self._profile.is_small else metrics
 
     def medians(self) -> DataFrame:
         summary = mean_and_median(self._rows, BY_MODEL, "residual", self._profile)

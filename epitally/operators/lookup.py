@@ -32,13 +32,13 @@ class Lookup:
             raise ValueError("A lookup needs a key; to treat all rows as one group, add a constant")
         self.table = table
         self._keys = list(keys)
-        self._small = is_small(table)
+        self.is_small = is_small(table)
 
     def join(
         self, rows: DataFrame, how: str = "inner", keys_from: DataFrame | None = None
     ) -> DataFrame:
         """Finding hot keys takes a pass; ``keys_from`` may offer the same keys more cheaply."""
-        if self._small:
+        if self.is_small:
             return _join(rows, F.broadcast(self.table), self._keys, how)
         if rows.isStreaming:
             return _join(rows, self.table, self._keys, how)

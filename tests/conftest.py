@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from epitally import execution
 from epitally.operators import head_to_head, quantiles
+from epitally.session import SETTINGS
 from tests import made_up
 
 
@@ -14,7 +15,8 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
+        .config(map=SETTINGS)
+        .config("spark.driver.memory", "3g")
         .config("spark.ui.showConsoleProgress", "false")
         # Far from UTC, so that anything which depends on the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
