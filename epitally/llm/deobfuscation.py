@@ -162,7 +162,8 @@ class Restorer:
         data, history = texts.data, _history(texts)
         letter, sign = texts.where(_LETTERS), texts.where(_SIGNS)
         after_letter, before_letter = shifted(letter, 1), shifted(letter, -1)
-        suspect = sign & before_letter | texts.where(_WORD_FINAL_SIGNS) & after_letter
+        final_sign = texts.where(_WORD_FINAL_SIGNS)
+        suspect = sign & before_letter | final_sign & after_letter
         suspect |= texts.where(_JOINERS) & after_letter & before_letter
 
         doubled = letter & (data == np.roll(data, 1))
@@ -170,13 +171,14 @@ class Restorer:
         doubles = np.flatnonzero(doubled)
         suspect[doubles] |= self._model[_grams(*(lag[doubles] for lag in history))] < _IMPLAUSIBLE
 
-        in_word = (history[-1] > 0) | texts.where(_WORD_FINAL_SIGNS)
-        alone = (letter | sign) & ~shifted(in_word, 1) & ~shifted(in_word, -1)
+        in_word = (history[-1] > 0) | final_sign
+        alone = (letter | final_sign) & ~shifted(in_word, 1) & ~shifted(in_word, -1)
         gap = (data == ord(" ")) & shifted(alone, 1) & shifted(alone, -1)
         spaced_out = gap & (shifted(gap, 2) | shifted(gap, -2))
+        suspect |= spaced_out & (after_letter | before_letter)
 
         breaks = np.concatenate([[-1], np.flatnonzero(texts.where(WHITE_SPACE) & ~spaced_out)])
-        following = np.unique(np.searchsorted(breaks, np.flatnonzero(suspect | spaced_out)))
+        following = np.unique(np.searchsorted(breaks, np.flatnonzero(suspect)))
         return breaks[following - 1] + 1, breaks[following]
 
 

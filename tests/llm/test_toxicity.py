@@ -60,7 +60,9 @@ def test_disguises_are_undone(model):
 
 
 def test_plain_text_is_left_as_it_is(model):
-    texts = [prose("plain", 300), "heed 555 0100 at 10:30!!!", "a | b | c", "there!!! 100% $5"]
+    texts = [
+        prose("plain", 300), "heed 555 0100 at 10:30!!!", "a | b | c, 1 0 1", "there!!! 100% $5"
+    ]
     assert restored(model, *texts) == texts
 
 
