@@ -52,7 +52,8 @@ def run(
     is read once, and the test rows are scored once.
     """
     rows = split_reports(read_county_reports(spark, source, settings.rule.required), settings)
-    rows = materialize(rows)
+    needed = dict.fromkeys(["report_id", "side", *settings.features, settings.label])
+    rows = materialize(rows.select(*needed))
     train = rows.where(on_side(TRAIN))
     models = fit_contenders(train, settings)
     test = materialize(score_with_all(rows.where(on_side(TEST)), models))
