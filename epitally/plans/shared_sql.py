@@ -34,7 +34,9 @@ MEASURABLE = """(
     SELECT *, prediction - actual AS residual
     FROM model_predictions WHERE isfinite(actual) AND isfinite(prediction))"""
 
-RMSE = "sqrt(avg(residual * residual))"
+# Errors of one size must tie, which their computed mean does not guarantee.
+RMSE = """if(min(abs(residual)) = max(abs(residual)), min(abs(residual)),
+             sqrt(avg(residual * residual)))"""
 R2 = "CASE WHEN min(actual) < max(actual) THEN 1 - avg(residual * residual) / var_pop(actual) END"
 
 MODEL_ORDER = """
