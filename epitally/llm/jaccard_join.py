@@ -174,27 +174,49 @@ class _Corpus:
         text = ["doc_id", "text_hash"]
         own_block = F.struct("home", "connected", self._lane().alias("lane")).alias("block")
         visits = housed.select(*text, "n_copies", own_block, F.inline("nodes"))
-        block, partner, asks = F.col("block"), F.col("partner"), F.col("asks")
-        visitors = named(present=F.collect_set(block), asking=F.collect_set(F.when(asks, block)))
-        nodes = visits.groupBy("node").agg(F.count("*").alias("n_visits"), *visitors)
-        meetings = nodes.where((F.col("n_visits") > 1) & (F.size("asking") > 0))
-        partners = F.when(asks, F.col("present")).otherwise(F.col("asking"))
+        block, partner = F.col("block"), F.col("partner")
+        meetings = runtime.stored(_meetings(visits), "meetings")
+        visits = visits.withColumn("meeting", F.xxhash64("node", _party(block)))
+        partners = F.when(F.col("asks"), F.col("present")).otherwise(F.col("asking"))
         routes = (
-            runtime.join_groups(visits, runtime.stored(meetings, "trie-nodes"), "node", "n_visits")
+            runtime.join_groups(visits, meetings, "meeting", "n_visits")
             .groupBy(*text, "n_copies", "block")
             .agg(F.array_distinct(F.flatten(F.collect_set(partners))).alias("partners"))
         )
-        is_known = block["connected"] & partner["connected"] & (block["home"] == partner["home"])
         tile = named(first=F.least(block, partner), second=F.greatest(block, partner))
         return (
             self._docs.join(routes.hint("shuffle_hash"), text)
             .dropDuplicates(text)
             .withColumn("partner", F.explode("partners"))
-            .where(~is_known)
             .select(*tile, (block > partner).alias("in_second"), "doc_id", "n_copies", "text")
         )
 
 
+def _party(block: Column) -> Column:
+    """Blocks of one party are known to be connected and need not meet. Most are of none."""
+    return F.when(block["connected"], block["home"])
+
+
+def _meetings(visits: DataFrame) -> DataFrame:
+    """Per trie node and party there, the blocks outside it that are ``present`` and ``asking``."""
+    nodes = visits.groupBy("node").agg(
+        F.count("*").alias("n_visits"),
+        F.collect_set("block").alias("present"),
+        F.collect_set(F.when(F.col("asks"), F.col("block"))).alias("asking"),
+    )
+
+    def outside(blocks: str) -> Column:
+        return F.filter(blocks, lambda block: F.nvl(_party(block) != F.col("party"), F.lit(True)))
+
+    seen = named(present=outside("present"), asking=outside("asking"))
+    return (
+        nodes.where((F.col("n_visits") > 1) & (F.size("asking") > 0))
+        .withColumn("party", F.explode(F.array_distinct(F.transform("present", _party))))
+        .select(F.xxhash64("node", "party").alias("meeting"), "n_visits", *seen)
+        .where(F.size("present") > 0)
+    )
+
+
 def _with_sizes(rows: DataFrame, key: str, size: str) -> DataFrame:
     sizes = runtime.stored(rows.groupBy(key).agg(F.count("*").alias(size)), "sizes")
     return runtime.join_groups(rows, sizes, key, size)
