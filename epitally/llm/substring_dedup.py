@@ -1,13 +1,16 @@
 """Remove the passages that several documents share, by content-defined chunking.
 
-A gear hash rolls over each text. The text is cut before every word where that hash is lower than at
-the ``radius`` words on either side. Cuts thus depend on nearby content alone, so a passage falls
-into the same chunks wherever it stands and whatever was inserted before it. Chunks are compared by
-a digest of their exact bytes.
+A gear hash rolls over each text. Among every ``window`` consecutive words, the text is cut before
+the one where that hash is lowest. Cuts thus depend on nearby content alone, so a passage falls into
+the same chunks wherever it stands and whatever was inserted before it. As in winnowing (Schleimer,
+Wilkerson and Aiken, 2003), no window is without a cut, so a long passage cannot go unnoticed.
+
+A chunk is known by a digest of its exact bytes. In a large corpus most chunks recur by chance, so
+each digest is chained with those after it, until the run is long enough to be a passage.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,14 +21,22 @@ from pyspark.sql import functions as F
 
 from epitally.functions.columns import named
 from epitally.llm import runtime
-from epitally.llm.text import WHITE_SPACE, Texts, owners, random_constants, run_starts
-
-# Chunks have 2 * RADIUS + 1 words on average. Those that straddle a passage's ends differ between
-# documents, so a passage of 50 words shows as a run of about 40, and hardly ever under 20.
-RADIUS = 3
+from epitally.llm.text import (
+    WHITE_SPACE,
+    Texts,
+    bounds_of,
+    mix,
+    owners,
+    random_constants,
+    run_starts,
+)
+
+# Chunks have (WINDOW + 1) / 2 words on average. Where a shared passage begins, up to 8 words pass
+# before the hashes agree, and at either end up to a window lies outside the common cuts. That
+# leaves every passage of over 50 words a common run of at least 20.
+WINDOW = 12
 MIN_RUN_WORDS = 20
 
-_LONGEST_CHUNK_RADII = 4
 _GEAR = random_constants(256).astype(np.uint16)
 _GEAR_BYTES = 16
 # From this UTF-8 lead byte on come the scripts without spaces, whose characters count as words.
@@ -43,6 +54,15 @@ class Chunks(NamedTuple):
     digests: np.ndarray
 
 
+class Runs(NamedTuple):
+    """Per run of chunks: the row of its text, its range in the texts' buffer and its digest."""
+
+    rows: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    digests: np.ndarray
+
+
 def gear_hashes(data: np.ndarray) -> np.ndarray:
     """``hash = (hash << 1) + gear[byte]`` in 16 bits, after every byte, by doubling the window."""
     hashes = _GEAR.take(data)
@@ -51,29 +71,27 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def chunk(texts: Texts, radius: int = RADIUS) -> Chunks:
+def _window_minima(hashes: np.ndarray, rows: np.ndarray, window: int) -> np.ndarray:
+    """The places of the lowest hash in each window within one text; of equals, the first."""
+    n_windows = max(len(hashes) - window + 1, 0)
+    ranked = hashes.astype(np.int64) << 32 | np.arange(len(hashes))
+    lowest = reduce(np.minimum, (ranked[step : step + n_windows] for step in range(window)))
+    places = lowest[rows[:n_windows] == rows[window - 1 :]] & 0xFFFFFFFF
+    return places[run_starts(places)]
+
+
+def chunk(texts: Texts, window: int = WINDOW) -> Chunks:
     """Cut every text into chunks that cover it exactly. An empty text has none."""
     space = texts.where(WHITE_SPACE)
     words = np.flatnonzero(~space & np.roll(space, 1) | (texts.data >= _UNSPACED_LEAD))
     row = owners(np.searchsorted(words, texts.bounds))
     # Until then, the hash still holds bytes of the text before.
     warm = words - texts.bounds[row] >= _GEAR_BYTES
-    places, row = words[warm], row[warm]
-    hashes = gear_hashes(texts.data)[places - 1]
-    lowest = np.ones(len(places), bool)
-    for step in range(1, radius + 1):
-        apart, falls = row[step:] != row[:-step], hashes[step:] < hashes[:-step]
-        lowest[step:] &= apart | falls
-        lowest[:-step] &= apart | ~falls
-
-    # In a text that loops, no hash is lowest. Such a stretch is cut at fixed steps from its start.
-    stretches = np.flatnonzero(np.append(lowest | run_starts(row), True))
-    stretch, number = owners(stretches), np.arange(len(places))
-    since, until = number - stretches[stretch], stretches[stretch + 1] - number
-    lowest |= (since > 0) & (since % (_LONGEST_CHUNK_RADII * radius) == 0) & (until > radius)
-
-    starts = np.sort(np.concatenate([texts.bounds[:-1], places[lowest]]))
-    ends = np.sort(np.concatenate([places[lowest], texts.bounds[1:] - 1]))
+    places = words[warm]
+    cuts = places[_window_minima(gear_hashes(texts.data)[places - 1], row[warm], window)]
+
+    starts = np.sort(np.concatenate([texts.bounds[:-1], cuts]))
+    ends = np.sort(np.concatenate([cuts, texts.bounds[1:] - 1]))
     starts, ends = starts[starts < ends], ends[starts < ends]
     pieces = (texts.raw[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
     return Chunks(
@@ -81,17 +99,39 @@ def chunk(texts: Texts, radius: int = RADIUS) -> Chunks:
         starts=starts,
         ends=ends,
         n_words=np.diff(np.searchsorted(words, starts), append=len(words)),
-        digests=np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, pieces)), "<i8"),
+        digests=np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, pieces)), "<u8"),
     )
 
 
-def _chunk_digests(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[tuple]:
+def chain(chunks: Chunks, min_run_words: int = MIN_RUN_WORDS) -> Runs:
+    """From each chunk on, the shortest run of at least ``min_run_words`` words in the same text."""
+    words_before = bounds_of(chunks.n_words)
+    last = np.searchsorted(words_before, words_before[:-1] + min_run_words) - 1
+    first = np.flatnonzero(np.append(chunks.rows, -1)[last] == chunks.rows)
+    last, digests = last[first], chunks.digests[first]
+    for step in range(1, (last - first).max(initial=0) + 1):
+        longer = np.flatnonzero(first + step <= last)
+        digests[longer] = mix(digests[longer]) + chunks.digests[first[longer] + step]
+    return Runs(chunks.rows[first], chunks.starts[first], chunks.ends[last], digests.view(np.int64))
+
+
+def _run_digests(
+    batches: Iterator[pa.RecordBatch], window: int, min_run_words: int
+) -> Iterator[tuple]:
     for batch in runtime.text_slices(batches):
-        chunks = chunk(Texts.of(batch["text"]), radius)
-        yield chunks.digests, batch["doc_id"].take(chunks.rows)
+        runs = chain(chunk(Texts.of(batch["text"]), window), min_run_words)
+        order = np.lexsort((runs.digests, runs.rows))
+        distinct = order[run_starts(runs.rows[order]) | run_starts(runs.digests[order])]
+        yield runs.digests[distinct], batch["doc_id"].take(runs.rows[distinct])
+
+
+def _merged(starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ascending ranges, with those that overlap or touch made one."""
+    apart = np.flatnonzero(starts[1:] > ends[:-1])
+    return zip([*starts[:1], *starts[apart + 1]], [*ends[apart], *ends[-1:]])
 
 
-def _cut_out(text: bytes, passages: list[tuple[int, int]]) -> tuple[str, list[tuple[int, int]]]:
+def _cut_out(text: bytes, passages: Iterator[tuple[int, int]]) -> tuple[str, list[tuple]]:
     """The text without some byte ranges, and those ranges in code points."""
     kept, spans, n_bytes, n_chars = [], [], 0, 0
     for start, end in passages:
@@ -103,52 +143,48 @@ def _cut_out(text: bytes, passages: list[tuple[int, int]]) -> tuple[str, list[tu
 
 
 def _remove_runs(
-    column: pa.Array, lost: pa.ListArray, radius: int, min_run_words: int
+    column: pa.Array, lost: pa.ListArray, window: int, min_run_words: int
 ) -> tuple[list, list]:
     cleaned, removed = column.to_pylist(), [[] for _ in range(len(column))]
     affected = np.flatnonzero(np.array(lost.is_valid()))
     texts = Texts.of(column.take(affected))
-    chunks = chunk(texts, radius)
-    bounds = np.searchsorted(chunks.starts, texts.bounds)
-    words_before = np.concatenate([[0], np.cumsum(chunks.n_words)])
+    runs = chain(chunk(texts, window), min_run_words)
+    bounds = np.searchsorted(runs.starts, texts.bounds)
     for number, row in enumerate(affected.tolist()):
-        first, origin = bounds[number], texts.bounds[number]
-        is_lost = np.isin(chunks.digests[first : bounds[number + 1]], lost[row].values.to_numpy())
-        runs = first + np.flatnonzero(np.diff(is_lost, prepend=False, append=False)).reshape(-1, 2)
-        passages = [
-            (chunks.starts[start] - origin, chunks.ends[end - 1] - origin)
-            for start, end in runs
-            if words_before[end] - words_before[start] >= min_run_words
-        ]
-        if passages:
-            text = texts.raw[origin : texts.bounds[number + 1] - 1]
-            cleaned[row], removed[row] = _cut_out(text, passages)
+        own, origin = np.arange(bounds[number], bounds[number + 1]), texts.bounds[number]
+        gone = own[np.isin(runs.digests[own], lost[row].values.to_numpy())]
+        passages = _merged(runs.starts[gone] - origin, runs.ends[gone] - origin)
+        text = texts.raw[origin : texts.bounds[number + 1] - 1]
+        cleaned[row], removed[row] = _cut_out(text, passages)
     return cleaned, removed
 
 
 def deduplicate_substrings(
-    docs: DataFrame, radius: int = RADIUS, min_run_words: int = MIN_RUN_WORDS
+    docs: DataFrame, window: int = WINDOW, min_run_words: int = MIN_RUN_WORDS
 ) -> DataFrame:
     """Cut from ``text`` the passages that a document with a smaller ``doc_id`` holds too.
 
-    A passage is a run of such chunks with at least ``min_run_words`` words, so stock phrases stay.
+    A passage is a run of chunks with at least ``min_run_words`` words that one such document holds
+    in the same order, so stock phrases stay. By default, none of over 50 words is missed.
     ``removed`` lists the passages' ranges in the original text, in code points. Repeats within one
     document stay. Null and empty texts and rows without an id are left as they are, and rows that
     share an id are one document.
     """
-    digests = partial(_chunk_digests, radius=radius)
-    chunks = runtime.map_batches(runtime.identified(docs), digests, "digest long, doc_id long")
-    chunks = runtime.stored(chunks, "chunks")
-    holders = chunks.groupBy("digest").agg(
+    if window < 1 or min_run_words < 1:
+        raise ValueError("A window and a run each need at least one word")
+    digests = partial(_run_digests, window=window, min_run_words=min_run_words)
+    runs = runtime.map_batches(runtime.identified(docs), digests, "digest long, doc_id long")
+    runs = runtime.stored(runs, "chunk-runs")
+    holders = runs.groupBy("digest").agg(
         *named(owner=F.min("doc_id"), last=F.max("doc_id"), n_copies=F.count("*"))
     )
-    shared = runtime.stored(holders.where(F.col("owner") < F.col("last")), "shared-chunks")
-    copies = runtime.join_groups(chunks, shared, "digest", "n_copies").where("doc_id > owner")
+    shared = runtime.stored(holders.where(F.col("owner") < F.col("last")), "shared-runs")
+    copies = runtime.join_groups(runs, shared, "digest", "n_copies").where("doc_id > owner")
     lost = runtime.unused_name(docs, "lost")
     losses = copies.groupBy("doc_id").agg(F.collect_set("digest").alias(lost))
     return runtime.with_computed(
         runtime.join_documents(docs, losses),
-        partial(_remove_runs, radius=radius, min_run_words=min_run_words),
+        partial(_remove_runs, window=window, min_run_words=min_run_words),
         f"text string, removed {_PASSAGES}",
         ["text", lost],
     ).drop(lost)

@@ -1,9 +1,11 @@
 """Content-defined chunks, and the removal of passages by them."""
 
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from epitally.llm.substring_dedup import chunk, deduplicate_substrings, gear_hashes
@@ -73,3 +75,28 @@ def test_odd_rows_copies_and_scripts_without_spaces(spark):
         (n, "", 0, [(0, len(text))]) for n, text in copies
     ]
     assert_rows(deduplicate_substrings(docs), expected)
+
+
+def test_phrases_that_come_from_different_documents_are_no_passage(spark):
+    words = prose("patchwork", 120).split()
+    phrases = [" ".join(words[start : start + 19]) for start in range(102)]
+    texts = [f"{prose(n, 9)} <{n}> {phrase} <{n}>" for n, phrase in enumerate(phrases)]
+    cleaned = deduplicate_substrings(documents(spark, [*texts, " ".join(words)]))
+    assert cleaned.where(F.size("removed") > 0).collect() == []
+
+
+@pytest.mark.parametrize(
+    "vocabulary",
+    [prose(0, 5000).split(), string.ascii_letters, "ab"],
+    ids=["prose", "letters", "two letters"],
+)
+def test_no_passage_of_fifty_one_words_is_missed(spark, vocabulary):
+    chance = random.Random(0)
+
+    def some(n_words):
+        return " ".join(chance.choices(vocabulary, k=n_words))
+
+    passages = [some(51) for _ in range(5000)]
+    texts = [f"{some(n % 31)} {passage} {some(n % 17)}" for n, passage in enumerate(passages * 2)]
+    cleaned = deduplicate_substrings(documents(spark, texts))
+    assert cleaned.where((F.col("doc_id") >= 5000) & (F.size("removed") == 0)).count() == 0
