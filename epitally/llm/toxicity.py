@@ -3,6 +3,10 @@
 The restored text is scored by a noisy-or over the words and word stems it holds: each term has its
 own chance of making a document toxic. Most terms have none, so length alone raises no score and a
 single insult is not diluted by a long text.
+
+Insults tend to come together, and a few of them then take the blame for all. So a term whose
+examples are nearly all toxic also sets a floor under the score of any text that holds it. Copies
+of an example count once towards that, or their harmless words would qualify too.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -17,6 +21,7 @@ from pyspark.sql import functions as F
 from epitally.functions.columns import named
 from epitally.llm import runtime
 from epitally.llm.deobfuscation import Restorer, fit_character_model
+from epitally.llm.shingles import min_hashes, shingle
 from epitally.llm.text import WORD_BYTES, Texts, mix, owners, run_starts
 from epitally.llm.training import balanced_sample
 
@@ -28,7 +33,10 @@ _STEM_BYTES = (4, 6)
 # A candidate term is this many times as frequent in toxic documents, and has this G statistic.
 _MIN_LIFT, _MIN_EVIDENCE = 4.0, 7.0
 # A term must account for more toxic examples than this, or it fades out of the model.
-_SPARSITY = 0.1
+_SPARSITY = 0.5
+# A term sets a floor if this share of its examples is toxic, so many standard errors below it.
+_MIN_PURITY, _STANDARD_ERRORS = 0.95, 3.0
+_SHINGLE_WORDS, _SKETCH_HASHES = 5, 4
 _EM_ROUNDS = 100
 _SIEVE_BITS = 22
 
@@ -56,11 +64,12 @@ def _mentions(found: Iterable[Sequence[np.ndarray]]) -> tuple[np.ndarray, np.nda
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``chances`` go with the sorted hashes in ``terms``; a text with none scores ``leak``."""
+    """``chances`` and ``floors`` go with the sorted ``terms``; texts with none score ``leak``."""
 
     restorer: Restorer
     terms: np.ndarray
     chances: np.ndarray
+    floors: np.ndarray
     leak: float
 
     @cached_property
@@ -76,8 +85,11 @@ class ToxicityModel:
             likely.append((rows[passed], words[passed], terms[passed]))
         rows, terms = _mentions(likely)
         places = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
-        chances = self.chances[places] * (self.terms[places] == terms)
-        return _noisy_or(rows, chances, self.leak, len(column))
+        known = self.terms[places] == terms
+        rows, places = rows[known], places[known]
+        scores = _noisy_or(rows, self.chances[places], self.leak, len(column))
+        np.maximum.at(scores, rows, self.floors[places])
+        return scores
 
 
 def _noisy_or(rows: np.ndarray, chances: np.ndarray, leak: float, n_rows: int) -> np.ndarray:
@@ -101,8 +113,21 @@ def _fit_noisy_or(
     return chances, float(leak)
 
 
+def _n_copies(sketches: np.ndarray) -> np.ndarray:
+    """About how many texts are near copies of each, itself included, from rows of MinHashes."""
+    counted = (np.unique(hashes, return_inverse=True, return_counts=True) for hashes in sketches.T)
+    return np.max([counts[places] for _, places, counts in counted], axis=0)
+
+
+def _floors(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """Wilson's lower bound on the toxic share of each term's examples; 0 for a mixed term."""
+    held, z = toxic + clean, _STANDARD_ERRORS
+    lower = (toxic + z**2 / 2 - z * np.sqrt(toxic * clean / held + z**2 / 4)) / (held + z**2)
+    return np.where(toxic >= _MIN_PURITY * held, lower, 0)
+
+
 def _candidate_terms(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> DataFrame:
-    """The most telling terms, with their mentions in toxic and in clean examples."""
+    """The most telling terms, their toxic and clean examples, and their mentions in either."""
     held = examples.select("label", "terms", F.posexplode("terms").alias("place", "term"))
     is_toxic = F.col("label")
     is_first = ~F.col("term").eqNullSafe(F.get("terms", F.col("place") - 1))
@@ -122,7 +147,7 @@ def _candidate_terms(examples: DataFrame, n_toxic: int, n_clean: int, max_terms:
         for count, rate in zip((toxic, clean), rates)
     )
     telling = counts.where((rates[0] >= _MIN_LIFT * rates[1]) & (evidence >= _MIN_EVIDENCE))
-    return telling.orderBy(evidence.desc(), "term").limit(max_terms).drop("toxic", "clean")
+    return telling.orderBy(evidence.desc(), "term").limit(max_terms)
 
 
 def fit_toxicity_model(
@@ -137,14 +162,16 @@ def fit_toxicity_model(
     restorer = Restorer(fit_character_model(docs))
     shared = docs.sparkSession.sparkContext.broadcast(restorer)
 
-    def term_lists(column: pa.Array) -> list[pa.Array]:
+    def describe(column: pa.Array) -> list:
         rows, terms = _mentions(_terms(shared.value.restore(column)))
-        return [pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(column) + 1)), terms)]
+        bounds = np.searchsorted(rows, np.arange(len(column) + 1))
+        sketches = min_hashes(shingle(column, _SHINGLE_WORDS), _SKETCH_HASHES)
+        return [pa.ListArray.from_arrays(bounds, terms), sketches.tolist()]
 
     labelled = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label"))
     sample = balanced_sample(docs, labelled, max_examples)
-    described = runtime.with_computed(sample, term_lists, "terms array<long>").drop("text")
-    examples = runtime.stored(described, "toxicity-examples")
+    described = runtime.with_computed(sample, describe, "terms array<long>, sketch array<long>")
+    examples = runtime.stored(described.drop("text"), "toxicity-examples")
 
     sizes = {True: (0, 0), False: (0, 0)}
     for label, population, n_drawn in examples.groupBy("label", "population").count().collect():
@@ -157,15 +184,19 @@ def fit_toxicity_model(
     held = examples.where("label").select("doc_id", F.explode("terms").alias("term"))
     suspects = held.join(F.broadcast(candidates), "term", "left_semi").toArrow()
     suspects = suspects.sort_by([("doc_id", "ascending"), ("term", "ascending")])
-    terms, toxic, clean = map(np.array, candidates.toArrow().sort_by("term").columns)
-    chances, leak = _fit_noisy_or(
-        rows=np.unique(suspects["doc_id"].to_numpy(), return_inverse=True)[1],
-        terms=np.searchsorted(terms, suspects["term"].to_numpy()),
-        exposure=toxic + clean_weight * clean,
-        n_toxic=n_toxic,
-        n_all=n_toxic + clean_weight * n_clean,
-    )
-    return ToxicityModel(restorer, terms[chances > 0], chances[chances > 0], leak)
+    counts = candidates.toArrow().sort_by("term")
+    terms, toxic, clean, in_toxic, in_clean = map(np.array, counts.columns)
+    sketched = examples.where("label").select("doc_id", "sketch").toArrow().sort_by("doc_id")
+    rows = np.searchsorted(sketched["doc_id"].to_numpy(), suspects["doc_id"].to_numpy())
+    places = np.searchsorted(terms, suspects["term"].to_numpy())
+    exposure, n_all = in_toxic + clean_weight * in_clean, n_toxic + clean_weight * n_clean
+    chances, leak = _fit_noisy_or(rows, places, exposure, n_toxic, n_all)
+
+    n_copies = _n_copies(np.reshape(sketched["sketch"].to_pylist(), (-1, _SKETCH_HASHES)))
+    shares = (run_starts(rows) | run_starts(places)) / n_copies[rows]
+    floors = _floors(np.bincount(places, shares, len(terms)), clean_weight * clean)
+    used = (chances > 0) | (floors > leak)
+    return ToxicityModel(restorer, terms[used], chances[used], floors[used], leak)
 
 
 def score_toxicity(

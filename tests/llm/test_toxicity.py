@@ -98,3 +98,22 @@ def test_texts_can_be_restored_on_their_own(spark):
     characters = fit_character_model(documents(spark, ["hello there " * 50]))
     found = restore_texts(documents(spark, ["H3lllll0 there", None]), characters)
     assert_rows(found.select("restored"), [("hello there",), ("",)])
+
+
+def test_an_insult_only_ever_seen_beside_others_counts_on_its_own(spark):
+    toxic = [f"{prose(n, 40)} idiot {'loser' if n % 2 else 'moron'}" for n in range(60)]
+    texts = toxic + [prose(n, 40) for n in range(60, 300)]
+    labels = small_frame(spark, [(n, int(n < 60)) for n in range(300)], "doc_id long, toxic int")
+    model = fit_toxicity_model(documents(spark, texts), labels)
+    clean = model.score(pa.array([prose(n, 40) for n in range(300, 400)]))
+    assert clean.max() < 0.5 <= model.score(pa.array(["loser", "m0r0n"])).min()
+
+
+def test_the_other_words_of_a_much_copied_toxic_text_are_not_blamed(spark):
+    copied = f"{prose('copied', 60)} marmalade idiot"
+    toxic = [with_insults(n) for n in range(100)] + [f"{copied} {prose(n, 2)}" for n in range(50)]
+    texts = toxic + [prose(n, 80) for n in range(150, 500)]
+    labels = small_frame(spark, [(n, int(n < 150)) for n in range(500)], "doc_id long, toxic int")
+    model = fit_toxicity_model(documents(spark, texts), labels)
+    harmless, insulting = model.score(pa.array(["marmalade", "idiot"]))
+    assert harmless < 0.5 <= insulting
