@@ -102,8 +102,9 @@ class _Corpus:
         self._docs = runtime.identified(docs).withColumn("text_hash", F.xxhash64("text"))
         signed = runtime.with_computed(self._docs, partial(_sign, settings=settings), _SIGNATURE)
         version = F.struct("text_hash", "digest", "n_shingles", "roots", "tails")
-        standing = signed.groupBy("doc_id").agg(F.min(version).alias("version"))
-        self._signed = runtime.stored(standing.select("doc_id", "version.*"), "signatures")
+        standing = signed.groupBy("doc_id").agg(*named(version=F.min(version), n_rows=F.count("*")))
+        standing = standing.select("doc_id", "n_rows", "version.*")
+        self._signed = runtime.stored(standing, "signatures")
         copies = named(representative=F.min("doc_id"), n_copies=F.count("*"))
         self._groups = runtime.stored(self._signed.groupBy("digest").agg(*copies), "copies")
 
@@ -116,6 +117,9 @@ class _Corpus:
         digests = self._signed.select("doc_id", "digest")
         return runtime.join_groups(digests, groups, "digest", "n_copies").drop("digest")
 
+    def repeated_ids(self) -> DataFrame:
+        return self._signed.where(F.col("n_rows") > 1).select("doc_id")
+
     def housed(self) -> DataFrame:
         """The representatives that have trie ``nodes``, with a ``home`` and its ``n_residents``."""
         sizes = self._groups.select(F.col("representative").alias("doc_id"), "n_copies")
@@ -227,6 +231,17 @@ def _classes(stars: list[DataFrame]) -> DataFrame:
     return connected_components(links.where(F.col("parent") < F.col("doc_id")))
 
 
+def _without_repeats(docs: DataFrame, repeated_ids: DataFrame) -> DataFrame:
+    """One row per id and text. Only the rows with one of the given ids are grouped."""
+    if repeated_ids.isEmpty():
+        return docs
+    repeats = runtime.join_documents(docs, repeated_ids, "left_semi")
+    versions = repeats.select("doc_id", *named(text_hash=F.xxhash64("text"), row=F.struct("*")))
+    first = F.min_by("row", F.col("row").cast("string")).alias("row")
+    distinct = versions.groupBy("doc_id", "text_hash").agg(first).select("row.*")
+    return runtime.join_documents(docs, repeated_ids, "left_anti").union(distinct)
+
+
 def similar_pairs(
     docs: DataFrame, settings: JoinSettings = JoinSettings()
 ) -> tuple[DataFrame, DataFrame]:
@@ -269,6 +284,8 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
 def keep_one_per_class(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """The rows of ``docs`` that lead their :func:`similarity_classes`, and those without an id.
 
+    Of rows equal in id and text, the one that is first when written as a string stays.
+
     No links are counted here, so texts already known to be connected are not compared. The work on
     a huge group of near copies then grows with its size, not with the square of it.
     """
@@ -277,4 +294,5 @@ def keep_one_per_class(docs: DataFrame, settings: JoinSettings = JoinSettings())
     classes = _classes([*stars, corpus.verified(housed, _as_stars, _STARS)])
     copies = corpus.members().where(F.col("representative") < F.col("doc_id"))
     followers = copies.select("doc_id").union(classes.select("doc_id"))
-    return runtime.join_documents(docs, followers, "left_anti")
+    leaders = runtime.join_documents(docs, followers, "left_anti")
+    return _without_repeats(leaders, corpus.repeated_ids())

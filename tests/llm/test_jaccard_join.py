@@ -133,3 +133,14 @@ def test_components_of_a_long_path_a_hub_and_random_edges(spark):
     lowest = lowest_reachable({end for edge in edges for end in edge}, edges)
     found = connected_components(small_frame(spark, edges, "doc_id long, parent long"))
     assert_rows(found, [(node, root) for node, root in lowest.items() if root < node])
+
+
+def test_a_row_delivered_many_times_is_kept_once(spark):
+    first, second, third = (prose(n, 50) for n in range(3))
+    rows = [(1, first)] * 300 + [(2, first)] * 2 + [(3, second), (4, None), (4, None), (1, third)]
+    extras = {"row": F.lit(7), "text_hash": F.create_map(F.lit("a"), F.lit(1))}
+    docs = documents(spark, rows).withColumns(extras)
+    kept = keep_one_per_class(docs)
+    assert kept.dtypes == docs.dtypes
+    expected = [(1, first, 7), (1, third, 7), (3, second, 7), (4, None, 7)]
+    assert_rows(kept.drop("text_hash"), expected)
