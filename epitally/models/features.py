@@ -7,9 +7,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.execution import materialize
+from epitally.execution import materialize, small_frame
 from epitally.functions.numeric import varies
-from epitally.operators.lookup import Lookup
+from epitally.operators.lookup import HOT_KEY_SHARE, Lookup
 from epitally.operators.ranking import number_rows
 from epitally.storage import child, read_json, write_json
 
@@ -68,11 +68,18 @@ class CategoryIndex:
         own = self.ranks.where(F.col("column_name") == column).select("name", "name_index")
         return Lookup(own.toDF(column, indexed(column)), [column])
 
+    def _likely_hot(self, column: str) -> DataFrame:
+        """Null, and every name that may have been hot among the training rows."""
+        ranks = self._lookups[column].table
+        commonest = ranks.where(F.col(indexed(column)) < 1 / HOT_KEY_SHARE - 1).select(column)
+        return commonest.union(small_frame(ranks.sparkSession, [(None,)], "name string"))
+
     def transform(self, rows: DataFrame) -> DataFrame:
         result = rows
         for column, lookup in self._lookups.items():
             rank = F.coalesce(indexed(column), F.lit(self.sizes[column]))
-            result = lookup.join(result, "left", keys_from=rows).withColumn(indexed(column), rank)
+            names = self._likely_hot(column) if rows.isStreaming else rows
+            result = lookup.join(result, "left", keys_from=names).withColumn(indexed(column), rank)
         return result
 
     def save(self, spark: SparkSession, path: str) -> None:

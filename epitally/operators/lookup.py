@@ -37,12 +37,16 @@ class Lookup:
     def join(
         self, rows: DataFrame, how: str = "inner", keys_from: DataFrame | None = None
     ) -> DataFrame:
-        """Finding hot keys takes a pass; ``keys_from`` may offer the same keys more cheaply."""
+        """Finding hot keys takes a pass; ``keys_from`` may offer the same keys more cheaply.
+
+        A stream cannot be read ahead, so it needs a ``keys_from`` with the keys likely to be hot.
+        """
+        keys_from = rows if keys_from is None else keys_from
+        if keys_from.isStreaming:
+            raise ValueError("To join a stream, give a table of its frequent keys as keys_from")
         if self.is_small:
             return _join(rows, F.broadcast(self.table), self._keys, how)
-        if rows.isStreaming:
-            return _join(rows, self.table, self._keys, how)
-        return self._salted_join(rows, how, rows if keys_from is None else keys_from)
+        return self._salted_join(rows, how, keys_from)
 
     def _salted_join(self, rows: DataFrame, how: str, keys_from: DataFrame) -> DataFrame:
         key_hash = F.xxhash64(*self._keys)

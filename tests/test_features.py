@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.ml.feature import StandardScaler, StringIndexer
+from pyspark.sql import functions as F
 
 from epitally.execution import small_frame
 from epitally.models.features import assemble, index_categories, standardize
@@ -27,6 +28,23 @@ def test_names_are_numbered_as_by_a_string_indexer(spark):
     assert_rows(ours, indexer.fit(train).transform(later))
 
 
+def test_a_streams_commonest_names_are_split_over_tasks(spark, tmp_path, nothing_is_small):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    index = index_categories(names(session, ["hot", "hot", "rare"]), ["county"])
+    arriving = names(session, ["hot", None] * 400 + ["rare", "new"])
+    arriving.repartition(8).write.parquet(str(tmp_path / "in"))
+    stream = session.readStream.schema("county string").parquet(str(tmp_path / "in"))
+    ranked = index.transform(stream).withColumn("task", F.spark_partition_id())
+    writer = ranked.writeStream.trigger(availableNow=True)
+    writer.start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "log")).awaitTermination()
+    found = spark.read.parquet(str(tmp_path / "out")).groupBy("county", "county_index")
+    assert_rows(
+        found.agg(F.count("*"), F.count_distinct("task") > 1),
+        [("hot", 0, 400, True), (None, 2, 400, True), ("rare", 1, 1, False), ("new", 2, 1, False)],
+    )
+
+
 def test_scaling_agrees_with_a_standard_scaler(spark, tiny_dir):
     reports = HOTSPOT_RULE.apply(read_table(spark, tiny_dir, "county_daily"))
     ours = standardize(reports, ["lat", "deaths"])
