@@ -30,6 +30,11 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def _remove_on_exit(spark: SparkSession, own_folder: str) -> None:
+    file_system, hadoop_path = _locate(spark, own_folder)
+    file_system.deleteOnExit(hadoop_path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, hadoop_path = _locate(spark, path)
     return file_system.exists(hadoop_path)
@@ -115,7 +120,8 @@ def read_json(spark: SparkSession, path: str) -> Any:
 def shared_dir(spark: SparkSession) -> str:
     """The folder for working data that every executor can reach.
 
-    A cluster must name it. Only a local session falls back on a temporary folder.
+    A cluster must name it. Only a local session falls back on a temporary folder, which is removed
+    when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
@@ -123,13 +129,14 @@ def shared_dir(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_DIR_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="epitally-")
+        _remove_on_exit(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
 class FreshFolder:
-    """A new, uniquely named folder. These are the only folders that the library removes."""
+    """A new, uniquely named folder. The library removes no folder that it did not make itself."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self._spark = spark
@@ -153,8 +160,7 @@ class FreshFolder:
         file_system.delete(hadoop_path, True)
 
     def remove_on_exit(self) -> None:
-        file_system, hadoop_path = _locate(self._spark, self.path)
-        file_system.deleteOnExit(hadoop_path)
+        _remove_on_exit(self._spark, self.path)
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:

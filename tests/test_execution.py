@@ -120,3 +120,14 @@ def test_a_local_session_falls_back_on_a_temporary_folder(monkeypatch, tmp_path)
     folder = storage.shared_dir(session)
     assert Path(folder).parent == tmp_path
     session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+
+
+@pytest.mark.parametrize("is_named", [False, True])
+def test_only_a_folder_of_the_librarys_own_goes_at_exit(monkeypatch, tmp_path, is_named):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    doomed = []
+    monkeypatch.setattr(storage, "_remove_on_exit", lambda _, folder: doomed.append(folder))
+    session = unconfigured_session("local[4]")
+    session.conf.get.return_value = str(tmp_path) if is_named else None
+    folder = storage.shared_dir(session)
+    assert doomed == ([] if is_named else [folder])
