@@ -2,6 +2,7 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and
 works on all that the stage before it kept. All but the last return the columns they were given.
+Each result is laid out to be written as Parquet, so a stage can also run as a job of its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,34 +13,35 @@ from epitally.llm.jaccard_join import keep_one_per_class
 from epitally.llm.language_id import fit_language_model, keep_identified
 from epitally.llm.line_dedup import deduplicate_lines
 from epitally.llm.packing import pack_documents
-from epitally.llm.runtime import collecting_scratch, rewrite_texts, stored
+from epitally.llm.runtime import collecting_scratch, for_writing, rewrite_texts, stored
 from epitally.llm.tables import read_documents, read_table, tokenizer_file
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from ``lang``, and drop the documents that are not clearly in one."""
-    return keep_identified(docs, fit_language_model(docs))
+    return for_writing(keep_identified(docs, fit_language_model(docs)))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each line to the first document that holds it, and bring ``n_chars`` up to date."""
     cleaned = rewrite_texts(docs, deduplicate_lines)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
+    return for_writing(cleaned.withColumn("n_chars", F.length("text").cast("long")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose 5-word shingles are at least 0.8 alike."""
-    return keep_one_per_class(docs)
+    return for_writing(keep_one_per_class(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have a twentieth or more of their words from the benchmark."""
-    return remove_documents(docs, find_contamination(docs, read_table(spark, sf_dir, "benchmark")))
+    findings = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
+    return for_writing(remove_documents(docs, findings))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of token ids that fill sequences of 2,048."""
-    return pack_documents(docs, tokenizer_file())
+    return for_writing(pack_documents(docs, tokenizer_file()))
 
 
 STAGES = [

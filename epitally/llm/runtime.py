@@ -1,6 +1,7 @@
 """How the corpus operators run on Spark: batched Python, stored steps and joins with hot keys."""
 
 import io
+import math
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -15,11 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from epitally.execution import cores
 from epitally.llm.text import SLICE_BYTES, slices
 from epitally.storage import FreshFolder, child, scratch_dir, shared_dir, write_file
 
 MAX_HOT_KEYS = 1_000
 _ROWS_PER_SALT = 256
+_INPUT_BYTES_PER_FILE = 16 * 1024 * 1024
+# One more shuffle pays only if it leaves this many times fewer files.
+_WORTHWHILE_SAVING = 10
 
 _contexts_with_library: WeakSet = WeakSet()
 _scratch: ContextVar[list[FreshFolder]] = ContextVar("scratch")
@@ -42,6 +47,25 @@ def ship_library(spark: SparkSession) -> None:
     _contexts_with_library.add(spark.sparkContext)
 
 
+def _input_bytes(table: DataFrame) -> int:
+    """The size of all that a table reads. Spark takes a source of unknown size to be huge."""
+    sources = table._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+
+
+def for_writing(table: DataFrame) -> DataFrame:
+    """The same rows, gathered into fewer files if they come from little input.
+
+    A session sized for a whole corpus would write a nearly empty file per shuffle partition, and
+    each file costs several requests to the store, or several child processes on a mounted disk.
+    The table is still computed by all its tasks, and one made from much input is not shuffled.
+    """
+    spark = table.sparkSession
+    n_files = max(cores(spark), math.ceil(_input_bytes(table) / _INPUT_BYTES_PER_FILE))
+    is_worthwhile = n_files * _WORTHWHILE_SAVING <= shuffle_partitions(spark)
+    return table.repartition(n_files) if is_worthwhile else table
+
+
 def stored(table: DataFrame, label: str) -> DataFrame:
     """Compute a table once into the shared folder, where it outlives any executor.
 
@@ -52,7 +76,7 @@ def stored(table: DataFrame, label: str) -> DataFrame:
     folder = FreshFolder(spark, shared_dir(spark), label)
     folder.remove_on_exit()
     _scratch.get([]).append(folder)
-    table.write.parquet(folder.path, mode="append")
+    for_writing(table).write.parquet(folder.path, mode="append")
     return spark.read.schema(table.schema).parquet(folder.path)
 
 
