@@ -25,6 +25,8 @@ FILE_COLUMNS = ("file_id", "file_name")
 
 _SPLIT = ["file_name", "first_byte"]
 _FILES_NAMED_IN_A_WARNING = 10
+# About 11 MB of county reports, or 200 MB if every row has a name of 2,000 letters.
+_ROWS_PER_UNSPLITTABLE_FILE = 100_000
 
 _log = logging.getLogger(__name__)
 
@@ -200,14 +202,25 @@ def read_csv(
     return with_types(lines.where(fits(layout)).select("fields"), layout, columns)
 
 
+def _has_text(layout: CsvLayout) -> bool:
+    """Only text can hold a line break, and a file that may do so cannot be split between tasks."""
+    return any(field.kind.sql_type == "string" for field in layout)
+
+
 def write_csv(
     rows: DataFrame, path: str, layout: CsvLayout | None = None, partition_by: Sequence[str] = ()
 ) -> None:
-    """Replace a folder of header CSV files, under the layout's headers if one is given."""
+    """Replace a folder of header CSV files, under the layout's headers if one is given.
+
+    A layout with text is written as files of bounded length, since each is read back by one task.
+    """
     if layout is not None:
         published = [F.col(field.name).alias(field.header) for field in layout]
         rows = rows.select(*published, *partition_by)
-    rows.write.options(**_DIALECT).partitionBy(list(partition_by)).csv(path, mode="overwrite")
+    writer = rows.write.options(**_DIALECT).partitionBy(list(partition_by))
+    if layout is not None and _has_text(layout):
+        writer = writer.option("maxRecordsPerFile", _ROWS_PER_UNSPLITTABLE_FILE)
+    writer.csv(path, mode="overwrite")
 
 
 def read_written_csv(
@@ -216,8 +229,7 @@ def read_written_csv(
     """Read back what :func:`write_csv` wrote, value for value. Any damage fails the read."""
     columns = [f"`{field.header}` {field.kind.sql_type}" for field in layout]
     schema = ", ".join(columns + [f"{name} string" for name in partition_by])
-    # Only text can hold a line break, and a file that may do so cannot be split between tasks.
-    has_text = any(field.kind.sql_type == "string" for field in layout)
+    has_text = _has_text(layout)
     reader = spark.read.options(**_DIALECT, multiLine=has_text, lineSep="\n", mode="FAILFAST")
     rows = reader.csv(path, schema=schema, enforceSchema=False)
     return rows.toDF(*(field.name for field in layout), *partition_by)

@@ -116,6 +116,18 @@ def test_an_exported_file_of_numbers_is_read_by_many_tasks(small_splits, tmp_pat
     assert written.rdd.getNumPartitions() > 4 and len(written.collect()) == 9000
 
 
+def test_text_exported_by_one_task_is_read_back_whole_by_many(small_splits, tmp_path):
+    # A made-up name with a line break, at which no file may be cut.
+    report = frame(small_splits, "county_daily", [made_up.report(1, county="Elm\nUpper")])
+    ids = small_splits.range(250_000).toDF("report_id")
+    rows = ids.crossJoin(report.drop("report_id")).coalesce(1)
+    write_csv(rows, str(tmp_path), COUNTY_EXPORT_CSV)
+    written = read_written_csv(small_splits, str(tmp_path), COUNTY_EXPORT_CSV)
+    read = written.selectExpr("report_id", "county", "spark_partition_id() AS task").toPandas()
+    assert sorted(read.report_id) == list(range(250_000)) and set(read.county) == {"Elm\nUpper"}
+    assert read.task.value_counts().max() <= 100_000
+
+
 def test_malformed_lines_are_kept_apart_with_their_origin(spark, tmp_path):
     write_file(tmp_path / "in" / "day.csv", COUNTY_HEADER, "", "7,Elm", GOOD_LINE, ending="\r\n")
     write_file(tmp_path / "in" / "day.csv.tmp", COUNTY_HEADER, GOOD_LINE)
