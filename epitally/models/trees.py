@@ -1,6 +1,8 @@
 """Random forests and gradient-boosted trees from MLlib, on plain numeric columns.
 
-MLlib gets every training row, repeats included, and does its own binning and resampling.
+Every training row counts, repeats included. MLlib gets the rows and does its own binning and
+resampling, except that boosting, which passes over its input a hundred times, gets a large input
+summed up by bins.
 """
 
 import math
@@ -14,25 +16,32 @@ from pyspark.ml.regression import (
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.execution import cached, cores
+from epitally.functions.columns import named
 from epitally.functions.numeric import clamp
+from epitally.models.bins import Edges, binned, find_edges, with_bins
 from epitally.models.features import assemble, check_features
 from epitally.operators.sampling import DEFAULT_SEED
 from epitally.storage import child, read_json, write_json
 
 BOOSTED_TREES = 20
 DEFAULT_BINS = 32
+# Boosting sums up more rows than this by bins first.
+MAX_UNSUMMED_ROWS = 1_000_000
 
 _LABEL, _VECTOR, _PREDICTION = "_label", "_features", "_prediction"
-_COPIES, _DEALT = "_copies", "_dealt"
+_COPIES, _DEALT, _WEIGHT = "_copies", "_dealt", "_weight"
 _ENSEMBLES = {kind.__name__: kind for kind in (RandomForestRegressionModel, GBTRegressionModel)}
 
 # Every level of a tree is a job, so its tasks should be neither tiny nor too large to cache.
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 50_000, 1_000_000
 _COPIES_DEALT_TOGETHER = 1_000
+# MLlib splits only between values that it meets in a sample of about this many examples.
+_MLLIB_SAMPLE = 10_000
+_MEETINGS_PER_BIN = 30
 
 
 class Labels(NamedTuple):
@@ -48,16 +57,18 @@ class TreeModel:
     """A fitted ensemble, which predicts the distance from the mean label; without rows, null.
 
     That way a tree whose resample came out empty votes for the mean, and not for zero cases.
+    With ``edges``, the ensemble takes the numbers of the features' bins in place of their values.
     """
 
     features: Sequence[str]
     labels: Labels | None
     ensemble: RandomForestRegressionModel | GBTRegressionModel | None
+    edges: Edges | None = None
 
     def transform(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         if self.ensemble is None:
             return rows.withColumn(output, F.lit(None).cast("double"))
-        scored = self.ensemble.transform(assemble(rows, self.features, output=_VECTOR))
+        scored = self.ensemble.transform(_with_vector(rows, self.features, self.edges))
         prediction = F.col(_PREDICTION) + self.labels.mean
         if isinstance(self.ensemble, RandomForestRegressionModel):
             # A forest averages labels, so only rounding could take it out of their range.
@@ -74,7 +85,8 @@ class TreeModel:
         """The error of a boosted model after each tree, from one pass; empty without rows."""
         if self.ensemble is None:
             return []
-        examples = _examples(rows, self.features, label, self.labels)
+        examples = _examples(rows, self.features, label, self.labels, self.edges)
+        examples = examples.withColumn(_WEIGHT, F.lit(1.0))
         errors = self.ensemble.evaluateEachIteration(examples, "squared")
         return [math.sqrt(error) for error in errors if not math.isnan(error)]
 
@@ -84,7 +96,7 @@ class TreeModel:
             kind = type(self.ensemble).__name__
             self.ensemble.save(child(path, "ensemble"))
         described = {"kind": kind, "features": list(self.features), "labels": self.labels}
-        write_json(spark, child(path, "trees.json"), described)
+        write_json(spark, child(path, "trees.json"), described | {"edges": self.edges})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TreeModel":
@@ -92,7 +104,7 @@ class TreeModel:
         if saved["kind"] is None:
             return cls(saved["features"], None, None)
         ensemble = _ENSEMBLES[saved["kind"]].load(child(path, "ensemble"))
-        return cls(saved["features"], Labels(*saved["labels"]), ensemble)
+        return cls(saved["features"], Labels(*saved["labels"]), ensemble, saved.get("edges"))
 
 
 def fit_forest(
@@ -122,15 +134,36 @@ def fit_boosted(
     seed: int = DEFAULT_SEED,
     allow_leakage: bool = False,
 ) -> TreeModel:
-    """Boost trees on squared error."""
+    """Boost trees on squared error.
+
+    Above :data:`MAX_UNSUMMED_ROWS`, the bins are cut by all rows instead of MLlib's random sample.
+    """
     check_features(features, label, allow_leakage)
     booster = GBTRegressor(maxIter=trees, maxDepth=depth, maxBins=bins, stepSize=step, seed=seed)
-    return _grow(booster, train, features, label)
+    grow = _grow_on_cells if train.count() > MAX_UNSUMMED_ROWS else _grow
+    return grow(booster, train, features, label)
+
+
+def _with_vector(rows: DataFrame, features: Sequence[str], edges: Edges | None) -> DataFrame:
+    if edges is not None:
+        rows, features = with_bins(rows, edges), list(map(binned, features))
+    return assemble(rows, features, output=_VECTOR)
 
 
-def _examples(rows: DataFrame, features: Sequence[str], label: str, labels: Labels) -> DataFrame:
+def _examples(
+    rows: DataFrame, features: Sequence[str], label: str, labels: Labels, edges: Edges | None = None
+) -> DataFrame:
     centred = (F.col(label) - labels.mean).alias(_LABEL)
-    return assemble(rows, features, output=_VECTOR).select(_VECTOR, centred)
+    return _with_vector(rows, features, edges).select(_VECTOR, centred)
+
+
+def _summarize(
+    groups: DataFrame, n_rows: Column, total: Column, lowest: Column, highest: Column
+) -> tuple[int | None, Labels]:
+    # Single precision hides the order of summation, which must not reach the trees.
+    mean = clamp((total / n_rows).cast("float"), lowest, highest)
+    n_rows, *figures = groups.agg(n_rows, lowest, highest, mean).first()
+    return n_rows, Labels(*figures)
 
 
 def _grow(
@@ -142,20 +175,63 @@ def _grow(
     regressor.setParams(featuresCol=_VECTOR, labelCol=_LABEL, predictionCol=_PREDICTION)
     values = train.groupBy(*features, F.col(label).cast("double").alias(_LABEL))
     with cached(values.agg(F.count("*").alias(_COPIES))) as distinct:
-        n_rows, lowest, highest = F.sum(_COPIES), F.min(_LABEL), F.max(_LABEL)
-        # Single precision hides the order of summation, which must not reach the trees.
-        mean = (F.sum(F.col(_LABEL) * F.col(_COPIES)) / n_rows).cast("float")
-        mean = clamp(mean, lowest, highest)
-        n_rows, *figures = distinct.agg(n_rows, lowest, highest, mean).first()
+        total = F.sum(F.col(_LABEL) * F.col(_COPIES))
+        n_rows, labels = _summarize(distinct, F.sum(_COPIES), total, F.min(_LABEL), F.max(_LABEL))
         if not n_rows:
             return TreeModel(features, None, None)
-        labels = Labels(*figures)
         with cached(_examples(_laid_out(distinct, n_rows), features, _LABEL, labels)) as examples:
             return TreeModel(features, labels, regressor.fit(examples))
 
 
-def _laid_out(distinct: DataFrame, n_rows: int) -> DataFrame:
-    """All copies of the rows again, placed by their values alone.
+def _grow_on_cells(
+    booster: GBTRegressor, train: DataFrame, features: Sequence[str], label: str
+) -> TreeModel:
+    """Boost on cells: the rows that share a bin in every feature, which no split can part.
+
+    Under squared error, a cell's mean label, weighted by its rows, gives the same gains and leaves
+    as those rows. However many rows there are, the cells cannot outnumber the combinations of bins.
+    """
+    booster.setParams(
+        featuresCol=_VECTOR, labelCol=_LABEL, predictionCol=_PREDICTION, weightCol=_WEIGHT
+    )
+    edges = find_edges(train, features, booster.getMaxBins())
+    keys = list(map(binned, edges))
+    # A sum would pass over a missing label; as NaN, it is refused by MLlib.
+    value = F.coalesce(F.col(label).cast("double"), F.lit(math.nan))
+    sums = named(n_rows=F.count("*"), total=F.sum(value), lowest=F.min(value), highest=F.max(value))
+    with cached(with_bins(train, edges).groupBy(keys).agg(*sums)) as cells:
+        figures = F.sum("n_rows"), F.sum("total"), F.min("lowest"), F.max("highest")
+        _, labels = _summarize(cells, *figures)
+        portions = _portions(cells, keys, booster.getMaxBins())
+        centred = (F.col("total") / F.col("n_rows") - labels.mean).alias(_LABEL)
+        weight = (F.col("n_rows") / portions).alias(_WEIGHT)
+        portioned = cells.select(*keys, centred, weight, portions.alias(_COPIES))
+        placed = _laid_out(portioned, portioned.agg(F.sum(_COPIES)).first()[0], keys)
+        vectors = assemble(placed, list(map(binned, features)), output=_VECTOR)
+        with cached(vectors.select(_VECTOR, _LABEL, _WEIGHT)) as examples:
+            return TreeModel(features, labels, booster.fit(examples), edges)
+
+
+def _portions(cells: DataFrame, keys: Sequence[str], bins: int) -> Column:
+    """Into how many equal examples to divide a cell, so that MLlib's sample meets all its bins.
+
+    A bin that one busy place fills has many rows, but so few cells that it would be overlooked.
+    """
+    each_bin = cells.select(F.posexplode(F.array(*keys))).groupBy("pos", "col").count().collect()
+    sizes = {(keys[position], int(number)): size for position, number, size in each_bin}
+    n_cells = sum(sizes.values()) / len(keys)
+    sample = max(_MLLIB_SAMPLE, bins**2)
+    wanted = _MEETINGS_PER_BIN * n_cells / sample if n_cells > sample else 1
+
+    def needed_by(key: str) -> Column:
+        needs = [math.ceil(wanted / sizes.get((key, number), wanted)) for number in range(bins)]
+        return F.lit(needs)[F.col(key)]
+
+    return F.greatest(F.lit(1), *map(needed_by, keys)).cast("long")
+
+
+def _laid_out(distinct: DataFrame, n_rows: int, keys: Sequence[str] = ()) -> DataFrame:
+    """All copies of the rows again, placed by their values alone, or just by those of ``keys``.
 
     MLlib's random draws follow the layout, so this makes a fit independent of the input's files and
     order. A row with very many copies is dealt over many tasks.
@@ -164,6 +240,7 @@ def _laid_out(distinct: DataFrame, n_rows: int) -> DataFrame:
     tasks = max(busy_cores, n_rows // _MAX_ROWS_PER_TASK + 1)
     copies, together = F.col(_COPIES), F.lit(_COPIES_DEALT_TOGETHER).cast("long")
     lots = distinct.withColumn(_DEALT, F.explode(F.sequence(F.lit(0), copies - 1, together)))
-    placed = lots.repartition(tasks, *lots.columns).sortWithinPartitions(*lots.columns)
+    order = [*(keys or distinct.columns), _DEALT]
+    placed = lots.repartition(tasks, *order).sortWithinPartitions(*order)
     in_lot = F.least(copies - F.col(_DEALT), together).cast("int")
     return placed.withColumn(_COPIES, F.explode(F.array_repeat(F.lit(1), in_lot)))

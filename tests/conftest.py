@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from epitally import execution
+from epitally.models import trees
 from epitally.operators import head_to_head, quantiles
 from epitally.session import SETTINGS
 from tests import made_up
@@ -66,3 +67,4 @@ def nothing_is_small(monkeypatch):
     monkeypatch.setattr(execution, "SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr(quantiles, "MAX_SORTED_VALUES", 2)
     monkeypatch.setattr(head_to_head, "MAX_MODEL_COLUMNS", 1)
+    monkeypatch.setattr(trees, "MAX_UNSUMMED_ROWS", 0)
