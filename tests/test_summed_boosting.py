@@ -12,7 +12,7 @@ from epitally.execution import small_frame
 from epitally.models import trees
 from epitally.models.bins import find_edges
 from epitally.models.features import assemble
-from epitally.models.trees import fit_boosted
+from epitally.models.trees import TreeModel, fit_boosted
 from tests.support import assert_rows
 
 
@@ -73,3 +73,13 @@ def test_edges_count_repeats_across_all_ranges_of_values(spark):
     rows = session.range(1000).selectExpr("id AS even", "greatest(id, 599) AS skewed", "1 AS flat")
     expected = {"even": [249.5, 499.5, 749.5], "skewed": [599.5, 600.5, 749.5], "flat": []}
     assert find_edges(rows, rows.columns, 4) == expected
+
+
+def test_a_model_of_a_large_input_is_saved_with_its_bins(spark, examples_per_fit, tmp_path):
+    rows = spark.range(1_200_000).selectExpr("id / 7 AS x", "1 AS flat", "id AS y")
+    model = fit_boosted(rows, ["x", "flat"], "y", trees=1)
+    model.save(spark, str(tmp_path))
+    loaded, some = TreeModel.load(spark, str(tmp_path)), rows.where("y % 999 = 0")
+    assert_rows(loaded.transform(some), model.transform(some))
+    assert loaded.staged_rmse(some, "y") == pytest.approx(model.staged_rmse(some, "y"))
+    assert examples_per_fit == [32]
