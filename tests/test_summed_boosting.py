@@ -9,9 +9,12 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from epitally.execution import small_frame
+from epitally.functions.errors import r2
+from epitally.jobs import hotspot_model
 from epitally.models import trees
 from epitally.models.bins import find_edges
 from epitally.models.features import assemble
+from epitally.models.hotspot import HotspotSettings
 from epitally.models.trees import TreeModel, fit_boosted
 from tests.support import assert_rows
 
@@ -83,3 +86,15 @@ def test_a_model_of_a_large_input_is_saved_with_its_bins(spark, examples_per_fit
     assert_rows(loaded.transform(some), model.transform(some))
     assert loaded.staged_rmse(some, "y") == pytest.approx(model.staged_rmse(some, "y"))
     assert examples_per_fit == [32]
+
+
+def test_every_report_of_a_large_input_is_scored_from_few_cells(spark, examples_per_fit, tmp_path):
+    place = ["'North' AS state", "string(id % 3) AS county", "id % 3 / 2 AS lat", "0D AS lon"]
+    counts = ["id % 8 AS deaths", "id % 8 * 30 + id % 3 AS confirmed"]
+    source = str(tmp_path / "reports.parquet")
+    spark.range(1_300_000).selectExpr("id AS report_id", *place, *counts).write.parquet(source)
+    scored = hotspot_model.run(spark, source, HotspotSettings(trees=1)).predictions()
+    sides = scored.groupBy("side").agg(F.count("prediction"), r2("actual")).collect()
+    assert sum(n_rows for _, n_rows, _ in sides) == 1_300_000
+    assert [score for _, _, score in sides] == pytest.approx([1, 1])
+    assert examples_per_fit == [24]
