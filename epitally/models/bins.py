@@ -36,13 +36,16 @@ def with_bins(rows: DataFrame, edges: Edges) -> DataFrame:
     return rows
 
 
-def find_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> Edges:
+def find_edges(
+    rows: DataFrame, columns: Sequence[str], bins: int, times: str | None = None
+) -> Edges:
     """Up to ``bins - 1`` rising edges per column, each midway between two neighbouring values.
 
     MLlib's trees cut a sample in the same places; here every row counts, repeats included. The
-    values stay in a table, and only a few per bin are collected.
+    values stay in a table, and only a few per bin are collected. A column may say how many
+    ``times`` each row counts, as in a tally.
     """
-    with cached(_values_in_order(rows, columns)) as values:
+    with cached(_values_in_order(rows, columns, F.col(times) if times else F.lit(1))) as values:
         quantile = F.ceil(F.col("middle_row") * bins / F.col("all_rows")) - 1
         quantiles = values.groupBy("column", quantile.alias("quantile"))
         spans = quantiles.agg(*named(first=F.min("place"), last=F.max("place"))).collect()
@@ -59,14 +62,15 @@ def find_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> Edges:
     }
 
 
-def _values_in_order(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _values_in_order(rows: DataFrame, columns: Sequence[str], times: Column) -> DataFrame:
     """Each column's distinct values, with their ``place`` from 0 and the rank of their middle row.
 
     Ranges of values are summed up in parallel, and then shifted by the ranges before them.
     """
     numbers = F.array(*(F.col(column).cast("double") for column in columns))
-    values = rows.select(F.posexplode(numbers).alias("column", "value")).where(_is_number("value"))
-    counts = values.groupBy("column", "value").agg(F.count("*").alias("n_rows"))
+    values = rows.select(F.posexplode(numbers).alias("column", "value"), times.alias("n_rows"))
+    values = values.where(_is_number("value"))
+    counts = values.groupBy("column", "value").agg(F.sum("n_rows").alias("n_rows"))
     ranges = counts.repartitionByRange("column", "value")
     ranges = materialize(ranges.withColumn("range", F.spark_partition_id()))
 

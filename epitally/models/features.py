@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from epitally.execution import materialize, small_frame
 from epitally.functions.numeric import varies
+from epitally.models.tally import TIMES, tally_values
 from epitally.operators.lookup import HOT_KEY_SHARE, Lookup
 from epitally.operators.ranking import number_rows
 from epitally.storage import child, read_json, write_json
@@ -74,14 +76,38 @@ class CategoryIndex:
         commonest = ranks.where(F.col(indexed(column)) < 1 / HOT_KEY_SHARE - 1).select(column)
         return commonest.union(small_frame(ranks.sparkSession, [(None,)], "name string"))
 
-    def transform(self, rows: DataFrame) -> DataFrame:
+    def transform(self, rows: DataFrame, is_train: bool = False) -> DataFrame:
+        """The training rows need no pass to find their hot names, since the ranks tell them."""
         result = rows
         for column, lookup in self._lookups.items():
             rank = F.coalesce(indexed(column), F.lit(self.sizes[column]))
-            names = self._likely_hot(column) if rows.isStreaming else rows
+            names = self._likely_hot(column) if is_train or rows.isStreaming else rows
             result = lookup.join(result, "left", keys_from=names).withColumn(indexed(column), rank)
         return result
 
+    @cached_property
+    def named_rows(self) -> dict[str, int]:
+        """How many training rows had a name, for each column."""
+        totals = dict(self.ranks.groupBy("column_name").agg(F.sum("n_rows")).collect())
+        return {column: totals.get(column, 0) for column in self.sizes}
+
+    def tally(self, train: DataFrame, numeric: Sequence[str]) -> DataFrame:
+        """Tally the ranks and ``numeric`` columns of the rows that this index was fitted on.
+
+        This takes no join, because the names were counted when they were ranked.
+        """
+        tally, n_rows = tally_values(train, numeric)
+        nulls = [(name, size, n_rows - self.named_rows[name]) for name, size in self.sizes.items()]
+        schema = "column_name string, name_index bigint, n_rows bigint"
+        unnamed = small_frame(train.sparkSession, nulls, schema).where(F.col("n_rows") > 0)
+        apart = [
+            F.when(F.col("column_name") == column, F.col("name_index")).alias(indexed(column))
+            for column in self.sizes
+        ]
+        ranks = self.ranks.select(*unnamed.columns).union(unnamed)
+        counted = ranks.select(*apart, F.col("n_rows").alias(TIMES))
+        return tally.unionByName(counted, allowMissingColumns=True)
+
     def save(self, spark: SparkSession, path: str) -> None:
         self.ranks.write.parquet(child(path, "ranks"))
         write_json(spark, child(path, "sizes.json"), self.sizes)
@@ -125,8 +151,32 @@ class Scaler:
         return cls(**read_json(spark, child(path, "scaler.json")))
 
 
-def standardize(train: DataFrame, columns: Sequence[str]) -> Scaler:
-    """Fit a :class:`Scaler` on the training rows, in one pass."""
-    figures = [F.array(F.avg(name), F.when(varies(name), F.stddev_samp(name))) for name in columns]
+def standardize(train: DataFrame, columns: Sequence[str], times: str | None = None) -> Scaler:
+    """Fit a :class:`Scaler` on the training rows, in one pass.
+
+    If a column says how many ``times`` each row counts, as in a tally, it takes two.
+    """
+    if times is None:
+        moments = [(F.avg(name), F.stddev_samp(name)) for name in columns]
+    else:
+        moments = _counted_moments(train, columns, F.col(times))
+    figures = [
+        F.array(mean, F.when(varies(name), deviation))
+        for name, (mean, deviation) in zip(columns, moments)
+    ]
     means, deviations = zip(*train.agg(*figures).first())
     return Scaler(dict(zip(columns, means)), dict(zip(columns, deviations)))
+
+
+def _counted_moments(
+    rows: DataFrame, columns: Sequence[str], times: Column
+) -> list[tuple[Column, Column]]:
+    """Each column's mean, found here, and the aggregate for its sample deviation around that."""
+    values = [F.col(name).cast("double") for name in columns]
+    sizes = [F.sum(F.when(value.isNotNull(), times)) for value in values]
+    found = rows.agg(*(F.sum(value * times) / size for value, size in zip(values, sizes))).first()
+    means = [F.lit(mean).cast("double") for mean in found]
+    return [
+        (mean, F.sqrt(F.try_divide(F.sum(F.pow(value - mean, 2) * times), size - 1)))
+        for value, size, mean in zip(values, sizes, means)
+    ]

@@ -14,7 +14,8 @@ from epitally.functions.errors import squared_error
 from epitally.functions.numeric import steady_mean
 from epitally.models.chain import ModelChain, fit_chain
 from epitally.models.features import check_features, index_categories, indexed, scaled, standardize
-from epitally.models.trees import BOOSTED_TREES, fit_boosted
+from epitally.models.tally import TIMES
+from epitally.models.trees import BOOSTED_TREES, fit_boosted, is_summed
 from epitally.operators.places import AREA
 from epitally.operators.predictions import project_predictions, rank_areas
 from epitally.operators.ranking import with_top_places
@@ -54,7 +55,10 @@ def fit_encoder(train: DataFrame, settings: HotspotSettings = HotspotSettings())
 def fit_hotspot_model(
     train: DataFrame, settings: HotspotSettings = HotspotSettings()
 ) -> ModelChain:
-    """Fit name ranks, scaling and boosted trees."""
+    """Fit name ranks, scaling and boosted trees.
+
+    A large input is never cached: its scaling and bins come from a tally of its values.
+    """
     boost = partial(
         fit_boosted,
         features=[scaled(feature) for feature in settings.features],
@@ -64,7 +68,12 @@ def fit_hotspot_model(
         seed=settings.seed,
     )
     index = index_categories(train, settings.categorical)
-    numbers = index.transform(train).select(*settings.features, settings.label)
+    numbers = index.transform(train, is_train=True).select(*settings.features, settings.label)
+    if is_summed(max(index.named_rows.values())):
+        tally = index.tally(train, settings.numeric)
+        scaler = standardize(tally, settings.features, TIMES)
+        trees = boost(scaler.transform(numbers), tally=scaler.transform(tally))
+        return ModelChain([index, scaler, trees])
     with cached(numbers):
         rest = fit_chain(numbers, [partial(standardize, columns=settings.features), boost])
     return ModelChain([index, *rest.stages])

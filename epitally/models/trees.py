@@ -24,6 +24,7 @@ from epitally.functions.columns import named
 from epitally.functions.numeric import clamp
 from epitally.models.bins import Edges, binned, find_edges, with_bins
 from epitally.models.features import assemble, check_features
+from epitally.models.tally import TIMES
 from epitally.operators.sampling import DEFAULT_SEED
 from epitally.storage import child, read_json, write_json
 
@@ -133,15 +134,27 @@ def fit_boosted(
     step: float = 0.1,
     seed: int = DEFAULT_SEED,
     allow_leakage: bool = False,
+    tally: DataFrame | None = None,
 ) -> TreeModel:
     """Boost trees on squared error.
 
     Above :data:`MAX_UNSUMMED_ROWS`, the bins are cut by all rows instead of MLlib's random sample.
+    Given a ``tally`` of the features, they are cut by that, and the rows are read only once.
     """
     check_features(features, label, allow_leakage)
     booster = GBTRegressor(maxIter=trees, maxDepth=depth, maxBins=bins, stepSize=step, seed=seed)
-    grow = _grow_on_cells if train.count() > MAX_UNSUMMED_ROWS else _grow
-    return grow(booster, train, features, label)
+    if tally is not None:
+        edges = find_edges(tally, features, bins, TIMES)
+    elif is_summed(train.count()):
+        edges = find_edges(train, features, bins)
+    else:
+        return _grow(booster, train, features, label)
+    return _grow_on_cells(booster, train, features, label, edges)
+
+
+def is_summed(n_rows: int) -> bool:
+    """Whether boosting sums up this many rows by their bins."""
+    return n_rows > MAX_UNSUMMED_ROWS
 
 
 def _with_vector(rows: DataFrame, features: Sequence[str], edges: Edges | None) -> DataFrame:
@@ -179,12 +192,13 @@ def _grow(
         n_rows, labels = _summarize(distinct, F.sum(_COPIES), total, F.min(_LABEL), F.max(_LABEL))
         if not n_rows:
             return TreeModel(features, None, None)
-        with cached(_examples(_laid_out(distinct, n_rows), features, _LABEL, labels)) as examples:
+        placed = _laid_out(distinct, _tasks(train.sparkSession, n_rows))
+        with cached(_examples(placed, features, _LABEL, labels)) as examples:
             return TreeModel(features, labels, regressor.fit(examples))
 
 
 def _grow_on_cells(
-    booster: GBTRegressor, train: DataFrame, features: Sequence[str], label: str
+    booster: GBTRegressor, train: DataFrame, features: Sequence[str], label: str, edges: Edges
 ) -> TreeModel:
     """Boost on cells: the rows that share a bin in every feature, which no split can part.
 
@@ -194,7 +208,6 @@ def _grow_on_cells(
     booster.setParams(
         featuresCol=_VECTOR, labelCol=_LABEL, predictionCol=_PREDICTION, weightCol=_WEIGHT
     )
-    edges = find_edges(train, features, booster.getMaxBins())
     keys = list(map(binned, edges))
     # A sum would pass over a missing label; as NaN, it is refused by MLlib.
     value = F.coalesce(F.col(label).cast("double"), F.lit(math.nan))
@@ -206,7 +219,8 @@ def _grow_on_cells(
         centred = (F.col("total") / F.col("n_rows") - labels.mean).alias(_LABEL)
         weight = (F.col("n_rows") / portions).alias(_WEIGHT)
         portioned = cells.select(*keys, centred, weight, portions.alias(_COPIES))
-        placed = _laid_out(portioned, portioned.agg(F.sum(_COPIES)).first()[0], keys)
+        tasks = _tasks_in_full_waves(train.sparkSession, portioned.agg(F.sum(_COPIES)).first()[0])
+        placed = _laid_out(portioned, tasks, keys)
         vectors = assemble(placed, list(map(binned, features)), output=_VECTOR)
         with cached(vectors.select(_VECTOR, _LABEL, _WEIGHT)) as examples:
             return TreeModel(features, labels, booster.fit(examples), edges)
@@ -230,14 +244,24 @@ def _portions(cells: DataFrame, keys: Sequence[str], bins: int) -> Column:
     return F.greatest(F.lit(1), *map(needed_by, keys)).cast("long")
 
 
-def _laid_out(distinct: DataFrame, n_rows: int, keys: Sequence[str] = ()) -> DataFrame:
+def _tasks(spark: SparkSession, n_rows: int) -> int:
+    busy_cores = min(cores(spark), n_rows // _MIN_ROWS_PER_TASK)
+    return max(busy_cores, n_rows // _MAX_ROWS_PER_TASK + 1)
+
+
+def _tasks_in_full_waves(spark: SparkSession, n_rows: int) -> int:
+    """One task more than there are cores would nearly double the time of every pass."""
+    tasks = _tasks(spark, n_rows)
+    wave = min(tasks, cores(spark))
+    return math.ceil(tasks / wave) * wave
+
+
+def _laid_out(distinct: DataFrame, tasks: int, keys: Sequence[str] = ()) -> DataFrame:
     """All copies of the rows again, placed by their values alone, or just by those of ``keys``.
 
     MLlib's random draws follow the layout, so this makes a fit independent of the input's files and
     order. A row with very many copies is dealt over many tasks.
     """
-    busy_cores = min(cores(distinct.sparkSession), n_rows // _MIN_ROWS_PER_TASK)
-    tasks = max(busy_cores, n_rows // _MAX_ROWS_PER_TASK + 1)
     copies, together = F.col(_COPIES), F.lit(_COPIES_DEALT_TOGETHER).cast("long")
     lots = distinct.withColumn(_DEALT, F.explode(F.sequence(F.lit(0), copies - 1, together)))
     order = [*(keys or distinct.columns), _DEALT]

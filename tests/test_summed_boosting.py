@@ -13,8 +13,8 @@ from epitally.functions.errors import r2
 from epitally.jobs import hotspot_model
 from epitally.models import trees
 from epitally.models.bins import find_edges
-from epitally.models.features import assemble
-from epitally.models.hotspot import HotspotSettings
+from epitally.models.features import assemble, scaled
+from epitally.models.hotspot import HotspotSettings, fit_encoder, fit_hotspot_model
 from epitally.models.trees import TreeModel, fit_boosted
 from tests.support import assert_rows
 
@@ -98,3 +98,48 @@ def test_every_report_of_a_large_input_is_scored_from_few_cells(spark, examples_
     assert sum(n_rows for _, n_rows, _ in sides) == 1_300_000
     assert [score for _, _, score in sides] == pytest.approx([1, 1])
     assert examples_per_fit == [24]
+
+
+def uneven_reports(spark, n_rows):
+    names = ["nullif(string(id % 3), '2') AS state", "string(int(sqrt(id % 2500))) AS county"]
+    numbers = ["int(sqrt(id % 2500)) / 7 AS lat", "3D AS lon", "int(log2(id % 97 + 1)) AS deaths"]
+    reports = spark.range(n_rows).selectExpr("id AS report_id", *names, *numbers)
+    return reports.withColumn("confirmed", F.expr("deaths * lat * 9 + report_id % 11"))
+
+
+@pytest.mark.usefixtures("always_summed")
+def test_the_rows_of_a_large_input_are_not_cached(spark):
+    reports = uneven_reports(spark, 50_000)
+    sizes, persist = [], type(reports).persist
+
+    def counting_persist(table):
+        sizes.append(table.count())
+        return persist(table)
+
+    with mock.patch.object(type(reports), "persist", counting_persist):
+        fit_hotspot_model(reports, HotspotSettings(trees=1))
+    assert max(sizes) <= 3 * 50 * 7
+
+
+@pytest.mark.usefixtures("always_summed")
+def test_a_tally_gives_the_model_that_its_rows_do(spark):
+    reports, settings = uneven_reports(spark, 6000), HotspotSettings(trees=2)
+    ours, encoder = fit_hotspot_model(reports, settings), fit_encoder(reports, settings)
+    encoded, features = encoder.transform(reports), list(map(scaled, settings.features))
+    from_rows = fit_boosted(encoded, features, "confirmed", trees=2)
+    scaler, expected = ours.stages[1], encoder.stages[1]
+    assert scaler.means == pytest.approx(expected.means, rel=1e-12)
+    for name, deviation in expected.deviations.items():
+        assert scaler.deviations[name] == (deviation and pytest.approx(deviation, rel=1e-12))
+    for feature in features:
+        assert ours.regressor.edges[feature] == pytest.approx(from_rows.edges[feature])
+    assert_rows(ours.transform(reports), from_rows.transform(encoded))
+
+
+@pytest.mark.usefixtures("always_summed")
+def test_cells_that_outgrow_the_cores_keep_them_all_busy(spark, monkeypatch):
+    monkeypatch.setattr(trees, "cores", lambda _: 4)
+    monkeypatch.setattr(trees, "_MAX_ROWS_PER_TASK", 8)
+    with mock.patch.object(GBTRegressor, "fit") as fit:
+        fit_boosted(spark.range(32).selectExpr("id AS x", "id AS y"), ["x"], "y")
+    assert fit.call_args.args[0].rdd.getNumPartitions() == 8
