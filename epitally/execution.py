@@ -44,10 +44,13 @@ def pinned(scan: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataFrame(rows, schema), spark)
 
 
-def is_small(table: DataFrame) -> bool:
-    """Measure a table against :data:`SMALL_TABLE_BYTES`. This reads it, so materialize it first."""
+def is_small(table: DataFrame, parts: int = 1) -> bool:
+    """Measure a table, or one of its equal ``parts``, against :data:`SMALL_TABLE_BYTES`.
+
+    This reads it, so materialize it first.
+    """
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= SMALL_TABLE_BYTES
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= SMALL_TABLE_BYTES * parts
 
 
 @contextmanager

@@ -68,7 +68,7 @@ class CategoryIndex:
 
     def _lookup(self, column: str) -> Lookup:
         own = self.ranks.where(F.col("column_name") == column).select("name", "name_index")
-        return Lookup(own.toDF(column, indexed(column)), [column])
+        return Lookup(own.toDF(column, indexed(column)), [column], prefer_hashing=True)
 
     def _likely_hot(self, column: str) -> DataFrame:
         """Null, and every name that may have been hot among the training rows."""

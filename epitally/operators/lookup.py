@@ -11,6 +11,7 @@ from epitally.execution import for_sketching, is_small, materialize
 HOT_KEY_SHARE = 0.001
 _SALTS = 1000
 _SALT = "_salt"
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def join_lookup(
@@ -25,13 +26,17 @@ class Lookup:
 
     It is measured once, and broadcast only if it turns out small. Otherwise it is joined by a
     shuffle in which the most frequent keys of the other side are split over many tasks.
+
+    With ``prefer_hashing``, that join spares sorting the other side if each task's part of the
+    table is small enough to hold in memory.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], prefer_hashing: bool = False):
         if not keys:
             raise ValueError("A lookup needs a key; to treat all rows as one group, add a constant")
         self.table = table
         self._keys = list(keys)
+        self._prefer_hashing = prefer_hashing
         self.is_small = is_small(table)
 
     def join(
@@ -55,10 +60,16 @@ class Lookup:
         # The input partition is a salt that a retried task reproduces, which a random one is not.
         salt = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(_SALTS))).otherwise(0)
         every_salt = F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))
-        replicated = self.table.withColumn(_SALT, F.explode(every_salt)).hint("merge")
+        replicated = self._hinted(self.table.withColumn(_SALT, F.explode(every_salt)))
         salted = rows.withColumn(_SALT, salt)
         return _join(salted, replicated, [*self._keys, _SALT], how).drop(_SALT)
 
+    def _hinted(self, table: DataFrame) -> DataFrame:
+        """A hash table cannot spill to disk as a sort can, so its size is measured first."""
+        settings = table.sparkSession.conf
+        is_hashed = self._prefer_hashing and is_small(table, int(settings.get(_PARTITIONS_SETTING)))
+        return table.hint("shuffle_hash" if is_hashed else "merge")
+
 
 def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_lookup_{key}" for key in keys}

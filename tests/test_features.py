@@ -8,11 +8,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.ml.feature import StandardScaler, StringIndexer
 from pyspark.sql import functions as F
 
+from epitally import execution
 from epitally.execution import small_frame
 from epitally.models.features import assemble, index_categories, standardize
 from epitally.operators.cleaning import HOTSPOT_RULE
 from epitally.sources.tables import read_table
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 
 def names(spark, values):
@@ -28,6 +29,15 @@ def test_names_are_numbered_as_by_a_string_indexer(spark):
     assert_rows(ours, indexer.fit(train).transform(later))
 
 
+@pytest.mark.parametrize(("room", "join"), [(100_000, "ShuffledHashJoin"), (1000, "SortMergeJoin")])
+def test_rows_are_sorted_only_if_a_task_cannot_hold_its_ranks(spark, monkeypatch, room, join):
+    monkeypatch.setattr(execution, "SMALL_TABLE_BYTES", room)
+    index = index_categories(names(spark, [f"{n:04}" for n in range(3000)]), ["county"])
+    ranked = index.transform(names(spark, ["0007", "0007", "2999", "new", None]))
+    assert join in physical_plan(ranked)
+    assert_rows(ranked, [("0007", 7), ("0007", 7), ("2999", 2999), ("new", 3000), (None, 3000)])
+
+
 def test_a_streams_commonest_names_are_split_over_tasks(spark, tmp_path, nothing_is_small):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
